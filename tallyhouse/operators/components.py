@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import join_summary
@@ -34,14 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     folder = new_folder(links.sparkSession, "components")
     moves: list[DataFrame] = []
-    links, n_links = _saved_links(links, f"{folder}/links-0")
-    while n_links:
+    links = _saved_links(links, f"{folder}/links-0")
+    while not links.isEmpty():
         step = len(moves) + 1
         move = written_out(_least_neighbours(links, step), f"{folder}/moves-{step}")
         moves.append(move)
         for end in ("a", "b"):
             links = links.join(move.toDF(end, "_to"), end).drop(end).withColumnRenamed("_to", end)
-        links, n_links = _saved_links(links, f"{folder}/links-{step}")
+        links = _saved_links(links, f"{folder}/links-{step}")
 
     if not moves:
         return links.toDF("node", "component")
@@ -53,15 +53,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _saved_links(links: DataFrame, path: str) -> tuple[DataFrame, int]:
-    written = Observation()
+def _saved_links(links: DataFrame, path: str) -> DataFrame:
     distinct = (
         links.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    saved = written_out(distinct.observe(written, F.count("*").alias("n")), path)
-    return saved, written.get["n"]
+    return written_out(distinct, path)
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:

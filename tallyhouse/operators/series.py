@@ -7,50 +7,41 @@ one key is always small. Reduce raw readings to one row per day, by aggregation,
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import SIGNIFICANT_MOVE_PCT
-from tallyhouse.functions.change import pct_change, significance_flag
 from tallyhouse.operators.lookup import join_summary
 
 
-def with_change(
-    rows: DataFrame,
-    current: str = "today",
-    previous: str = "yesterday",
-    threshold_pct: float | Column = SIGNIFICANT_MOVE_PCT,
-) -> DataFrame:
-    """Add the unrounded ``pct_change`` between two columns and its ``significant`` flag."""
-    changed = rows.withColumn("pct_change", pct_change(F.col(current), F.col(previous)))
-    return changed.withColumn("significant", significance_flag(F.col("pct_change"), threshold_pct))
-
-
-def values_as_of(
-    wanted: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str
+def carry_forward(
+    rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str
 ) -> DataFrame:
-    """For each different key and ``day`` in ``wanted``, the latest series row on or before it.
+    """Add to each row the columns of its key's latest series row on or before its ``day``, if any.
 
-    The wanted days are slotted into the series and take over the row before them, so no row is
-    ever paired with a range of others. Days without such a row are left out.
+    The rows are slotted into the series and take over what stands before them, so no row is ever
+    paired with a range of others. All rows of a key meet in one task: use this for a few rows per
+    key and day, and :func:`join_as_of` for any number.
     """
     payload = [name for name in series.columns if name not in keys]
-    probes = wanted.select(*keys, F.col(day).alias("_day")).dropna().distinct()
-    points = series.select(*keys, F.col(series_day).alias("_day"), F.struct(*payload).alias("_row"))
-    is_probe = F.col("_row").isNull()
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy("_day", is_probe)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    points = series.select(*keys, F.col(series_day).alias(day), F.struct(*payload).alias("_point"))
+    is_row = F.col("_point").isNull()
+    so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        points.unionByName(probes, allowMissingColumns=True)
-        .withColumn("_found", F.last("_row", ignorenulls=True).over(so_far))
-        .where(is_probe & F.col("_found").isNotNull())
-        .select(*keys, F.col("_day").alias(day), "_found.*")
+        rows.unionByName(points, allowMissingColumns=True)
+        .withColumn("_found", F.last("_point", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*rows.columns, "_found.*")
     )
 
 
+def values_as_of(
+    rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str
+) -> DataFrame:
+    """The series row in force for each different key and ``day`` in ``rows`` that has one."""
+    wanted = rows.select(*keys, day).dropna().distinct()
+    return carry_forward(wanted, series, keys, day, series_day).dropna(subset=[series_day])
+
+
 def join_as_of(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str
 ) -> DataFrame:
