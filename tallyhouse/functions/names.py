@@ -20,12 +20,15 @@ _BASE_LETTERS = {"đ": "d", "ł": "l", "ø": "o"} | {
 
 
 def name_words(name: Column) -> Column:
-    """The telling words of a name, in order, without case, accents, punctuation or legal forms."""
+    """The telling words of a name, in order.
+
+    Case, accents, punctuation, legal forms and whatever follows "c/o" are left out.
+    """
     # Upper-casing first spells ß as ss.
     folded = F.translate(
         F.lower(F.upper(name)), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
     )
-    joined = F.regexp_replace(folded, r"[.'’\p{InCombiningDiacriticalMarks}]", "")
+    joined = F.regexp_replace(folded, r"(?s)\sc/o\s.*|[.'’\p{InCombiningDiacriticalMarks}]", "")
     words = F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.filter(words, lambda word: ~word.isin(FILLER_WORDS))
 

@@ -28,18 +28,17 @@ def round_half_even(value: Column, places: int) -> Column:
 
 def fixed_text(value: Column, places: int) -> Column:
     """A double with exactly ``places`` (one or more) decimals, like C's ``%.4f``."""
-    scale = _scale(places)
-    rounded = F.format_string(f"%.{places}f", round_half_even(value, places))
-    # Java pads a double's shortest text with zeros, so beyond 15 digits print the parts separately.
     size = F.abs(value)
-    decimals = _nearest_integer(size % 1, scale)
-    by_parts = F.format_string(
-        f"%s%d.%0{places}d",
-        F.when(value < 0, "-").otherwise(""),
-        F.floor(size) + F.floor(decimals / scale),
-        F.floor(decimals % scale),
+    whole = F.floor(size)
+    decimals = _nearest_integer(size - whole, _scale(places)).cast("bigint")
+    # Printing the parts as integers is exact to the last digit, and far faster than a format.
+    by_parts = F.concat(
+        F.when(_has_minus_sign(value), "-").otherwise(""),
+        (whole + (decimals == 10**places).cast("int")).cast("string"),
+        F.lit("."),
+        F.lpad((decimals % 10**places).cast("string"), places, "0"),
     )
-    return F.when((size >= 1e15 / scale) & (size < _LONG_RANGE), by_parts).otherwise(rounded)
+    return F.when(size < _LONG_RANGE, by_parts).otherwise(F.format_string(f"%.{places}f", value))
 
 
 def plain_text(rounded: Column, places: int) -> Column:
@@ -47,6 +46,11 @@ def plain_text(rounded: Column, places: int) -> Column:
     return F.regexp_replace(F.format_string(f"%.{places}f", rounded), r"(\.\d+?)0+$", "$1")
 
 
+def _has_minus_sign(value: Column) -> Column:
+    """Also true for -0.0, which compares equal to zero."""
+    return F.when(value == 0, F.pow(value, -1)).otherwise(value) < 0
+
+
 def _scale(places: int) -> float:
     if not 0 <= places <= MAX_PLACES:
         raise ValueError(f"Exact rounding supports 0 to {MAX_PLACES} places, got {places}")

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.sources.workspace import new_folder, written_out
 
+# The first passes prefer the least node to the least hash, which folds up a whole star at once.
+_PASSES_BY_NODE_ORDER = 2
+
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes with an equal, non-null key.
@@ -20,7 +23,7 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
         .agg(F.min(node).alias("b"), F.count("*").alias("_holders"))
         .where(F.col("_holders") > 1)
     )
-    spokes = join_summary(rows, hubs, keys).select(F.col(node).alias("a"), "b")
+    spokes = join_lookup(rows, hubs, keys).select(F.col(node).alias("a"), "b")
     return spokes.where(F.col("a") != F.col("b"))
 
 
@@ -39,18 +42,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = len(moves) + 1
         move = written_out(_least_neighbours(links, step), f"{folder}/moves-{step}")
         moves.append(move)
-        for end in ("a", "b"):
-            links = links.join(move.toDF(end, "_to"), end).drop(end).withColumnRenamed("_to", end)
-        links = _saved_links(links, f"{folder}/links-{step}")
+        links = _saved_links(_moved(links, move), f"{folder}/links-{step}")
 
     if not moves:
         return links.toDF("node", "component")
     # Going backwards, each join is only as large as the graph was in that pass.
     labels = moves.pop()
     for move in reversed(moves):
-        labels = join_summary(move, labels.toDF("component", "_final"), ["component"], "left")
+        labels = join_lookup(move, labels.toDF("component", "_final"), ["component"], "left")
         labels = labels.select("node", F.coalesce("_final", "component").alias("component"))
-    return labels
+    return written_out(labels, f"{folder}/labels") if moves else labels
+
+
+def _moved(links: DataFrame, move: DataFrame) -> DataFrame:
+    moved = links
+    for end in ("a", "b"):
+        moved = join_lookup(moved, move.toDF(end, "_to"), [end], origin=links)
+        moved = moved.drop(end).withColumnRenamed("_to", end)
+    return moved
 
 
 def _saved_links(links: DataFrame, path: str) -> DataFrame:
@@ -62,11 +71,12 @@ def _saved_links(links: DataFrame, path: str) -> DataFrame:
     return written_out(distinct, path)
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _least_neighbours(links: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step > _PASSES_BY_NODE_ORDER else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = [ranked("a"), ranked("b")]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
         .groupBy("node")

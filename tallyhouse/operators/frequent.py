@@ -29,7 +29,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, tolerance: f
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, this gives no row for no input, where combining would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -1,13 +1,56 @@
-"""Joining many rows to a per-key summary when one key may hold a large part of the rows."""
+"""Joining many rows to a table with one row per key, when one key may hold a large part of them.
 
+A shuffle sends all rows of a key to one task. Where the rows cannot be summed up before the join,
+these operators keep a best-selling product or a dominant customer from holding up the whole job.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frequent import frequent_values
+
 # Summaries are a few numbers per key, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# Hot keys are looked for in this share of the rows. It affects the balance only, never the result.
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
+# No key below this share counts as hot, so there are at most about a thousand hot keys.
+_MIN_HOT_SHARE = 0.002
+
+
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti join of ``rows`` with a ``table`` of any size.
+
+    A table within the session's broadcast limit is left to Spark. Beyond it the hot keys are
+    salted: their rows are dealt out to a number of tasks that suits their share, and each of these
+    tasks gets a copy of the one table row. The salt is the partition that a row comes from, so it
+    also separates identical rows, and a task that is run again deals the same way.
+
+    Finding the hot keys costs a pass over the key columns. If ``rows`` is costly to compute, name
+    the stored table that its keys come from as ``origin``.
+    """
+    origin = rows if origin is None else origin
+    hot = {} if _is_small(table) or _is_small(origin) else _salts_of_hot_keys(origin, keys)
+    if not hot:
+        return rows.join(table, list(keys), how)
+
+    key = F.xxhash64(*keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
 
 def join_summary(
     rows: DataFrame,
@@ -16,13 +59,31 @@ def join_summary(
     how: str = "inner",
     n_keys: int | None = None,
 ) -> DataFrame:
-    """Inner or left join of ``rows`` with a ``summary`` that has one row per key.
+    """Inner or left join with an aggregate, for ``rows`` that are too costly to compute twice.
 
     If the caller has counted the keys and they are few, the summary is broadcast and ``rows`` is
-    not shuffled at all. Otherwise the choice falls at run time. Adaptive execution splits a hot key
-    only if both sides of the join come straight from a shuffle, and an aggregate that is already
-    partitioned by the key does not; rebalancing the summary makes it so.
+    not shuffled at all. Otherwise adaptive execution splits the hot keys. It does so only if both
+    sides of the join come straight from a shuffle, and an aggregate that is already partitioned by
+    the key does not; rebalancing the summary makes it so.
     """
-    is_small = n_keys is not None and n_keys <= MAX_BROADCAST_ROWS
-    other = F.broadcast(summary) if is_small else summary.hint("rebalance")
+    is_few = n_keys is not None and n_keys <= MAX_BROADCAST_ROWS
+    other = F.broadcast(summary) if is_few else summary.hint("rebalance")
     return rows.join(other, list(keys), how)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files is within the broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys that fill a shuffle partition alone, and how many salts each one needs."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    min_share = max(1 / n_partitions, _MIN_HOT_SHARE)
+    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=1)
+    return {
+        key: math.ceil(2 * n_partitions * count / total)
+        for key, count, total in frequent_values(sampled, "key", min_share, min_share / 2).collect()
+        if count >= _MIN_SAMPLED_ROWS
+    }

@@ -28,24 +28,27 @@ def with_global_rank(
     ``grand_total`` are added too.
     """
     ranges = checkpointed(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     amount = F.col(running_sum_of) if running_sum_of else F.lit(0)
 
     # One row per shuffle partition: small enough for one window and for a broadcast.
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.sum(amount).alias("amount"))
+    sizes = ranges.groupBy("_range").agg(
+        F.count("*").alias("n"), F.min("_place").alias("start"), F.sum(amount).alias("amount")
+    )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
         "_range",
-        F.zeroifnull(F.sum("n").over(earlier)).alias("_rows_before"),
+        (F.zeroifnull(F.sum("n").over(earlier)) - F.col("start") + 1).alias("_shift"),
         F.zeroifnull(F.sum("amount").over(earlier)).alias("_sum_before"),
         F.sum("amount").over(every).alias("grand_total"),
     )
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias("rank")]
+    added = [(F.col("_place") + F.col("_shift")).alias("rank")]
     if running_sum_of:
-        running_sum = F.col("_sum_before") + F.sum(amount).over(so_far)
-        added += [running_sum.alias("running_sum"), F.col("grand_total")]
+        so_far = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place"))
+        added += [(F.col("_sum_before") + so_far).alias("running_sum"), F.col("grand_total")]
     return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)

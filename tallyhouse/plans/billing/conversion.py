@@ -12,11 +12,11 @@ from tallyhouse.functions.currencies import each_tracked_currency, peg_of
 from tallyhouse.functions.dates import day_of, days_to_ship
 from tallyhouse.functions.money import is_unpriced, to_cents
 from tallyhouse.operators.comparison import with_change
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.operators.series import carry_forward, join_as_of, values_as_of
 from tallyhouse.plans.rates.archive import SERIES, current_rates, positive_quotes
 from tallyhouse.plans.rates.market import count_market_days, market_rates
-from tallyhouse.plans.sales.lines import lines_in_context, orders_with_totals
+from tallyhouse.plans.sales.lines import line_totals, lines_in_context, orders_with_totals
 
 
 def orders_in_billing_currency(
@@ -85,13 +85,9 @@ def category_revenue_in_currencies(
 
     Lines are summed per category and day first, so only those sums are converted.
     """
-    dated = orders.where(F.col("order_date").isNotNull())
-    daily = (
-        lines_in_context(lines.where(~is_unpriced()), dated, products, categories)
-        .groupBy("category_name", day_of("order_date").alias("day"))
-        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("n_lines"))
-        .select("*", each_tracked_currency(config))
-    )
+    dated = orders.select("order_id", day_of("order_date").alias("day")).dropna()
+    priced = lines_in_context(lines.where(~is_unpriced()), dated, products, categories)
+    daily = line_totals(priced, "category_name", "day").select("*", each_tracked_currency(config))
     quotes = positive_quotes(history).where(F.col("currency").isin(config.floating))
     market = market_rates(quotes, count_market_days(quotes))
     rate = F.coalesce("peg", "median_rate")
@@ -107,7 +103,7 @@ def category_revenue_in_currencies(
 
 def _with_billing_terms(orders: DataFrame, customers: DataFrame) -> DataFrame:
     terms = customers.select("customer_id", "feed_id", F.col("billing_currency").alias("currency"))
-    return orders.join(terms, "customer_id")
+    return join_lookup(orders, terms, ["customer_id"])
 
 
 def _floating_rates(history: DataFrame, config: RateReportConfig) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import defaults
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
-from tallyhouse.plans.daily import jobs, render, report, runs, validation
+from tallyhouse.plans.daily import follow_up, jobs, render, report, runs, validation
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import checkpointed, new_folder
 
@@ -49,7 +49,7 @@ def currency_report_console(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """Write every run's report as a page of fixed-width text and return the lines."""
-    settled = checkpointed(runs.settle_runs(_responses(spark, data_dir), config))
+    settled = checkpointed(_runs(spark, data_dir, config))
     lines = render.console_lines(report.report_rows(settled, config))
     render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
     return lines
@@ -89,7 +89,7 @@ def currency_run_log(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """Add a record of every run to the run log and return these records."""
-    records = report.run_records(runs.settle_runs(_responses(spark, data_dir), config), config)
+    records = report.run_records(_runs(spark, data_dir, config), config)
     logged = jobs.append_run_log(records, output_dir or new_folder(spark, "run-log"))
     return report.readable_records(logged)
 
@@ -98,7 +98,7 @@ def currency_run_log_lines(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
     """Tell the story of every run as timestamped log lines with their levels."""
-    records = report.run_records(runs.settle_runs(_responses(spark, data_dir), config), config)
+    records = report.run_records(_runs(spark, data_dir, config), config)
     return render.log_lines(records, config)
 
 
@@ -106,12 +106,12 @@ def missing_rates(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
     """List the currencies that each run left out for want of a rate."""
-    return report.missing_rates(runs.settle_runs(_responses(spark, data_dir), config), config)
+    return report.missing_rates(_runs(spark, data_dir, config), config)
 
 
 def stale_rate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs that reported on rates from an earlier day."""
-    return runs.stale_runs(runs.settle_runs(_responses(spark, data_dir)))
+    return runs.stale_runs(_runs(spark, data_dir, STANDARD_REPORT))
 
 
 def rate_fetch_outcomes(
@@ -121,6 +121,25 @@ def rate_fetch_outcomes(
     return runs.fetch_outcomes(_responses(spark, data_dir), config)
 
 
+def rate_refetch_requests(
+    spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
+) -> DataFrame:
+    """List the requests that would fill the holes in past runs."""
+    return follow_up.refetch_requests(_runs(spark, data_dir, config), config)
+
+
+def rate_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often each feed answers a first, second and third attempt."""
+    return follow_up.retry_yield(_responses(spark, data_dir))
+
+
+def rate_restatements(
+    spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
+) -> DataFrame:
+    """List reported rates that the feed had changed by its next report."""
+    return follow_up.restatements(_runs(spark, data_dir, config), config)
+
+
 def rate_documents_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the rate documents into one row per currency entry."""
     return validation.decoded_entries(_responses(spark, data_dir))
@@ -138,3 +157,7 @@ def rate_response_quarantine(
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rate_responses")
+
+
+def _runs(spark: SparkSession, data_dir: str, config: RateReportConfig) -> DataFrame:
+    return runs.settle_runs(_responses(spark, data_dir), config)

@@ -4,62 +4,50 @@ A run is one feed and run date. It asks for two sides, ``today`` and ``yesterday
 each several times; the response with the greatest id is that side's final answer. A run is complete
 if both final answers are usable, and aborted otherwise.
 
-Bodies are decoded where they are read, so only a few numbers per response are ever shuffled.
+One aggregation picks the final answers, and only those are decoded. So a run that was repeated or
+delivered countless times costs no more than a scan of its rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
-from tallyhouse.sources.documents import is_successful, with_document
+from tallyhouse.sources.documents import is_successful, with_documents
 
 RUN = ("feed_id", "run_date")
 SIDES = ("today", "yesterday")
 
 
-def decode_answers(responses: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
-    """Each response with its ``outcome`` and, if that is ok, its day and floating ``rates``."""
-    outcome = (
-        F.when(F.col("http_status").isNull(), "timed_out")
-        .when(~is_successful(), "http_error")
-        .when(F.col("body_fault").isNotNull(), "bad_body")
-        .otherwise("ok")
-    )
-    wanted = F.map_filter("rates", lambda code, rate: code.isin(config.floating) & rate.isNotNull())
-    trusted = responses.withColumn("body", F.when(is_successful(), F.col("body")))
-    return with_document(trusted).select(
-        *RUN,
-        "side",
-        "response_id",
-        "fetched_at",
-        outcome.alias("outcome"),
-        "rate_date",
-        wanted.alias("rates"),
-    )
-
+def settle_runs(
+    responses: DataFrame, config: RateReportConfig = STANDARD_REPORT, *measures: Column
+) -> DataFrame:
+    """One row per run, with ``started_at``, whether it is ``complete``, and any other ``measures``.
 
-def pair_sides(answers: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
-    """One row per run: ``started_at``, both final answers, and whether the run is ``complete``."""
-    answer = F.struct("outcome", "rate_date", "rates")
-    runs = answers.groupBy(*RUN).agg(
+    The columns ``today`` and ``yesterday`` hold each side's final answer: its ``outcome`` and, if
+    that is ok, its ``rate_date`` and the floating ``rates`` that it gave.
+    """
+    response = F.struct("http_status", is_successful().alias("successful"), "body")
+    finals = responses.groupBy(*RUN).agg(
         F.min("fetched_at").alias("started_at"),
-        *[F.max_by(answer, _response_id_on(side)).alias(side) for side in SIDES],
+        *[F.max_by(response, _response_id_on(side)).alias(side) for side in SIDES],
+        *measures,
+    )
+    bodies = {
+        f"{side}_document": F.when(F.col(side)["successful"], F.col(side)["body"]) for side in SIDES
+    }
+    answers = {side: _answer(F.col(side), F.col(f"{side}_document"), config) for side in SIDES}
+    return (
+        with_documents(finals, **bodies)
+        .withColumns(answers)
+        .drop(*bodies)
+        .withColumn("complete", is_usable("today", config) & is_usable("yesterday", config))
     )
-    return runs.withColumn("complete", is_usable("today", config) & is_usable("yesterday", config))
-
-
-def settle_runs(responses: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
-    """The runs that the responses belong to, as described in :func:`pair_sides`."""
-    return pair_sides(decode_answers(responses, config), config)
 
 
 def is_usable(side: str, config: RateReportConfig) -> Column:
     """Whether a report can be built on a run's final answer for ``side``. Never null."""
-    answer = F.col(side)
-    usable = answer["outcome"] == "ok"
-    if config.require_source_rates:
-        usable &= F.size(answer["rates"]) > 0
-    return F.coalesce(usable, F.lit(False))
+    is_ok = F.col(side)["outcome"] == "ok"
+    return is_ok & (_n_rates(side) > 0) if config.require_source_rates else is_ok
 
 
 def fetch_outcomes(responses: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
@@ -67,30 +55,27 @@ def fetch_outcomes(responses: DataFrame, config: RateReportConfig = STANDARD_REP
 
     ``run_has_data`` shows the runs that the pegs make look healthy although a side was empty.
     """
-    n_rates = F.zeroifnull(F.array_size(F.map_keys("rates")))
-    attempts = (
-        decode_answers(responses, config)
-        .select(*RUN, "side", "response_id", "outcome", n_rates.alias("n_rates"))
-        .distinct()
-    )
 
-    def summary_of(side: str) -> Column:
+    def attempts_of(side: str) -> Column:
         response_id = _response_id_on(side)
         return F.struct(
-            F.lit(side).alias("side"),
             F.count(response_id).alias("n_attempts"),
-            F.count(F.when(F.col("outcome") == "timed_out", response_id)).alias("n_timeouts"),
+            F.count(F.when(F.col("http_status").isNull(), response_id)).alias("n_timeouts"),
             F.max(response_id).alias("response_id"),
-            F.coalesce(F.max_by("outcome", response_id), F.lit("not_fetched")).alias("outcome"),
-            F.zeroifnull(F.max_by("n_rates", response_id)).alias("n_source_rates"),
-        ).alias(side)
+        ).alias(f"{side}_attempts")
 
-    has_data = F.least(*[f"{side}.n_source_rates" for side in SIDES]) > 0
-    return (
-        attempts.groupBy(*RUN)
-        .agg(*[summary_of(side) for side in SIDES])
-        .select(*RUN, F.inline(F.array(*SIDES)), has_data.alias("run_has_data"))
-    )
+    def summary_of(side: str) -> Column:
+        return F.struct(
+            F.lit(side).alias("side"),
+            f"{side}_attempts.*",
+            f"{side}.outcome",
+            _n_rates(side).alias("n_source_rates"),
+        )
+
+    runs = settle_runs(responses.distinct(), config, *map(attempts_of, SIDES))
+    has_data = F.least(*map(_n_rates, SIDES)) > 0
+    summaries = F.inline(F.array(*map(summary_of, SIDES)))
+    return runs.select(*RUN, summaries, has_data.alias("run_has_data"))
 
 
 def stale_runs(runs: DataFrame) -> DataFrame:
@@ -109,5 +94,25 @@ def stale_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _answer(response: Column, document: Column, config: RateReportConfig) -> Column:
+    outcome = (
+        F.when(response.isNull(), "not_fetched")
+        .when(response["http_status"].isNull(), "timed_out")
+        .when(~response["successful"], "http_error")
+        .when(document["fault"].isNotNull(), "bad_body")
+        .otherwise("ok")
+    )
+    rates = F.map_filter(
+        document["rates"], lambda code, rate: code.isin(config.floating) & rate.isNotNull()
+    )
+    return F.struct(
+        outcome.alias("outcome"), document["rate_date"].alias("rate_date"), rates.alias("rates")
+    )
+
+
+def _n_rates(side: str) -> Column:
+    return F.zeroifnull(F.array_size(F.map_keys(F.col(side)["rates"])))
+
+
 def _response_id_on(side: str) -> Column:
     return F.when(F.col("side") == side, F.col("response_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.documents import is_successful, rate_entries, with_document
+from tallyhouse.sources.documents import is_successful, rate_entries, with_documents
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -15,24 +15,33 @@ def decoded_entries(responses: DataFrame) -> DataFrame:
 
 
 def fetched_rates(responses: DataFrame) -> DataFrame:
-    """Per feed, currency and publication day, the rate from the latest response that gave one."""
-    usable = rate_entries(responses).where(F.col("rate").isNotNull() & F.col("rate_date").isNotNull())
+    """Per feed, currency and publication day, the rate from the latest response that gave one.
+
+    A feed serves one publication to several runs, so each different body is decoded only once.
+    """
+    publications = (
+        responses.where(is_successful())
+        .groupBy("feed_id", "body")
+        .agg(F.max("response_id").alias("response_id"))
+    )
+    usable = rate_entries(publications).dropna(subset=["rate", "rate_date"])
     keys = ["feed_id", "currency", "rate_date"]
     return latest_per_key(usable.select(*keys, "rate", "response_id"), keys, "response_id")
 
 
 def checked_responses(responses: DataFrame) -> DataFrame:
     """Each successful response with its ``verdict`` and, if quarantined, the first ``reason``."""
-    rates = F.map_values("rates")
+    document = F.col("document")
+    rates = F.map_values(document["rates"])
     reason = (
-        F.when(F.col("body_fault").isNotNull(), F.col("body_fault"))
+        F.when(document["fault"].isNotNull(), document["fault"])
         .when(rates.isNull() | (F.size(rates) == 0), "no_rates")
-        .when(F.col("rate_date").isNull(), "bad_date")
+        .when(document["rate_date"].isNull(), "bad_date")
         .when(F.exists(rates, lambda rate: rate.isNull() | (rate <= 0)), "bad_value")
     )
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     return (
-        with_document(_delivered_once(responses))
+        with_documents(_delivered_once(responses), document=F.col("body"))
         .select(*responses.columns, reason.alias("reason"))
         .withColumn("verdict", verdict)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, each_day, is_before_day
 from tallyhouse.functions.money import to_cents
-from tallyhouse.plans.sales.lines import lines_in_context
+from tallyhouse.plans.sales.lines import line_totals, lines_in_context
 from tallyhouse.sources.workspace import checkpointed
 
 _GOOD_DAY_PERCENTILE = 0.9
@@ -30,11 +30,11 @@ def forecast_category_revenue(
     """
     end = start + timedelta(days=n_days)
     history_start = start - timedelta(weeks=history_weeks)
-    sold = checkpointed(
-        lines_in_context(lines, orders.where(is_before_day("order_date", end)), products, categories)
-        .groupBy("category_name", day_of("order_date").alias("day"))
-        .agg(F.sum("revenue").alias("revenue"))
+    dated = orders.where(is_before_day("order_date", end)).select(
+        "order_id", day_of("order_date").alias("day")
     )
+    daily = line_totals(lines_in_context(lines, dated, products, categories), "category_name", "day")
+    sold = checkpointed(daily.select("category_name", "day", "revenue"))
     calendar = (
         sold.groupBy("category_name")
         .agg(F.min("day").alias("first_sale"))

@@ -40,10 +40,10 @@ def segment_customers(
         )
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "n_orders", "value")]
-    n_customers, means, deviations = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    means, deviations = profiles.agg(
+        F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if not n_customers:
+    if not any(deviations):
         return profiles.withColumn("segment", F.lit(0))
 
     point = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, deviations)]

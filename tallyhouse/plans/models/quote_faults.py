@@ -1,9 +1,10 @@
 """Telling faulty quotes from real market moves.
 
-A real move shows in all feeds, a fault in one. So each series is measured against the median of all
-feeds, and learns its usual distance from it and how much that distance varies. Both are medians, so
-the faults being looked for do not distort them. Where too few feeds quote a currency to form a
-market, a quote is measured against its neighbours in its own series.
+A real move shows in all feeds, a fault in one. So the median move of all feeds is chained into a
+market index, and each series learns how far from that index it has been lately and how much that
+distance varies. An index of moves, unlike a median rate, does not jump when a feed drops out. All
+these figures are medians, so the faults being looked for do not distort them. Where too few feeds
+quote a currency the index stands still, and a quote is in effect held against its own neighbours.
 """
 
 import math
@@ -21,11 +22,14 @@ from tallyhouse.plans.rates.archive import (
     in_series_order,
     positive_quotes,
 )
-from tallyhouse.plans.rates.market import with_market_rate
+from tallyhouse.plans.rates.market import MARKET_DAY, count_market_days
 
 SOUND_VERDICTS = ("normal", "market_move")
 
 _MIN_MARKET_FEEDS = 3
+# A quote is held against this many publications before and after it.
+_NEIGHBOURS = 3
+_DECADE = math.log(10)
 # A median absolute deviation times this estimates a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 # Differences this small, relative to the rate, can come from rounding alone.
@@ -50,7 +54,7 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
     quotes = history.select("quote_id", *RATE_KEY, "rate").distinct()
     rate = F.when(is_finite(F.col("rate")) & (F.col("rate") > 0), F.col("rate"))
     error = F.log(rate) - F.col("expected")
-    decades = error / math.log(10)
+    decades = error / _DECADE
     is_slipped = (F.abs(decades) > 0.5) & (F.abs(decades - F.rint(decades)) < _SLIP_TOLERANCE)
     score = F.abs(error) / F.col("spread")
     verdict = (
@@ -75,37 +79,53 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
 
 def _expectations(quotes: DataFrame) -> DataFrame:
     """Per series and day: the log rate ``expected``, its ``spread``, and any rate it is stuck at."""
-    in_order = in_series_order()
-
-    def usual(value: Column) -> Column:
-        return F.median(value).over(Window.partitionBy(*SERIES))
-
-    def neighbour(offset: int) -> Column:
-        return F.lead("level", offset).over(in_order)
-
-    level = F.col("level")
-    market = F.when(F.col("n_feeds") >= _MIN_MARKET_FEEDS, F.log("median_rate"))
-    nearby = F.sort_array(F.collect_list("level").over(in_order.rowsBetween(-2, 2)))
+    level, distance = F.col("level"), F.col("distance")
+    steps = (
+        current_rates(quotes)
+        .select(*RATE_KEY, "rate", F.log("rate").alias("level"))
+        .withColumn("step", level - _neighbour("level", -1))
+    )
+    around = [_neighbour("distance", offset) for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1)]
     described = (
-        with_market_rate(current_rates(quotes), quotes)
-        .select(*RATE_KEY, "rate", F.log("rate").alias("level"), market.alias("market"))
+        join_summary(steps, _market_index(steps), MARKET_DAY, "left", count_market_days(quotes))
+        .withColumn("distance", level - F.col("index"))
         .withColumns(
             {
-                "by_market": F.col("market") + usual(level - F.col("market")),
-                "nearby": nearby,
-                "step": F.abs(level - neighbour(-1)),
-                "third_alike": (level == neighbour(-2)) | (level == neighbour(1)),
+                "around": F.sort_array(F.array_compact(F.array(*around))),
+                "own_step": distance - _neighbour("distance", -1),
+                "third_alike": level.isin(_neighbour("level", -2), _neighbour("level", 1)),
             }
         )
     )
-    by_market, usual_step = F.col("by_market"), usual(F.col("step"))
-    expected = F.coalesce(by_market, F.get("nearby", (F.size("nearby") / 2).cast("int")))
-    deviation = F.when(by_market.isNull(), usual_step).otherwise(usual(F.abs(level - by_market)))
+
+    # A decimal point may stay slipped for longer than the neighbours reach.
+    lately = F.get("around", (F.size("around") / 2).cast("int"))
+    lasting_slip = F.rint((lately - _usual(distance)) / _DECADE) * _DECADE
+    usual_step = _usual(F.abs("step"))
+    deviation = F.when(F.col("has_market"), _usual(F.abs("own_step"))).otherwise(usual_step)
     is_stuck = (F.col("step") == 0) & F.col("third_alike") & (usual_step > _MIN_SPREAD)
     return described.select(
         *RATE_KEY,
-        expected.alias("expected"),
-        F.lag(expected).over(in_order).alias("expected_before"),
+        (F.col("index") + lately - lasting_slip).alias("expected"),
         F.greatest(deviation * _MAD_TO_SIGMA, F.lit(_MIN_SPREAD)).alias("spread"),
         F.when(is_stuck, F.col("rate")).alias("stuck_at"),
+    ).withColumn("expected_before", _neighbour("expected", -1))
+
+
+def _market_index(steps: DataFrame) -> DataFrame:
+    """Per currency and day: whether it ``has_market``, and the ``index`` on a log scale."""
+    has_market = F.count("step") >= _MIN_MARKET_FEEDS
+    days = steps.groupBy(*MARKET_DAY).agg(
+        has_market.alias("has_market"),
+        F.when(has_market, F.percentile_approx("step", 0.5)).otherwise(0.0).alias("step"),
     )
+    index = F.sum("step").over(Window.partitionBy("currency").orderBy("rate_date"))
+    return days.select(*MARKET_DAY, "has_market", index.alias("index"))
+
+
+def _neighbour(column: str, offset: int) -> Column:
+    return F.lead(column, offset).over(in_series_order())
+
+
+def _usual(value: Column) -> Column:
+    return F.median(value).over(Window.partitionBy(*SERIES))

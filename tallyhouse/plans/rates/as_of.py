@@ -20,7 +20,7 @@ from tallyhouse.operators.comparison import (
     with_change,
     with_tracked_rates,
 )
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.operators.series import fill_calendar
 from tallyhouse.plans.rates.archive import SERIES, current_rates, finite_quotes, positive_quotes
 
@@ -60,7 +60,7 @@ def watchlist_report(watchlists: DataFrame, history: DataFrame, report_date: dat
     """The report of every watchlist entry, under its own peg and threshold."""
     rates = _quotes_in_force(finite_quotes(history), report_date)
     peg = F.when(is_finite(F.col("pegged_rate")), F.col("pegged_rate"))
-    entries = join_summary(watchlists, rates, SERIES, "left").withColumns(
+    entries = join_lookup(watchlists, rates, SERIES, "left").withColumns(
         {day: F.coalesce(peg, F.col(day)["rate"]) for day in _DAYS}
     )
     threshold = F.when(~F.isnan("threshold_pct"), F.col("threshold_pct"))

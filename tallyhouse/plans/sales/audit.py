@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_to_ship
 from tallyhouse.functions.money import is_unpriced, to_cents
-from tallyhouse.plans.sales.lines import line_totals
+from tallyhouse.operators.lookup import join_lookup
+from tallyhouse.plans.sales.lines import line_totals, orders_with_totals
 
 
 def revenue_reconciliation(
@@ -22,16 +23,17 @@ def revenue_reconciliation(
     The category report counts the rows whose ``product_link`` is ok, and lifetime values those
     whose ``customer_link`` is ok. The other rows explain why the two totals differ.
     """
-    product_links = _with_match(products, categories, "category").select(
-        "product_id", _link_state("category").alias("product_link")
-    )
+    catalogued = _with_match(lines, products, "product", "category_id")
+    categorised = _with_match(catalogued, categories, "category")
+    category_link = _link_state("category")
+    product_link = F.when(F.col("has_product"), category_link).otherwise("unknown_product")
     customer_links = _with_match(orders, customers, "customer").select(
         "order_id", _link_state("customer").alias("customer_link")
     )
     classed = (
-        lines.join(product_links, "product_id", "left")
-        .join(customer_links, "order_id", "left")
-        .fillna({"product_link": "unknown_product", "customer_link": "unknown_order"})
+        join_lookup(categorised, customer_links, ["order_id"], "left", origin=lines)
+        .withColumn("product_link", product_link)
+        .fillna({"customer_link": "unknown_order"})
     )
     return (
         line_totals(classed, "product_link", "customer_link")
@@ -48,60 +50,64 @@ def integrity_audit(
     categories: DataFrame,
 ) -> DataFrame:
     """Per ``rule``, the rows checked and the rows that fail it."""
-    headers = _with_match(orders, customers, "customer").withColumn("has_header", F.lit(True))
-    # One outer join finds both the lines without an order and the orders without lines.
-    per_order = _line_faults_per_order(lines, products).join(headers, "order_id", "full")
-    has_header = F.col("has_header").isNotNull()
-    n_lines, n_orders = F.sum("n_lines"), F.count_if(has_header)
-    order_book = _tally(
-        per_order,
-        line_unknown_order=(n_lines, F.sum(F.when(~has_header, F.col("n_lines")))),
-        line_unknown_product=(n_lines, F.sum("n_unknown_product")),
-        line_unpriced=(n_lines, F.sum("n_unpriced")),
-        line_out_of_range=(n_lines, F.sum("n_out_of_range")),
-        line_repeated=(n_lines, F.sum("n_repeated")),
-        order_without_customer=(n_orders, F.count_if(~F.col("has_customer"))),
-        order_without_date=(n_orders, F.count_if(has_header & F.col("order_date").isNull())),
-        order_without_lines=(n_orders, F.count_if(F.col("n_lines").isNull())),
-        order_shipped_early=(n_orders, F.count_if(days_to_ship() < 0)),
-    )
-    catalogue = _tally(
-        _with_match(products, categories, "category"),
-        product_without_category=(F.count("*"), F.count_if(~F.col("has_category"))),
-    )
     is_shared = F.col("category_name").isNotNull() & (F.col("count") > 1)
-    names = _tally(
-        categories.groupBy("category_name").count(),
-        category_name_shared=(F.sum("count"), F.sum(F.when(is_shared, F.col("count")))),
-    )
-    return reduce(DataFrame.unionByName, [order_book, catalogue, names])
+    tallies = [
+        _line_rules(lines, products),
+        _tally(
+            lines.groupBy("order_id", "product_id").count(),
+            line_repeated=(F.sum("count"), F.sum(F.col("count") - 1)),
+        ),
+        _order_rules(lines, orders, customers),
+        _tally(
+            _with_match(products, categories, "category"),
+            product_without_category=(F.count("*"), F.count_if(~F.col("has_category"))),
+        ),
+        _tally(
+            categories.groupBy("category_name").count(),
+            category_name_shared=(F.sum("count"), F.sum(F.when(is_shared, F.col("count")))),
+        ),
+    ]
+    return reduce(DataFrame.unionByName, tallies)
 
 
-def _line_faults_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
+def _line_rules(lines: DataFrame, products: DataFrame) -> DataFrame:
     out_of_range = (
         (F.col("unit_price") < 0) | (F.col("quantity") < 1) | ~F.col("discount").between(0, 1)
     )
-    items = lines.groupBy("order_id", "product_id").agg(
+    per_product = lines.groupBy("product_id").agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_unpriced()).alias("n_unpriced"),
         F.count_if(out_of_range).alias("n_out_of_range"),
     )
-    return (
-        _with_match(items, products, "product")
-        .groupBy("order_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("n_lines", "n_unpriced", "n_out_of_range")],
-            F.sum(F.col("n_lines") - 1).alias("n_repeated"),
-            F.sum(F.when(~F.col("has_product"), F.col("n_lines"))).alias("n_unknown_product"),
-        )
+    n_lines = F.sum("n_lines")
+    return _tally(
+        _with_match(per_product, products, "product"),
+        line_unknown_product=(n_lines, F.sum(F.when(~F.col("has_product"), F.col("n_lines")))),
+        line_unpriced=(n_lines, F.sum("n_unpriced")),
+        line_out_of_range=(n_lines, F.sum("n_out_of_range")),
+    )
+
+
+def _order_rules(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One outer join finds both the lines without an order and the orders without lines."""
+    headers = _with_match(orders, customers, "customer").withColumn("has_header", F.lit(True))
+    has_header = F.col("has_header").isNotNull()
+    n_orders = F.count_if(has_header)
+    return _tally(
+        orders_with_totals(headers, lines, "full"),
+        line_unknown_order=(F.sum("n_lines"), F.sum(F.when(~has_header, F.col("n_lines")))),
+        order_without_customer=(n_orders, F.count_if(~F.col("has_customer"))),
+        order_without_date=(n_orders, F.count_if(has_header & F.col("order_date").isNull())),
+        order_without_lines=(n_orders, F.count_if(F.col("n_lines").isNull())),
+        order_shipped_early=(n_orders, F.count_if(days_to_ship() < 0)),
     )
 
 
-def _with_match(rows: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Add ``has_<parent>``: whether ``<parent>_id`` refers to a row of ``parents``."""
+def _with_match(rows: DataFrame, parents: DataFrame, parent: str, *columns: str) -> DataFrame:
+    """Add ``has_<parent>``, whether ``<parent>_id`` is found in ``parents``, and its ``columns``."""
     key, flag = f"{parent}_id", f"has_{parent}"
-    known = parents.select(key, F.lit(True).alias(flag))
-    return rows.join(known, key, "left").fillna({flag: False})
+    known = parents.select(key, *columns, F.lit(True).alias(flag))
+    return join_lookup(rows, known, [key], "left").fillna({flag: False})
 
 
 def _link_state(parent: str) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.plans.sales.customers import customer_totals, lifetime_values
-from tallyhouse.plans.sales.lines import few_orders_with_totals
+from tallyhouse.plans.sales.lines import orders_with_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import checkpointed
@@ -78,10 +79,12 @@ def refresh_customer_values(
     """
     first_owners = orders.join(changes.select("order_id").distinct(), "order_id", "left_semi")
     owners = first_owners.select("customer_id").union(changes.select("customer_id")).distinct()
-    affected = checkpointed(owners.join(customers.select("customer_id"), "customer_id"))
+    affected = checkpointed(owners.join(customers, "customer_id", "left_semi"))
 
-    their_orders = orders_after(orders, changes).join(affected, "customer_id", "left_semi")
-    recomputed = customer_totals(few_orders_with_totals(their_orders, lines)).select(
+    their_orders = join_lookup(
+        orders_after(orders, changes), affected, ["customer_id"], "left_semi", origin=orders
+    )
+    recomputed = customer_totals(orders_with_totals(their_orders, lines)).select(
         "customer_id",
         F.struct(
             to_cents(F.col("revenue")).alias("lifetime_order_value"), "most_recent_order_date"

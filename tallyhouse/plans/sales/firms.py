@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sum_to_cents
 from tallyhouse.functions.names import name_words, typo_patterns
 from tallyhouse.operators.components import connected_components, links_by_shared_key
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.plans.sales.customers import customer_totals
 from tallyhouse.plans.sales.lines import orders_with_totals
-from tallyhouse.sources.workspace import checkpointed
+from tallyhouse.sources.workspace import new_folder, written_out
 
 # In a shorter word or name, one changed letter more likely makes another name than a typo.
 MIN_WORD_LETTERS = 4
 MIN_NAME_LETTERS = 8
+# A longer run of letters is a code rather than a word, as is anything with a digit.
+MAX_WORD_LETTERS = 64
 
 
 def group_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -23,9 +25,9 @@ def group_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> D
     equal phone number (digits only). Its id is its least customer id.
     """
     traits = F.array(F.lower(F.trim("company_name")), F.regexp_replace("phone", "[^0-9]", ""))
-    held = customers.select("customer_id", F.posexplode(traits).alias("kind", "trait"))
-    links = links_by_shared_key(held.where(F.col("trait") != ""), "customer_id", ["kind", "trait"])
-    accounts = _with_component(customers.select("customer_id"), "customer_id", links)
+    held = customers.select("customer_id", F.posexplode(traits).alias("kind", "key"))
+    labels = _chained_by_keys(held.where(F.col("key") != ""))
+    accounts = _with_component(customers.select("customer_id"), labels)
     groups = (
         accounts.join(customer_totals(orders_with_totals(orders, lines)), "customer_id", "left")
         .groupBy("component")
@@ -35,39 +37,40 @@ def group_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> D
             sum_to_cents("revenue").alias("group_value"),
         )
     )
-    return join_summary(accounts, groups, ["component"]).drop("component")
+    return join_lookup(accounts, groups, ["component"], origin=labels).drop("component")
 
 
 def match_names(customers: DataFrame) -> DataFrame:
     """Each customer with the firm that its company name points to.
 
-    Names match if they differ only in case, accents, punctuation, legal form, spacing or word
-    order, or by one typo in one word. Words with digits must be equal. Matches chain. The account
-    with the least id gives the firm its ``firm_id`` and ``firm_name``, and ``relation`` tells how
-    each name relates to that one: only_account, same_name, reworded or misspelt.
+    Names match if they differ only in case, accents, punctuation, legal form, a care-of line,
+    spacing or word order, or by one typo in one word. Codes must be equal. Matches chain. The
+    account with the least id gives the firm its ``firm_id`` and ``firm_name``, and ``relation``
+    tells how each name relates to that one: only_account, same_name, reworded or misspelt.
 
     Names are never compared in pairs. Each gets keys that it shares exactly with its matches.
     """
-    words = name_words(F.col("company_name"))
-    accounts = checkpointed(
-        customers.select("customer_id", "company_name", F.array_join(words, " ").alias("name"))
-    )
-    has_name = F.coalesce(F.col("name") != "", F.lit(False))
-    names = accounts.where(has_name).select("name").distinct()
-    links = _rewording_links(names).unionByName(_typo_links(names))
-    named = _with_component(accounts.where(has_name), "name", links)
+    folder = new_folder(customers.sparkSession, "name-matching")
+    name = F.array_join(name_words(F.col("company_name")), " ").alias("name")
+    accounts = written_out(customers.select("customer_id", "company_name", name), f"{folder}/names")
+    named = accounts.where(F.col("name") != "")
+    keys = written_out(_wording_keys(named).unionByName(_typo_keys(named)), f"{folder}/keys")
+    labels = _chained_by_keys(keys)
 
     first = F.min(F.struct("customer_id", "company_name", "name"))
-    firms = named.groupBy("component").agg(first.alias("first"), F.count("*").alias("n_accounts"))
-    matched = join_summary(named, firms.where(F.col("n_accounts") > 1), ["component"], "left")
-
+    firms = (
+        accounts.join(labels, "customer_id")
+        .groupBy("component")
+        .agg(first.alias("first"), F.count("*").alias("n_accounts"))
+    )
     relation = (
         F.when(F.col("first").isNull(), "only_account")
         .when(F.col("company_name") == F.col("first.company_name"), "same_name")
         .when(F.arrays_overlap(_wordings("name"), _wordings("first.name")), "reworded")
         .otherwise("misspelt")
     )
-    return matched.unionByName(accounts.where(~has_name), allowMissingColumns=True).select(
+    members = _with_component(accounts, labels)
+    return join_lookup(members, firms, ["component"], "left", origin=labels).select(
         "customer_id",
         "company_name",
         F.coalesce("first.customer_id", "customer_id").alias("firm_id"),
@@ -77,9 +80,15 @@ def match_names(customers: DataFrame) -> DataFrame:
     )
 
 
-def _with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    labels = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+def _chained_by_keys(keys: DataFrame) -> DataFrame:
+    """The ``component`` of each account that shares a ``key`` of some ``kind`` with another."""
+    links = links_by_shared_key(keys, "customer_id", ["kind", "key"])
+    return connected_components(links).withColumnRenamed("node", "customer_id")
+
+
+def _with_component(accounts: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = accounts.join(labels, "customer_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "customer_id"))
 
 
 def _wordings(name: str) -> Column:
@@ -88,25 +97,35 @@ def _wordings(name: str) -> Column:
     return F.array(F.array_join(F.sort_array(words), " "), F.array_join(words, ""))
 
 
-def _rewording_links(names: DataFrame) -> DataFrame:
-    forms = names.withColumn("wording", F.explode(F.array_distinct(_wordings("name"))))
-    return links_by_shared_key(forms, "name", ["wording"])
+def _wording_keys(accounts: DataFrame) -> DataFrame:
+    wording = F.explode(F.array_distinct(_wordings("name")))
+    return accounts.select("customer_id", F.lit("wording").alias("kind"), wording.alias("key"))
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
-    """Link names that agree in all words but one, where the odd words are one typo apart."""
-    words, place = F.col("words"), F.col("place")
-    other_words = F.concat(F.slice(words, 1, place), F.slice(words, place + 2, F.size(words)))
+def _typo_keys(accounts: DataFrame) -> DataFrame:
+    """Keys shared by names that agree in all words but one, where those are one typo apart.
+
+    The other words of a name are its context, and stand in the key as the sum of their hashes.
+    """
+
+    def hash_of(word: Column) -> Column:
+        return F.xxhash64(word).cast("decimal(38,0)")
+
+    words, word = F.split("name", " "), F.col("word")
+    whole = F.aggregate(words, hash_of(F.lit("")), lambda total, word: total + hash_of(word))
     candidates = (
-        names.where(F.length(F.replace("name", F.lit(" "))) >= MIN_NAME_LETTERS)
-        .withColumn("words", F.sort_array(F.split("name", " ")))
-        .select("*", F.posexplode(words).alias("place", "word"))
-        .where((F.length("word") >= MIN_WORD_LETTERS) & ~F.col("word").rlike(r"\p{N}"))
-        .select("name", "word", F.xxhash64(other_words).alias("context"))
+        accounts.where(F.length(F.replace("name", F.lit(" "))) >= MIN_NAME_LETTERS)
+        .groupBy("name")
+        .agg(F.min("customer_id").alias("customer_id"))
+        .withColumn("whole", whole)
+        .select("customer_id", "whole", F.explode(F.array_distinct(words)).alias("word"))
+        .where(F.length(word).between(MIN_WORD_LETTERS, MAX_WORD_LETTERS) & ~word.rlike(r"\p{N}"))
+        .select("customer_id", "word", (F.col("whole") - hash_of(word)).alias("context"))
     )
     # Most words stand in a context that no other name has, and need no patterns.
     shared = candidates.groupBy("context").count().where(F.col("count") > 1)
-    patterns = join_summary(candidates, shared, ["context"]).withColumn(
-        "pattern", F.explode(typo_patterns(F.col("word")))
+    return join_summary(candidates, shared, ["context"]).select(
+        "customer_id",
+        F.col("context").cast("string").alias("kind"),
+        F.explode(typo_patterns(word)).alias("key"),
     )
-    return links_by_shared_key(patterns, "name", ["context", "pattern"])

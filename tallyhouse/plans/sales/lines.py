@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_unpriced, line_gross, line_revenue
+from tallyhouse.operators.lookup import MAX_BROADCAST_ROWS, join_lookup
 
 
 def line_totals(lines: DataFrame, *keys: str | Column) -> DataFrame:
@@ -27,35 +28,41 @@ def orders_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner")
 
 
 def few_orders_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """The same for a small share of all orders: the lines of other orders are never summed."""
-    return orders_with_totals(orders, lines.join(orders, "order_id", "left_semi"), how)
+    """The same for a selection of orders. If it is small, other lines are dropped in the scan."""
+    if orders.count() <= MAX_BROADCAST_ROWS:
+        lines = lines.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
+    return orders_with_totals(orders, lines, how)
 
 
-def categorised_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The products that belong to a known category, with its name."""
-    return products.join(categories, "category_id").select(
-        "product_id", "product_name", "category_name"
-    )
+def products_with_totals(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The sold products of a known category, with its name and their line totals."""
+    sold = line_totals(lines, "product_id").join(products, "product_id")
+    return join_lookup(sold, _names_of(categories), ["category_id"], origin=products)
 
 
-def order_category_totals(
+def lines_in_context(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """One row per order and category name in it, with the order's header and the line totals."""
-    categorised = lines.join(categorised_products(products, categories), "product_id")
-    return line_totals(categorised, "order_id", "category_name").join(orders, "order_id")
+    """Each line with its ``category_name`` and the columns of its order.
 
+    For reports by category and order attribute. An order seldom has two lines of one product or
+    category, so summing first would cost a shuffle and save little.
+    """
+    catalogued = join_lookup(lines, products.select("product_id", "category_id"), ["product_id"])
+    placed = join_lookup(catalogued, orders, ["order_id"], origin=lines)
+    return join_lookup(placed, _names_of(categories), ["category_id"], origin=catalogued)
 
-def lines_in_context(
+
+def order_category_totals(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Each line's ``revenue`` with its category name and the header of its order.
+    """One row per order and category name in it, with the order's columns and the line totals.
 
-    For sums by category and order attribute. An order seldom has two lines of one category, so
-    summing by both first would cost a shuffle and save little.
+    The sums are taken where the join with the orders has left the lines.
     """
-    return (
-        lines.join(categorised_products(products, categories), "product_id")
-        .join(orders, "order_id")
-        .withColumn("revenue", line_revenue())
-    )
+    placed = lines_in_context(lines, orders, products, categories)
+    return line_totals(placed, *orders.columns, "category_name")
+
+
+def _names_of(categories: DataFrame) -> DataFrame:
+    return categories.select("category_id", "category_name")

@@ -10,30 +10,36 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 from pyspark.util import inheritable_thread_target
 
 from tallyhouse.sources.extracts import read_extract
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import Commit, StoredTable
 from tallyhouse.sources.tables import SALES_TABLES, SCHEMAS
 
 
+def loaded_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
+    """One of the tables that a load has stored in ``output_dir``."""
+    return StoredTable(spark, f"{output_dir}/{name}", SCHEMAS[name])
+
+
 def load_sales_tables(
     spark: SparkSession, extracts_dir: str, output_dir: str
 ) -> dict[str, DataFrame]:
     """Load ``extracts_dir/<table>`` for each sales table, replacing any earlier load.
 
     Each table becomes a view of its name, and the lines also `` `Order Details` ``. An extract that
-    does not fit its schema fails the job and leaves its table as it was.
+    does not fit its schema fails the job and leaves all five tables as they were.
     """
+    stored = {name: loaded_table(spark, output_dir, name) for name in SALES_TABLES}
 
-    def load(name: str) -> DataFrame:
-        table = StoredTable(spark, f"{output_dir}/{name}", SCHEMAS[name])
-        table.replace(read_extract(spark, f"{extracts_dir}/{name}", SCHEMAS[name]))
-        return table.read()
+    def stage(name: str) -> Commit:
+        return stored[name].stage(read_extract(spark, f"{extracts_dir}/{name}", SCHEMAS[name]))
 
     # Side by side, the small tables do not leave the cluster idle.
-    with ThreadPoolExecutor(len(SALES_TABLES)) as pool:
-        loads = {
-            name: pool.submit(inheritable_thread_target(spark)(load), name) for name in SALES_TABLES
-        }
-    tables = {name: loaded.result() for name, loaded in loads.items()}
+    with ThreadPoolExecutor(len(stored)) as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(stage), name) for name in stored]
+    commits = [load.result() for load in loads]
+    for table, commit in zip(stored.values(), commits):
+        table.publish(commit)
+
+    tables = {name: table.read() for name, table in stored.items()}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     tables["order_details"].createOrReplaceTempView("`Order Details`")

@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.change import pct_change
 from tallyhouse.functions.dates import day_of, month_of
-from tallyhouse.functions.money import share, sum_to_cents, to_cents
+from tallyhouse.functions.money import line_revenue, share, sum_to_cents, to_cents
 from tallyhouse.plans.sales.lines import (
-    categorised_products,
-    line_totals,
     lines_in_context,
     order_category_totals,
     orders_with_totals,
+    products_with_totals,
 )
 
 
-def category_totals(
-    product_totals: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Roll line totals per product up to ``n_lines`` and ``total_revenue`` per category name."""
-    return (
-        product_totals.join(categorised_products(products, categories), "product_id")
-        .groupBy("category_name")
-        .agg(F.sum("n_lines").alias("n_lines"), sum_to_cents("revenue").alias("total_revenue"))
+def category_totals(totals: DataFrame) -> DataFrame:
+    """Roll finer totals up to ``n_lines`` and the exact ``revenue`` per category name."""
+    return totals.groupBy("category_name").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("revenue")
     )
 
 
 def revenue_by_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Total revenue per category name, ranked and sorted from the highest."""
-    totals = category_totals(line_totals(lines, "product_id"), products, categories)
+    totals = category_totals(products_with_totals(lines, products, categories))
+    totals = totals.withColumn("total_revenue", to_cents(F.col("revenue")))
     # The window ranks the finished report, one row per category name.
     order = Window.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category_name"))
     rank = F.row_number().over(order).cast("bigint")
@@ -42,9 +38,7 @@ def top_products_per_category(
     lines: DataFrame, products: DataFrame, categories: DataFrame, n: int = 5
 ) -> DataFrame:
     """The ``n`` products that earn most in each category, with their share of its revenue."""
-    sold = line_totals(lines, "product_id").join(
-        categorised_products(products, categories), "product_id"
-    )
+    sold = products_with_totals(lines, products, categories)
     whole = sold.groupBy(F.col("category_name").alias("name")).agg(
         sum_to_cents("revenue").alias("category_revenue")
     )
@@ -69,11 +63,11 @@ def category_revenue_monthly_change(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Revenue per category and month, and its percent change from the calendar month before."""
-    dated = orders.where(F.col("order_date").isNotNull())
+    dated = orders.select("order_id", month_of("order_date").alias("month")).dropna()
     monthly = (
         lines_in_context(lines, dated, products, categories)
-        .groupBy("category_name", month_of("order_date").alias("month"))
-        .agg(sum_to_cents("revenue").alias("revenue"))
+        .groupBy("category_name", "month")
+        .agg(sum_to_cents(line_revenue()).alias("revenue"))
     )
     by_month = Window.partitionBy("category_name").orderBy("month")
     follows_directly = F.lag("month").over(by_month) == F.add_months("month", -1)
@@ -93,9 +87,10 @@ def revenue_by_category_and_country(
     makes the order counts additive, so the subtotals come from the few detail cells instead of
     four copies of every line.
     """
+    destinations = orders.select("order_id", "ship_country")
     within_order = Window.partitionBy("order_id").orderBy("category_name")
     cells = (
-        order_category_totals(lines, orders, products, categories)
+        order_category_totals(lines, destinations, products, categories)
         .withColumn("stands_for_order", F.row_number().over(within_order) == 1)
         .groupBy("category_name", "ship_country")
         .agg(
@@ -105,8 +100,8 @@ def revenue_by_category_and_country(
         )
     )
     levels = F.lit(["detail", "category", "country", "total"])
-    across_categories = F.grouping("category_name") == 1
-    n_orders = F.when(across_categories, F.sum("orders_once")).otherwise(F.sum("orders_in_category"))
+    all_categories = F.grouping("category_name") == 1
+    n_orders = F.when(all_categories, F.sum("orders_once")).otherwise(F.sum("orders_in_category"))
     return (
         cells.cube("category_name", "ship_country")
         .agg(

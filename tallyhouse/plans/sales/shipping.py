@@ -1,4 +1,4 @@
-"""Delayed and overdue orders. Days are calendar days, and a delay is strictly above its threshold."""
+"""Delayed and overdue orders. Days are calendar days, and a delay exceeds its threshold."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, TOP_CUSTOMERS
 from tallyhouse.functions.dates import day_of, days_to_ship, each_day, month_of
 from tallyhouse.functions.money import share, sum_to_cents, to_cents
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.operators.quantiles import histogram_percentiles
 from tallyhouse.plans.sales.customers import top_customers
 from tallyhouse.plans.sales.lines import (
@@ -20,17 +20,14 @@ from tallyhouse.plans.sales.lines import (
 
 def shipments(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The shipped orders of known customers, with their ``days_to_ship``."""
-    return (
-        orders.where(F.col("order_date").isNotNull() & F.col("shipped_date").isNotNull())
-        .join(customers, "customer_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "company_name",
-            day_of("order_date").alias("order_date"),
-            day_of("shipped_date").alias("shipped_date"),
-            days_to_ship().alias("days_to_ship"),
-        )
+    shipped = orders.where(F.col("order_date").isNotNull() & F.col("shipped_date").isNotNull())
+    return _with_company_name(shipped, customers).select(
+        "order_id",
+        "customer_id",
+        "company_name",
+        day_of("order_date").alias("order_date"),
+        day_of("shipped_date").alias("shipped_date"),
+        days_to_ship().alias("days_to_ship"),
     )
 
 
@@ -83,17 +80,14 @@ def overdue_open_orders(
     days_open = F.datediff(F.lit(as_of), day_of("order_date"))
     is_open = F.col("shipped_date").isNull() | (day_of("shipped_date") > F.lit(as_of))
     overdue = orders.where(is_open & (days_open > threshold_days))
-    return (
-        few_orders_with_totals(overdue, lines, "left")
-        .join(customers, "customer_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "company_name",
-            day_of("order_date").alias("order_date"),
-            days_open.alias("days_open"),
-            to_cents(F.col("revenue")).alias("order_value"),
-        )
+    valued = few_orders_with_totals(overdue, lines, "left")
+    return _with_company_name(valued, customers, origin=overdue).select(
+        "order_id",
+        "customer_id",
+        "company_name",
+        day_of("order_date").alias("order_date"),
+        days_open.alias("days_open"),
+        to_cents(F.col("revenue")).alias("order_value"),
     )
 
 
@@ -235,3 +229,10 @@ def daily_backlog(
         F.sum("open").over(so_far).alias("n_open"),
         F.sum("overdue").over(so_far).alias("n_overdue"),
     )
+
+
+def _with_company_name(
+    orders: DataFrame, customers: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
+    names = customers.select("customer_id", "company_name")
+    return join_lookup(orders, names, ["customer_id"], origin=origin)

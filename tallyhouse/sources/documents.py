@@ -4,6 +4,8 @@ A document looks like ``{"base": "USD", "date": "2024-07-03", "rates": {"EUR": 0
 strict and never fails: a faulty body is described, not raised.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ NOT_JSON_OBJECT = "not_json_object"
 BAD_RATES = "bad_rates"
 
 # Variants keep the JSON type of a value, which tells the number 4.1 from the string "4.1".
-_DOCUMENT = "struct<base: variant, date: string, rates: map<string, variant>>"
+_NUMERIC_DOCUMENT = "struct<base: variant, date: string, rates: map<string, double>>"
+_MIXED_DOCUMENT = "struct<base: variant, date: string, rates: map<string, variant>>"
 _ANY_OBJECT = "map<string, string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -27,84 +30,108 @@ def is_successful() -> Column:
     return F.col("http_status").between(200, 299)
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Decode ``body`` and add what it holds.
+def with_documents(rows: DataFrame, **bodies: Column) -> DataFrame:
+    """Decode each of ``bodies`` into a column of its name, a struct with these fields:
 
-    * ``body_fault``: ``not_json_object``, ``bad_rates`` for a ``rates`` member that is no object,
-      or null for a usable body. The other three columns are null unless the body is usable.
+    * ``fault``: ``not_json_object``, ``bad_rates`` for a ``rates`` member that is no object, or
+      null for a usable body. The other three fields are null unless the body is usable.
     * ``base``: the base currency, if given as a string.
     * ``rate_date``: the day of publication, if given as a real day.
     * ``rates``: code to rate, with null for a value that is no JSON number. The last value of a
       repeated code counts.
     """
+    documents = [
+        F.coalesce(_regular_document(body), _irregular_document(body)).alias(name)
+        for name, body in bodies.items()
+    ]
     # A generator is evaluated once per row; a plain column would be copied into later filters.
-    parsed = responses.withColumn("_typed", F.explode(F.array(_parse_body_as(_DOCUMENT))))
-    document = _only_value(F.col("_typed"))
-    is_regular = _is_one_object(F.col("_typed")) & document["rates"].isNotNull()
-
-    # Only irregular bodies are parsed again, to learn what is wrong with them, if anything.
-    parsed = parsed.withColumn("_loose", F.when(~is_regular, _parse_body_as(_ANY_OBJECT)))
-    members = _only_value(F.col("_loose"))
-    has_rates_object = document["rates"].isNotNull() & members["rates"].startswith("{")
-    fault = (
-        F.when(is_regular, F.lit(None))
-        .when(~_is_one_object(F.col("_loose")), NOT_JSON_OBJECT)
-        .when(F.map_contains_key(members, "rates") & ~has_rates_object, BAD_RATES)
+    return rows.select("*", F.inline(F.array(F.struct(*documents))))
+
+
+def rate_entries(responses: DataFrame) -> DataFrame:
+    """One row per response and entry of its rates, with or without a usable rate."""
+    return with_documents(responses, document=F.col("body")).select(
+        "response_id",
+        "feed_id",
+        "document.base",
+        "document.rate_date",
+        F.explode("document.rates").alias("currency", "rate"),
     )
 
-    usable = F.col("body_fault").isNull()
-    base_is_text = F.schema_of_variant(document["base"]) == "STRING"
-    rates = F.transform_values(_last_value_per_key(document["rates"]), lambda _, v: _number(v))
-    return (
-        parsed.withColumn("body_fault", fault)
-        .withColumns(
-            {
-                "base": F.when(usable & base_is_text, document["base"].cast("string")),
-                "rate_date": F.when(usable, parse_day(document["date"])),
-                "rates": F.when(usable, rates),
-            }
+
+def _regular_document(body: Column) -> Column:
+    """Nearly all bodies are an object with numeric rates, and need one parse. Null for the rest."""
+
+    def describe(parsed: Column) -> Column:
+        document = _first_value(parsed)
+        is_regular = _is_one_value(parsed, body) & document["rates"].isNotNull()
+        return F.when(is_regular, _usable(document, document["rates"]))
+
+    return _once(_parsed_as(body, _NUMERIC_DOCUMENT), describe)
+
+
+def _irregular_document(body: Column) -> Column:
+    """Find out what is wrong with any other body, if anything."""
+
+    def with_odd_rates(document: Column) -> Column:
+        return _usable(document, F.transform_values(document["rates"], lambda _, v: _number(v)))
+
+    def describe(parsed: Column) -> Column:
+        members = _last_value_per_key(_first_value(parsed))
+        document = _first_value(_parsed_as(body, _MIXED_DOCUMENT))
+        has_rates_object = document["rates"].isNotNull() & members["rates"].startswith("{")
+        return (
+            F.when(~_is_one_value(parsed, body), _faulty(NOT_JSON_OBJECT))
+            .when(F.map_contains_key(members, "rates") & ~has_rates_object, _faulty(BAD_RATES))
+            .otherwise(_once(document, with_odd_rates))
         )
-        .drop("_typed", "_loose")
-    )
 
+    return _once(_parsed_as(body, _ANY_OBJECT), describe)
 
-def rate_entries(responses: DataFrame) -> DataFrame:
-    """One row per successful response and entry of its rates, with or without a usable rate."""
-    documents = with_document(responses.where(is_successful()))
-    # The outer form keeps Spark from decoding the map again for an inferred "not empty" filter.
-    entries = F.explode_outer("rates").alias("currency", "rate")
-    return documents.select("response_id", "feed_id", "base", "rate_date", entries).where(
-        F.col("currency").isNotNull()
+
+def _usable(document: Column, rates: Column) -> Column:
+    base = document["base"]
+    return F.struct(
+        F.lit(None).alias("fault"),
+        F.when(F.schema_of_variant(base) == "STRING", base.cast("string")).alias("base"),
+        parse_day(document["date"]).alias("rate_date"),
+        _last_value_per_key(rates).alias("rates"),
     )
 
 
-def _parse_body_as(data_type: str) -> Column:
+def _faulty(fault: str) -> Column:
+    nothing = [F.lit(None).alias(name) for name in ("base", "rate_date", "rates")]
+    return F.struct(F.lit(fault).alias("fault"), *nothing)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _parsed_as(body: Column, data_type: str) -> Column:
     """Parse the body inside an envelope that ends with the body's hash.
 
     Spark stops reading after the first JSON value. The hash is reached only if nothing but white
     space follows that value.
     """
-    envelope = F.concat(
-        F.lit('{"values":['), "body", F.lit('],"seal":'), _seal().cast("string"), F.lit("}")
-    )
+    seal = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"seal":'), seal, F.lit("}"))
     schema = f"`values` array<{data_type}>, seal bigint, unreadable string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _seal() -> Column:
-    return F.xxhash64("body")
-
-
-def _only_value(envelope: Column) -> Column:
+def _first_value(envelope: Column) -> Column:
     return F.get(envelope["values"], 0)
 
 
-def _is_one_object(envelope: Column) -> Column:
+def _is_one_value(envelope: Column, body: Column) -> Column:
+    """Whether the body was exactly one value of the type asked for. Never null."""
     return (
-        _only_value(envelope).isNotNull()
+        _first_value(envelope).isNotNull()
         & (F.size(envelope["values"]) == 1)
         & envelope["unreadable"].isNull()
-        & envelope["seal"].eqNullSafe(_seal())
+        & envelope["seal"].eqNullSafe(F.xxhash64(body))
     )
 
 

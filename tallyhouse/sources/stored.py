@@ -22,14 +22,16 @@ from tallyhouse.sources.workspace import checkpointed
 _NO_BATCH = -1
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """One write to a table: ``full`` for a whole content, or ``merge`` for changed keys."""
+
     number: int
     kind: str
     batch_id: int
     token: str
 
     @classmethod
-    def named(cls, name: str) -> "_Commit":
+    def named(cls, name: str) -> "Commit":
         number, kind, batch_id, token = name.split("_")
         return cls(int(number), kind, int(batch_id), token)
 
@@ -70,9 +72,8 @@ class StoredTable:
         commits = self._live_commits()
         fields = StructType.fromDDL(self.schema)
         if not commits:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            ).limit(0)
+            nulls = [F.lit(None).alias(name) for name in fields.names]
+            return self._conformed(self.spark.range(0).select(*nulls)).limit(0)
         parts = [self._scan(commit) for commit in commits]
         rows = reduce(DataFrame.unionByName, parts).where(F.col("_withdrawn").isNull())
         if len(parts) > 1:
@@ -89,19 +90,28 @@ class StoredTable:
             rows = rows.where(F.col(leading).between(low, high))
         return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int = _NO_BATCH) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._conformed(rows), "full", _NO_BATCH)
+        self.publish(self.stage(rows, batch_id))
+
+    def stage(self, rows: DataFrame, batch_id: int = _NO_BATCH) -> Commit:
+        """Write a new content that readers do not see until it is published."""
+        return self._write(self._conformed(rows), "full", batch_id)
+
+    def publish(self, commit: Commit) -> None:
+        """Let a finished write take effect."""
+        file_system, marker = self._locate(f"{self.path}/_commits/{commit.name}")
+        file_system.create(marker, False).close()
 
     def merge(
         self, rows: DataFrame, withdraw: DataFrame | None = None, batch_id: int = _NO_BATCH
     ) -> None:
         """Remove all rows of the keys found in ``rows`` or ``withdraw``, and add ``rows``."""
         changes = self._conformed(rows)
-        if withdraw is not None:
+        if withdraw is not None and self.exists():
             tombstones = withdraw.select(*self.keys, F.lit(True).alias("_withdrawn"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, "merge", batch_id)
+        self.publish(self._write(changes, "merge", batch_id))
         if len(self._live_commits()) > self.compact_after:
             self.compact()
 
@@ -115,7 +125,10 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table in one piece, clustered by its keys."""
-        self.replace(self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+        rows = self.read()
+        # The hash lets a key with very many rows span several tasks.
+        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns))
+        self.replace(ranges.sortWithinPartitions(*self.partition_by, *self.keys))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to clear."""
@@ -126,6 +139,9 @@ class StoredTable:
         newest = rivals.groupBy(*[F.col(key).alias(f"_rival_{key}") for key in self.keys]).agg(
             F.max(version).alias("_newest")
         )
+        if set(self.keys) <= set(self.partition_by):
+            # One row per folder, and Spark already holds the list of all folders in one place.
+            newest = F.broadcast(newest)
         same_key = [F.col(key) == F.col(f"_rival_{key}") for key in self.keys]
         return rows.join(newest, [*same_key, F.col(version) < F.col("_newest")], "left_anti")
 
@@ -134,29 +150,25 @@ class StoredTable:
             *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
         )
 
-    def _scan(self, commit: _Commit) -> DataFrame:
+    def _scan(self, commit: Commit) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _withdrawn boolean")
         rows = reader.parquet(f"{self.path}/{commit.name}")
         return rows.withColumn("_commit", F.lit(commit.number))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> Commit:
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        commit = _Commit(number, kind, batch_id, uuid.uuid4().hex)
+        commit = Commit(number, kind, batch_id, uuid.uuid4().hex)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.name}")
-        self._publish(commit)
-
-    def _publish(self, commit: _Commit) -> None:
-        file_system, marker = self._locate(f"{self.path}/_commits/{commit.name}")
-        file_system.create(marker, False).close()
+        return commit
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self) -> list[Commit]:
         file_system, folder = self._locate(f"{self.path}/_commits")
         if not file_system.exists(folder):
             return []
         markers = file_system.listStatus(folder)
-        return sorted(_Commit.named(marker.getPath().getName()) for marker in markers)
+        return sorted(Commit.named(marker.getPath().getName()) for marker in markers)
 
-    def _live_commits(self) -> list[_Commit]:
+    def _live_commits(self) -> list[Commit]:
         commits = self._commits()
         start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= start]

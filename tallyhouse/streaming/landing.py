@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import SCHEMAS, table_path
+from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 
 # A backlog is worked off in batches of about this size, so that a failure loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -30,7 +30,9 @@ def landed_files(
 
 def table_as_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table of a data folder as a stream of its files."""
-    # A stream refuses the path of a single file, but accepts a pattern that matches only it.
+    # A stream refuses the path of a single file, but accepts a pattern that matches only it. As a
+    # pattern may also match nothing, a plain read first makes sure that the table is there.
+    read_table(spark, data_dir, table)
     folder, _, name = table_path(data_dir, table).rpartition("/")
     return landed_files(spark, f"{folder}/{{{name}}}", table)
 

@@ -5,6 +5,8 @@ Where a job has two tables, a batch is first merged into the facts, and the resu
 then derived anew from them. A batch that stopped in between is therefore made whole by its repeat.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +14,20 @@ from tallyhouse.config import STANDARD_REPORT, RateReportConfig
 from tallyhouse.functions.change import is_significant
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.lookup import join_summary
 from tallyhouse.plans.daily.report import compared_rates
-from tallyhouse.plans.daily.runs import RUN, decode_answers, pair_sides
+from tallyhouse.plans.daily.runs import RUN, settle_runs
 from tallyhouse.plans.daily.validation import fetched_rates
 from tallyhouse.plans.rates.archive import SERIES, current_rates, finite_quotes, with_moves
 from tallyhouse.sources.documents import is_successful
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.workspace import checkpointed
 from tallyhouse.streaming.landing import process_new_files
 
 _RATE_KEY = ("rate_date", *SERIES)
 _RATE = "feed_id bigint, currency string, rate_date date, rate double"
 _MOVE = f"{_RATE}, previous_date date, previous_rate double, pct_change double"
-_ANSWER = (
-    "feed_id bigint, run_date date, side string, response_id bigint, fetched_at timestamp_ntz, "
-    "outcome string, rate_date date, rates map<string,double>"
-)
 _COMPARISON = (
     "feed_id bigint, run_date date, ord int, currency string, today double, yesterday double, "
     "pct_change double, significant string"
@@ -36,6 +37,8 @@ _HEALTH = (
     "feed_id bigint, window_start date, n_responses bigint, n_timeouts bigint, "
     "n_http_errors bigint, n_retries bigint"
 )
+# Nearly every series publishes at least once in this many days.
+_USUAL_GAP_DAYS = 14
 
 
 def ingest_rates(responses: DataFrame, job_dir: str) -> DataFrame:
@@ -56,14 +59,14 @@ def update_currency_reports(
 ) -> DataFrame:
     """Report each run once both its sides are in; revise or withdraw it on later responses."""
     spark, run = responses.sparkSession, ("run_date", "feed_id")
-    answers = StoredTable(spark, f"{job_dir}/answers", _ANSWER, keys=(*run, "side"))
+    answers = StoredTable(spark, f"{job_dir}/answers", SCHEMAS["rate_responses"], (*run, "side"))
     reports = StoredTable(spark, f"{job_dir}/reports", _COMPARISON, keys=run)
 
     def handle(batch: DataFrame, _: int) -> None:
-        final = latest_per_key(decode_answers(batch, config), answers.keys, "response_id")
-        answers.merge_unless_older(final, "response_id")
+        finals = latest_per_key(batch, answers.keys, "response_id")
+        answers.merge_unless_older(finals, "response_id")
         touched = batch.select(*RUN).distinct()
-        runs = pair_sides(answers.rows_for(touched), config)
+        runs = settle_runs(answers.rows_for(touched), config)
         reports.merge(compared_rates(runs, config), withdraw=touched)
 
     process_new_files(responses, handle, job_dir)
@@ -84,12 +87,17 @@ def update_significant_moves(
 
     def handle(batch: DataFrame, _: int) -> None:
         rates.merge_unless_older(current_rates(batch), "quote_id")
-        touched = batch.groupBy(*SERIES).agg(F.min("rate_date").alias("touched_from"))
-        redone = with_moves(rates.read().join(touched, list(SERIES))).where(
-            F.col("rate_date") >= F.col("touched_from")
+        touched = checkpointed(batch.groupBy(*SERIES).agg(F.min("rate_date").alias("touched_from")))
+        is_redone = F.col("rate_date") >= F.col("touched_from")
+        first_day = touched.agg(F.min("touched_from")).first()[0]
+        if first_day is None:
+            return
+        redone = with_moves(_touched_rates(rates.read(), touched, first_day)).where(is_redone)
+        outdated = moves.read().where(F.col("rate_date") >= first_day).join(touched, list(SERIES))
+        moves.merge(
+            redone.where(is_significant(F.col("pct_change"), config.threshold_pct)),
+            withdraw=outdated.where(is_redone),
         )
-        significant = is_significant(F.col("pct_change"), config.threshold_pct)
-        moves.merge(redone.where(significant), withdraw=redone.where(~significant))
 
     watched = finite_quotes(quotes).where(F.col("currency").isin(config.floating))
     process_new_files(watched.drop("loaded_at"), handle, job_dir)
@@ -103,7 +111,6 @@ def update_fetch_health(responses: DataFrame, job_dir: str, window_days: int = 7
     health = StoredTable(spark, f"{job_dir}/health", _HEALTH, keys=("window_start", "feed_id"))
     reach = window_days - 1
     windows_of_day = F.explode(F.sequence(F.date_sub("day", reach), "day")).alias("window_start")
-    days_of_window = F.explode(F.sequence("window_start", F.date_add("window_start", reach)))
     counts = {
         "n_responses": F.count("*"),
         "n_timeouts": F.count_if(F.col("http_status").isNull()),
@@ -113,16 +120,34 @@ def update_fetch_health(responses: DataFrame, job_dir: str, window_days: int = 7
 
     def handle(batch: DataFrame, _: int) -> None:
         fetches.merge(batch.distinct())
-        touched = batch.select("feed_id", windows_of_day).distinct()
+        first, last = batch.agg(F.min("day") - reach, F.max("day") + reach).first()
         recounted = (
-            fetches.rows_for(touched.select("feed_id", days_of_window.alias("day")))
+            fetches.read()
+            .where(F.col("day").between(first, last))
+            .groupBy("feed_id", "day")
+            .agg(*[count.alias(name) for name, count in counts.items()])
             .select("*", windows_of_day)
             .groupBy("feed_id", "window_start")
-            .agg(*[count.alias(name) for name, count in counts.items()])
+            .agg(*[F.sum(name).alias(name) for name in counts])
         )
-        health.merge(recounted.join(touched, touched.columns, "left_semi"))
+        touched = batch.select("feed_id", "day").distinct().select("feed_id", windows_of_day)
+        health.merge(recounted.join(touched.distinct(), touched.columns, "left_semi"))
 
     day = day_of("fetched_at").alias("day")
     needed = responses.select(day, "feed_id", "response_id", "http_status", "attempt")
     process_new_files(needed, handle, job_dir)
     return health.read()
+
+
+def _touched_rates(rates: DataFrame, touched: DataFrame, first_day: date) -> DataFrame:
+    """The rates of the touched series, from at least the last one before ``touched_from``.
+
+    Older history is searched only for the few series that are new or were silent for long.
+    """
+    is_recent = F.col("rate_date") >= F.date_sub(F.lit(first_day), _USUAL_GAP_DAYS)
+    recent, older = rates.where(is_recent).join(touched, list(SERIES)), rates.where(~is_recent)
+    if older.isEmpty():
+        return recent
+    preceded = recent.where(F.col("rate_date") < F.col("touched_from"))
+    silent = checkpointed(touched.join(preceded, list(SERIES), "left_anti"))
+    return recent.unionByName(join_summary(older, silent, SERIES, n_keys=silent.count()))

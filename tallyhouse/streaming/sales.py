@@ -1,6 +1,7 @@
 """The three sales reports, kept current from landing order lines and order changes.
 
-Each function keeps its checkpoint and tables in ``job_dir`` and returns the report as it now stands.
+Each function keeps its checkpoint and tables in ``job_dir`` and returns its report as it now stands.
+Totals are stored exact and rounded only when they are published.
 """
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,19 @@ from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.plans.sales.changes import deciding_changes
 from tallyhouse.plans.sales.customers import customer_totals, most_valuable_first
-from tallyhouse.plans.sales.lines import line_totals, orders_with_totals
+from tallyhouse.plans.sales.lines import orders_with_totals, products_with_totals
 from tallyhouse.plans.sales.revenue import category_totals
 from tallyhouse.plans.sales.shipping import delayed_orders
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import checkpointed
 from tallyhouse.streaming.landing import process_new_files
 
-_CATEGORY_TOTALS = "category_name string, n_lines bigint, total_revenue decimal(18,2)"
-_CUSTOMER_TOTALS = "customer_id string, revenue decimal(38,6), most_recent_order_date date"
+_CATEGORY_TOTALS = (
+    "category_name string, n_lines bigint, revenue decimal(38,6), total_revenue decimal(18,2)"
+)
+_CUSTOMER_TOTALS = (
+    "customer_id string, company_name string, revenue decimal(38,6), most_recent_order_date date"
+)
 _TOP_CUSTOMERS = (
     "rank bigint, customer_id string, company_name string, lifetime_order_value decimal(18,2), "
     "most_recent_order_date date"
@@ -35,17 +40,19 @@ def update_category_revenue(
 ) -> DataFrame:
     """Add new lines to the revenue per category.
 
-    The stream's state is one exact total per product, so it grows with the catalogue rather than
-    with the lines, and the published totals are rounded only once.
+    The totals are stored together with the number of the batch, so a repeated batch is not added
+    again.
     """
     totals = StoredTable(lines.sparkSession, f"{job_dir}/totals", _CATEGORY_TOTALS)
 
-    def publish(product_totals: DataFrame, _: int) -> None:
-        totals.replace(category_totals(product_totals, products, categories))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not totals.has_batch(batch_id):
+            added = products_with_totals(batch, products, categories)
+            summed = category_totals(added.unionByName(totals.read(), allowMissingColumns=True))
+            totals.replace(summed.withColumn("total_revenue", to_cents(F.col("revenue"))), batch_id)
 
-    per_product = line_totals(lines, "product_id").select("product_id", "n_lines", "revenue")
-    process_new_files(per_product, publish, job_dir, output_mode="complete")
-    return totals.read()
+    process_new_files(lines.drop("order_id"), handle, job_dir)
+    return totals.read().drop("revenue")
 
 
 def update_top_customers(
@@ -53,32 +60,37 @@ def update_top_customers(
 ) -> DataFrame:
     """Add new lines to the customers' values and publish the ``n`` highest after each batch.
 
-    Returns can push a customer off the list, so the exact totals of all customers are kept.
+    Returns can push a customer off the list, so the totals of all customers are kept.
     """
     spark = lines.sparkSession
     totals = StoredTable(spark, f"{job_dir}/totals", _CUSTOMER_TOTALS, keys=("customer_id",))
     top = StoredTable(spark, f"{job_dir}/top", _TOP_CUSTOMERS)
 
-    def add_to_totals(batch: DataFrame, batch_id: int) -> None:
-        added = customer_totals(orders_with_totals(orders.dropna(subset=["customer_id"]), batch))
-        if totals.exists():
-            added = checkpointed(added)
-            stored = totals.rows_for(added.select("customer_id"))
-            added = (
-                added.unionByName(stored, allowMissingColumns=True)
-                .groupBy("customer_id")
-                .agg(
-                    F.sum("revenue").alias("revenue"),
-                    F.max("most_recent_order_date").alias("most_recent_order_date"),
-                )
+    def totals_after(batch: DataFrame) -> DataFrame:
+        added = (
+            customer_totals(orders_with_totals(orders, batch))
+            .join(customers, "customer_id")
+            .select("customer_id", "company_name", "revenue", "most_recent_order_date")
+        )
+        if not totals.exists():
+            return added
+        added = checkpointed(added)
+        stored = totals.rows_for(added.select("customer_id")).drop("company_name")
+        return (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy("customer_id")
+            .agg(
+                F.max("company_name").alias("company_name"),
+                F.sum("revenue").alias("revenue"),
+                F.max("most_recent_order_date").alias("most_recent_order_date"),
             )
-        totals.merge(added, batch_id=batch_id)
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not totals.has_batch(batch_id):
-            add_to_totals(batch, batch_id)
+            totals.merge(totals_after(batch), batch_id=batch_id)
         values = totals.read().withColumn("lifetime_order_value", to_cents(F.col("revenue")))
-        top.replace(top_ranked(values.join(customers, "customer_id"), most_valuable_first(), n))
+        top.replace(top_ranked(values, most_valuable_first(), n))
 
     process_new_files(lines.drop("product_id"), handle, job_dir)
     return top.read().orderBy("rank")
@@ -102,10 +114,10 @@ def update_delayed_orders(
         listed.replace(initial.withColumn("last_change_id", F.lit(None)))
 
     def handle(batch: DataFrame, _: int) -> None:
-        changed = deciding_changes(batch)
+        changed = checkpointed(deciding_changes(batch))
         delayed = delayed_orders(changed.where(~F.col("deleted")), customers, threshold_days)
         marks = changed.select("order_id", "last_change_id")
         listed.merge_unless_older(marks.join(delayed, "order_id", "left"), "last_change_id")
 
-    process_new_files(changes, handle, job_dir)
+    process_new_files(changes.drop("carrier", "ship_country", "freight"), handle, job_dir)
     return listed.read().where(F.col("shipment_status").isNotNull()).drop("last_change_id")
