@@ -1,14 +1,72 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
 
+def arrow_table(schema: str, rows: Sequence[tuple], columns: str | None = None) -> pa.Table:
+    """Rows under a DDL schema. Dates and decimals may be text, and unnamed columns are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    given = dict(zip(columns.split() if columns else fields.names, zip(*rows, strict=True)))
+
+    def column(field: pa.Field) -> pa.Array:
+        values = given.get(field.name, [None] * len(rows))
+        if pa.types.is_temporal(field.type) or pa.types.is_decimal(field.type):
+            texts = [None if value is None else str(value) for value in values]
+            return pa.array(texts, pa.string()).cast(field.type)
+        return pa.array(values, field.type)
+
+    return pa.table([column(field) for field in fields], schema=fields)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in the order delivered."""
+    return [tuple(row) for row in frame.select(*columns or ["*"]).collect()]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the query and give its physical plan as it was executed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def power_cut(after: int = 0):
+    """Let ``after`` table writes take effect, and stop the job just before the next one would."""
+    publish, allowed = StoredTable.publish, iter(range(after))
+
+    def publish_or_stop(table: StoredTable, commit) -> None:
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        publish(table, commit)
+
+    return mock.patch.object(StoredTable, "publish", publish_or_stop)
+
+
 def duckdb_over(data_dir: str):
     """An in-memory DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -19,6 +77,14 @@ def duckdb_over(data_dir: str):
     return connection
 
 
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns and rows that DuckDB gives for ``sql``."""
+    expected = duckdb_over(data_dir).sql(sql)
+    assert sorted(result.columns) == sorted(expected.columns)
+    aligned = expected.select(*[f'"{name}"' for name in result.columns])
+    assert_same_rows(result.collect(), aligned.fetchall())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets of rows. Doubles may differ by summation order, all else is exact."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
