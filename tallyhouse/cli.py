@@ -16,11 +16,12 @@ from tallyhouse.config import DELAY_THRESHOLD_DAYS, STANDARD_REPORT, RateReportC
 from tallyhouse.functions.dates import is_before_day
 from tallyhouse.plans.daily.jobs import InsufficientDataError, run_daily_report
 from tallyhouse.plans.daily.render import console_lines, console_pages
+from tallyhouse.plans.layout import arrange_tables
 from tallyhouse.plans.models.delay_risk import score_orders
 from tallyhouse.plans.sales.load import control_figures, load_sales_tables
 from tallyhouse.plans.sales.report import call_sales_report, install_sales_report
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import SALES_TABLES, read_table, read_tables
+from tallyhouse.sources.tables import SALES_TABLES, SCHEMAS, read_table, read_tables
 
 log = logging.getLogger("tallyhouse")
 
@@ -64,6 +65,11 @@ def _load_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(control_figures(load_sales_tables(spark, args.data, args.output_dir)), args.save)
 
 
+def _arrange(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a data folder into the bucketed layout that spares its reports their main shuffles."""
+    arrange_tables(spark, args.data, args.output_dir, args.buckets, args.tables)
+
+
 def _score_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score new orders with a stored delay model."""
     orders, lines = read_tables(spark, args.data, "order_headers", "order_details")
@@ -91,28 +97,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description="Sales and exchange-rate reports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(group, name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(described_by).splitlines()[0]
-        command = group.add_parser(name, help=summary, description=summary)
-        command.add_argument("--data", required=True, help="the folder of the input tables")
-        command.set_defaults(run=run)
-        return command
-
-    sales = add(commands, "sales-report", _sales_report, _sales_report)
+    sales = _add_command(commands, "sales-report", _sales_report)
     sales.add_argument("--threshold-days", type=int, default=DELAY_THRESHOLD_DAYS)
     _add_save_option(sales)
 
-    daily = add(commands, "currency-report", _currency_report, _currency_report)
+    daily = _add_command(commands, "currency-report", _currency_report)
     daily.add_argument("--run-date", type=date.fromisoformat, required=True)
     daily.add_argument("--output-dir", required=True, help="where reports and run log are kept")
-    daily.add_argument("--print-feed", type=int, action="append", help="also print this feed's table")
+    daily.add_argument("--print-feed", type=int, action="append", help="also print its table")
     _add_config_options(daily)
 
-    load = add(commands, "load-sales", _load_sales, _load_sales)
-    load.add_argument("--output-dir", required=True, help="where the tables are stored")
+    load = _add_command(commands, "load-sales", _load_sales)
+    load.add_argument("--output-dir", required=True, help="the data folder to load into")
     _add_save_option(load)
 
-    score = add(commands, "score-orders", _score_orders, _score_orders)
+    arrange = _add_command(commands, "arrange", _arrange)
+    arrange.add_argument("--output-dir", required=True, help="the new data folder")
+    arrange.add_argument("--buckets", type=int, required=True, help="one per task of a report")
+    arrange.add_argument("--tables", nargs="+", choices=SCHEMAS, default=list(SCHEMAS))
+
+    score = _add_command(commands, "score-orders", _score_orders)
     score.add_argument("--model", required=True, help="the output folder of delay_risk_model")
     score.add_argument("--since", type=date.fromisoformat, required=True)
     _add_save_option(score)
@@ -120,13 +124,23 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run any report or job by its name.")
     names = query.add_subparsers(required=True, dest="name", metavar="NAME")
     for name, entry_point in ENTRY_POINTS.items():
-        command = add(names, name, _query, entry_point)
+        command = _add_command(names, name, _query, entry_point)
         _add_save_option(command)
         for option in _options_of(entry_point):
             _add_entry_point_option(command, option)
     return parser
 
 
+def _add_command(
+    group, name: str, run: Callable, described_by: Callable | None = None
+) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(described_by or run).splitlines()[0]
+    command = group.add_parser(name, help=summary, description=summary)
+    command.add_argument("--data", required=True, help="the folder of the input tables")
+    command.set_defaults(run=run)
+    return command
+
+
 def _options_of(entry_point: Callable) -> list[inspect.Parameter]:
     """The parameters after the session and the data folder."""
     return list(inspect.signature(entry_point).parameters.values())[2:]

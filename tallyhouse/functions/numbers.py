@@ -26,19 +26,18 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.when(has_finer_digits, _nearest_integer(value, scale) / scale).otherwise(value)
 
 
-def fixed_text(value: Column, places: int) -> Column:
-    """A double with exactly ``places`` (one or more) decimals, like C's ``%.4f``."""
-    size = F.abs(value)
-    whole = F.floor(size)
-    decimals = _nearest_integer(size - whole, _scale(places)).cast("bigint")
+def fixed_text(rounded: Column, places: int) -> Column:
+    """A double already rounded to ``places`` (one or more), with all of them, like C's ``%.4f``."""
+    size = F.abs(rounded)
+    decimals = F.rint((size - F.floor(size)) * _scale(places)).cast("bigint")
     # Printing the parts as integers is exact to the last digit, and far faster than a format.
     by_parts = F.concat(
-        F.when(_has_minus_sign(value), "-").otherwise(""),
-        (whole + (decimals == 10**places).cast("int")).cast("string"),
+        F.when(_has_minus_sign(rounded), "-").otherwise(""),
+        F.floor(size).cast("string"),
         F.lit("."),
-        F.lpad((decimals % 10**places).cast("string"), places, "0"),
+        F.lpad(decimals.cast("string"), places, "0"),
     )
-    return F.when(size < _LONG_RANGE, by_parts).otherwise(F.format_string(f"%.{places}f", value))
+    return F.when(size < _LONG_RANGE, by_parts).otherwise(F.format_string(f"%.{places}f", rounded))
 
 
 def plain_text(rounded: Column, places: int) -> Column:

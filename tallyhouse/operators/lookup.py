@@ -40,7 +40,8 @@ def join_lookup(
     the stored table that its keys come from as ``origin``.
     """
     origin = rows if origin is None else origin
-    hot = {} if _is_small(table) or _is_small(origin) else _salts_of_hot_keys(origin, keys)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {} if _is_small(table) or _is_small(origin) else hot_keys(origin, keys, n_tasks)
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -71,19 +72,18 @@ def join_summary(
     return rows.join(other, list(keys), how)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark estimates from the files is within the broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By hash, the keys that fill a shuffle partition alone, and how many salts each one needs."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    min_share = max(1 / n_partitions, _MIN_HOT_SHARE)
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> dict[int, int]:
+    """By hash, the keys that would fill one of ``n_tasks`` alone, and the salts that each needs."""
+    min_share = max(1 / n_tasks, _MIN_HOT_SHARE)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=1)
     return {
-        key: math.ceil(2 * n_partitions * count / total)
+        key: math.ceil(2 * n_tasks * count / total)
         for key, count, total in frequent_values(sampled, "key", min_share, min_share / 2).collect()
         if count >= _MIN_SAMPLED_ROWS
     }
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files is within the broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

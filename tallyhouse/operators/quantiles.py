@@ -13,14 +13,15 @@ def exact_median(
     keys: Sequence[str],
     value: str,
     n_keys: int | None = None,
-    accuracy: int = 10_000,
+    accuracy: int = 500,
 ) -> DataFrame:
     """Per key, the count ``n`` and the exact ``median``: the mean of the middle two if even.
 
     Spark's own ``median`` gathers a group's values in one task's memory. Here a mergeable sketch
     first brackets the middle. A second pass clamps every value to that bracket, which leaves the
     middle values as they are and lets all others combine before the shuffle. About
-    ``4 / accuracy`` of a group's values remain to be sorted.
+    ``4 / accuracy`` of a group's values remain to be sorted; a finer sketch would leave fewer, but
+    every task sends one per group.
 
     Keys and values must not be null. ``n_keys`` is an upper bound on the groups, if one is known.
     """
@@ -55,9 +56,10 @@ def histogram_percentiles(
     """
     places = _with_places(rows.groupBy(*keys, value).count(), keys, value)
     wanted = F.col("n") * F.col("percentile")
+    n_below = F.col("_last") - F.col("count")
     return (
         places.withColumn("percentile", F.explode(F.lit(list(percentiles))))
-        .where(((F.col("_last") - F.col("count")) * 100 < wanted) & (wanted <= F.col("_last") * 100))
+        .where((n_below * 100 < wanted) & (wanted <= F.col("_last") * 100))
         .select(*keys, "percentile", "n", value)
     )
 

@@ -25,7 +25,8 @@ def carry_forward(
     payload = [name for name in series.columns if name not in keys]
     points = series.select(*keys, F.col(series_day).alias(day), F.struct(*payload).alias("_point"))
     is_row = F.col("_point").isNull()
-    so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*keys).orderBy(day, is_row)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.unionByName(points, allowMissingColumns=True)
         .withColumn("_found", F.last("_point", ignorenulls=True).over(so_far))

@@ -1,6 +1,6 @@
 """The reports and batch jobs, one package per subject.
 
 In each package, ``queries`` holds the entry points that take a session and a data folder. The other
-modules hold the logic, as functions of DataFrames. ``sql`` restates the results in plain DuckDB SQL,
+modules hold the logic, as functions of DataFrames. ``sql`` restates the results in DuckDB SQL,
 which the tests hold the Spark plans against.
 """

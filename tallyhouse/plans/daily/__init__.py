@@ -1 +1 @@
-"""The daily exchange-rate report, built from the responses that feeds gave to each day's requests."""
+"""The daily exchange-rate report, built from the feeds' responses to each day's requests."""

@@ -66,6 +66,7 @@ def restatements(runs: DataFrame, config: RateReportConfig = STANDARD_REPORT) ->
         )
         .where(F.col("reported.rate_date") == F.col("yesterday.rate_date"))
         .select("*", F.explode("yesterday.rates").alias("currency", "restated_rate"))
+        .where(F.col("currency").isin(config.floating))
         .select(
             *RUN,
             "currency",

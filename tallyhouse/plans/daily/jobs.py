@@ -1,4 +1,4 @@
-"""The jobs that store the daily report: the run of one day, the backfill and the current reports."""
+"""The jobs that store the daily report: one day's run, the backfill and the current reports."""
 
 import logging
 import uuid
@@ -22,6 +22,8 @@ REPORT_SCHEMA = (
     "feed_id bigint, run_date date, ord int, currency string, today_rate_usd double, "
     "yesterday_rate_usd double, pct_change double, significant string"
 )
+# How many feeds a message names.
+_FEEDS_NAMED = 100
 
 
 class InsufficientDataError(RuntimeError):
@@ -45,8 +47,18 @@ class DailyOutcome:
         """Fail unless there were runs and all of them completed, so that a scheduler notices."""
         if self.records.isEmpty():
             raise InsufficientDataError(f"No responses have landed for {self.run_date}")
-        if n_aborted := self.aborted.count():
-            raise InsufficientDataError(f"{n_aborted} feed(s) aborted on {self.run_date}")
+        if complaint := self.describe_aborts():
+            raise InsufficientDataError(complaint)
+
+    def describe_aborts(self) -> str | None:
+        """A sentence that counts the aborted feeds and names the first; ``None`` without any."""
+        first = self.aborted.orderBy("feed_id").take(_FEEDS_NAMED)
+        if not first:
+            return None
+        n_aborted = len(first) if len(first) < _FEEDS_NAMED else self.aborted.count()
+        names = ", ".join(str(run.feed_id) for run in first)
+        more = " and others in the run log" if n_aborted > len(first) else ""
+        return f"{n_aborted} feed(s) aborted on {self.run_date}: {names}{more}"
 
 
 def run_daily_report(
@@ -69,7 +81,7 @@ def run_daily_report(
 
 
 def append_run_log(records: DataFrame, path: str) -> DataFrame:
-    """Add records to the log, a Parquet folder divided by ``job_id``, and return them from there."""
+    """Add records to the log, a Parquet folder divided by ``job_id``, and read them back."""
     spark = records.sparkSession
     folder = f"{path}/job_id={uuid.uuid4()}"
     records.withColumn("logged_at", F.current_timestamp()).write.parquet(folder)
@@ -109,7 +121,8 @@ def backfill_reports(
         runs = settle_runs(responses.where(F.col("run_date").isin(group)), config)
         # Withdrawing the dates also clears one on which every run now aborts.
         redone = archive.spark.range(1, numPartitions=1).select(F.explode(F.lit(group)))
-        archive.merge(report_rows(runs, config).hint("rebalance", "run_date"), redone.toDF("run_date"))
+        rows = report_rows(runs, config).hint("rebalance", "run_date")
+        archive.merge(rows, withdraw=redone.toDF("run_date"))
 
 
 def published_reports(spark: SparkSession, path: str) -> StoredTable:
@@ -121,7 +134,8 @@ def publish_reports(
     published: StoredTable, responses: DataFrame, config: RateReportConfig = STANDARD_REPORT
 ) -> None:
     """Replace each feed's whole report by that of its latest complete run, unless it is older."""
-    latest = latest_per_key(settle_runs(responses, config).where("complete"), ["feed_id"], "run_date")
+    complete = settle_runs(responses, config).where("complete")
+    latest = latest_per_key(complete, ["feed_id"], "run_date")
     published.merge_unless_older(report_rows(latest, config), "run_date")
 
 

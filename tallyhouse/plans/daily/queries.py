@@ -3,6 +3,7 @@
 Jobs that store something take an ``output_dir``. Without one they use a new shared folder.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from tallyhouse import defaults
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
 from tallyhouse.plans.daily import follow_up, jobs, render, report, runs, validation
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import checkpointed, new_folder
+from tallyhouse.sources.workspace import new_folder, written_out
+
+log = logging.getLogger(__name__)
 
 
 def currency_report(
@@ -25,6 +28,8 @@ def currency_report(
     """Run one day's report for every feed: write the CSV files, log the runs, return the rows."""
     folder = output_dir or new_folder(spark, "currency-report")
     outcome = jobs.run_daily_report(_responses(spark, data_dir), run_date, folder, config)
+    if complaint := outcome.describe_aborts():
+        log.warning("%s", complaint)
     return outcome.report.drop("run_date")
 
 
@@ -49,8 +54,8 @@ def currency_report_console(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """Write every run's report as a page of fixed-width text and return the lines."""
-    settled = checkpointed(_runs(spark, data_dir, config))
-    lines = render.console_lines(report.report_rows(settled, config))
+    rows = report.report_rows(_runs(spark, data_dir, config), config)
+    lines = render.console_lines(written_out(rows, new_folder(spark, "currency-report-rows")))
     render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
     return lines
 

@@ -8,6 +8,8 @@ One aggregation picks the final answers, and only those are decoded. So a run th
 delivered countless times costs no more than a scan of its rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ SIDES = ("today", "yesterday")
 
 
 def settle_runs(
-    responses: DataFrame, config: RateReportConfig = STANDARD_REPORT, *measures: Column
+    responses: DataFrame,
+    config: RateReportConfig = STANDARD_REPORT,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per run, with ``started_at``, whether it is ``complete``, and any other ``measures``.
+    """One row per run: ``started_at``, whether it is ``complete``, and any other ``measures``.
 
     The columns ``today`` and ``yesterday`` hold each side's final answer: its ``outcome`` and, if
-    that is ok, its ``rate_date`` and the floating ``rates`` that it gave.
+    that is ok, the ``rate_date`` and ``rates`` of its document.
     """
     response = F.struct("http_status", is_successful().alias("successful"), "body")
     finals = responses.groupBy(*RUN).agg(
@@ -35,7 +39,7 @@ def settle_runs(
     bodies = {
         f"{side}_document": F.when(F.col(side)["successful"], F.col(side)["body"]) for side in SIDES
     }
-    answers = {side: _answer(F.col(side), F.col(f"{side}_document"), config) for side in SIDES}
+    answers = {side: _answer(F.col(side), F.col(f"{side}_document")) for side in SIDES}
     return (
         with_documents(finals, **bodies)
         .withColumns(answers)
@@ -47,7 +51,7 @@ def settle_runs(
 def is_usable(side: str, config: RateReportConfig) -> Column:
     """Whether a report can be built on a run's final answer for ``side``. Never null."""
     is_ok = F.col(side)["outcome"] == "ok"
-    return is_ok & (_n_rates(side) > 0) if config.require_source_rates else is_ok
+    return is_ok & (_n_floating_rates(side, config) > 0) if config.require_source_rates else is_ok
 
 
 def fetch_outcomes(responses: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
@@ -69,11 +73,11 @@ def fetch_outcomes(responses: DataFrame, config: RateReportConfig = STANDARD_REP
             F.lit(side).alias("side"),
             f"{side}_attempts.*",
             f"{side}.outcome",
-            _n_rates(side).alias("n_source_rates"),
+            _n_floating_rates(side, config).alias("n_source_rates"),
         )
 
-    runs = settle_runs(responses.distinct(), config, *map(attempts_of, SIDES))
-    has_data = F.least(*map(_n_rates, SIDES)) > 0
+    runs = settle_runs(responses.distinct(), config, [attempts_of(side) for side in SIDES])
+    has_data = F.least(*[_n_floating_rates(side, config) for side in SIDES]) > 0
     summaries = F.inline(F.array(*map(summary_of, SIDES)))
     return runs.select(*RUN, summaries, has_data.alias("run_has_data"))
 
@@ -94,7 +98,7 @@ def stale_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _answer(response: Column, document: Column, config: RateReportConfig) -> Column:
+def _answer(response: Column, document: Column) -> Column:
     outcome = (
         F.when(response.isNull(), "not_fetched")
         .when(response["http_status"].isNull(), "timed_out")
@@ -102,16 +106,13 @@ def _answer(response: Column, document: Column, config: RateReportConfig) -> Col
         .when(document["fault"].isNotNull(), "bad_body")
         .otherwise("ok")
     )
-    rates = F.map_filter(
-        document["rates"], lambda code, rate: code.isin(config.floating) & rate.isNotNull()
-    )
-    return F.struct(
-        outcome.alias("outcome"), document["rate_date"].alias("rate_date"), rates.alias("rates")
-    )
+    content = [document[name].alias(name) for name in ("rate_date", "rates")]
+    return F.struct(outcome.alias("outcome"), *content)
 
 
-def _n_rates(side: str) -> Column:
-    return F.zeroifnull(F.array_size(F.map_keys(F.col(side)["rates"])))
+def _n_floating_rates(side: str, config: RateReportConfig) -> Column:
+    given = [F.col(side)["rates"][code].isNotNull().cast("int") for code in config.floating]
+    return sum(given, F.lit(0))
 
 
 def _response_id_on(side: str) -> Column:

@@ -1,6 +1,7 @@
 -- Each response once, with what its body holds.
 WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS document
+    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END
+                  AS document
     FROM (SELECT DISTINCT * FROM rate_responses)
 )
 SELECT *,

@@ -48,7 +48,7 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 
 
 def checked_response_table(spark: SparkSession, path: str) -> StoredTable:
-    """Checked responses with their raw bodies, accepted and quarantined ones in separate folders."""
+    """Checked responses with their raw bodies, in one folder per verdict."""
     schema = f"{SCHEMAS['rate_responses']}, reason string, verdict string"
     return StoredTable(spark, path, schema, keys=("response_id",), partition_by=("verdict",))
 

@@ -33,7 +33,8 @@ def forecast_category_revenue(
     dated = orders.where(is_before_day("order_date", end)).select(
         "order_id", day_of("order_date").alias("day")
     )
-    daily = line_totals(lines_in_context(lines, dated, products, categories), "category_name", "day")
+    placed = lines_in_context(lines, dated, products, categories)
+    daily = line_totals(placed, "category_name", "day")
     sold = checkpointed(daily.select("category_name", "day", "revenue"))
     calendar = (
         sold.groupBy("category_name")
@@ -44,7 +45,9 @@ def forecast_category_revenue(
     days = (
         calendar.unionByName(sold, allowMissingColumns=True)
         .groupBy("category_name", "day", F.weekday("day").alias("weekday"))
-        .agg(F.zeroifnull(F.sum("revenue")).alias("revenue"), F.min("first_sale").alias("first_sale"))
+        .agg(
+            F.zeroifnull(F.sum("revenue")).alias("revenue"), F.min("first_sale").alias("first_sale")
+        )
         .where(F.col("first_sale").isNotNull())
     )
 

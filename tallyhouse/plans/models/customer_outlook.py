@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import day_of, is_before_day
 from tallyhouse.functions.money import to_cents
 from tallyhouse.plans.sales.customers import lifetime_values
 from tallyhouse.plans.sales.lines import orders_with_totals
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.workspace import checkpointed
 
 # Clustering sees customers on a grid with this many steps per standard deviation.
@@ -54,7 +55,8 @@ def segment_customers(
     clustering = KMeans(
         k=n_segments, featuresCol="point", weightCol="count", predictionCol="segment", tol=0.02
     )
-    fits = [clustering.setSeed(seed).fit(cells) for seed in _CLUSTERING_SEEDS]
+    starts = [{clustering.seed: seed} for seed in _CLUSTERING_SEEDS]
+    fits = side_by_side(cells.sparkSession, lambda start: clustering.fit(cells, start), starts)
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     placed = profiles.withColumn("point", array_to_vector(F.array(*point)))
     return tightest.transform(placed).drop("point")
@@ -77,8 +79,8 @@ def forecast_customer_revenue(
         .agg(
             _outlook(start, n_days).alias("now"),
             _outlook(start - horizon, n_days).alias("then"),
-            F.zeroifnull(F.sum(F.when(is_past, F.col("revenue")))).alias("past_revenue"),
-            to_cents(F.zeroifnull(F.sum(F.when(~is_past, F.col("revenue"))))).alias("actual_revenue"),
+            _revenue_where(is_past).alias("past_revenue"),
+            to_cents(_revenue_where(~is_past)).alias("actual_revenue"),
         )
         .where(F.col("now.n_orders") > 0)
         .join(customers.select("customer_id"), "customer_id")
@@ -96,13 +98,20 @@ def forecast_customer_revenue(
     )
     predicted = F.col("now.due") * F.coalesce("kept_up", F.lit(1.0)) * usual_value
     # There are fifteen states at most.
-    return histories.join(F.broadcast(kept_up), F.col("now.state") == F.col("state"), "left").select(
-        "customer_id", F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue"), "actual_revenue"
+    judged = histories.join(F.broadcast(kept_up), F.col("now.state") == F.col("state"), "left")
+    return judged.select(
+        "customer_id",
+        F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue"),
+        "actual_revenue",
     )
 
 
+def _revenue_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("revenue"))))
+
+
 def _outlook(cutoff: date, n_days: int) -> Column:
-    """Aggregate a customer's orders before ``cutoff`` to ``n_orders``, orders ``due`` and ``state``.
+    """Sum up a customer's orders before ``cutoff`` as ``n_orders``, orders ``due`` and ``state``.
 
     The state is coarse: how long the history is, and how many orders the silence since stands for.
     """

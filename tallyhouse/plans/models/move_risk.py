@@ -16,7 +16,7 @@ from tallyhouse.plans.models.classifier import train_classifier, with_probabilit
 from tallyhouse.plans.rates.archive import RATE_KEY, in_series_order
 from tallyhouse.plans.rates.market import MARKET_DAY
 from tallyhouse.plans.rates.moves import published_moves
-from tallyhouse.sources.workspace import checkpointed
+from tallyhouse.sources.workspace import checkpointed, new_folder, written_out
 
 # The numbers of earlier market days over which the size of moves is averaged.
 _MARKET_SPANS = {"market_week": 5, "market_month": 20, "market_quarter": 60}
@@ -50,11 +50,9 @@ def _with_features(rates: DataFrame, threshold_pct: float) -> DataFrame:
     def coarse(value: Column, steps: int) -> Column:
         return F.rint(value * steps) / steps
 
-    moves = checkpointed(
-        rates.withColumn("stood_still", F.lag("pct_change").over(in_series_order()) == 0)
-        .where(F.col("pct_change").isNotNull())
-        .drop("quote_id")
-    )
+    stood_still = F.lag("pct_change").over(in_series_order()) == 0
+    moves = rates.withColumn("stood_still", stood_still).where(F.col("pct_change").isNotNull())
+    moves = written_out(moves.drop("quote_id"), new_folder(rates.sparkSession, "moves"))
     # Sizes are summed in decimals, so that the order of summation cannot tip a rounded feature.
     size = size_of(F.col("pct_change"))
     market_days = moves.groupBy(*MARKET_DAY).agg(

@@ -21,6 +21,7 @@ from tallyhouse.plans.rates.archive import (
     current_rates,
     in_series_order,
     positive_quotes,
+    with_moves,
 )
 from tallyhouse.plans.rates.market import MARKET_DAY, count_market_days
 
@@ -34,6 +35,8 @@ _DECADE = math.log(10)
 _MAD_TO_SIGMA = 1.4826
 # Differences this small, relative to the rate, can come from rounding alone.
 _MIN_SPREAD = 2e-4
+# The moves of all feeds are counted on this grid, so a day's median comes from a short histogram.
+_STEP_GRID = 5e-5
 # How near to a power of ten a wrong rate must be, in decades, to count as a slipped decimal point.
 _SLIP_TOLERANCE = 0.05
 
@@ -78,16 +81,16 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
 
 
 def _expectations(quotes: DataFrame) -> DataFrame:
-    """Per series and day: the log rate ``expected``, its ``spread``, and any rate it is stuck at."""
+    """Per series and day: the log rate ``expected``, its ``spread`` and any ``stuck_at`` rate."""
     level, distance = F.col("level"), F.col("distance")
-    steps = (
-        current_rates(quotes)
-        .select(*RATE_KEY, "rate", F.log("rate").alias("level"))
-        .withColumn("step", level - _neighbour("level", -1))
+    # With the join's null checks stated up front, both uses of the steps share their shuffles.
+    keyed = quotes.where(F.col("currency").isNotNull() & F.col("rate_date").isNotNull())
+    steps = with_moves(current_rates(keyed)).withColumns(
+        {"level": F.log("rate"), "step": F.log("rate") - F.log("previous_rate")}
     )
     around = [_neighbour("distance", offset) for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1)]
     described = (
-        join_summary(steps, _market_index(steps), MARKET_DAY, "left", count_market_days(quotes))
+        join_summary(steps, _market_index(steps), MARKET_DAY, n_keys=count_market_days(quotes))
         .withColumn("distance", level - F.col("index"))
         .withColumns(
             {
@@ -114,10 +117,14 @@ def _expectations(quotes: DataFrame) -> DataFrame:
 
 def _market_index(steps: DataFrame) -> DataFrame:
     """Per currency and day: whether it ``has_market``, and the ``index`` on a log scale."""
-    has_market = F.count("step") >= _MIN_MARKET_FEEDS
-    days = steps.groupBy(*MARKET_DAY).agg(
-        has_market.alias("has_market"),
-        F.when(has_market, F.percentile_approx("step", 0.5)).otherwise(0.0).alias("step"),
+    step = F.rint(F.col("step") / _STEP_GRID) * _STEP_GRID
+    has_market = F.sum(F.when(F.col("step").isNotNull(), F.col("count"))) >= _MIN_MARKET_FEEDS
+    median_step = F.when(has_market, F.percentile("step", 0.5, F.col("count"))).otherwise(0.0)
+    days = (
+        steps.groupBy(*MARKET_DAY, step.alias("step"))
+        .count()
+        .groupBy(*MARKET_DAY)
+        .agg(has_market.alias("has_market"), median_step.alias("step"))
     )
     index = F.sum("step").over(Window.partitionBy("currency").orderBy("rate_date"))
     return days.select(*MARKET_DAY, "has_market", index.alias("index"))

@@ -121,4 +121,5 @@ def merge_rates(table: StoredTable, fetched: DataFrame) -> DataFrame:
     table.merge(merged.where(F.col("action") != "unchanged"))
 
     kept = before.join(fetched, list(RATE_KEY), "left_anti")
-    return merged.unionByName(kept.withColumns({"old_rate": F.col("rate"), "action": F.lit("kept")}))
+    kept = kept.withColumns({"old_rate": F.col("rate"), "action": F.lit("kept")})
+    return merged.unionByName(kept)

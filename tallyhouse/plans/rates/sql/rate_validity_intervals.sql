@@ -1,7 +1,7 @@
 WITH marked AS (
-    SELECT *, rate IS DISTINCT FROM lag(rate) OVER (PARTITION BY feed_id, currency ORDER BY rate_date)
-                  AS opens
+    SELECT *, rate IS DISTINCT FROM lag(rate) OVER series AS opens
     FROM ({{finite_rates}})
+    WINDOW series AS (PARTITION BY feed_id, currency ORDER BY rate_date)
 ), numbered AS (
     SELECT *, count_if(opens) OVER (PARTITION BY feed_id, currency ORDER BY rate_date) AS period
     FROM marked

@@ -7,8 +7,8 @@ WITH significant AS (
 )
 SELECT feed_id, currency, min(rate_date) AS start_date, max(rate_date) AS end_date, direction,
        count(*) AS n_moves,
-       (arg_max(rate, rate_date) - arg_min(previous, rate_date)) / arg_min(previous, rate_date) * 100
-           AS total_pct_change
+       (arg_max(rate, rate_date) - arg_min(previous, rate_date))
+           / arg_min(previous, rate_date) * 100 AS total_pct_change
 FROM significant
 GROUP BY feed_id, currency, direction, streak
 HAVING count(*) >= 2

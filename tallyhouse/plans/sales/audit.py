@@ -104,7 +104,7 @@ def _order_rules(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> D
 
 
 def _with_match(rows: DataFrame, parents: DataFrame, parent: str, *columns: str) -> DataFrame:
-    """Add ``has_<parent>``, whether ``<parent>_id`` is found in ``parents``, and its ``columns``."""
+    """Add ``has_<parent>``, whether ``<parent>_id`` is in ``parents``, and its ``columns``."""
     key, flag = f"{parent}_id", f"has_{parent}"
     known = parents.select(key, *columns, F.lit(True).alias(flag))
     return join_lookup(rows, known, [key], "left").fillna({flag: False})

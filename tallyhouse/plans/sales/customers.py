@@ -89,7 +89,7 @@ def top_customers_per_country(
 
 
 def value_concentration(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """All customers of positive value, ranked, with the running total and its share of the whole."""
+    """All customers of positive value, ranked, with the running total and its share of all."""
     values = (
         lifetime_values(customers, orders, lines)
         .where(F.col("lifetime_order_value") > 0)

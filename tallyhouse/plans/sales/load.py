@@ -1,28 +1,22 @@
 """Loading CSV extracts of the sales tables into stored, typed tables."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
-from pyspark.util import inheritable_thread_target
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import read_extract
-from tallyhouse.sources.stored import Commit, StoredTable
-from tallyhouse.sources.tables import SALES_TABLES, SCHEMAS
-
-
-def loaded_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
-    """One of the tables that a load has stored in ``output_dir``."""
-    return StoredTable(spark, f"{output_dir}/{name}", SCHEMAS[name])
+from tallyhouse.sources.stored import Commit
+from tallyhouse.sources.tables import SALES_TABLES, SCHEMAS, loaded_table
 
 
 def load_sales_tables(
     spark: SparkSession, extracts_dir: str, output_dir: str
 ) -> dict[str, DataFrame]:
-    """Load ``extracts_dir/<table>`` for each sales table, replacing any earlier load.
+    """Load each ``extracts_dir/<table>`` into the data folder ``output_dir``, over any last load.
 
     Each table becomes a view of its name, and the lines also `` `Order Details` ``. An extract that
     does not fit its schema fails the job and leaves all five tables as they were.
@@ -32,11 +26,7 @@ def load_sales_tables(
     def stage(name: str) -> Commit:
         return stored[name].stage(read_extract(spark, f"{extracts_dir}/{name}", SCHEMAS[name]))
 
-    # Side by side, the small tables do not leave the cluster idle.
-    with ThreadPoolExecutor(len(stored)) as pool:
-        loads = [pool.submit(inheritable_thread_target(spark)(stage), name) for name in stored]
-    commits = [load.result() for load in loads]
-    for table, commit in zip(stored.values(), commits):
+    for table, commit in zip(stored.values(), side_by_side(spark, stage, SALES_TABLES)):
         table.publish(commit)
 
     tables = {name: table.read() for name, table in stored.items()}

@@ -55,7 +55,7 @@ def sales_report(
 
 
 def sales_report_threshold_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the delay routine from SQL with the default, a named, a negative and a null threshold."""
+    """Call the delay routine from SQL with default, named, negative and null thresholds."""
     report.install_delayed_orders(*read_tables(spark, data_dir, *SHIPMENT_TABLES))
     return spark.sql("""
         SELECT * FROM delayed_orders()

@@ -54,7 +54,7 @@ class SalesReport(NamedTuple):
 
 
 def install_delayed_orders(orders: DataFrame, customers: DataFrame) -> None:
-    """Install or replace ``delayed_orders(threshold)``, which also returns the threshold in force."""
+    """Install or replace ``delayed_orders(threshold)``, whose rows carry their threshold."""
     shipments(orders, customers).createOrReplaceTempView("delayed_orders_source")
     orders.sparkSession.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION

@@ -29,7 +29,7 @@ def monthly_buyer_summaries(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """A sketch of the different buyers of each category in each month."""
-    # The sketch skips empty strings, so it is given a hash of the id, which is also less to shuffle.
+    # The sketch skips empty strings, so it gets a hash of the id, which is also less to shuffle.
     purchases = orders.dropna(subset=["order_date", "customer_id"]).select(
         "order_id", month_of("order_date").alias("month"), F.xxhash64("customer_id").alias("buyer")
     )
@@ -49,7 +49,8 @@ def buyers_between(summaries: DataFrame, first_month: date, last_month: date) ->
 def buyers_per_period(summaries: DataFrame) -> DataFrame:
     """Different buyers per category in each month, and over ``all`` months together."""
     periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
-    return summaries.withColumn("period", periods).groupBy("category_name", "period").agg(_n_buyers())
+    in_periods = summaries.withColumn("period", periods)
+    return in_periods.groupBy("category_name", "period").agg(_n_buyers())
 
 
 def _n_buyers() -> Column:

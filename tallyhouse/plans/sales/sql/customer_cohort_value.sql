@@ -1,6 +1,7 @@
 WITH bought AS (
     SELECT customer_id, order_date, amount,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM ({{priced_lines}})
     JOIN order_headers USING (order_id)
     JOIN customers USING (customer_id)

@@ -3,6 +3,7 @@ WITH totals AS (
     FROM ({{categorised_lines}})
     GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, category_name NULLS LAST) AS rank, *
+SELECT row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, category_name NULLS LAST)
+           AS rank, *
 FROM totals
 ORDER BY rank

@@ -1,4 +1,5 @@
-SELECT ['detail', 'category', 'country', 'total'][grouping(category_name, ship_country) + 1] AS level,
+SELECT ['detail', 'category', 'country', 'total'][grouping(category_name, ship_country) + 1]
+           AS level,
        category_name, ship_country,
        count(*) AS n_lines,
        count(DISTINCT order_id) AS n_orders,

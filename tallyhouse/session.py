@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,6 +14,8 @@ SETTINGS = {
     # Let Spark clear checkpoints that are no longer referenced, as streams leave one per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # By default each folder is listed by a task of its own, and there is a folder per feed.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +29,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """Run ``job`` for a few items at once, so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]

@@ -40,12 +40,14 @@ def with_documents(rows: DataFrame, **bodies: Column) -> DataFrame:
     * ``rates``: code to rate, with null for a value that is no JSON number. The last value of a
       repeated code counts.
     """
-    documents = [
-        F.coalesce(_regular_document(body), _irregular_document(body)).alias(name)
-        for name, body in bodies.items()
-    ]
+    documents = F.transform(
+        F.array(*bodies.values()),
+        lambda body: F.coalesce(_regular_document(body), _irregular_document(body)),
+    )
     # A generator is evaluated once per row; a plain column would be copied into later filters.
-    return rows.select("*", F.inline(F.array(F.struct(*documents))))
+    decoded = rows.withColumn("_documents", F.explode(F.array(documents)))
+    named = {name: F.col("_documents")[place] for place, name in enumerate(bodies)}
+    return decoded.withColumns(named).drop("_documents")
 
 
 def rate_entries(responses: DataFrame) -> DataFrame:

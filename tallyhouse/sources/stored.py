@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import add_marker, markers_of
 from tallyhouse.sources.workspace import checkpointed
 
 _NO_BATCH = -1
@@ -100,8 +101,7 @@ class StoredTable:
 
     def publish(self, commit: Commit) -> None:
         """Let a finished write take effect."""
-        file_system, marker = self._locate(f"{self.path}/_commits/{commit.name}")
-        file_system.create(marker, False).close()
+        add_marker(self.spark, self.path, "commits", commit.name)
 
     def merge(
         self, rows: DataFrame, withdraw: DataFrame | None = None, batch_id: int = _NO_BATCH
@@ -162,18 +162,9 @@ class StoredTable:
         return commit
 
     def _commits(self) -> list[Commit]:
-        file_system, folder = self._locate(f"{self.path}/_commits")
-        if not file_system.exists(folder):
-            return []
-        markers = file_system.listStatus(folder)
-        return sorted(Commit.named(marker.getPath().getName()) for marker in markers)
+        return sorted(map(Commit.named, markers_of(self.spark, self.path, "commits")))
 
     def _live_commits(self) -> list[Commit]:
         commits = self._commits()
         start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= start]
-
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return location.getFileSystem(settings), location

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.buckets import read_bucketed
+from tallyhouse.sources.stored import StoredTable
+
 _ORDER_HEADER = (
     "order_id bigint, customer_id string, order_date timestamp_ntz, shipped_date timestamp_ntz, "
     "carrier string, ship_country string, freight decimal(12,4)"
@@ -48,9 +51,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def loaded_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """An input table as a load stores it, so that loading again replaces it at once."""
+    return StoredTable(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One input table of a data folder, whether it was loaded, bucketed or written plainly."""
+    loaded = loaded_table(spark, data_dir, name)
+    if loaded.exists():
+        return loaded.read()
+    if (bucketed := read_bucketed(spark, loaded.path, loaded.schema)) is not None:
+        return bucketed
+    return spark.read.schema(loaded.schema).parquet(loaded.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

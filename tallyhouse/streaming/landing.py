@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
+from tallyhouse.sources.folders import is_folder
+from tallyhouse.sources.tables import SCHEMAS, loaded_table, read_table, table_path
 
 # A backlog is worked off in batches of about this size, so that a failure loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -21,6 +22,7 @@ def landed_files(
     return (
         spark.readStream.format(file_format)
         .schema(SCHEMAS[table])
+        .option("mode", "FAILFAST")
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         # By default, files stamped a week before the newest one seen would be ignored.
         .option("maxFileAge", "36500d")
@@ -30,11 +32,16 @@ def landed_files(
 
 def table_as_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table of a data folder as a stream of its files."""
-    # A stream refuses the path of a single file, but accepts a pattern that matches only it. As a
-    # pattern may also match nothing, a plain read first makes sure that the table is there.
-    read_table(spark, data_dir, table)
-    folder, _, name = table_path(data_dir, table).rpartition("/")
-    return landed_files(spark, f"{folder}/{{{name}}}", table)
+    path = table_path(data_dir, table)
+    if loaded_table(spark, data_dir, table).exists():
+        raise ValueError(f"{path} is replaced by every load, so it cannot be read as a stream")
+    if not is_folder(spark, path):
+        # A stream refuses the path of a single file, but accepts a pattern that matches only it.
+        # As a pattern may also match nothing, a plain read first makes sure that the file is there.
+        read_table(spark, data_dir, table)
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return landed_files(spark, path, table)
 
 
 def process_new_files(

@@ -1,7 +1,7 @@
 """Entry points that read a table of a data folder as a stream.
 
-Given the same ``output_dir`` again, a job goes on where it stopped and reads only new files. Without
-one it starts from nothing in a new shared folder.
+Given the same ``output_dir`` again, a job goes on where it stopped and reads only new files.
+Without one it starts from nothing in a new shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

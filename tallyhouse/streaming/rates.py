@@ -1,6 +1,6 @@
 """The rate tables and reports, kept current from landing responses and quotes.
 
-Each function keeps its checkpoint and tables in ``job_dir`` and returns its result as it now stands.
+Each function keeps its checkpoint and tables in ``job_dir`` and returns its current result.
 Where a job has two tables, a batch is first merged into the facts, and the results it touches are
 then derived anew from them. A batch that stopped in between is therefore made whole by its repeat.
 """

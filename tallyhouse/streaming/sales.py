@@ -1,6 +1,6 @@
 """The three sales reports, kept current from landing order lines and order changes.
 
-Each function keeps its checkpoint and tables in ``job_dir`` and returns its report as it now stands.
+Each function keeps its checkpoint and tables in ``job_dir`` and returns its current report.
 Totals are stored exact and rounded only when they are published.
 """
 

@@ -68,7 +68,8 @@ def _sales_rows(dice: random.Random) -> dict[str, list[tuple]]:
 
     def header() -> tuple:
         placed = _moment(dice)
-        shipped = datetime.combine(placed + timedelta(pick([-6, -1, 0, 7, 8, 11, 400])), pick(TIMES))
+        wait = timedelta(pick([-6, -1, 0, 7, 8, 11, 400]))
+        shipped = datetime.combine(placed + wait, pick(TIMES))
         return (
             pick([None, "unknown", "A", "A", *CUSTOMER_IDS[:-3]]),
             pick([None, *[placed] * 9]),

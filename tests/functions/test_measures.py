@@ -37,7 +37,8 @@ def test_days_are_midnights_crossed(frame):
 
 
 def test_only_a_real_day_in_the_exact_form_is_parsed(frame):
-    others = ["2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-29T00", "0000-01-01"]
+    unreal = ["2023-02-29", "0000-01-01"]
+    others = [*unreal, "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-29T00"]
     texts = frame("x string", [(text,) for text in ["2024-02-29", *others]])
     days = rows_of(texts.select(parse_day(F.col("x"))))
     assert days == [(date(2024, 2, 29),), *[(None,)] * len(others)]

@@ -29,7 +29,8 @@ def test_rounding_agrees_with_python_to_the_bit(frame, places):
 @pytest.mark.parametrize("places", [1, 4, 6])
 def test_fixed_text_agrees_with_python(frame, places):
     values = frame("x double", [(value,) for value in [*hard_values(places), 1e22]])
-    for value, text in values.select("x", fixed_text(F.col("x"), places)).collect():
+    rounded = round_half_even(F.col("x"), places)
+    for value, text in values.select("x", fixed_text(rounded, places)).collect():
         assert text == f"{value:.{places}f}"
 
 

@@ -30,12 +30,13 @@ def test_salting_does_not_change_the_result(spark, rows, labels, how):
     with settings(spark, LARGE_TABLES):
         salted, plain = join_lookup(rows, labels, ["key"], how), rows.join(labels, "key", how)
         assert salted.columns == plain.columns
-        assert_same_rows(*[side.groupBy(side.columns).count().collect() for side in (salted, plain)])
+        tallies = [side.groupBy(side.columns).count().collect() for side in (salted, plain)]
+        assert_same_rows(*tallies)
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, rows, labels):
     def largest_task(joined):
-        return max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect())
+        return max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
 
     with settings(spark, LARGE_TABLES):
         assert largest_task(rows.join(labels, "key", "left")) > N_ROWS / 3
@@ -57,7 +58,9 @@ def test_a_small_table_is_joined_without_a_shuffle(rows, labels):
     assert "hashpartitioning" not in final_plan(join_lookup(rows, labels, ["key"]))
 
 
-@pytest.mark.parametrize("n_keys, broadcast", [(500, True), (MAX_BROADCAST_ROWS + 1, False), (None, False)])
+@pytest.mark.parametrize(
+    "n_keys, broadcast", [(500, True), (MAX_BROADCAST_ROWS + 1, False), (None, False)]
+)
 def test_a_summary_is_broadcast_only_if_counted_and_small(spark, rows, labels, n_keys, broadcast):
     with settings(spark, LARGE_TABLES):
         plan = final_plan(join_summary(rows, labels, ["key"], n_keys=n_keys))

@@ -37,7 +37,8 @@ def test_buyers_per_month_overall_and_over_any_span(spark, data_dir, tmp_path):
         FROM ({statement("categorised_lines")})
         JOIN order_headers USING (order_id),
              unnest([strftime(order_date, '%Y-%m'), 'all',
-                     if(year(order_date) = 2024 AND month(order_date) <= 4, 'span', NULL)]) p(period)
+                     if(year(order_date) = 2024 AND month(order_date) <= 4, 'span', NULL)])
+                 AS periods(period)
         WHERE order_date IS NOT NULL AND customer_id IS NOT NULL AND period IS NOT NULL
         GROUP BY ALL
     """)

@@ -34,8 +34,8 @@ def test_delay_risk_beats_the_base_rate_and_the_stored_model_scores_alike(
     model_dir = str(tmp_path / "model")
     scores = queries.delay_risk_model(spark, medium_dir, output_dir=model_dir)
     orders, lines = read_tables(spark, medium_dir, "order_headers", "order_details")
-    known = orders.where(is_before_day("order_date", CUTOFF) & is_before_day("shipped_date", CUTOFF))
-    base_rate = known.agg(F.avg((days_to_ship() > 7).cast("int"))).first()[0]
+    is_known = is_before_day("order_date", CUTOFF) & is_before_day("shipped_date", CUTOFF)
+    base_rate = orders.where(is_known).agg(F.avg((days_to_ship() > 7).cast("int"))).first()[0]
 
     shipped = scores.dropna().toPandas()
     assert area_under_curve(shipped.probability, shipped.delayed) >= 0.75
@@ -89,9 +89,10 @@ def test_five_segments_explain_most_of_the_spread(spark, medium_dir):
 
 
 def test_identical_customers_share_a_segment(table):
+    orders = [(1, "A", CUTOFF), (2, "B", CUTOFF)]
     segments = segment_customers(
         table("customers", "customer_id", [("A",), ("B",)]),
-        table("order_headers", "order_id customer_id order_date", [(1, "A", CUTOFF), (2, "B", CUTOFF)]),
+        table("order_headers", "order_id customer_id order_date", orders),
         table("order_details", "order_id", [(1,), (2,)]),
         FOUR_WEEKS,
     )
@@ -105,7 +106,8 @@ def test_move_forecast_tells_rough_from_calm_by_earlier_days_only(spark, medium_
 
     day = date(2024, 5, 15)
     shaken = F.when(F.col("rate_date") >= day, 1 + F.col("quote_id") % 7).otherwise(1)
-    history = read_table(spark, medium_dir, "rate_history").withColumn("rate", F.col("rate") * shaken)
+    history = read_table(spark, medium_dir, "rate_history")
+    history = history.withColumn("rate", F.col("rate") * shaken)
     other = forecast_significant_moves(history, CUTOFF, str(tmp_path / "model"))
     before, after = (
         {row[:3]: row.probability for row in side.where(F.col("rate_date") <= day).collect()}
@@ -132,8 +134,9 @@ def test_faulty_quotes_are_told_from_a_market_crash(table, n_feeds):
         (1000 * feed + n, feed, "EUR", CUTOFF + timedelta(n), rate)
         for (feed, n), rate in np.ndenumerate(rates)
     ]
+    history = table("rate_history", "quote_id feed_id currency rate_date rate", rows * 2)
 
-    scored = score_quotes(table("rate_history", "quote_id feed_id currency rate_date rate", rows * 2))
+    scored = score_quotes(history)
 
     verdicts = {row.quote_id: row for row in scored.collect()}
     assert scored.count() == len(rows)
@@ -158,7 +161,7 @@ def test_faulty_quotes_are_told_from_a_market_crash(table, n_feeds):
         ("customer_segments", "segment", 4),
     ],
 )
-def test_awkward_rows_get_an_estimate_beside_exact_facts(spark, awkward_dir, name, estimate, highest):
+def test_awkward_rows_get_estimates_and_exact_facts(spark, awkward_dir, name, estimate, highest):
     result = getattr(queries, name)(spark, awkward_dir)
     assert all(0 <= value <= highest for (value,) in rows_of(result, estimate))
     facts = duckdb_over(awkward_dir).sql(statement(f"{name}_facts"))

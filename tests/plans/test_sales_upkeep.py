@@ -3,7 +3,7 @@ import pytest
 from tallyhouse.checking import statement
 from tallyhouse.plans.sales import changes
 from tallyhouse.plans.sales.customers import lifetime_values
-from tallyhouse.plans.sales.load import control_figures, load_sales_tables, loaded_table
+from tallyhouse.plans.sales.load import control_figures, load_sales_tables
 from tallyhouse.sources.extracts import write_extract
 from tallyhouse.sources.tables import SALES_TABLES, read_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, power_cut
@@ -72,13 +72,13 @@ def test_a_load_is_lossless_and_replaces_all_tables_or_none(
     load_sales_tables(spark, export(spark, awkward_dir, tmp_path / "later"), output)
 
     # A corrupted extract, made up for this test.
-    (tmp_path / "earlier" / "products" / "extra.csv").write_text("some,other,kind,of file\n1,a,1,1\n")
+    (tmp_path / "earlier/products/extra.csv").write_text("some,other,kind,of file\n1,a,1,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_sales_tables(spark, earlier, output)
 
     for name in SALES_TABLES:
         original = read_table(spark, awkward_dir, name).collect()
-        assert_same_rows(loaded_table(spark, output, name).read().collect(), original)
+        assert_same_rows(read_table(spark, output, name).collect(), original)
     n_lines = read_table(spark, awkward_dir, "order_details").count()
     assert spark.sql("SELECT * FROM `Order Details`").count() == n_lines
 

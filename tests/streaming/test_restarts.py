@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallyhouse.checking import statement
+from tallyhouse.sources.tables import loaded_table
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.landing import landed_files
+from tallyhouse.streaming.landing import landed_files, table_as_stream
 from tallyhouse.streaming.rates import ingest_rates
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_matches_sql, power_cut, rows_of
@@ -103,3 +104,9 @@ def test_responses_can_land_as_json_lines_and_are_taken_in_bounded_batches(spark
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.rate_ingest_stream(spark, str(tmp_path))
+
+
+def test_a_table_that_loads_replace_is_not_streamed(spark, table, tmp_path):
+    loaded_table(spark, str(tmp_path), "order_details").replace(table("order_details", "", []))
+    with pytest.raises(ValueError, match="replaced by every load"):
+        table_as_stream(spark, str(tmp_path), "order_details")
