@@ -1,6 +1,6 @@
 """Calendar arithmetic on wall-clock values. No result depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ def days_to_ship() -> Column:
     return days_between(F.col("order_date"), F.col("shipped_date"))
 
 
+def is_open_on(day: date) -> Column:
+    """Whether an order had been placed, but not shipped, by the end of ``day``."""
+    next_day = day + timedelta(days=1)
+    is_unshipped = F.col("shipped_date").isNull() | ~is_before_day("shipped_date", next_day)
+    return is_before_day("order_date", next_day) & is_unshipped
+
+
 def is_before_day(column: str, day: date) -> Column:
     """Whether a wall-clock timestamp lies before ``day``, in a form that a scan can push down."""
     return F.col(column) < F.lit(day).cast("timestamp_ntz")

@@ -4,13 +4,15 @@ One feed may serve a large share of all customers. So orders are never grouped b
 a series' history: rates are looked up once per different feed, currency and day, and joined back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, STANDARD_REPORT, RateReportConfig
 from tallyhouse.functions.currencies import each_tracked_currency, peg_of
-from tallyhouse.functions.dates import day_of, days_to_ship
-from tallyhouse.functions.money import is_unpriced, to_cents
+from tallyhouse.functions.dates import day_of, days_to_ship, is_open_on
+from tallyhouse.functions.money import is_unpriced, sum_to_cents, to_cents
 from tallyhouse.operators.comparison import with_change
 from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.operators.series import carry_forward, join_as_of, values_as_of
@@ -34,6 +36,7 @@ def orders_in_billing_currency(
         .select(
             "order_id",
             "customer_id",
+            "feed_id",
             F.col("currency").alias("billing_currency"),
             to_cents(F.col("revenue")).alias("value_usd"),
             "rate_date",
@@ -43,6 +46,39 @@ def orders_in_billing_currency(
     )
 
 
+def open_order_exposure(
+    orders: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Per feed and floating currency: the orders open on ``as_of``, as billed and as worth then.
+
+    Orders without a value, or without a rate on their order day, were not billed and are left out.
+    """
+    known = history.where(F.col("rate_date") <= as_of)
+    billed = (
+        orders_in_billing_currency(orders.where(is_open_on(as_of)), lines, customers, known, config)
+        .dropna(subset=["rate_date", "value_usd"])
+        .groupBy("feed_id", "billing_currency")
+        .agg(
+            F.count("*").alias("n_orders"),
+            sum_to_cents("value_usd").alias("value_usd"),
+            F.sum("value_billed").alias("value_billed"),
+        )
+    )
+    latest = (
+        _floating_rates(known, config)
+        .groupBy("feed_id", F.col("currency").alias("billing_currency"))
+        .agg(F.max_by("rate", "rate_date").alias("current_rate"))
+    )
+    return billed.join(latest, ["feed_id", "billing_currency"]).withColumn(
+        "current_value_usd", F.col("value_billed") / F.col("current_rate")
+    )
+
+
 def delay_rate_impact(
     orders: DataFrame,
     customers: DataFrame,

@@ -1,18 +1,40 @@
 """Entry points of the currency conversions over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import defaults
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, STANDARD_REPORT, RateReportConfig
 from tallyhouse.plans.billing import conversion
 from tallyhouse.sources.tables import read_tables
 
+BILLING_TABLES = ("order_headers", "order_details", "customers", "rate_history")
+
 
 def orders_in_billing_currency(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """Price every order in the currency of its invoice."""
-    names = ("order_headers", "order_details", "customers", "rate_history")
-    return conversion.orders_in_billing_currency(*read_tables(spark, data_dir, *names), config)
+    """Price every order in the currency of its invoice.
+
+    The rate is the one that the customer's agreed feed had in force on the order day.
+    """
+    tables = read_tables(spark, data_dir, *BILLING_TABLES)
+    return conversion.orders_in_billing_currency(*tables, config).drop("feed_id")
+
+
+def open_order_currency_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = defaults.OPEN_ORDERS_DATE,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Revalue the open orders in floating currencies at the rates of a given day.
+
+    The gap to their dollar value when ordered is the gain or loss still to be realised.
+    """
+    tables = read_tables(spark, data_dir, *BILLING_TABLES)
+    return conversion.open_order_exposure(*tables, as_of, config)
 
 
 def delayed_orders_rate_impact(
@@ -21,7 +43,10 @@ def delayed_orders_rate_impact(
     threshold_days: int = DELAY_THRESHOLD_DAYS,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Measure the currency move that each delayed order was exposed to."""
+    """Measure the currency move that each delayed order was exposed to.
+
+    A late shipment can also change what its invoice is worth.
+    """
     tables = read_tables(spark, data_dir, "order_headers", "customers", "rate_history")
     return conversion.delay_rate_impact(*tables, threshold_days, config)
 
@@ -29,6 +54,9 @@ def delayed_orders_rate_impact(
 def category_revenue_in_tracked_currencies(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """State each category's revenue in every tracked currency."""
+    """State each category's revenue in every tracked currency.
+
+    Each day's sales convert at that day's median over all feeds, so no single feed sways them.
+    """
     names = ("order_details", "order_headers", "products", "categories", "rate_history")
     return conversion.category_revenue_in_currencies(*read_tables(spark, data_dir, *names), config)

@@ -25,7 +25,10 @@ def currency_report(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Run one day's report for every feed: write the CSV files, log the runs, return the rows."""
+    """Run one day's report for every feed: write the CSV files, log the runs, return the rows.
+
+    This is the morning job. Feeds that abort keep their last file and are named in a warning.
+    """
     folder = output_dir or new_folder(spark, "currency-report")
     outcome = jobs.run_daily_report(_responses(spark, data_dir), run_date, folder, config)
     if complaint := outcome.describe_aborts():
@@ -40,7 +43,10 @@ def currency_report_csv(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Write one day's CSV files and return the lines that the folder then holds."""
+    """Write one day's CSV files and return the lines that the folder then holds.
+
+    Other systems parse these files, so the result shows exactly what they will read.
+    """
     folder = output_dir or new_folder(spark, "currency-report-csv")
     of_day = _responses(spark, data_dir).where(F.col("run_date") == run_date)
     render.write_csv_reports(report.report_rows(runs.settle_runs(of_day, config), config), folder)
@@ -53,7 +59,10 @@ def currency_report_console(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Write every run's report as a page of fixed-width text and return the lines."""
+    """Write every run's report as a page of fixed-width text and return the lines.
+
+    This is the form for people, with stars on the significant moves.
+    """
     rows = report.report_rows(_runs(spark, data_dir, config), config)
     lines = render.console_lines(written_out(rows, new_folder(spark, "currency-report-rows")))
     render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
@@ -69,7 +78,10 @@ def currency_report_backfill(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Store the reports of a range of run dates, by default all, and return the report table."""
+    """Store the reports of a range of run dates, by default all, and return the report table.
+
+    The CSV files hold only the latest day; this keeps the history and can redo any part of it.
+    """
     archive = jobs.report_archive(spark, output_dir or new_folder(spark, "report-archive"))
     jobs.backfill_reports(archive, _responses(spark, data_dir), first, last, resume, config=config)
     return archive.read()
@@ -81,7 +93,10 @@ def currency_report_published(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Publish each feed's latest complete report and return the current ones."""
+    """Publish each feed's latest complete report and return the current ones.
+
+    Readers always find a whole report, even while a feed is failing or old runs are replayed.
+    """
     published = jobs.published_reports(spark, output_dir or new_folder(spark, "published-reports"))
     jobs.publish_reports(published, _responses(spark, data_dir), config)
     return published.read()
@@ -93,7 +108,10 @@ def currency_run_log(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Add a record of every run to the run log and return these records."""
+    """Add a record of every run to the run log and return these records.
+
+    It answers later what a run reported and what went wrong, also for runs that aborted.
+    """
     records = report.run_records(_runs(spark, data_dir, config), config)
     logged = jobs.append_run_log(records, output_dir or new_folder(spark, "run-log"))
     return report.readable_records(logged)
@@ -102,58 +120,95 @@ def currency_run_log(
 def currency_run_log_lines(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """Tell the story of every run as timestamped log lines with their levels."""
+    """Tell the story of every run as timestamped log lines with their levels.
+
+    Tools that watch log text can then alert on warnings and errors.
+    """
     records = report.run_records(_runs(spark, data_dir, config), config)
     return render.log_lines(records, config)
 
 
+def significant_move_digest(
+    spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
+) -> DataFrame:
+    """Count, per day and currency, the feeds that flagged a rise or a fall.
+
+    One line replaces an alert from every feed, and tells a market move from one feed's glitch.
+    """
+    return report.move_digest(_runs(spark, data_dir, config), config)
+
+
 def missing_rates(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """List the currencies that each run left out for want of a rate."""
+    """List the currencies that each run left out for want of a rate.
+
+    A report with a hole in it still looks complete, so the holes are listed here.
+    """
     return report.missing_rates(_runs(spark, data_dir, config), config)
 
 
 def stale_rate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs that reported on rates from an earlier day."""
+    """List the runs that reported on rates from an earlier day.
+
+    On those days a change of zero says nothing about the market.
+    """
     return runs.stale_runs(_runs(spark, data_dir, STANDARD_REPORT))
 
 
 def rate_fetch_outcomes(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """Tell how both fetches of every run ended, and whether they brought real rates."""
+    """Tell how both fetches of every run ended, and whether they brought real rates.
+
+    The pegged currencies make even an empty answer look like a report; this sees through it.
+    """
     return runs.fetch_outcomes(_responses(spark, data_dir), config)
 
 
 def rate_refetch_requests(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """List the requests that would fill the holes in past runs."""
+    """List the requests that would fill the holes in past runs.
+
+    Whatever fetches the rates can work through this list.
+    """
     return follow_up.refetch_requests(_runs(spark, data_dir, config), config)
 
 
 def rate_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each feed answers a first, second and third attempt."""
+    """Measure how often each feed answers a first, second and third attempt.
+
+    It tells which feeds are worth retrying after a timeout.
+    """
     return follow_up.retry_yield(_responses(spark, data_dir))
 
 
 def rate_restatements(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """List reported rates that the feed had changed by its next report."""
+    """List reported rates that the feed had changed by its next report.
+
+    Whoever acted on the earlier figure should hear of it.
+    """
     return follow_up.restatements(_runs(spark, data_dir, config), config)
 
 
 def rate_documents_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the rate documents into one row per currency entry."""
+    """Unpack the rate documents into one row per currency entry.
+
+    Entries without a usable rate stay in, so that one can see exactly what a feed sent.
+    """
     return validation.decoded_entries(_responses(spark, data_dir))
 
 
 def rate_response_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the successful responses as accepted or quarantined, and return the latter."""
+    """Store the successful responses as accepted or quarantined, and return the latter.
+
+    A faulty document is kept with its reason for inspection and never stops a job.
+    """
     table = validation.checked_response_table(spark, output_dir or new_folder(spark, "responses"))
     table.merge(validation.checked_responses(_responses(spark, data_dir)))
     faulty = validation.quarantined(table)

@@ -24,11 +24,13 @@ def train_classifier(
     # One example of each outcome without features: a prior that also keeps the fit defined when
     # an outcome, or any history at all, is missing.
     prior = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(label))
+    # A fixed order of the cells makes the sums of the fit, and so the model, repeatable.
     cells = (
         examples.select(*features, label)
         .unionByName(prior, allowMissingColumns=True)
         .groupBy(*features, F.col(label).cast("double").alias("_label"))
         .agg(F.count("*").alias("_weight"))
+        .sortWithinPartitions(*features, "_label")
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=2**14)
     regression = LogisticRegression(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import DELAY_THRESHOLD_DAYS
 from tallyhouse.functions.dates import day_of, days_to_ship, is_before_day
 from tallyhouse.plans.models.classifier import train_classifier, with_probability
-from tallyhouse.plans.sales.lines import orders_with_totals
+from tallyhouse.plans.sales.lines import selection_with_totals
 
 _FEATURES = ("carrier", "ship_country", "weekday", "month", "size", "weeks_to_cutoff")
 # After this many weeks nearly every order has shipped.
@@ -54,7 +54,7 @@ def score_orders(
 
 
 def _with_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return orders_with_totals(orders, lines, "left").withColumns(
+    return selection_with_totals(orders, lines, "left").withColumns(
         {
             "weekday": F.dayname(day_of("order_date")),
             "month": F.monthname(day_of("order_date")),

@@ -31,6 +31,8 @@ def delay_risk_model(
 ) -> DataFrame:
     """Train the delay model, store it in a new folder, and score the orders from the cutoff on.
 
+    Orders at risk can then be sped up when they are placed.
+
     ``PipelineModel.load(output_dir)`` restores it for :func:`delay_risk.score_orders`.
     """
     orders, lines = read_tables(spark, data_dir, "order_headers", "order_details")
@@ -42,7 +44,10 @@ def delay_risk_model(
 def customer_value_forecast(
     spark: SparkSession, data_dir: str, start: date = defaults.LAST_QUARTER_START, n_days: int = 91
 ) -> DataFrame:
-    """Predict what each customer will spend in the coming quarter."""
+    """Predict what each customer will spend in the coming quarter.
+
+    Attention can then go to future value rather than past value.
+    """
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return customer_outlook.forecast_customer_revenue(*tables, start, n_days)
 
@@ -50,7 +55,10 @@ def customer_value_forecast(
 def customer_segments(
     spark: SparkSession, data_dir: str, as_of: date = defaults.NEXT_YEAR_START, n_segments: int = 5
 ) -> DataFrame:
-    """Sort customers into segments of similar recency, frequency and value."""
+    """Sort customers into segments of similar recency, frequency and value.
+
+    Each segment can be given its own kind of attention.
+    """
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return customer_outlook.segment_customers(*tables, as_of, n_segments)
 
@@ -61,7 +69,10 @@ def category_revenue_forecast(
     start: date = defaults.LAST_FOUR_WEEKS_START,
     n_days: int = 28,
 ) -> DataFrame:
-    """Predict each category's revenue day by day."""
+    """Predict each category's revenue day by day.
+
+    Purchasing and staffing plan by it.
+    """
     tables = read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES)
     return category_outlook.forecast_category_revenue(*tables, start, n_days)
 
@@ -73,12 +84,18 @@ def significant_move_forecast(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Give the chance, known the day before, that each move would be significant."""
+    """Give the chance, known the day before, that each move would be significant.
+
+    It warns when converting or hedging had better not wait.
+    """
     history = read_table(spark, data_dir, "rate_history")
     model_dir = output_dir or new_folder(spark, "move-model")
     return move_risk.forecast_significant_moves(history, cutoff, model_dir, config)
 
 
 def rate_anomaly_detection(spark: SparkSession, data_dir: str, max_score: float = 8.0) -> DataFrame:
-    """Score every archived quote and name its fault, if it has one."""
+    """Score every archived quote and name its fault, if it has one.
+
+    Slipped decimals and stuck values can then be kept out of invoices, and real moves left in.
+    """
     return quote_faults.score_quotes(read_table(spark, data_dir, "rate_history"), max_score)

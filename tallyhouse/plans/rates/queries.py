@@ -18,7 +18,10 @@ def rate_report_as_of(
     report_date: date = defaults.ARCHIVE_REPORT_DATE,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Rebuild every feed's report for a past date from the archive."""
+    """Rebuild every feed's report for a past date from the archive.
+
+    It shows what the report says after all corrections, and which publications it rests on.
+    """
     return as_of.report_as_of(_history(spark, data_dir), report_date, config)
 
 
@@ -28,14 +31,20 @@ def cross_rates(
     report_date: date = defaults.RATE_REPORT_DATE,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Report each tracked currency against each other one instead of the dollar."""
+    """Report each tracked currency against each other one instead of the dollar.
+
+    Offices that keep their books in another currency see the moves that affect them.
+    """
     return as_of.cross_rates(_history(spark, data_dir), report_date, config)
 
 
 def watchlist_rate_report(
     spark: SparkSession, data_dir: str, report_date: date = defaults.RATE_REPORT_DATE
 ) -> DataFrame:
-    """Build every team's own report from its watchlist."""
+    """Build every team's own report from its watchlist.
+
+    Teams differ in currencies, pegs and thresholds, and one job serves them all.
+    """
     watchlists = read_table(spark, data_dir, "rate_watchlists")
     return as_of.watchlist_report(watchlists, _history(spark, data_dir), report_date)
 
@@ -46,12 +55,18 @@ def rate_change_history(
     first: date = defaults.YEAR_START,
     last: date = defaults.YEAR_END,
 ) -> DataFrame:
-    """Compare every rate with the day before, on each calendar day of a period."""
+    """Compare every rate with the day before, on each calendar day of a period.
+
+    Days without a publication are filled, so the result joins to any daily table.
+    """
     return as_of.change_history(_history(spark, data_dir), first, last)
 
 
 def event_value_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each user's closing event value with that of the day before."""
+    """Compare each user's closing event value with that of the day before.
+
+    The daily comparison suits any keyed series, not only rates.
+    """
     events = read_table(spark, data_dir, "events")
     return as_of.closing_value_changes(events, ["user_id"], "ts", "event_id", "value")
 
@@ -59,19 +74,28 @@ def event_value_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_snapshots_pegged(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """Reduce every publication to the tracked currencies and apply the pegs."""
+    """Reduce every publication to the tracked currencies and apply the pegs.
+
+    This is the rate sheet that the business uses, with the quotes that a peg overrode beside it.
+    """
     return archive.pegged_snapshots(_history(spark, data_dir), config)
 
 
 def rate_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the period for which each rate was in force."""
+    """Give the period for which each rate was in force.
+
+    Other systems can then look up the rate of any day in a compact table.
+    """
     return archive.validity_intervals(_history(spark, data_dir))
 
 
 def rate_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the fetched rates into the stored current rates and tell what happened to each."""
+    """Merge the fetched rates into the stored current rates and tell what happened to each.
+
+    It extends the archive with what the daily runs brought, revisions included.
+    """
     table = archive.current_rate_table(spark, output_dir or new_folder(spark, "current-rates"))
     if not table.exists():
         table.replace(archive.current_rates(archive.finite_quotes(_history(spark, data_dir))))
@@ -81,54 +105,78 @@ def rate_history_merge(
 def rate_monthly_summary(
     spark: SparkSession, data_dir: str, threshold_pct: float = SIGNIFICANT_MOVE_PCT
 ) -> DataFrame:
-    """Summarise each series month by month."""
+    """Summarise each series month by month.
+
+    Month-end accounts need the closing and mean rates.
+    """
     return moves.monthly_summary(_history(spark, data_dir), threshold_pct)
 
 
 def rate_rolling_volatility(
     spark: SparkSession, data_dir: str, n_moves: int = 20, sigmas: float = 3.0
 ) -> DataFrame:
-    """Judge each move by the recent volatility of its own series."""
+    """Judge each move by the recent volatility of its own series.
+
+    A move that is routine for one currency is remarkable for another.
+    """
     return moves.rolling_volatility(_history(spark, data_dir), n_moves, sigmas)
 
 
 def significant_move_streaks(
     spark: SparkSession, data_dir: str, threshold_pct: float = SIGNIFICANT_MOVE_PCT
 ) -> DataFrame:
-    """Find rates that moved significantly the same way several times running."""
+    """Find rates that moved significantly the same way several times running.
+
+    A trend calls for other action than a single jump.
+    """
     return moves.significant_streaks(_history(spark, data_dir), threshold_pct)
 
 
 def rate_drift_alerts(
     spark: SparkSession, data_dir: str, threshold_pct: float = SIGNIFICANT_MOVE_PCT
 ) -> DataFrame:
-    """Alert on moves that add up over several days."""
+    """Alert on moves that add up over several days.
+
+    A rate can slide far in steps that are each too small to be flagged.
+    """
     return moves.drift_alerts(_history(spark, data_dir), threshold_pct)
 
 
 def approx_rate_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large ordinary and rare moves of each currency are."""
+    """Estimate how large ordinary and rare moves of each currency are.
+
+    It shows whether the threshold flags too much or too little.
+    """
     return moves.move_percentiles(_history(spark, data_dir))
 
 
 def rate_feed_outliers(
     spark: SparkSession, data_dir: str, threshold_pct: float = SIGNIFICANT_MOVE_PCT
 ) -> DataFrame:
-    """List the rates that disagree with the other feeds."""
+    """List the rates that disagree with the other feeds.
+
+    Customers who are billed at such a rate pay more or less than the market's.
+    """
     return quality.feed_outliers(_history(spark, data_dir), threshold_pct)
 
 
 def rate_correction_impact(
     spark: SparkSession, data_dir: str, threshold_pct: float = SIGNIFICANT_MOVE_PCT
 ) -> DataFrame:
-    """List corrected rates and show whether the correction turned the flag."""
+    """List corrected rates and show whether the correction turned the flag.
+
+    Where it did, an alert was raised in error or missed.
+    """
     return quality.correction_impact(_history(spark, data_dir), threshold_pct)
 
 
 def rate_coverage_gaps(
     spark: SparkSession, data_dir: str, config: RateReportConfig = STANDARD_REPORT
 ) -> DataFrame:
-    """List the stretches in which a feed left a tracked currency unpublished."""
+    """List the stretches in which a feed left a tracked currency unpublished.
+
+    Throughout a gap, reports and invoices fell back on an old rate.
+    """
     return quality.coverage_gaps(_history(spark, data_dir), config)
 
 

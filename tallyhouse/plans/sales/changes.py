@@ -11,7 +11,7 @@ from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.plans.sales.customers import customer_totals, lifetime_values
-from tallyhouse.plans.sales.lines import few_orders_with_totals
+from tallyhouse.plans.sales.lines import selection_with_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import checkpointed
@@ -83,7 +83,7 @@ def refresh_customer_values(
 
     current = orders_after(orders.select("order_id", "customer_id", "order_date"), changes)
     theirs = join_lookup(current, affected, ["customer_id"], "left_semi", origin=orders)
-    recomputed = customer_totals(few_orders_with_totals(checkpointed(theirs), lines)).select(
+    recomputed = customer_totals(selection_with_totals(checkpointed(theirs), lines)).select(
         "customer_id",
         F.struct(
             to_cents(F.col("revenue")).alias("lifetime_order_value"), "most_recent_order_date"

@@ -27,9 +27,15 @@ def orders_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner")
     return orders.join(line_totals(lines, "order_id"), "order_id", how)
 
 
-def few_orders_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """The same for a selection of orders. If it is small, other lines are dropped in the scan."""
-    if orders.count() <= MAX_BROADCAST_ROWS:
+def selection_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """The same for a selection of orders, without summing more lines than need be.
+
+    Ids roughly follow time, so the lines of a period lie in few files and the others are skipped.
+    If the selection is small, the lines of other orders are also dropped in the scanning task.
+    """
+    n_orders, low, high = orders.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+    lines = lines.where(F.col("order_id").between(low, high))
+    if n_orders <= MAX_BROADCAST_ROWS:
         lines = lines.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
     return orders_with_totals(orders, lines, how)
 

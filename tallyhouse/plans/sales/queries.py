@@ -29,19 +29,28 @@ SHIPMENT_TABLES = ("order_headers", "customers")
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the product categories by total revenue."""
+    """Rank the product categories by total revenue.
+
+    It shows which parts of the range carry the business.
+    """
     return revenue.revenue_by_category(*read_tables(spark, data_dir, *CATEGORY_TABLES))
 
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS) -> DataFrame:
-    """List the most valuable customers and when each last ordered."""
+    """List the most valuable customers and when each last ordered.
+
+    A large account whose last order lies far back needs a call.
+    """
     return customers.top_customers(*read_tables(spark, data_dir, *CUSTOMER_TABLES), n)
 
 
 def delayed_orders(
     spark: SparkSession, data_dir: str, threshold_days: int = DELAY_THRESHOLD_DAYS
 ) -> DataFrame:
-    """List every order that shipped late, from the longest delay down."""
+    """List every order that shipped late, from the longest delay down.
+
+    Customer service works through it from the top. Unshipped orders are not on it.
+    """
     tables = read_tables(spark, data_dir, *SHIPMENT_TABLES)
     return shipping.delayed_orders(*tables, threshold_days).orderBy(*shipping.worst_delay_first())
 
@@ -49,13 +58,19 @@ def delayed_orders(
 def sales_report(
     spark: SparkSession, data_dir: str, threshold_days: int = DELAY_THRESHOLD_DAYS
 ) -> DataFrame:
-    """Deliver category revenue, top customers and delayed orders from one call, stacked."""
+    """Deliver category revenue, top customers and delayed orders from one call, stacked.
+
+    For consumers that take a single table; ``result_set`` and ``rank`` keep the order.
+    """
     report.install_sales_report(*read_tables(spark, data_dir, *SALES_TABLES))
     return report.call_sales_report(spark, threshold_days).stacked()
 
 
 def sales_report_threshold_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the delay routine from SQL with default, named, negative and null thresholds."""
+    """Call the delay routine from SQL with default, named, negative and null thresholds.
+
+    Analysts get one definition of a delay and choose the threshold themselves.
+    """
     report.install_delayed_orders(*read_tables(spark, data_dir, *SHIPMENT_TABLES))
     return spark.sql("""
         SELECT * FROM delayed_orders()
@@ -66,29 +81,44 @@ def sales_report_threshold_calls(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total every order before and after discounts."""
+    """Total every order before and after discounts.
+
+    These are the amounts to hold against invoices. Freight is not part of them.
+    """
     return revenue.order_totals(*read_tables(spark, data_dir, "order_headers", "order_details"))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """List each category's best-earning products and their share of it."""
+    """List each category's best-earning products and their share of it.
+
+    It shows where a category depends on a few products.
+    """
     return revenue.top_products_per_category(*read_tables(spark, data_dir, *CATEGORY_TABLES), n)
 
 
 def category_revenue_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each category's monthly revenue with the month before."""
+    """Compare each category's monthly revenue with the month before.
+
+    Growth and decline show here long before they move the overall ranking.
+    """
     tables = read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES)
     return revenue.category_revenue_monthly_change(*tables)
 
 
 def revenue_by_category_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break revenue down by category and destination, with all subtotals."""
+    """Break revenue down by category and destination, with all subtotals.
+
+    An order counts once at every level, which adding up the details would not give.
+    """
     tables = read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES)
     return revenue.revenue_by_category_and_country(*tables)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the order history of every buying customer."""
+    """Sum up the order history of every buying customer.
+
+    This is the full table of which the top customers are the head.
+    """
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return customers.lifetime_values(*tables).drop("country")
 
@@ -96,35 +126,53 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_per_country(
     spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS
 ) -> DataFrame:
-    """List each country's most valuable customers, ties included."""
+    """List each country's most valuable customers, ties included.
+
+    Regional teams get their own key accounts, which a global list would hide.
+    """
     return customers.top_customers_per_country(*read_tables(spark, data_dir, *CUSTOMER_TABLES), n)
 
 
 def customer_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of all value the leading customers account for."""
+    """Show how much of all value the leading customers account for.
+
+    The running share tells how exposed the business is to losing a few accounts.
+    """
     return customers.value_concentration(*read_tables(spark, data_dir, *CUSTOMER_TABLES))
 
 
 def customer_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's new customers through the months after."""
+    """Follow each month's new customers through the months after.
+
+    It tells whether newer customers become as valuable as earlier ones did.
+    """
     return customers.cohort_value(*read_tables(spark, data_dir, *CUSTOMER_TABLES))
 
 
 def lapsed_customers(
     spark: SparkSession, data_dir: str, as_of: date = defaults.NEXT_YEAR_START, quiet_days: int = 90
 ) -> DataFrame:
-    """List the customers who stopped ordering or never began."""
+    """List the customers who stopped ordering or never began.
+
+    Their past value tells whom to win back first.
+    """
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return customers.lapsed_customers(*tables, as_of, quiet_days)
 
 
 def customer_group_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value whole firms, by chaining accounts with a common name or phone."""
+    """Value whole firms, by chaining accounts with a common name or phone.
+
+    A firm that orders through several accounts would otherwise rank too low.
+    """
     return firms.group_values(*read_tables(spark, data_dir, *CUSTOMER_TABLES))
 
 
 def customer_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign accounts to firms despite typos and rewordings in their names."""
+    """Assign accounts to firms despite typos and rewordings in their names.
+
+    It finds the duplicate accounts that exact names and phones miss.
+    """
     return firms.match_names(read_table(spark, data_dir, "customers"))
 
 
@@ -134,7 +182,10 @@ def top_customer_delays(
     n: int = TOP_CUSTOMERS,
     threshold_days: int = DELAY_THRESHOLD_DAYS,
 ) -> DataFrame:
-    """List the late shipments to the most valuable customers."""
+    """List the late shipments to the most valuable customers.
+
+    These are the delays that put the most revenue at risk.
+    """
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return shipping.top_customer_delays(*tables, n, threshold_days)
 
@@ -145,7 +196,10 @@ def overdue_open_orders(
     as_of: date = defaults.OPEN_ORDERS_DATE,
     threshold_days: int = DELAY_THRESHOLD_DAYS,
 ) -> DataFrame:
-    """List the orders that were late but not yet shipped on a given day."""
+    """List the orders that were late but not yet shipped on a given day.
+
+    The delay report sees an order only once it has shipped; these can still be chased.
+    """
     tables = read_tables(spark, data_dir, *SHIPMENT_TABLES, "order_details")
     return shipping.overdue_open_orders(*tables, as_of, threshold_days)
 
@@ -153,7 +207,10 @@ def overdue_open_orders(
 def delayed_revenue_by_category(
     spark: SparkSession, data_dir: str, threshold_days: int = DELAY_THRESHOLD_DAYS
 ) -> DataFrame:
-    """Measure the late part of each category's shipped revenue."""
+    """Measure the late part of each category's shipped revenue.
+
+    It points to the categories whose supply holds orders up.
+    """
     tables = read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES)
     return shipping.delayed_revenue_by_category(*tables, threshold_days)
 
@@ -161,12 +218,18 @@ def delayed_revenue_by_category(
 def carrier_delay_scorecard(
     spark: SparkSession, data_dir: str, threshold_days: int = DELAY_THRESHOLD_DAYS
 ) -> DataFrame:
-    """Score each carrier's punctuality month by month."""
+    """Score each carrier's punctuality month by month.
+
+    It is the evidence for choosing carriers and negotiating with them.
+    """
     return shipping.carrier_scorecard(read_table(spark, data_dir, "order_headers"), threshold_days)
 
 
 def delay_threshold_sweep(spark: SparkSession, data_dir: str, max_threshold: int = 30) -> DataFrame:
-    """Size the delay report at every threshold."""
+    """Size the delay report at every threshold.
+
+    It shows what a stricter or more lenient promise would mean before it is made.
+    """
     return shipping.threshold_sweep(*read_tables(spark, data_dir, *SHIPMENT_TABLES), max_threshold)
 
 
@@ -177,25 +240,37 @@ def daily_order_backlog(
     last: date = defaults.YEAR_END,
     threshold_days: int = DELAY_THRESHOLD_DAYS,
 ) -> DataFrame:
-    """Count each carrier's open and overdue orders day by day."""
+    """Count each carrier's open and overdue orders day by day.
+
+    A growing backlog is the first sign of delays to come.
+    """
     orders = read_table(spark, data_dir, "order_headers")
     return shipping.daily_backlog(orders, first, last, threshold_days)
 
 
 def approx_days_to_ship_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give usual and worst shipping times per carrier and destination."""
+    """Give usual and worst shipping times per carrier and destination.
+
+    They tell what can fairly be promised on each route.
+    """
     return shipping.days_to_ship_percentiles(read_table(spark, data_dir, "order_headers"))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which products appear on the most order lines."""
+    """Estimate which products appear on the most order lines.
+
+    One pass finds them, with no shuffle of the whole catalogue.
+    """
     return sketches.best_sellers(read_table(spark, data_dir, "order_details"))
 
 
 def approx_category_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly buyer sketches per category and estimate buyer counts from them."""
+    """Store monthly buyer sketches per category and estimate buyer counts from them.
+
+    Counts of buyers do not add up across months, but their sketches combine into any period.
+    """
     table = sketches.buyer_summary_table(spark, output_dir or new_folder(spark, "category-buyers"))
     tables = read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES)
     table.replace(sketches.monthly_buyer_summaries(*tables))
@@ -203,19 +278,28 @@ def approx_category_buyers(
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the gap between category revenue and customer revenue."""
+    """Account for the gap between category revenue and customer revenue.
+
+    Each report silently drops the lines that it cannot match, and they are not the same lines.
+    """
     return audit.revenue_reconciliation(*read_tables(spark, data_dir, *SALES_TABLES))
 
 
 def sales_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the sales tables that break each integrity rule."""
+    """Count the rows of the sales tables that break each integrity rule.
+
+    Run it after a load, before anyone trusts the reports.
+    """
     return audit.integrity_audit(*read_tables(spark, data_dir, *SALES_TABLES))
 
 
 def order_changes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the change log to the stored orders and return them as they now stand."""
+    """Apply the change log to the stored orders and return them as they now stand.
+
+    Reports then see new, corrected and deleted orders without a fresh extract.
+    """
     table = changes.order_table(spark, output_dir or new_folder(spark, "orders"))
     if not table.exists():
         changes.store_orders(table, read_table(spark, data_dir, "order_headers"))
@@ -226,7 +310,10 @@ def order_changes_merge(
 def customer_value_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the change log to the stored lifetime values and return those that moved."""
+    """Apply the change log to the stored lifetime values and return those that moved.
+
+    Only the customers that the changes touch are recomputed and written.
+    """
     table = changes.customer_value_table(spark, output_dir or new_folder(spark, "customer-values"))
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     if not table.exists():

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, TOP_CUSTOMERS
-from tallyhouse.functions.dates import day_of, days_to_ship, each_day, month_of
+from tallyhouse.functions.dates import day_of, days_to_ship, each_day, is_open_on, month_of
 from tallyhouse.functions.money import share, sum_to_cents, to_cents
 from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.operators.quantiles import histogram_percentiles
 from tallyhouse.plans.sales.customers import top_customers
 from tallyhouse.plans.sales.lines import (
-    few_orders_with_totals,
     order_category_totals,
     orders_with_totals,
+    selection_with_totals,
 )
 
 
@@ -78,9 +78,8 @@ def overdue_open_orders(
 ) -> DataFrame:
     """Orders that were past the threshold and still unshipped at the end of ``as_of``."""
     days_open = F.datediff(F.lit(as_of), day_of("order_date"))
-    is_open = F.col("shipped_date").isNull() | (day_of("shipped_date") > F.lit(as_of))
-    overdue = orders.where(is_open & (days_open > threshold_days))
-    valued = few_orders_with_totals(overdue, lines, "left")
+    overdue = orders.where(is_open_on(as_of) & (days_open > threshold_days))
+    valued = selection_with_totals(overdue, lines, "left")
     return _with_company_name(valued, customers, origin=overdue).select(
         "order_id",
         "customer_id",

@@ -14,6 +14,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish before a quote.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the line end keeps the reader from rewriting carriage returns inside quoted text.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

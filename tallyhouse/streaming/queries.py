@@ -16,7 +16,10 @@ from tallyhouse.streaming.landing import table_as_stream
 def stream_revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring category revenue up to date with the order lines that have landed."""
+    """Bring category revenue up to date with the order lines that have landed.
+
+    Only the new lines are read, however long the history.
+    """
     return sales.update_category_revenue(
         table_as_stream(spark, data_dir, "order_details"),
         *read_tables(spark, data_dir, "products", "categories"),
@@ -27,7 +30,10 @@ def stream_revenue_by_category(
 def stream_top_customers(
     spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the list of top customers up to date with the order lines that have landed."""
+    """Bring the list of top customers up to date with the order lines that have landed.
+
+    The list is published again after every batch, and follows returns as well as sales.
+    """
     return sales.update_top_customers(
         table_as_stream(spark, data_dir, "order_details"),
         *read_tables(spark, data_dir, "order_headers", "customers"),
@@ -42,7 +48,10 @@ def stream_delayed_orders(
     threshold_days: int = DELAY_THRESHOLD_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the list of delayed orders up to date with the order changes that have landed."""
+    """Bring the list of delayed orders up to date with the order changes that have landed.
+
+    Orders that are corrected or deleted leave the list again.
+    """
     return sales.update_delayed_orders(
         table_as_stream(spark, data_dir, "order_changes"),
         *read_tables(spark, data_dir, "order_headers", "customers"),
@@ -54,7 +63,10 @@ def stream_delayed_orders(
 def rate_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the rates out of newly landed documents into the long rate table."""
+    """Take the rates out of newly landed documents into the long rate table.
+
+    Later jobs then read one current rate per day instead of raw JSON.
+    """
     responses = table_as_stream(spark, data_dir, "rate_responses")
     return rates.ingest_rates(responses, output_dir or new_folder(spark, "rate-ingest"))
 
@@ -65,7 +77,10 @@ def stream_currency_report(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Bring every run's exchange-rate report up to date with the responses that have landed."""
+    """Bring every run's exchange-rate report up to date with the responses that have landed.
+
+    A report appears as soon as both sides are in, and is revised or withdrawn by later answers.
+    """
     responses = table_as_stream(spark, data_dir, "rate_responses")
     job_dir = output_dir or new_folder(spark, "currency-reports")
     return rates.update_currency_reports(responses, job_dir, config)
@@ -77,7 +92,10 @@ def stream_significant_moves(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Bring the table of significant moves up to date with the quotes that have landed."""
+    """Bring the table of significant moves up to date with the quotes that have landed.
+
+    Late quotes and corrections also put right the moves next to them.
+    """
     quotes = table_as_stream(spark, data_dir, "rate_history")
     job_dir = output_dir or new_folder(spark, "significant-moves")
     return rates.update_significant_moves(quotes, job_dir, config)
@@ -86,7 +104,10 @@ def stream_significant_moves(
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, window_days: int = 7, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring each feed's sliding counts of failed and repeated fetches up to date."""
+    """Bring each feed's sliding counts of failed and repeated fetches up to date.
+
+    A feed that is getting worse shows here before its runs start to abort.
+    """
     responses = table_as_stream(spark, data_dir, "rate_responses")
     job_dir = output_dir or new_folder(spark, "fetch-health")
     return rates.update_fetch_health(responses, job_dir, window_days)

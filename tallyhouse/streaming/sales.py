@@ -67,8 +67,11 @@ def update_top_customers(
     top = StoredTable(spark, f"{job_dir}/top", _TOP_CUSTOMERS)
 
     def totals_after(batch: DataFrame) -> DataFrame:
+        # New lines mostly belong to new orders, so the files of old ones need not be read.
+        ids = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        candidates = orders.where(F.col("order_id").between(*ids))
         added = (
-            customer_totals(orders_with_totals(orders, batch))
+            customer_totals(orders_with_totals(candidates, batch))
             .join(customers, "customer_id")
             .select("customer_id", "company_name", "revenue", "most_recent_order_date")
         )

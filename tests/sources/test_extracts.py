@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 
 from tallyhouse.sources.extracts import read_extract, write_extract
@@ -9,6 +11,8 @@ SCHEMA = "id int, note string, price decimal(12,4), at timestamp_ntz"
 
 def test_awkward_values_survive_the_way_out_and_back(spark, frame, tmp_path):
     notes = [*TEXTS, '"', '""', "\\", '\\"', "\r", "\n", "null", "\\N", "#x", "\t", "x" * 100_000]
+    tricky = '"\\,\r\n\0 a\ufeff'
+    notes += ["".join(text) for n in range(1, 5) for text in itertools.product(tricky, repeat=n)]
     times = [None, "2024-03-10 02:30:00.000001", "9999-12-31 23:59:59.999999"]
     prices = [None, "0", "-0.0001", "99999999.9999"]
     rows = [(n, note, prices[n % 4], times[n % 3]) for n, note in enumerate(notes)]
@@ -26,6 +30,7 @@ def test_awkward_values_survive_the_way_out_and_back(spark, frame, tmp_path):
     "text, complaint",
     [
         ("id,remark,price,at\n1,a,1,2024-01-01\n", "FAILED_READ_FILE"),
+        ("id,note,price,at\r\n1,a,1,2024-01-01\r\n", "FAILED_READ_FILE"),
         ("id,note,price,at\n1,a,1\n", "FAILED_READ_FILE"),
         ("id,note,price,at\n1,a,1,2024-01-01,surplus\n", "FAILED_READ_FILE"),
         ("id,note,price,at\n1.5,a,1,2024-01-01\n", "does not fit id"),
