@@ -14,10 +14,11 @@ from tallyhouse.functions.dates import parse_day
 NOT_JSON_OBJECT = "not_json_object"
 BAD_RATES = "bad_rates"
 
-# Variants keep the JSON type of a value, which tells the number 4.1 from the string "4.1".
-_NUMERIC_DOCUMENT = "struct<base: variant, date: string, rates: map<string, double>>"
-_MIXED_DOCUMENT = "struct<base: variant, date: string, rates: map<string, variant>>"
+# A variant keeps the JSON type of a value, which tells the number 840 from the string "840".
+_REGULAR_DOCUMENT = "struct<base: variant, date: string, rates: map<string, double>>"
 _ANY_OBJECT = "map<string, string>"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "'"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -65,45 +66,53 @@ def _regular_document(body: Column) -> Column:
     """Nearly all bodies are an object with numeric rates, and need one parse. Null for the rest."""
 
     def describe(parsed: Column) -> Column:
-        document = _first_value(parsed)
-        is_regular = _is_one_value(parsed, body) & document["rates"].isNotNull()
-        return F.when(is_regular, _usable(document, document["rates"]))
+        base, day, rates = (_first_value(parsed)[name] for name in ("base", "date", "rates"))
+        base_text = F.when(F.schema_of_variant(base) == "STRING", base.cast("string"))
+        document = _document(base=base_text, day=parse_day(day), rates=_last_value_per_key(rates))
+        return F.when(_is_one_value(parsed, body) & rates.isNotNull(), document)
 
-    return _once(_parsed_as(body, _NUMERIC_DOCUMENT), describe)
+    return _once(_parsed_as(body, _REGULAR_DOCUMENT), describe)
 
 
 def _irregular_document(body: Column) -> Column:
-    """Find out what is wrong with any other body, if anything."""
+    """Find out what is wrong with any other body, if anything.
 
-    def with_odd_rates(document: Column) -> Column:
-        return _usable(document, F.transform_values(document["rates"], lambda _, v: _number(v)))
+    Every value is read as text here. So that strings can still be told from numbers and objects,
+    each gets a mark in front before the body is parsed.
+    """
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1')
 
-    def describe(parsed: Column) -> Column:
-        members = _last_value_per_key(_first_value(parsed))
-        document = _first_value(_parsed_as(body, _MIXED_DOCUMENT))
-        has_rates_object = document["rates"].isNotNull() & members["rates"].startswith("{")
-        return (
-            F.when(~_is_one_value(parsed, body), _faulty(NOT_JSON_OBJECT))
-            .when(F.map_contains_key(members, "rates") & ~has_rates_object, _faulty(BAD_RATES))
-            .otherwise(_once(document, with_odd_rates))
-        )
+    def unmarked(text: Column) -> Column:
+        return F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2)))
 
-    return _once(_parsed_as(body, _ANY_OBJECT), describe)
+    def members_of(parsed: Column) -> Column:
+        return F.transform_keys(_last_value_per_key(parsed), lambda key, _: unmarked(key))
 
+    def content_of(members: Column) -> Column:
+        entries = _once(F.from_json(members["rates"], _ANY_OBJECT), members_of)
+        document = _document(
+            base=unmarked(members["base"]),
+            day=parse_day(unmarked(members["date"])),
+            rates=F.transform_values(entries, lambda _, text: text.try_cast("double")),
+        )
+        is_usable = ~F.map_contains_key(members, "rates") | members["rates"].startswith("{")
+        return F.when(is_usable, document).otherwise(_document(fault=BAD_RATES))
 
-def _usable(document: Column, rates: Column) -> Column:
-    base = document["base"]
-    return F.struct(
-        F.lit(None).alias("fault"),
-        F.when(F.schema_of_variant(base) == "STRING", base.cast("string")).alias("base"),
-        parse_day(document["date"]).alias("rate_date"),
-        _last_value_per_key(rates).alias("rates"),
-    )
+    def describe(parsed: Column) -> Column:
+        content = _once(members_of(_first_value(parsed)), content_of)
+        return F.when(_is_one_value(parsed, marked), content).otherwise(_document(NOT_JSON_OBJECT))
+
+    return _once(_parsed_as(marked, _ANY_OBJECT), describe)
 
 
-def _faulty(fault: str) -> Column:
-    nothing = [F.lit(None).alias(name) for name in ("base", "rate_date", "rates")]
-    return F.struct(F.lit(fault).alias("fault"), *nothing)
+def _document(
+    fault: str | None = None,
+    base: Column | None = None,
+    day: Column | None = None,
+    rates: Column | None = None,
+) -> Column:
+    fields = {"fault": fault, "base": base, "rate_date": day, "rates": rates}
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -137,11 +146,6 @@ def _is_one_value(envelope: Column, body: Column) -> Column:
     )
 
 
-def _number(value: Column) -> Column:
-    converts_but_is_no_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~converts_but_is_no_number, value.try_cast("double"))
-
-
 def _last_value_per_key(parsed: Column) -> Column:
     """``from_json`` leaves repeated keys in a map; keep the last entry of each."""
     keys = F.map_keys(parsed)

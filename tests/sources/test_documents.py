@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date
 
 import pytest
@@ -36,6 +38,7 @@ BAD_RATES = [
     '{"rates": ""}',
     '{"rates": "{\\"EUR\\": 1}"}',
     '{"rates": {"EUR": 1}, "rates": 5}',
+    '{"rates": {}, "rates": "{}"}',
 ]
 USABLE = {
     "{}": None,
@@ -50,6 +53,7 @@ USABLE = {
     '{"rates": {"EUR": null, "GBP": 0.1}}': {"EUR": None, "GBP": 0.1},
     '{"rates": {"EUR": "NaN", "GBP": 0.1}}': {"EUR": None, "GBP": 0.1},
     '{"rates": {"A": "4.1", "B": true, "C": [1], "D": {"x": 1}, "E": ""}}': dict.fromkeys("ABCDE"),
+    '{"rates": {"EUR": {"x": 1, "x": 2}, "GBP": 1}}': {"EUR": None, "GBP": 1.0},
     '{"rates": 5, "rates": {"EUR": 1}}': {"EUR": 1.0},
     '{"note": {"x": 1, "x": 2}, "rates": {"EUR": 1}, "seal": 3}': {"EUR": 1.0},
 }
@@ -85,3 +89,52 @@ def test_only_json_numbers_are_rates(decoded, body):
 @pytest.mark.parametrize("body", HEADS)
 def test_base_and_day_must_be_proper_strings(decoded, body):
     assert (decoded[body].base, decoded[body].rate_date) == HEADS[body]
+
+
+def test_a_very_long_member_is_no_fault_unless_it_is_cut_off(frame):
+    body = json.dumps({"note": 'say "x" ' * 200_000, "rates": {"EUR": "1", "GBP": 2}})
+    bodies = frame("body string", [(body,), (body[:-100],)])
+    found = with_documents(bodies, document=F.col("body")).select("document.*").collect()
+    assert [(document.fault, document.rates) for document in found] == [
+        (None, {"EUR": None, "GBP": 2.0}),
+        ("not_json_object", None),
+    ]
+
+
+def test_random_bodies_are_read_as_a_strict_parser_reads_them(frame):
+    dice = random.Random(1)
+    bodies = frame("body string", [(damaged(dice, random_object(dice)),) for _ in range(5000)])
+    for body, document in with_documents(bodies, document=F.col("body")).collect():
+        assert (document.fault, document.base, document.rates) == strictly_read(body), body
+
+
+def random_object(dice, depth=0):
+    numbers = ["1", "-0.0", "1E2", "1e-7", "83.87420000000001", "1" * 42, "0." + "3" * 42]
+    others = ["null", "true", '""', '"4.1"', '"NaN"', '"é\\"\\\\"', '"{}"', "[1, {}]"]
+    keys = dice.choices(["rates", "rates", "base", "date", "EUR", ""], k=dice.randrange(4))
+
+    def value():
+        is_nested = dice.random() < 0.5 / (1 + 2 * depth)
+        return random_object(dice, depth + 1) if is_nested else dice.choice(numbers + others)
+
+    return "{" + ",".join(f'"{key}": {value()}' for key in keys) + "}"
+
+
+def damaged(dice, text):
+    at = dice.randrange(len(text) + 1)
+    head, tail = text[:at], text[at:]
+    stray = dice.choice('{}[],:"\\ \n\0xe.-+0/')
+    return dice.choice([text, text, head, head + tail[1:], head + stray + tail])
+
+
+def strictly_read(body):
+    try:
+        members = json.loads(body, parse_int=float)
+    except ValueError:
+        return "not_json_object", None, None
+    if not isinstance(members.get("rates", {}), dict):
+        return "bad_rates", None, None
+    base, rates = members.get("base"), members.get("rates")
+    if rates:
+        rates = {code: rate if isinstance(rate, float) else None for code, rate in rates.items()}
+    return None, base if isinstance(base, str) else None, rates
