@@ -1,6 +1,7 @@
 """Entry points of the daily exchange-rate report over a data folder.
 
-Jobs that store something take an ``output_dir``. Without one they use a new shared folder.
+Jobs that store something take an ``output_dir``. Without one they use a new shared folder. Where
+``run_date`` is optional, leaving it out covers all runs.
 """
 
 import logging
@@ -48,14 +49,15 @@ def currency_report_csv(
     Other systems parse these files, so the result shows exactly what they will read.
     """
     folder = output_dir or new_folder(spark, "currency-report-csv")
-    of_day = _responses(spark, data_dir).where(F.col("run_date") == run_date)
-    render.write_csv_reports(report.report_rows(runs.settle_runs(of_day, config), config), folder)
+    rows = report.report_rows(_runs(spark, data_dir, config, run_date), config)
+    render.write_csv_reports(rows, folder)
     return render.read_csv_report_lines(spark, folder)
 
 
 def currency_report_console(
     spark: SparkSession,
     data_dir: str,
+    run_date: date | None = None,
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
@@ -63,7 +65,7 @@ def currency_report_console(
 
     This is the form for people, with stars on the significant moves.
     """
-    rows = report.report_rows(_runs(spark, data_dir, config), config)
+    rows = report.report_rows(_runs(spark, data_dir, config, run_date), config)
     lines = render.console_lines(written_out(rows, new_folder(spark, "currency-report-rows")))
     render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
     return lines
@@ -90,6 +92,7 @@ def currency_report_backfill(
 def currency_report_published(
     spark: SparkSession,
     data_dir: str,
+    run_date: date | None = None,
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
@@ -98,13 +101,14 @@ def currency_report_published(
     Readers always find a whole report, even while a feed is failing or old runs are replayed.
     """
     published = jobs.published_reports(spark, output_dir or new_folder(spark, "published-reports"))
-    jobs.publish_reports(published, _responses(spark, data_dir), config)
+    jobs.publish_reports(published, _responses(spark, data_dir, run_date), config)
     return published.read()
 
 
 def currency_run_log(
     spark: SparkSession,
     data_dir: str,
+    run_date: date | None = None,
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
@@ -112,7 +116,7 @@ def currency_run_log(
 
     It answers later what a run reported and what went wrong, also for runs that aborted.
     """
-    records = report.run_records(_runs(spark, data_dir, config), config)
+    records = report.run_records(_runs(spark, data_dir, config, run_date), config)
     logged = jobs.append_run_log(records, output_dir or new_folder(spark, "run-log"))
     return report.readable_records(logged)
 
@@ -203,21 +207,24 @@ def rate_documents_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_response_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the successful responses as accepted or quarantined, and return the latter.
 
     A faulty document is kept with its reason for inspection and never stops a job.
     """
     table = validation.checked_response_table(spark, output_dir or new_folder(spark, "responses"))
-    table.merge(validation.checked_responses(_responses(spark, data_dir)))
+    table.merge(validation.checked_responses(_responses(spark, data_dir, run_date)))
     faulty = validation.quarantined(table)
     return faulty.select("response_id", "feed_id", "run_date", "side", "reason")
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rate_responses")
+def _responses(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    responses = read_table(spark, data_dir, "rate_responses")
+    return responses.where(F.col("run_date") == run_date) if run_date else responses
 
 
-def _runs(spark: SparkSession, data_dir: str, config: RateReportConfig) -> DataFrame:
-    return runs.settle_runs(_responses(spark, data_dir), config)
+def _runs(
+    spark: SparkSession, data_dir: str, config: RateReportConfig, run_date: date | None = None
+) -> DataFrame:
+    return runs.settle_runs(_responses(spark, data_dir, run_date), config)

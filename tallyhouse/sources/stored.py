@@ -100,7 +100,9 @@ class StoredTable:
         return self._write(self._conformed(rows), "full", batch_id)
 
     def publish(self, commit: Commit) -> None:
-        """Let a finished write take effect."""
+        """Let a finished write take effect, unless another job has overtaken it."""
+        if any(other.number >= commit.number for other in self._commits()):
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
         add_marker(self.spark, self.path, "commits", commit.name)
 
     def merge(

@@ -151,6 +151,15 @@ def test_faulty_quotes_are_told_from_a_market_crash(table, n_feeds):
     }
 
 
+def test_every_awkward_quote_is_judged_once(spark, awkward_dir):
+    quotes = queries.rate_anomaly_detection(spark, awkward_dir).toPandas()
+    assert quotes.quote_id.is_unique
+    assert len(quotes) == read_table(spark, awkward_dir, "rate_history").distinct().count()
+    is_usable = np.isfinite(quotes.rate) & (quotes.rate > 0)
+    assert is_usable.equals(quotes.verdict != "unusable")
+    assert is_usable.equals(np.isfinite(quotes.score))
+
+
 @pytest.mark.parametrize(
     "name, estimate, highest",
     [

@@ -59,3 +59,11 @@ def test_compaction_keeps_rows_and_batch_numbers(stored, frame):
     assert len(table.superseded_folders()) == 3
     assert_same_rows(table.read().collect(), [*START[2:], (4, 1, "x")])
     assert table.has_batch(1) and not table.has_batch(2)
+
+
+def test_a_write_that_was_overtaken_is_refused(stored, frame):
+    slow = stored.stage(frame(SCHEMA, []))
+    stored.merge(frame(SCHEMA, [(9, 1, "x")]))
+    with pytest.raises(RuntimeError, match="Another job"):
+        stored.publish(slow)
+    assert stored.read().count() == len(START) + 1

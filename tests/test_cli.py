@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.catalog import ENTRY_POINTS
@@ -6,11 +8,12 @@ from tallyhouse.plans.sales.queries import delayed_orders
 from tests.awkward_tables import write_tables
 
 
-def test_every_entry_point_explains_itself(capsys):
+def test_every_entry_point_is_in_the_help_and_in_the_list_of_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    listing = capsys.readouterr().out
-    assert all(name in listing for name in ENTRY_POINTS)
+    jobs = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for listing in (capsys.readouterr().out, jobs):
+        assert [name for name in ENTRY_POINTS if name not in listing] == []
 
 
 def test_a_query_takes_its_parameters_as_options(spark, small_dir, tmp_path):
