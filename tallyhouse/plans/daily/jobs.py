@@ -1,6 +1,7 @@
 """The jobs that store the daily report: one day's run, the backfill and the current reports."""
 
 import logging
+import math
 import uuid
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,8 @@ REPORT_SCHEMA = (
 )
 # How many feeds a message names.
 _FEEDS_NAMED = 100
+# Each write of a backfill may scan all responses, so a long history is taken in larger groups.
+_MAX_BACKFILL_WRITES = 8
 
 
 class InsufficientDataError(RuntimeError):
@@ -114,15 +117,18 @@ def backfill_reports(
     todo = responses.select("run_date").distinct()
     if resume:
         todo = todo.subtract(archive.read().select("run_date").distinct())
-    # One value per calendar day.
+    # One row per calendar day at most: few enough to collect and to broadcast.
+    todo = checkpointed(todo)
     dates = sorted(row.run_date for row in todo.collect())
-    for start in range(0, len(dates), dates_per_write):
-        group = dates[start : start + dates_per_write]
-        runs = settle_runs(responses.where(F.col("run_date").isin(group)), config)
+    group_size = max(dates_per_write, math.ceil(len(dates) / _MAX_BACKFILL_WRITES))
+    for start in range(0, len(dates), group_size):
+        group = dates[start : start + group_size]
+        in_group = F.col("run_date").between(group[0], group[-1])
+        redone = todo.where(in_group)
+        due = responses.where(in_group).join(F.broadcast(redone), "run_date", "left_semi")
+        rows = report_rows(settle_runs(due, config), config).hint("rebalance", "run_date")
         # Withdrawing the dates also clears one on which every run now aborts.
-        redone = archive.spark.range(1, numPartitions=1).select(F.explode(F.lit(group)))
-        rows = report_rows(runs, config).hint("rebalance", "run_date")
-        archive.merge(rows, withdraw=redone.toDF("run_date"))
+        archive.merge(rows, withdraw=redone)
 
 
 def published_reports(spark: SparkSession, path: str) -> StoredTable:
