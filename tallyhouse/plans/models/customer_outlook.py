@@ -98,8 +98,8 @@ def forecast_customer_revenue(
     )
     predicted = F.col("now.due") * F.coalesce("kept_up", F.lit(1.0)) * usual_value
     # There are fifteen states at most.
-    judged = histories.join(F.broadcast(kept_up), F.col("now.state") == F.col("state"), "left")
-    return judged.select(
+    scored = histories.join(F.broadcast(kept_up), F.col("now.state") == F.col("state"), "left")
+    return scored.select(
         "customer_id",
         F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue"),
         "actual_revenue",
