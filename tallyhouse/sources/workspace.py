@@ -47,6 +47,11 @@ def written_out(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def working_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, into a new Parquet table in the shared folder, and read them back."""
+    return written_out(rows, new_folder(rows.sparkSession, label))
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyhouse-")
