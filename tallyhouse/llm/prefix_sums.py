@@ -1,0 +1,48 @@
+"""Running totals within groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.workspace import working_table
+
+
+def with_sums_before(
+    rows: DataFrame, group: Column, order: Sequence[Column], **amounts: Column
+) -> DataFrame:
+    """Add, under each name in ``amounts``, its sum over the earlier rows of the row's ``group``.
+
+    The rows are cut into ranges of group and ``order``, so a large group spreads over many tasks.
+    Each range is summed on its own and shifted by what its group carries over from the ranges
+    before. The cut rests on a sample, so it is stored at once. Rows that tie in the order follow
+    each other in any order.
+    """
+    ranges = working_table(
+        rows.withColumns({"_group": group, "_origin": F.spark_partition_id(), **amounts})
+        .repartitionByRange("_group", *order, "_origin")
+        .withColumn("_range", F.spark_partition_id()),
+        "ranges",
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(*earlier)
+    part = F.struct("_range", "_group").alias("_part")
+
+    # Only the first group of a range can have begun before it: at most one row per partition.
+    carried = (
+        ranges.groupBy("_range", "_group")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .select(
+            part,
+            F.count("*").over(earlier_ranges).alias("_n_earlier"),
+            F.struct(*[F.sum(n).over(earlier_ranges).alias(n) for n in amounts]).alias("_carry"),
+        )
+        .where(F.col("_n_earlier") > 0)
+    )
+    sums = [
+        (F.zeroifnull(F.col("_carry")[n]) + F.zeroifnull(F.sum(n).over(earlier_rows))).alias(n)
+        for n in amounts
+    ]
+    shifted = ranges.select("*", part).join(F.broadcast(carried), "_part", "left")
+    return shifted.select(*rows.columns, *sums)

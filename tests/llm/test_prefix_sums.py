@@ -1,0 +1,19 @@
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.prefix_sums import with_sums_before
+from tests.support import rows_of, settings
+
+
+def test_sums_carry_over_when_a_group_spans_many_ranges(spark, frame):
+    groups = ["hot", "hot", "hot", None, "a", "z"]
+    rows = [(groups[n % 6], n, None if n % 11 == 0 else n % 7) for n in range(600)]
+    many_ranges = {
+        "spark.sql.shuffle.partitions": "9",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_ranges):
+        table = frame("g string, n int, v int", rows)
+        summed = with_sums_before(table, F.col("g"), [F.col("n")], total=F.col("v"), at=F.lit(1))
+        found = sorted(rows_of(summed, "n", "total", "at"))
+    earlier = [[v or 0 for other, _, v in rows[:n] if other == group] for group, n, _ in rows]
+    assert found == [(n, sum(values), len(values)) for n, values in enumerate(earlier)]
