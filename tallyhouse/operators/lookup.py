@@ -6,8 +6,9 @@ these operators keep a best-selling product or a dominant customer from holding
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
@@ -22,12 +23,33 @@ _MIN_SAMPLED_ROWS = 10
 _MIN_HOT_SHARE = 0.002
 
 
+class HotKeys:
+    """The hot values of several keys of one table, found in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], n_tasks: int | None = None) -> None:
+        self.rows, self._keys = rows, keys
+        self._n_tasks = n_tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """By hash, the values that would fill a task alone, and the salts that each needs."""
+        n_keys, n_tasks = len(self._keys), self._n_tasks
+        share = max(1 / n_tasks, _MIN_HOT_SHARE) / n_keys
+        hashes = self.rows.select(F.array(*map(_hash_of, self._keys)).alias("hashes"))
+        sampled = hashes.sample(_SAMPLED_SHARE, seed=1).select(F.explode("hashes").alias("key"))
+        return {
+            key: math.ceil(2 * n_tasks * n_keys * count / total)
+            for key, count, total in frequent_values(sampled, "key", share, share / 2).collect()
+            if count >= _MIN_SAMPLED_ROWS
+        }
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    origin: DataFrame | None = None,
+    origin: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``table`` of any size.
 
@@ -37,15 +59,16 @@ def join_lookup(
     also separates identical rows, and a task that is run again deals the same way.
 
     Finding the hot keys costs a pass over the key columns. If ``rows`` is costly to compute, name
-    the stored table that its keys come from as ``origin``.
+    the stored table that its keys come from as ``origin``. Joins that are given the same
+    ``HotKeys`` share one pass.
     """
-    origin = rows if origin is None else origin
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {} if _is_small(table) or _is_small(origin) else hot_keys(origin, keys, n_tasks)
+    if not isinstance(origin, HotKeys):
+        origin = HotKeys(rows if origin is None else origin, keys)
+    hot = {} if _is_small(table) or _is_small(origin.rows) else origin.salts
     if not hot:
         return rows.join(table, list(keys), how)
 
-    key = F.xxhash64(*keys)
+    key = _hash_of(keys)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     n_salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
@@ -72,15 +95,8 @@ def join_summary(
     return rows.join(other, list(keys), how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> dict[int, int]:
-    """By hash, the keys that would fill one of ``n_tasks`` alone, and the salts that each needs."""
-    min_share = max(1 / n_tasks, _MIN_HOT_SHARE)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=1)
-    return {
-        key: math.ceil(2 * n_tasks * count / total)
-        for key, count, total in frequent_values(sampled, "key", min_share, min_share / 2).collect()
-        if count >= _MIN_SAMPLED_ROWS
-    }
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(",".join(keys)), *keys)
 
 
 def _is_small(rows: DataFrame) -> bool:

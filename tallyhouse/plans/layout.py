@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.lookup import hot_keys
+from tallyhouse.operators.lookup import HotKeys
 from tallyhouse.sources.buckets import write_bucketed
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 
@@ -38,7 +38,7 @@ def arrange_tables(
     for name in names:
         rows, path = read_table(spark, data_dir, name), table_path(output_dir, name)
         keys = BUCKETED_BY.get(name)
-        if keys and hot_keys(rows, keys, n_buckets):
+        if keys and HotKeys(rows, keys, n_tasks=n_buckets).salts:
             log.warning("%s has a hot key and is not bucketed", name)
             keys = None
         if keys:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_unpriced, line_gross, line_revenue
-from tallyhouse.operators.lookup import MAX_BROADCAST_ROWS, join_lookup
+from tallyhouse.operators.lookup import HotKeys, join_lookup
+from tallyhouse.operators.pruning import in_spans, maybe_among, spans_of
 
 
 def line_totals(lines: DataFrame, *keys: str | Column) -> DataFrame:
@@ -31,13 +32,10 @@ def selection_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner
     """The same for a selection of orders, without summing more lines than need be.
 
     Ids roughly follow time, so the lines of a period lie in few files and the others are skipped.
-    If the selection is small, the lines of other orders are also dropped in the scanning task.
+    Within those files, a Bloom filter drops the lines of other orders before they are shuffled.
     """
-    n_orders, low, high = orders.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
-    lines = lines.where(F.col("order_id").between(low, high))
-    if n_orders <= MAX_BROADCAST_ROWS:
-        lines = lines.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
-    return orders_with_totals(orders, lines, how)
+    nearby = lines.where(in_spans("order_id", spans_of(orders, "order_id")))
+    return orders_with_totals(orders, maybe_among(nearby, orders, "order_id", orders.count()), how)
 
 
 def products_with_totals(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -54,9 +52,12 @@ def lines_in_context(
     For reports by category and order attribute. An order seldom has two lines of one product or
     category, so summing first would cost a shuffle and save little.
     """
-    catalogued = join_lookup(lines, products.select("product_id", "category_id"), ["product_id"])
-    placed = join_lookup(catalogued, orders, ["order_id"], origin=lines)
-    return join_lookup(placed, _names_of(categories), ["category_id"], origin=catalogued)
+    hot = HotKeys(lines, ["product_id"], ["order_id"])
+    catalogue = products.select("product_id", "category_id")
+    catalogued = join_lookup(lines, catalogue, ["product_id"], origin=hot)
+    placed = join_lookup(catalogued, orders, ["order_id"], origin=hot)
+    # Should the categories ever outgrow a broadcast, adaptive execution splits the large ones.
+    return placed.join(_names_of(categories), "category_id")
 
 
 def order_category_totals(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, TOP_CUSTOMERS
 from tallyhouse.functions.money import to_cents
+from tallyhouse.operators.pruning import in_spans, spans_of
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.plans.sales.changes import deciding_changes
 from tallyhouse.plans.sales.customers import customer_totals, most_valuable_first
@@ -68,8 +69,7 @@ def update_top_customers(
 
     def totals_after(batch: DataFrame) -> DataFrame:
         # New lines mostly belong to new orders, so the files of old ones need not be read.
-        ids = batch.agg(F.min("order_id"), F.max("order_id")).first()
-        candidates = orders.where(F.col("order_id").between(*ids))
+        candidates = orders.where(in_spans("order_id", spans_of(batch, "order_id")))
         added = (
             customer_totals(orders_with_totals(candidates, batch))
             .join(customers, "customer_id")

@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import arrow_table
 
@@ -70,3 +71,17 @@ def table(spark):
         return spark.createDataFrame(arrow_table(SCHEMAS[name], rows, columns), SCHEMAS[name])
 
     return build
+
+
+@pytest.fixture(scope="session")
+def data_folder(spark, tmp_path_factory):
+    """Build a data folder from each table's columns that matter and rows. The rest is empty."""
+
+    def build(**tables):
+        folder = str(tmp_path_factory.mktemp("data"))
+        for name, schema in SCHEMAS.items():
+            columns, rows = tables.get(name, (None, []))
+            pq.write_table(arrow_table(schema, rows, columns), table_path(folder, name))
+        return folder
+
+    return build

@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -85,6 +87,33 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), aligned.fetchall())
 
 
+def assert_worked_rows(result: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
+    """The named columns hold rows that were worked out by hand, with dates and times as text."""
+
+    def plain(row: tuple) -> tuple:
+        texts = (str(value) if isinstance(value, date) else value for value in row)
+        return tuple(float(value) if type(value) in (int, Decimal) else value for value in texts)
+
+    assert_same_rows(map(plain, rows_of(result, *columns.split())), map(plain, expected))
+
+
+def plans_run_by(spark: SparkSession, build: Callable[[], DataFrame]) -> str:
+    """The physical plans of a query and of every table that it writes on its way."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList(max(0, store.executionsCount() - 50), 50)
+        runs = map(recent.apply, range(recent.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    earlier = executions()
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        build().collect()
+    plans = [plan for number, plan in executions().items() if number not in earlier]
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans if "FileScan" in plan)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets of rows. Doubles may differ by summation order, all else is exact."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
