@@ -1,8 +1,10 @@
 """The few things that jobs ask of a file system directly, on any storage that Spark can reach.
 
-A marker is an empty file whose name records a fact about a table. It cannot be half written.
+A marker is a file whose name records a fact about a table. A name cannot be half written.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,10 +20,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def add_marker(spark: SparkSession, table_path: str, kind: str, name: str) -> None:
-    """Create the marker ``_<kind>/<name>``, which Spark's readers skip. It must not exist yet."""
+def add_marker(spark: SparkSession, table_path: str, kind: str, name: str, note: str = "") -> None:
+    """Create the marker ``_<kind>/<name>``, which Spark's readers skip, perhaps with a note."""
+    file_system, marker = _locate(spark, f"{table_path}/_{kind}/{name}")
+    with closing(file_system.create(marker)) as stream:
+        stream.write(note.encode())
+
+
+def note_of(spark: SparkSession, table_path: str, kind: str, name: str) -> str:
+    """The short text that a marker was given."""
     file_system, marker = _locate(spark, f"{table_path}/_{kind}/{name}")
-    file_system.create(marker, False).close()
+    with closing(file_system.open(marker)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def claim(spark: SparkSession, table_path: str, number: int, claimant: str) -> str:
+    """Claim a number for good, and tell who holds it: ``claimant`` or whoever came first.
+
+    A folder that holds the claimant's name is renamed to the number. File systems let only one
+    such rename through; a later one fails or lands inside the first.
+    """
+    add_marker(spark, table_path, f"claims/_{claimant}", claimant)
+    file_system, bid = _locate(spark, f"{table_path}/_claims/_{claimant}")
+    file_system.rename(bid, bid.getParent().suffix(f"/{number}"))
+    entries = markers_of(spark, table_path, f"claims/{number}")
+    (holder,) = [name for name in entries if not name.startswith("_")]
+    return holder
 
 
 def markers_of(spark: SparkSession, table_path: str, kind: str) -> list[str]:

@@ -5,9 +5,10 @@ goes to a new folder and takes effect when an empty marker file of the same name
 ``_commits``. A merge writes only the keys it changes, and a read is one anti-join that hides the
 older rows of those keys. Nothing is ever deleted, so a running reader keeps a consistent view.
 
-A table must have one writer at a time.
+Of two writers that overlap, one commits and the other fails and can be run again.
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import add_marker, markers_of
+from tallyhouse.operators.pruning import in_spans, spans_of
+from tallyhouse.sources.folders import add_marker, claim, markers_of, note_of
 from tallyhouse.sources.workspace import checkpointed
 
 _NO_BATCH = -1
 
 
 class Commit(NamedTuple):
-    """One write to a table: ``full`` for a whole content, or ``merge`` for changed keys."""
+    """One write to a table: a ``full`` content, a ``merge``, or a ``fold`` of all merges."""
 
     number: int
     kind: str
@@ -48,9 +50,9 @@ class StoredTable:
     Attributes:
         schema: The columns, as DDL.
         keys: The never-null columns by which merges replace rows. A key may own several rows. Put
-            a date or a rising id first: lookups skip files by the range of the first key.
+            a date or a rising id first: lookups skip files by the ranges of the first key.
         partition_by: Columns to divide the files of each write by.
-        compact_after: The number of merges after which the table is rewritten in one piece.
+        fold_after: The number of merges after which they are rewritten as one, without the base.
     """
 
     spark: SparkSession
@@ -58,7 +60,13 @@ class StoredTable:
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    compact_after: int = 32
+    fold_after: int = 32
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """The table that some job has stored at ``path``."""
+        schema, keys, partition_by = json.loads(note_of(spark, path, "table", "layout.json"))
+        return cls(spark, path, schema, tuple(keys), tuple(partition_by))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -75,20 +83,14 @@ class StoredTable:
         if not commits:
             nulls = [F.lit(None).alias(name) for name in fields.names]
             return self._conformed(self.spark.range(0).select(*nulls)).limit(0)
-        parts = [self._scan(commit) for commit in commits]
-        rows = reduce(DataFrame.unionByName, parts).where(F.col("_withdrawn").isNull())
-        if len(parts) > 1:
-            merged = reduce(DataFrame.unionByName, parts[1:])
-            rows = self._without_outranked(rows, merged, "_commit")
-        return rows.select(*fields.names)
+        return self._newest_in(commits).where(F.col("_withdrawn").isNull()).select(*fields.names)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted`` on all of its columns."""
         rows = self.read()
         leading = self.keys[0]
         if leading in wanted.columns:
-            low, high = wanted.agg(F.min(leading), F.max(leading)).first()
-            rows = rows.where(F.col(leading).between(low, high))
+            rows = rows.where(in_spans(leading, spans_of(wanted, leading)))
         return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
     def replace(self, rows: DataFrame, batch_id: int = _NO_BATCH) -> None:
@@ -97,46 +99,67 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, batch_id: int = _NO_BATCH) -> Commit:
         """Write a new content that readers do not see until it is published."""
-        return self._write(self._conformed(rows), "full", batch_id)
+        return self._write(self._conformed(rows), self._next_commit("full", batch_id))
+
+    def staged_rows(self, commit: Commit) -> DataFrame:
+        """What a staged content holds, so that it can be checked before it is published."""
+        return self._conformed(self._scan(commit))
 
     def publish(self, commit: Commit) -> None:
-        """Let a finished write take effect, unless another job has overtaken it."""
-        if any(other.number >= commit.number for other in self._commits()):
+        """Let a finished write take effect, unless another job has claimed its number."""
+        holder = claim(self.spark, self.path, commit.number, commit.name)
+        # Only finished writes claim. Marking a rival's too keeps its crash from blocking the table.
+        add_marker(self.spark, self.path, "commits", holder)
+        if holder != commit.name:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
-        add_marker(self.spark, self.path, "commits", commit.name)
 
     def merge(
         self, rows: DataFrame, withdraw: DataFrame | None = None, batch_id: int = _NO_BATCH
     ) -> None:
         """Remove all rows of the keys found in ``rows`` or ``withdraw``, and add ``rows``."""
-        changes = self._conformed(rows)
-        if withdraw is not None and self.exists():
+        commit, changes = self._next_commit("merge", batch_id), self._conformed(rows)
+        if withdraw is not None and commit.number > 1:
             tombstones = withdraw.select(*self.keys, F.lit(True).alias("_withdrawn"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self.publish(self._write(changes, "merge", batch_id))
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
+        self._add_merge(changes, commit)
 
     def merge_unless_older(self, rows: DataFrame, version: str) -> None:
         """Merge ``rows``, except for keys that are stored with a greater ``version``."""
-        if self.exists():
+        commit = self._next_commit("merge")
+        if commit.number > 1:
             rows = checkpointed(rows)
             stored = self.rows_for(rows.select(*self.keys)).where(F.col(version).isNotNull())
             rows = self._without_outranked(rows, stored, version)
-        self.merge(rows)
+        self._add_merge(self._conformed(rows), commit)
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, clustered by its keys."""
-        rows = self.read()
+        """Rewrite the whole table in one piece, clustered by its keys. No merge ever does this."""
+        commit, rows = self._next_commit("full"), self.read()
         # The hash lets a key with very many rows span several tasks.
-        ranges = rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns))
-        self.replace(ranges.sortWithinPartitions(*self.partition_by, *self.keys))
+        order = [*self.keys, F.xxhash64(*rows.columns)]
+        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*self.partition_by, *order)
+        self.publish(self._write(ranges, commit))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to clear."""
         live = set(self._live_commits())
         return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
 
+    def _add_merge(self, changes: DataFrame, commit: Commit) -> None:
+        self.publish(self._write(changes, commit))
+        if commit.number > self.fold_after:
+            fold, (_, *merges) = self._next_commit("fold"), self._live_commits()
+            if len(merges) >= self.fold_after:
+                self.publish(self._write(self._newest_in(merges).drop("_commit"), fold))
+
+    def _newest_in(self, commits: list[Commit]) -> DataFrame:
+        """Per key, the rows and withdrawals of the last of these commits that has any."""
+        first, *later = map(self._scan, commits)
+        if not later:
+            return first
+        merged = reduce(DataFrame.unionByName, later)
+        return self._without_outranked(first.unionByName(merged), merged, "_commit")
+
     def _without_outranked(self, rows: DataFrame, rivals: DataFrame, version: str) -> DataFrame:
         newest = rivals.groupBy(*[F.col(key).alias(f"_rival_{key}") for key in self.keys]).agg(
             F.max(version).alias("_newest")
@@ -157,16 +180,24 @@ class StoredTable:
         rows = reader.parquet(f"{self.path}/{commit.name}")
         return rows.withColumn("_commit", F.lit(commit.number))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> Commit:
+    def _next_commit(self, kind: str, batch_id: int = _NO_BATCH) -> Commit:
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        commit = Commit(number, kind, batch_id, uuid.uuid4().hex)
+        return Commit(number, kind, batch_id, uuid.uuid4().hex)
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.name}")
+        if commit.number == 1:
+            layout = json.dumps([self.schema, self.keys, self.partition_by])
+            add_marker(self.spark, self.path, "table", "layout.json", layout)
         return commit
 
     def _commits(self) -> list[Commit]:
         return sorted(map(Commit.named, markers_of(self.spark, self.path, "commits")))
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        """The base, the last fold after it if there is one, and the merges since."""
+        live: list[Commit] = []
+        for commit in self._commits():
+            n_kept = {"full": 0, "fold": 1}.get(commit.kind, len(live))
+            live[n_kept:] = [commit]
+        return live

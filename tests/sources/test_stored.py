@@ -1,7 +1,9 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
 
+from tallyhouse.sources.folders import claim
 from tallyhouse.sources.stored import StoredTable
 from tests.support import assert_same_rows, power_cut
 
@@ -50,17 +52,41 @@ def test_a_reader_keeps_its_view_while_the_table_is_replaced(stored, frame):
     assert_same_rows(view.collect(), START)
 
 
-def test_compaction_keeps_rows_and_batch_numbers(stored, frame):
-    table = replace(stored, compact_after=2)
+def test_merges_are_folded_without_the_base_and_compaction_keeps_rows_and_batches(stored, frame):
+    table = replace(stored, fold_after=2)
+    base = set(table.read().inputFiles())
     table.merge(frame(SCHEMA, [(4, 1, "x")]), batch_id=0)
     assert table.superseded_folders() == []
     table.merge(frame(SCHEMA, []), withdraw=frame("key int", [(1,)]), batch_id=1)
+    table.merge(frame(SCHEMA, [(4, 2, "y")]))
 
-    assert len(table.superseded_folders()) == 3
-    assert_same_rows(table.read().collect(), [*START[2:], (4, 1, "x")])
+    assert len(table.superseded_folders()) == 4 and base < set(table.read().inputFiles())
+    assert_same_rows(table.read().collect(), [*START[2:], (4, 2, "y")])
+
+    table.compact()
+    assert base.isdisjoint(table.read().inputFiles())
+    assert_same_rows(table.read().collect(), [*START[2:], (4, 2, "y")])
     assert table.has_batch(1) and not table.has_batch(2)
 
 
+def test_of_racing_writers_exactly_one_commits(stored, frame):
+    staged = [stored.stage(frame(SCHEMA, [(key, 1, "x")])) for key in range(6)]
+    with ThreadPoolExecutor(len(staged)) as pool:
+        runs = [pool.submit(stored.publish, commit) for commit in staged]
+    (winner,) = [key for key, run in enumerate(runs) if run.exception() is None]
+    assert sum("Another job" in str(run.exception()) for run in runs) == 5
+    assert_same_rows(stored.read().collect(), [(winner, 1, "x")])
+
+
+def test_a_writer_that_stops_after_its_claim_does_not_block_the_table(spark, stored, frame):
+    stopped = stored.stage(frame(SCHEMA, [(7, 1, "x")]))
+    claim(spark, stored.path, stopped.number, stopped.name)
+    with pytest.raises(RuntimeError, match="run this one again"):
+        stored.merge(frame(SCHEMA, [(8, 1, "y")]))
+    stored.merge(frame(SCHEMA, [(8, 1, "y")]))
+    assert_same_rows(stored.read().collect(), [(7, 1, "x"), (8, 1, "y")])
+
+
 def test_a_write_that_was_overtaken_is_refused(stored, frame):
     slow = stored.stage(frame(SCHEMA, []))
     stored.merge(frame(SCHEMA, [(9, 1, "x")]))
