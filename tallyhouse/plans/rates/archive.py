@@ -99,27 +99,40 @@ def validity_intervals(history: DataFrame) -> DataFrame:
 
 
 def current_rate_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored rates, one per feed, currency and day."""
-    schema = "feed_id bigint, currency string, rate_date date, rate double"
+    """The stored rates, one per feed, currency and day, with the response that gave each."""
+    schema = "feed_id bigint, currency string, rate_date date, rate double, response_id bigint"
     return StoredTable(spark, path, schema, keys=("rate_date", *SERIES))
 
 
+def store_rates(table: StoredTable, history: DataFrame) -> None:
+    """Start the stored rates from the archive. Any response outranks an archived rate."""
+    table.replace(current_rates(finite_quotes(history)).withColumn("response_id", F.lit(None)))
+
+
 def merge_rates(table: StoredTable, fetched: DataFrame) -> DataFrame:
     """Upsert ``fetched``, one rate per key, and return all rates with ``old_rate`` and ``action``.
 
-    Only inserted and updated rates are written, in one commit.
+    A rate is kept if the response that gave it is later than the one now merged, so batches may
+    repeat and come in any order. Only rates from newer responses are written, in one commit.
     """
-    before = table.read()
-    fetched = checkpointed(fetched.select(*RATE_KEY, "rate"))
-    overlap = table.rows_for(fetched.select(*RATE_KEY)).withColumnRenamed("rate", "old_rate")
+    before = table.read().drop("response_id")
+    fetched = checkpointed(fetched.select(*RATE_KEY, "rate", "response_id"))
+    overlap = table.rows_for(fetched.select(*RATE_KEY)).withColumnsRenamed(
+        {"rate": "old_rate", "response_id": "old_response_id"}
+    )
+    version, old_version = F.col("response_id"), F.col("old_response_id")
     action = (
         F.when(F.col("old_rate").isNull(), "inserted")
         .when(F.col("old_rate") == F.col("rate"), "unchanged")
         .otherwise("updated")
     )
-    merged = fetched.join(overlap, list(RATE_KEY), "left").withColumn("action", action)
-    table.merge(merged.where(F.col("action") != "unchanged"))
+    merged = checkpointed(
+        fetched.join(overlap, list(RATE_KEY), "left").where(
+            old_version.isNull() | (version >= old_version)
+        )
+    )
+    table.merge(merged.where(~version.eqNullSafe(old_version)))
 
-    kept = before.join(fetched, list(RATE_KEY), "left_anti")
+    kept = before.join(merged, list(RATE_KEY), "left_anti")
     kept = kept.withColumns({"old_rate": F.col("rate"), "action": F.lit("kept")})
-    return merged.unionByName(kept)
+    return merged.select(*RATE_KEY, "rate", "old_rate", action.alias("action")).unionByName(kept)

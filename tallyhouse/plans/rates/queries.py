@@ -98,7 +98,7 @@ def rate_history_merge(
     """
     table = archive.current_rate_table(spark, output_dir or new_folder(spark, "current-rates"))
     if not table.exists():
-        table.replace(archive.current_rates(archive.finite_quotes(_history(spark, data_dir))))
+        archive.store_rates(table, _history(spark, data_dir))
     return archive.merge_rates(table, fetched_rates(read_table(spark, data_dir, "rate_responses")))
 
 
