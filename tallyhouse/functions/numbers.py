@@ -12,6 +12,8 @@ MAX_PLACES = 11
 _HALF_SPLITTER = 2.0**27 + 1
 _EXACT_INTEGERS = 2.0**53
 _LONG_RANGE = 2.0**63
+# Larger numbers are held as groups of nine digits, which can double 29 times within a long.
+_GROUP_DIGITS, _DOUBLINGS_AT_ONCE = 9, 29
 
 
 def is_finite(value: Column) -> Column:
@@ -29,15 +31,16 @@ def round_half_even(value: Column, places: int) -> Column:
 def fixed_text(rounded: Column, places: int) -> Column:
     """A double already rounded to ``places`` (one or more), with all of them, like C's ``%.4f``."""
     size = F.abs(rounded)
-    decimals = F.rint((size - F.floor(size)) * _scale(places)).cast("bigint")
     # Printing the parts as integers is exact to the last digit, and far faster than a format.
+    whole = F.when(size < _LONG_RANGE, F.floor(size).cast("string")).otherwise(_all_digits(size))
+    decimals = F.rint(size % 1 * _scale(places)).cast("bigint")
     by_parts = F.concat(
         F.when(_has_minus_sign(rounded), "-").otherwise(""),
-        F.floor(size).cast("string"),
+        whole,
         F.lit("."),
         F.lpad(decimals.cast("string"), places, "0"),
     )
-    return F.when(size < _LONG_RANGE, by_parts).otherwise(F.format_string(f"%.{places}f", rounded))
+    return F.when(is_finite(rounded), by_parts).otherwise(rounded.cast("string"))
 
 
 def plain_text(rounded: Column, places: int) -> Column:
@@ -45,6 +48,35 @@ def plain_text(rounded: Column, places: int) -> Column:
     return F.regexp_replace(F.format_string(f"%.{places}f", rounded), r"(\.\d+?)0+$", "$1")
 
 
+def _all_digits(size: Column) -> Column:
+    """The digits of a whole number beyond a long: its leading bits, doubled up in decimal."""
+    base, no_groups = 10**_GROUP_DIGITS, F.array().cast("array<bigint>")
+    doublings = F.floor(F.log2(size)) - 55
+    leading = (size / F.pow(F.lit(2), doublings)).cast("bigint")
+
+    def with_group(groups: Column, amount: Column) -> Column:
+        carry = F.call_function("div", amount, F.lit(base))
+        return F.struct(F.array_append(groups, amount % base).alias("groups"), carry.alias("carry"))
+
+    def closed(partial: Column) -> Column:
+        return F.array_append(partial["groups"], partial["carry"])
+
+    def doubled(groups: Column, left: Column) -> Column:
+        factor = F.pow(F.lit(2), F.least(left, F.lit(_DOUBLINGS_AT_ONCE))).cast("bigint")
+        nothing = F.struct(no_groups.alias("groups"), F.lit(0).cast("bigint").alias("carry"))
+        return F.aggregate(
+            groups,
+            nothing,
+            lambda done, group: with_group(done["groups"], group * factor + done["carry"]),
+            closed,
+        )
+
+    steps = F.sequence(doublings, F.lit(1), F.lit(-_DOUBLINGS_AT_ONCE))
+    groups = F.aggregate(steps, closed(with_group(no_groups, leading)), doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.concat_ws("", F.reverse(padded)), F.lit("0"))
+
+
 def _has_minus_sign(value: Column) -> Column:
     """Also true for -0.0, which compares equal to zero."""
     return F.when(value == 0, F.pow(value, -1)).otherwise(value) < 0

@@ -28,7 +28,9 @@ def test_rounding_agrees_with_python_to_the_bit(frame, places):
 
 @pytest.mark.parametrize("places", [1, 4, 6])
 def test_fixed_text_agrees_with_python(frame, places):
-    values = frame("x double", [(value,) for value in [*hard_values(places), 1e22]])
+    huge = [1e22, 83.8742 / 3e-17 * 100, -1.7976931348623157e308, *(3.0**n for n in range(39, 640))]
+    huge += [math.nextafter(2.0**n, towards) for n in range(62, 200) for towards in (0, 2.0**n)]
+    values = frame("x double", [(value,) for value in [*hard_values(places), *huge]])
     rounded = round_half_even(F.col("x"), places)
     for value, text in values.select("x", fixed_text(rounded, places)).collect():
         assert text == f"{value:.{places}f}"
