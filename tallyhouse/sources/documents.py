@@ -148,10 +148,14 @@ def _is_one_value(envelope: Column, body: Column) -> Column:
 
 def _last_value_per_key(parsed: Column) -> Column:
     """``from_json`` leaves repeated keys in a map; keep the last entry of each."""
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def last_ones(by_key: Column) -> Column:
+        return F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+
     keys = F.map_keys(parsed)
-    last_entries = F.filter(
-        F.map_entries(parsed),
-        lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]),
-    )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(parsed)
+    last = _once(F.sort_array(F.transform(F.map_entries(parsed), numbered)), last_ones)
+    return F.when(has_repeats, F.map_from_entries(last["entry"])).otherwise(parsed)
