@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.plans.daily.render import write_csv_reports
-from tallyhouse.plans.daily.report import report_rows, run_records
+from tallyhouse.plans.daily import render
+from tallyhouse.plans.daily.report import listed, report_rows, run_records
 from tallyhouse.plans.daily.runs import settle_runs
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import checkpointed
 
@@ -23,10 +24,9 @@ REPORT_SCHEMA = (
     "feed_id bigint, run_date date, ord int, currency string, today_rate_usd double, "
     "yesterday_rate_usd double, pct_change double, significant string"
 )
-# How many feeds a message names.
-_FEEDS_NAMED = 100
-# Each write of a backfill may scan all responses, so a long history is taken in larger groups.
-_MAX_BACKFILL_WRITES = 8
+# Each write of a backfill may scan all responses. So unless the caller chooses, it takes a quarter
+# at a time, or as much more as keeps the writes this few.
+_USUAL_DATES_PER_WRITE, _MAX_BACKFILL_WRITES = 92, 8
 
 
 class InsufficientDataError(RuntimeError):
@@ -35,33 +35,77 @@ class InsufficientDataError(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyOutcome:
-    """What the run of one day produced: the ``report`` rows and one log record per feed."""
+    """What the run of one day produced, and where: ``report`` rows and a log record per feed."""
 
     run_date: date
     report: DataFrame
     records: DataFrame
+    n_feeds: int
+    n_aborted: int
+    reports_dir: str
+    pages_dir: str
+    log_dir: str
 
     @property
     def aborted(self) -> DataFrame:
-        """The feeds whose run aborted, with their errors."""
+        """All feeds whose run aborted, however many, with their errors."""
         return self.records.where(F.col("status") == "aborted").select("feed_id", "errors")
 
     def raise_if_incomplete(self) -> None:
         """Fail unless there were runs and all of them completed, so that a scheduler notices."""
-        if self.records.isEmpty():
+        if not self.n_feeds:
             raise InsufficientDataError(f"No responses have landed for {self.run_date}")
-        if complaint := self.describe_aborts():
-            raise InsufficientDataError(complaint)
-
-    def describe_aborts(self) -> str | None:
-        """A sentence that counts the aborted feeds and names the first; ``None`` without any."""
-        first = self.aborted.orderBy("feed_id").take(_FEEDS_NAMED)
-        if not first:
-            return None
-        n_aborted = len(first) if len(first) < _FEEDS_NAMED else self.aborted.count()
-        names = ", ".join(str(run.feed_id) for run in first)
-        more = " and others in the run log" if n_aborted > len(first) else ""
-        return f"{n_aborted} feed(s) aborted on {self.run_date}: {names}{more}"
+        if self.n_aborted:
+            raise InsufficientDataError(self.describe())
+
+    def describe(self) -> str:
+        """A sentence that counts the feeds and tells where the outputs and the aborts are found."""
+        done = (
+            f"{self.n_feeds - self.n_aborted} feed(s) reported on {self.run_date}: "
+            f"CSV in {self.reports_dir}, pages in {self.pages_dir}, log in {self.log_dir}"
+        )
+        aborts = f"; {self.n_aborted} aborted, all listed in {self.log_dir}/status=aborted"
+        return done + aborts if self.n_aborted else done
+
+    def deliveries(self) -> DataFrame:
+        """Per feed and ``output`` of this run, the currencies that it holds when read back."""
+        complete = self.records.where(F.col("status") == "complete").select("feed_id")
+        in_csv = render.read_csv_report_lines(complete, self.reports_dir).select(
+            "feed_id",
+            F.lit("csv").alias("output"),
+            F.col("line_no").alias("place"),
+            F.when(F.col("line_no") > 1, F.substring_index("line", ",", 1)).alias("currency"),
+            F.col("line").endswith(",Yes").alias("is_flagged"),
+        )
+        on_pages = (
+            render.read_console_pages(complete.sparkSession, self.pages_dir, self.run_date)
+            .join(complete, "feed_id", "left_semi")
+            .select("feed_id", F.posexplode("lines").alias("place", "line"))
+            .select(
+                "feed_id",
+                F.lit("console").alias("output"),
+                "place",
+                F.substring_index("line", " ", 1).alias("currency"),
+                F.col("line").endswith(render.CONSOLE_SIGNIFICANT).alias("is_flagged"),
+            )
+        )
+        row = F.when(F.col("currency").isNotNull(), F.struct("place", "currency", "is_flagged"))
+        shown = (
+            in_csv.unionByName(on_pages)
+            .groupBy("feed_id", "output")
+            .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+            .select(
+                "feed_id",
+                "output",
+                F.lit("complete").alias("status"),
+                F.size("rows").alias("n_rows"),
+                F.col("rows.currency").alias("currencies"),
+                F.filter("rows", lambda one: one["is_flagged"])["currency"].alias("significant"),
+            )
+        )
+        logged = self.records.withColumn("output", F.lit("log")).select(*shown.columns)
+        lists = {name: listed(name) for name in ("currencies", "significant")}
+        return shown.unionByName(logged).withColumns(lists)
 
 
 def run_daily_report(
@@ -70,25 +114,38 @@ def run_daily_report(
     output_dir: str,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DailyOutcome:
-    """Write every feed's CSV report for one day to ``reports`` and log the runs in ``run_log``.
+    """Deliver one day's CSV files to ``reports``, its pages to ``pages`` and add to ``run_log``.
 
     All runs are settled before anything is written. A feed whose run aborts is logged and keeps its
     earlier report.
     """
     runs = checkpointed(settle_runs(responses.where(F.col("run_date") == run_date), config))
-    report = report_rows(runs, config)
-    write_csv_reports(report, f"{output_dir}/reports")
-    records = append_run_log(run_records(runs, config), f"{output_dir}/run_log")
-    _warn_of_errors(records, run_date)
-    return DailyOutcome(run_date, report, records)
+    report, records = report_rows(runs, config), run_records(runs, config)
+    reports_dir, pages_dir = f"{output_dir}/reports", f"{output_dir}/pages"
+    log_dir = new_log_folder(f"{output_dir}/run_log")
+
+    def log_and_tally() -> tuple[DataFrame, int, int]:
+        logged = write_run_log(records, log_dir)
+        return logged, *_tally_and_warn(logged, run_date)
+
+    outputs = [
+        lambda: render.write_csv_reports(report, reports_dir),
+        lambda: render.write_console_pages(render.console_lines(report), pages_dir),
+        log_and_tally,
+    ]
+    *_, tally = side_by_side(responses.sparkSession, lambda write: write(), outputs)
+    return DailyOutcome(run_date, report, *tally, reports_dir, pages_dir, log_dir)
+
+
+def new_log_folder(run_log: str) -> str:
+    """Where one job adds its records to the run log, a Parquet folder divided by ``job_id``."""
+    return f"{run_log}/job_id={uuid.uuid4()}"
 
 
-def append_run_log(records: DataFrame, path: str) -> DataFrame:
-    """Add records to the log, a Parquet folder divided by ``job_id``, and read them back."""
-    spark = records.sparkSession
-    folder = f"{path}/job_id={uuid.uuid4()}"
-    records.withColumn("logged_at", F.current_timestamp()).write.parquet(folder)
-    return spark.read.schema(records.schema).parquet(folder)
+def write_run_log(records: DataFrame, folder: str) -> DataFrame:
+    """Store a job's records, the aborted runs as a table of their own, and read them back."""
+    records.withColumn("logged_at", F.current_timestamp()).write.parquet(folder, partitionBy="status")
+    return records.sparkSession.read.schema(records.schema).parquet(folder).select(*records.columns)
 
 
 def report_archive(spark: SparkSession, path: str) -> StoredTable:
@@ -102,14 +159,16 @@ def backfill_reports(
     first: date | None = None,
     last: date | None = None,
     resume: bool = False,
-    dates_per_write: int = 92,
+    dates_per_write: int | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> None:
     """Build the reports of the run dates from ``first`` to ``last``, replacing those dates only.
 
-    Dates are stored a group at a time, each group whole or not at all. After a stop, call again
-    with ``resume`` to skip the dates that are stored already.
+    Dates are stored ``dates_per_write`` at a time, each group whole or not at all. After a stop,
+    call again with ``resume`` to skip the dates that are stored already.
     """
+    if dates_per_write is not None and dates_per_write < 1:
+        raise ValueError(f"A write needs at least one date, got {dates_per_write}")
     if first:
         responses = responses.where(F.col("run_date") >= first)
     if last:
@@ -120,7 +179,8 @@ def backfill_reports(
     # One row per calendar day at most: few enough to collect and to broadcast.
     todo = checkpointed(todo)
     dates = sorted(row.run_date for row in todo.collect())
-    group_size = max(dates_per_write, math.ceil(len(dates) / _MAX_BACKFILL_WRITES))
+    derived = max(_USUAL_DATES_PER_WRITE, math.ceil(len(dates) / _MAX_BACKFILL_WRITES))
+    group_size = dates_per_write or derived
     for start in range(0, len(dates), group_size):
         group = dates[start : start + group_size]
         in_group = F.col("run_date").between(group[0], group[-1])
@@ -145,8 +205,11 @@ def publish_reports(
     published.merge_unless_older(report_rows(latest, config), "run_date")
 
 
-def _warn_of_errors(records: DataFrame, run_date: date) -> None:
-    """One warning per side that failed and per currency that was skipped, however many feeds."""
-    errors = records.select(F.explode("errors").alias("error")).groupBy("error").count()
-    for error, n_feeds in sorted(errors.collect()):
+def _tally_and_warn(records: DataFrame, run_date: date) -> tuple[int, int]:
+    """Count all runs and the aborted ones. Warn once per failed side and per skipped currency."""
+    facts = records.select(F.explode(F.array_append("errors", F.col("status"))).alias("fact"))
+    counts = dict(facts.groupBy("fact").count().collect())
+    n_complete, n_aborted = counts.pop("complete", 0), counts.pop("aborted", 0)
+    for error, n_feeds in sorted(counts.items()):
         log.warning("%s on %s in %d feed(s); the run log names them", error, run_date, n_feeds)
+    return n_complete + n_aborted, n_aborted

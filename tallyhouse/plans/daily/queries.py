@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import defaults
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
-from tallyhouse.plans.daily import follow_up, jobs, render, report, runs, validation
+from tallyhouse.plans.daily import follow_up, jobs, logs, render, report, runs, validation
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import new_folder, written_out
+from tallyhouse.sources.workspace import checkpointed, new_folder, working_table
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +26,26 @@ def currency_report(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Run one day's report for every feed: write the CSV files, log the runs, return the rows.
+    """Run one day's report for every feed: write its files, log the runs, return the rows.
 
-    This is the morning job. Feeds that abort keep their last file and are named in a warning.
+    This is the morning job. Feeds that abort keep their last file, and a warning gives the path of
+    a table that lists them all. ``jobs.run_daily_report`` hands that table over as a DataFrame.
     """
-    folder = output_dir or new_folder(spark, "currency-report")
-    outcome = jobs.run_daily_report(_responses(spark, data_dir), run_date, folder, config)
-    if complaint := outcome.describe_aborts():
-        log.warning("%s", complaint)
-    return outcome.report.drop("run_date")
+    return _morning_run(spark, data_dir, run_date, output_dir, config).report.drop("run_date")
+
+
+def currency_daily_job(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = defaults.RUN_DATE,
+    output_dir: str | None = None,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Deliver one day's CSV files, pages and log, and tell per feed what each of them holds.
+
+    The outputs are read back, so the result proves that they agree. It names every aborted feed.
+    """
+    return _morning_run(spark, data_dir, run_date, output_dir, config).deliveries()
 
 
 def currency_report_csv(
@@ -44,14 +55,15 @@ def currency_report_csv(
     output_dir: str | None = None,
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
-    """Write one day's CSV files and return the lines that the folder then holds.
+    """Write one day's CSV files and return their lines as read back.
 
-    Other systems parse these files, so the result shows exactly what they will read.
+    Other systems parse these files, so the result shows exactly what they will read. A feed without
+    a report that day keeps its earlier file, which is not returned.
     """
     folder = output_dir or new_folder(spark, "currency-report-csv")
-    rows = report.report_rows(_runs(spark, data_dir, config, run_date), config)
+    rows = checkpointed(report.report_rows(_runs(spark, data_dir, config, run_date), config))
     render.write_csv_reports(rows, folder)
-    return render.read_csv_report_lines(spark, folder)
+    return render.read_csv_report_lines(rows, folder)
 
 
 def currency_report_console(
@@ -63,10 +75,10 @@ def currency_report_console(
 ) -> DataFrame:
     """Write every run's report as a page of fixed-width text and return the lines.
 
-    This is the form for people, with stars on the significant moves.
+    This is the form for people, with stars on the significant moves. A rerun replaces its dates.
     """
     rows = report.report_rows(_runs(spark, data_dir, config, run_date), config)
-    lines = render.console_lines(written_out(rows, new_folder(spark, "currency-report-rows")))
+    lines = render.console_lines(working_table(rows, "currency-report-rows"))
     render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
     return lines
 
@@ -117,8 +129,8 @@ def currency_run_log(
     It answers later what a run reported and what went wrong, also for runs that aborted.
     """
     records = report.run_records(_runs(spark, data_dir, config, run_date), config)
-    logged = jobs.append_run_log(records, output_dir or new_folder(spark, "run-log"))
-    return report.readable_records(logged)
+    folder = jobs.new_log_folder(output_dir or new_folder(spark, "run-log"))
+    return report.readable_records(jobs.write_run_log(records, folder))
 
 
 def currency_run_log_lines(
@@ -126,10 +138,29 @@ def currency_run_log_lines(
 ) -> DataFrame:
     """Tell the story of every run as timestamped log lines with their levels.
 
+    Every attempt, the currencies received and the cause of a failure appear at their own times.
     Tools that watch log text can then alert on warnings and errors.
     """
-    records = report.run_records(_runs(spark, data_dir, config), config)
-    return render.log_lines(records, config)
+    return logs.run_log_lines(_responses(spark, data_dir), config)
+
+
+def rate_fetch_log(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = None,
+    output_dir: str | None = None,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Log every request, timeout, answer and failure, as a table and as text, and return them.
+
+    An operator can then tell a slow feed from one that is down or sends nonsense.
+    """
+    folder = output_dir or new_folder(spark, "fetch-log")
+    table = logs.fetch_log_table(spark, f"{folder}/events")
+    table.merge(logs.fetch_events(_responses(spark, data_dir, run_date), config))
+    events = table.read().where(F.col("run_date") == run_date) if run_date else table.read()
+    logs.write_fetch_lines(events, f"{folder}/lines")
+    return events.drop("step")
 
 
 def significant_move_digest(
@@ -219,6 +250,19 @@ def rate_response_quarantine(
     return faulty.select("response_id", "feed_id", "run_date", "side", "reason")
 
 
+def _morning_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date,
+    output_dir: str | None,
+    config: RateReportConfig,
+) -> jobs.DailyOutcome:
+    folder = output_dir or new_folder(spark, "currency-report")
+    outcome = jobs.run_daily_report(_responses(spark, data_dir), run_date, folder, config)
+    log.log(logging.WARNING if outcome.n_aborted else logging.INFO, "%s", outcome.describe())
+    return outcome
+
+
 def _responses(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     responses = read_table(spark, data_dir, "rate_responses")
     return responses.where(F.col("run_date") == run_date) if run_date else responses

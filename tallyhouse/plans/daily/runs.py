@@ -8,8 +8,6 @@ One aggregation picks the final answers, and only those are decoded. So a run th
 delivered countless times costs no more than a scan of its rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +18,8 @@ RUN = ("feed_id", "run_date")
 SIDES = ("today", "yesterday")
 
 
-def settle_runs(
-    responses: DataFrame,
-    config: RateReportConfig = STANDARD_REPORT,
-    measures: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per run: ``started_at``, whether it is ``complete``, and any other ``measures``.
+def settle_runs(responses: DataFrame, config: RateReportConfig = STANDARD_REPORT) -> DataFrame:
+    """One row per run: ``started_at``, ``last_fetch_at`` and whether it is ``complete``.
 
     The columns ``today`` and ``yesterday`` hold each side's final answer: its ``outcome`` and, if
     that is ok, the ``rate_date`` and ``rates`` of its document.
@@ -34,7 +28,7 @@ def settle_runs(
     finals = responses.groupBy(*RUN).agg(
         F.min("fetched_at").alias("started_at"),
         *[F.max_by(response, _response_id_on(side)).alias(side) for side in SIDES],
-        *measures,
+        F.max("fetched_at").alias("last_fetch_at"),
     )
     bodies = {
         f"{side}_document": F.when(F.col(side)["successful"], F.col(side)["body"]) for side in SIDES
@@ -76,7 +70,9 @@ def fetch_outcomes(responses: DataFrame, config: RateReportConfig = STANDARD_REP
             _n_floating_rates(side, config).alias("n_source_rates"),
         )
 
-    runs = settle_runs(responses.distinct(), config, [attempts_of(side) for side in SIDES])
+    requests = responses.select(*RUN, "side", "response_id", "http_status").distinct()
+    attempts = requests.groupBy(*RUN).agg(*map(attempts_of, SIDES))
+    runs = settle_runs(responses, config).join(attempts, list(RUN))
     has_data = F.least(*[_n_floating_rates(side, config) for side in SIDES]) > 0
     summaries = F.inline(F.array(*map(summary_of, SIDES)))
     return runs.select(*RUN, summaries, has_data.alias("run_has_data"))
