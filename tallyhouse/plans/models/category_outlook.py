@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, each_day, is_before_day
+from tallyhouse.functions.dates import day_of, is_before_day
 from tallyhouse.functions.money import to_cents
 from tallyhouse.plans.sales.lines import line_totals, lines_in_context
 from tallyhouse.sources.workspace import checkpointed
 
 _GOOD_DAY_PERCENTILE = 0.9
+# Percentiles take whole weights. A day that has just ended gets this one, and none gets under 1.
+_FULL_WEIGHT = 10**9
 
 
 def forecast_category_revenue(
@@ -20,16 +22,18 @@ def forecast_category_revenue(
     categories: DataFrame,
     start: date,
     n_days: int,
-    history_weeks: int = 10,
+    half_life_days: float = 21,
 ) -> DataFrame:
     """Predicted and actual revenue per earlier category on each of the ``n_days`` from ``start``.
 
-    The prediction is the median revenue of the whole business on that weekday in the recent weeks,
-    times the category's mean share of it. In that mean the category's best days count only as good
-    ones, so that a single huge order does not lift the next four weeks.
+    The prediction is the median revenue of the whole business on that weekday, times the category's
+    mean share of it. Both learn from all earlier days, whose weight halves every
+    ``half_life_days``. In the mean the category's best days count only as good ones, so that a
+    single huge order does not lift the next four weeks.
     """
     end = start + timedelta(days=n_days)
-    history_start = start - timedelta(weeks=history_weeks)
+    age = F.greatest(F.datediff(F.lit(start), "day"), F.lit(0))
+    weight = F.ceil(_FULL_WEIGHT * F.pow(F.lit(0.5), age / half_life_days))
     dated = orders.where(is_before_day("order_date", end)).select(
         "order_id", day_of("order_date").alias("day")
     )
@@ -40,7 +44,7 @@ def forecast_category_revenue(
         sold.groupBy("category_name")
         .agg(F.min("day").alias("first_sale"))
         .where(F.col("first_sale") < start)
-        .withColumn("day", each_day(history_start, end - timedelta(days=1)))
+        .withColumn("day", F.explode(F.sequence("first_sale", F.lit(end - timedelta(days=1)))))
     )
     days = (
         calendar.unionByName(sold, allowMissingColumns=True)
@@ -57,12 +61,17 @@ def forecast_category_revenue(
         .groupBy("weekday", "day")
         .agg(F.sum("revenue").alias("revenue"))
         .groupBy("weekday")
-        .agg(F.median("revenue").alias("usual"))
+        .agg(F.percentile("revenue", 0.5, weight).alias("usual"))
     )
     in_category, share = Window.partitionBy("category_name"), F.col("share")
-    good_day = F.percentile(F.when(share > 0, share), _GOOD_DAY_PERCENTILE).over(in_category)
+    on_selling_days = F.when(share > 0, share)
+    good_day = F.percentile(on_selling_days, _GOOD_DAY_PERCENTILE, weight).over(in_category)
     tempered = F.when(share > good_day, good_day).otherwise(share)
-    predicted = F.avg("tempered").over(in_category) * F.col("usual")
+    mean_share = F.try_divide(
+        F.sum(F.col("tempered") * weight).over(in_category),
+        F.sum(F.when(share.isNotNull(), weight)).over(in_category),
+    )
+    predicted = mean_share * F.col("usual")
     # One row per weekday.
     return (
         days.join(F.broadcast(weekdays), "weekday", "left")

@@ -1,21 +1,23 @@
 """A logistic regression over named columns, shared by the yes-or-no forecasts."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.folders import add_marker, markers_of
 from tallyhouse.sources.workspace import checkpointed
 
 
 def train_classifier(
     examples: DataFrame, features: Sequence[str], label: str, model_dir: str
 ) -> PipelineModel:
-    """Learn the chance that the boolean ``label`` is true, and store the model in a new folder.
+    """Learn the chance that the boolean ``label`` is true, as a new version in ``model_dir``.
 
     Text features are categories and numbers are quantities. Features are hashed, so no vocabulary
     is gathered, and a null or unseen value is no error. Equal examples train as one weighted row;
@@ -41,10 +43,20 @@ def train_classifier(
         regParam=1e-3,
         tol=1e-4,
     )
-    Pipeline(stages=[hasher, regression]).fit(checkpointed(cells)).save(model_dir)
+    spark = examples.sparkSession
+    version = f"{len(markers_of(spark, model_dir, 'versions')) + 1:08d}_{uuid.uuid4().hex}"
+    Pipeline(stages=[hasher, regression]).fit(checkpointed(cells)).save(f"{model_dir}/{version}")
+    add_marker(spark, model_dir, "versions", version)
     # A freshly fitted model holds the session in its training summary, and Spark 4.1 cannot send it
     # to executors once that session has used an Observation. The stored copy has no summary.
-    return PipelineModel.load(model_dir)
+    return PipelineModel.load(f"{model_dir}/{version}")
+
+
+def load_classifier(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """The latest version that was stored completely."""
+    if not (versions := markers_of(spark, model_dir, "versions")):
+        raise FileNotFoundError(f"No model has been stored in {model_dir}")
+    return PipelineModel.load(f"{model_dir}/{max(versions)}")
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -29,11 +29,11 @@ def delay_risk_model(
     cutoff: date = defaults.LAST_QUARTER_START,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train the delay model, store it in a new folder, and score the orders from the cutoff on.
+    """Train the delay model, store it as a new version, and score the orders from the cutoff on.
 
     Orders at risk can then be sped up when they are placed.
 
-    ``PipelineModel.load(output_dir)`` restores it for :func:`delay_risk.score_orders`.
+    :func:`classifier.load_classifier` restores it for :func:`delay_risk.score_orders`.
     """
     orders, lines = read_tables(spark, data_dir, "order_headers", "order_details")
     model_dir = output_dir or new_folder(spark, "delay-model")

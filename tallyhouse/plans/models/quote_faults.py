@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.change import is_significant, pct_change
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup, join_summary
 from tallyhouse.plans.rates.archive import (
     RATE_KEY,
     SERIES,
@@ -23,7 +23,8 @@ from tallyhouse.plans.rates.archive import (
     positive_quotes,
     with_moves,
 )
-from tallyhouse.plans.rates.market import MARKET_DAY, count_market_days
+from tallyhouse.plans.rates.market import MARKET_DAY
+from tallyhouse.sources.workspace import working_table
 
 SOUND_VERDICTS = ("normal", "market_move")
 
@@ -54,7 +55,7 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
     * ``market_move``: a significant move that is in line with what was expected.
     * ``normal``.
     """
-    quotes = history.select("quote_id", *RATE_KEY, "rate").distinct()
+    quotes = working_table(history.select("quote_id", *RATE_KEY, "rate").distinct(), "quotes")
     rate = F.when(is_finite(F.col("rate")) & (F.col("rate") > 0), F.col("rate"))
     error = F.log(rate) - F.col("expected")
     decades = error / _DECADE
@@ -69,7 +70,7 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        join_summary(quotes, _expectations(positive_quotes(history)), RATE_KEY, "left")
+        join_lookup(quotes, _expectations(positive_quotes(quotes)), RATE_KEY, "left")
         .select(
             *quotes.columns,
             F.exp("expected").alias("expected_rate"),
@@ -83,14 +84,13 @@ def score_quotes(history: DataFrame, max_score: float = 8.0) -> DataFrame:
 def _expectations(quotes: DataFrame) -> DataFrame:
     """Per series and day: the log rate ``expected``, its ``spread`` and any ``stuck_at`` rate."""
     level, distance = F.col("level"), F.col("distance")
-    # With the join's null checks stated up front, both uses of the steps share their shuffles.
-    keyed = quotes.where(F.col("currency").isNotNull() & F.col("rate_date").isNotNull())
-    steps = with_moves(current_rates(keyed)).withColumns(
-        {"level": F.log("rate"), "step": F.log("rate") - F.log("previous_rate")}
-    )
+    logs = [F.log("rate").alias("level"), (F.log("rate") - F.log("previous_rate")).alias("step")]
+    moves = with_moves(current_rates(quotes))
+    steps = working_table(moves.select(*RATE_KEY, "rate", *logs), "rate-steps")
+    index = working_table(_market_index(steps), "market-index")
     around = [_neighbour("distance", offset) for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1)]
     described = (
-        join_summary(steps, _market_index(steps), MARKET_DAY, n_keys=count_market_days(quotes))
+        join_summary(steps, index, MARKET_DAY, n_keys=index.count())
         .withColumn("distance", level - F.col("index"))
         .withColumns(
             {

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse import defaults
@@ -12,6 +11,7 @@ from tallyhouse.checking import statement
 from tallyhouse.functions.dates import days_to_ship, is_before_day
 from tallyhouse.plans.models import queries
 from tallyhouse.plans.models.category_outlook import forecast_category_revenue
+from tallyhouse.plans.models.classifier import load_classifier
 from tallyhouse.plans.models.customer_outlook import forecast_customer_revenue, segment_customers
 from tallyhouse.plans.models.delay_risk import score_orders
 from tallyhouse.plans.models.move_risk import forecast_significant_moves
@@ -44,7 +44,7 @@ def test_delay_risk_beats_the_base_rate_and_the_stored_model_scores_alike(
 
     unshipped = orders.withColumn("shipped_date", F.lit(None).cast("timestamp_ntz"))
     new_orders = unshipped.where(~is_before_day("order_date", CUTOFF))
-    again = score_orders(PipelineModel.load(model_dir), new_orders, lines)
+    again = score_orders(load_classifier(spark, model_dir), new_orders, lines)
     assert_same_rows(again.drop("delayed").collect(), scores.drop("delayed").collect())
 
 
@@ -79,6 +79,24 @@ def test_category_forecast_beats_the_recent_mean_without_later_orders(spark, med
     assert_same_rows(blind.drop("actual_revenue").collect(), [row[:3] for row in forecast])
 
 
+def test_category_forecast_learns_from_old_days_but_more_from_recent_ones(table):
+    days = [(n, FOUR_WEEKS - timedelta(n)) for n in range(1, 250)]
+
+    def forecast_with_a_slow_day(age: int) -> float:
+        sold = [(n, 1, 50 if n == age else 100, 1, 0) for n, _ in days]
+        forecast = forecast_category_revenue(
+            table("order_details", None, sold),
+            table("order_headers", "order_id order_date", days),
+            table("products", "product_id category_id", [(1, 1)]),
+            table("categories", "category_id", [(1,)]),
+            FOUR_WEEKS,
+            1,
+        )
+        return forecast.first().predicted_revenue
+
+    assert 95 < forecast_with_a_slow_day(3) < forecast_with_a_slow_day(30 * 7) < 99.999
+
+
 def test_five_segments_explain_most_of_the_spread(spark, medium_dir):
     customers = queries.customer_segments(spark, medium_dir).toPandas()
     logs = np.log1p(customers[["recency_days", "n_orders", "value"]].astype(float).clip(lower=0))
