@@ -6,11 +6,13 @@ one key is always small. Reduce raw readings to one row per day, by aggregation,
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.lookup import join_lookup
 
 
 def carry_forward(
@@ -46,9 +48,16 @@ def values_as_of(
 def join_as_of(
     rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str, series_day: str
 ) -> DataFrame:
-    """Left join each row to the series row in force on its ``day``. Reads ``rows`` twice."""
-    found = values_as_of(rows, series, keys, day, series_day)
-    return join_summary(rows, found, [*keys, day], "left")
+    """Left join each row to the series row in force on its ``day``.
+
+    Each different key and day is looked up once, and hot ones are salted on the way back. Rows that
+    lack a key or the day are not shuffled at all. ``rows`` is read several times, so store it first.
+    """
+    lookup = [*keys, day]
+    is_keyed = reduce(and_, [F.col(name).isNotNull() for name in lookup])
+    keyed = rows.where(is_keyed)
+    joined = join_lookup(keyed, values_as_of(keyed, series, keys, day, series_day), lookup, "left")
+    return joined.unionByName(rows.where(~is_keyed), allowMissingColumns=True)
 
 
 def fill_calendar(

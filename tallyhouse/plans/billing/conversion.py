@@ -2,11 +2,12 @@
 
 One feed may serve a large share of all customers. So orders are never grouped by feed or joined to
 a series' history: rates are looked up once per different feed, currency and day, and joined back.
+Orders meet their customers once, and only those in a floating currency go on to the rates.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, STANDARD_REPORT, RateReportConfig
@@ -14,11 +15,12 @@ from tallyhouse.functions.currencies import each_tracked_currency, peg_of
 from tallyhouse.functions.dates import day_of, days_to_ship, is_open_on
 from tallyhouse.functions.money import is_unpriced, sum_to_cents, to_cents
 from tallyhouse.operators.comparison import with_change
-from tallyhouse.operators.lookup import join_lookup, join_summary
+from tallyhouse.operators.lookup import HotKeys, join_lookup
 from tallyhouse.operators.series import carry_forward, join_as_of, values_as_of
 from tallyhouse.plans.rates.archive import SERIES, current_rates, positive_quotes
 from tallyhouse.plans.rates.market import count_market_days, market_rates
 from tallyhouse.plans.sales.lines import line_totals, lines_in_context, orders_with_totals
+from tallyhouse.sources.workspace import working_table
 
 
 def orders_in_billing_currency(
@@ -29,8 +31,12 @@ def orders_in_billing_currency(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """Each order's value in its customer's currency, at their feed's rate of the order day."""
-    billed = _with_billing_terms(orders, customers).withColumn("day", day_of("order_date"))
-    rated = join_as_of(billed, _floating_rates(history, config), SERIES, "day", "rate_date")
+    dated = orders.select("order_id", "customer_id", day_of("order_date").alias("day"))
+    billed = working_table(_with_billing_terms(dated, customers), "billed-orders")
+    rates, floats = _floating_rates(history, config), _follows_a_feed(config)
+    rated = join_as_of(billed.where(floats), rates, SERIES, "day", "rate_date").unionByName(
+        billed.where(~floats), allowMissingColumns=True
+    )
     return (
         orders_with_totals(rated, lines)
         .select(
@@ -87,22 +93,27 @@ def delay_rate_impact(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """How far the floating billing currency of each delayed order moved before it shipped."""
-    delayed = _with_billing_terms(orders.where(days_to_ship() > threshold_days), customers)
-    delayed = delayed.withColumns(
-        {"order_day": day_of("order_date"), "ship_day": day_of("shipped_date")}
+    late = orders.where(days_to_ship() > threshold_days).select(
+        "order_id",
+        "customer_id",
+        day_of("order_date").alias("order_day"),
+        day_of("shipped_date").alias("ship_day"),
     )
+    exposed = _with_billing_terms(late, customers).where(_follows_a_feed(config))
+    delayed = working_table(exposed, "delayed-orders")
+    hot = HotKeys(delayed, [*SERIES, "order_day"], [*SERIES, "ship_day"])
     both_days = delayed.select(*SERIES, F.explode(F.array("order_day", "ship_day")).alias("day"))
     in_force = values_as_of(both_days, _floating_rates(history, config), SERIES, "day", "rate_date")
     for event in ("order", "ship"):
         rates = in_force.select(
             *SERIES, F.col("day").alias(f"{event}_day"), F.col("rate").alias(f"{event}_rate")
         )
-        delayed = join_summary(delayed, rates, [*SERIES, f"{event}_day"])
+        delayed = join_lookup(delayed, rates, [*SERIES, f"{event}_day"], origin=hot)
     impact = delayed.select(
         "order_id",
         "customer_id",
         F.col("currency").alias("billing_currency"),
-        days_to_ship().alias("days_to_ship"),
+        F.datediff("ship_day", "order_day").alias("days_to_ship"),
         "order_rate",
         "ship_rate",
     )
@@ -142,6 +153,12 @@ def _with_billing_terms(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return join_lookup(orders, terms, ["customer_id"])
 
 
+def _follows_a_feed(config: RateReportConfig) -> Column:
+    """Whether billing terms name a feed and a floating currency. Never null."""
+    is_named = F.col("feed_id").isNotNull() & F.col("currency").isNotNull()
+    return is_named & ~F.col("currency").isin(list(config.pegs))
+
+
 def _floating_rates(history: DataFrame, config: RateReportConfig) -> DataFrame:
     floating = positive_quotes(history).where(~F.col("currency").isin(list(config.pegs)))
     return current_rates(floating).drop("quote_id")

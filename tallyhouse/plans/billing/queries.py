@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import defaults
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, STANDARD_REPORT, RateReportConfig
-from tallyhouse.plans.billing import conversion
+from tallyhouse.plans.billing import conversion, risk
 from tallyhouse.sources.tables import read_tables
 
 BILLING_TABLES = ("order_headers", "order_details", "customers", "rate_history")
@@ -37,6 +37,23 @@ def open_order_currency_exposure(
     return conversion.open_order_exposure(*tables, as_of, config)
 
 
+def open_order_value_at_risk(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = defaults.YEAR_END,
+    horizon_days: int = risk.RiskSettings.horizon_days,
+    confidence: float = risk.RiskSettings.confidence,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Estimate what each feed's open foreign-currency orders could lose before they ship.
+
+    The past year's joint rate moves are replayed on them. It tells how much is worth hedging.
+    """
+    settings = risk.RiskSettings(horizon_days, confidence=confidence)
+    tables = read_tables(spark, data_dir, *BILLING_TABLES)
+    return risk.value_at_risk(*tables, as_of, settings, config)
+
+
 def delayed_orders_rate_impact(
     spark: SparkSession,
     data_dir: str,
