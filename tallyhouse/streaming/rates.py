@@ -1,13 +1,11 @@
 """The rate tables and reports, kept current from landing responses and quotes.
 
 Each function keeps its checkpoint and tables in ``job_dir`` and returns its current result.
-Where a job has two tables, a batch is first merged into the facts, and the results it touches are
-then derived anew from them. A batch that stopped in between is therefore made whole by its repeat.
+Where a job has several tables, a batch is first merged into the facts, and the results it touches
+are then derived anew. A batch that stopped in between is therefore made whole by its repeat.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
@@ -15,10 +13,17 @@ from tallyhouse.functions.change import is_significant
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import join_summary
+from tallyhouse.operators.pruning import in_spans, spans_of
 from tallyhouse.plans.daily.report import compared_rates
 from tallyhouse.plans.daily.runs import RUN, settle_runs
 from tallyhouse.plans.daily.validation import fetched_rates
-from tallyhouse.plans.rates.archive import SERIES, current_rates, finite_quotes, with_moves
+from tallyhouse.plans.rates.archive import (
+    SERIES,
+    current_rates,
+    finite_quotes,
+    in_series_order,
+    with_moves,
+)
 from tallyhouse.sources.documents import is_successful
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
@@ -27,6 +32,7 @@ from tallyhouse.streaming.landing import process_new_files
 
 _RATE_KEY = ("rate_date", *SERIES)
 _RATE = "feed_id bigint, currency string, rate_date date, rate double"
+_QUOTE = f"{_RATE}, quote_id bigint"
 _MOVE = f"{_RATE}, previous_date date, previous_rate double, pct_change double"
 _COMPARISON = (
     "feed_id bigint, run_date date, ord int, currency string, today double, yesterday double, "
@@ -78,25 +84,36 @@ def update_significant_moves(
 ) -> DataFrame:
     """Keep the significant moves of the floating currencies right under late and corrected quotes.
 
-    Such a quote also changes the move of the publication after it. So each series is derived anew
-    from the earliest day that the batch touches, which for a punctual batch is just its own days.
+    A small table holds each series' last rate, so a punctual quote needs no history. A late one
+    also changes the move of the publication after it, and reads the stored rates around its day.
     """
     spark = quotes.sparkSession
-    rates = StoredTable(spark, f"{job_dir}/rates", f"{_RATE}, quote_id bigint", _RATE_KEY)
+    rates = StoredTable(spark, f"{job_dir}/rates", _QUOTE, _RATE_KEY)
     moves = StoredTable(spark, f"{job_dir}/moves", _MOVE, _RATE_KEY)
+    last_rates = StoredTable(spark, f"{job_dir}/last_rates", f"{_QUOTE}, first_date date", SERIES)
 
     def handle(batch: DataFrame, _: int) -> None:
-        rates.merge_unless_older(current_rates(batch), "quote_id")
-        touched = checkpointed(batch.groupBy(*SERIES).agg(F.min("rate_date").alias("touched_from")))
-        is_redone = F.col("rate_date") >= F.col("touched_from")
-        first_day = touched.agg(F.min("touched_from")).first()[0]
-        if first_day is None:
-            return
-        redone = with_moves(_touched_rates(rates.read(), touched, first_day)).where(is_redone)
-        outdated = moves.read().where(F.col("rate_date") >= first_day).join(touched, list(SERIES))
-        moves.merge(
-            redone.where(is_significant(F.col("pct_change"), config.threshold_pct)),
-            withdraw=outdated.where(is_redone),
+        arrived = checkpointed(current_rates(batch))
+        rates.merge_unless_older(arrived, "quote_id")
+        last = last_rates.read()
+        known = arrived.withColumn("is_new", F.lit(True)).unionByName(last, allowMissingColumns=True)
+        around = _rates_around_late_quotes(rates, arrived, last) if last_rates.exists() else last
+        in_force = (
+            known.unionByName(around, allowMissingColumns=True)
+            .groupBy(*_RATE_KEY)
+            .agg(F.max_by("rate", "quote_id").alias("rate"), F.bool_or("is_new").alias("is_new"))
+        )
+        is_redone = F.col("is_new") | F.lag("is_new").over(in_series_order())
+        redone = with_moves(in_force).withColumn("is_redone", is_redone).where("is_redone")
+        is_move = is_significant(F.col("pct_change"), config.threshold_pct)
+        moves.merge(redone.where(is_move), withdraw=_not_after_last(redone, last))
+        last_rates.replace(
+            known.groupBy(*SERIES)
+            .agg(
+                F.max(F.struct("rate_date", "quote_id", "rate")).alias("last"),
+                F.min(F.coalesce("first_date", "rate_date")).alias("first_date"),
+            )
+            .select("*", "last.*")
         )
 
     watched = finite_quotes(quotes).where(F.col("currency").isin(config.floating))
@@ -120,10 +137,9 @@ def update_fetch_health(responses: DataFrame, job_dir: str, window_days: int = 7
 
     def handle(batch: DataFrame, _: int) -> None:
         fetches.merge(batch.distinct())
-        first, last = batch.agg(F.min("day") - reach, F.max("day") + reach).first()
         recounted = (
             fetches.read()
-            .where(F.col("day").between(first, last))
+            .where(in_spans("day", spans_of(batch, "day"), reach))
             .groupBy("feed_id", "day")
             .agg(*[count.alias(name) for name, count in counts.items()])
             .select("*", windows_of_day)
@@ -139,15 +155,37 @@ def update_fetch_health(responses: DataFrame, job_dir: str, window_days: int = 7
     return health.read()
 
 
-def _touched_rates(rates: DataFrame, touched: DataFrame, first_day: date) -> DataFrame:
-    """The rates of the touched series, from at least the last one before ``touched_from``.
+def _not_after_last(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """The rows whose series had reached their day before, with its first and last day."""
+    ends = last.select(*SERIES, "first_date", F.col("rate_date").alias("last_date"))
+    return rows.join(ends, list(SERIES)).where(F.col("rate_date") <= F.col("last_date"))
+
+
+def _rates_around_late_quotes(rates: StoredTable, arrived: DataFrame, last: DataFrame) -> DataFrame:
+    """Stored rates that include, for each late quote, its day and the publications next to it.
 
-    Older history is searched only for the few series that are new or were silent for long.
+    The whole history is searched only for series that were silent for long beside a late quote.
     """
-    is_recent = F.col("rate_date") >= F.date_sub(F.lit(first_day), _USUAL_GAP_DAYS)
-    recent, older = rates.where(is_recent).join(touched, list(SERIES)), rates.where(~is_recent)
-    if older.isEmpty():
-        return recent
-    preceded = recent.where(F.col("rate_date") < F.col("touched_from"))
-    silent = checkpointed(touched.join(preceded, list(SERIES), "left_anti"))
-    return recent.unionByName(join_summary(older, silent, SERIES, n_keys=silent.count()))
+    stored, late = rates.read(), checkpointed(_not_after_last(arrived, last))
+    if late.isEmpty():
+        return stored.limit(0)
+
+    def of_series_in(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        series = chosen.select(*SERIES).distinct()
+        n_series = series.count()
+        return join_summary(rows, series, SERIES, n_keys=n_series) if n_series else rows.limit(0)
+
+    is_near = in_spans("rate_date", spans_of(late, "rate_date"), _USUAL_GAP_DAYS)
+    near = checkpointed(of_series_in(late, stored.where(is_near)))
+    day = F.col("rate_date")
+
+    def is_close(offset: int) -> Column:
+        neighbour = F.lead(day, offset).over(in_series_order())
+        return F.abs(F.datediff(neighbour, day)) <= _USUAL_GAP_DAYS
+
+    flanked = near.select(*_RATE_KEY, is_close(-1).alias("before"), is_close(1).alias("after"))
+    is_settled = (F.col("before") | (day <= F.col("first_date"))) & (
+        F.col("after") | (day == F.col("last_date"))
+    )
+    lonely = late.join(flanked, list(_RATE_KEY)).where(~is_settled.eqNullSafe(True))
+    return near.unionByName(of_series_in(lonely, stored))

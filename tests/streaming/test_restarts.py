@@ -2,13 +2,13 @@
 
 import json
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallyhouse.checking import statement
-from tallyhouse.sources.tables import loaded_table
+from tallyhouse.sources.tables import SCHEMAS, loaded_table
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.landing import landed_files, table_as_stream
 from tallyhouse.streaming.rates import ingest_rates
@@ -26,6 +26,7 @@ from tests.support import assert_matches_sql, power_cut, rows_of
         ("stream_currency_report", "rate_responses", 2),
         ("stream_fetch_health", "rate_responses", 2),
         ("stream_significant_moves", "rate_history", 2),
+        ("stream_significant_moves", "rate_history", 3),
     ],
 )
 def test_three_landings_with_a_stop_and_a_replay(spark, tmp_path, name, streamed, writes_per_batch):
@@ -69,6 +70,21 @@ def test_late_quotes_add_and_withdraw_moves_across_a_long_silence(spark, tmp_pat
     assert moves_after((3, march, 9.0), (5, january, 2.0)) == []
 
 
+def test_punctual_and_slightly_late_quotes_give_the_batch_result(spark, tmp_path):
+    dice = random.Random(3)
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(200) if not 60 < n < 100]
+    quotes = [(feed, day, 1 + dice.random() / 50) for day in days for feed in (1, 2, 2)]
+    landings = [[], [], []]
+    for n, (feed, day, rate) in enumerate(quotes):
+        landing = min(2, n * 3 // len(quotes) + (dice.random() < 0.02))
+        landings[landing].append((n, feed, "EUR", day, rate, day))
+    write_tables(tmp_path / "data", dict.fromkeys(SCHEMAS, []))
+    for rows in landings:
+        data_dir = write_tables(tmp_path / "data", {"rate_history": rows})
+        moves = queries.stream_significant_moves(spark, data_dir, str(tmp_path / "job"))
+        assert_matches_sql(moves, statement("stream_significant_moves"), data_dir)
+
+
 def test_a_return_lets_another_customer_into_the_top_list(spark, tmp_path):
     book = {
         "customers": [(code, *[None] * 6) for code in "AB"],
