@@ -31,25 +31,3 @@ def name_words(name: Column) -> Column:
     joined = F.regexp_replace(folded, r"(?s)\sc/o\s.*|[.'’\p{InCombiningDiacriticalMarks}]", "")
     words = F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.filter(words, lambda word: ~word.isin(FILLER_WORDS))
-
-
-def typo_patterns(word: Column) -> Column:
-    """Patterns of which two different words share one exactly if they are one typo apart.
-
-    A typo is a wrong, missing or extra letter, or two neighbours swapped. ``?`` stands for any one
-    letter and ``[ab]`` for two neighbours in either order. The word has two letters or more.
-    """
-    n = F.length(word)
-
-    def around(kept: Column, middle: Column, replaced: int) -> Column:
-        return F.concat(F.left(word, kept), middle, F.right(word, n - kept - replaced))
-
-    def either_order(kept: Column) -> Column:
-        pair = F.substring(word, kept + 1, 2)
-        return F.concat(F.lit("["), F.least(pair, F.reverse(pair)), F.lit("]"))
-
-    return F.concat(
-        F.transform(F.sequence(F.lit(0), n), lambda kept: around(kept, F.lit("?"), 0)),
-        F.transform(F.sequence(F.lit(0), n - 1), lambda kept: around(kept, F.lit("?"), 1)),
-        F.transform(F.sequence(F.lit(0), n - 2), lambda kept: around(kept, either_order(kept), 2)),
-    )

@@ -1,21 +1,24 @@
 """Firms that hold several customer accounts, whose value would otherwise be split."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_to_cents
-from tallyhouse.functions.names import name_words, typo_patterns
+from tallyhouse.functions.names import name_words
 from tallyhouse.operators.components import connected_components, links_by_shared_key
 from tallyhouse.operators.lookup import join_lookup, join_summary
+from tallyhouse.operators.typos import typo_cost, typo_keys
 from tallyhouse.plans.sales.customers import customer_totals
 from tallyhouse.plans.sales.lines import orders_with_totals
-from tallyhouse.sources.workspace import new_folder, written_out
+from tallyhouse.sources.workspace import working_table
 
-# In a shorter word or name, one changed letter more likely makes another name than a typo.
-MIN_WORD_LETTERS = 4
-MIN_NAME_LETTERS = 8
-# A longer run of letters is a code rather than a word, as is anything with a digit.
-MAX_WORD_LETTERS = 64
+# What the typos between two names of one firm may cost: so much for each letter of the longer name,
+# and so much more if the accounts share a country or a phone number.
+TYPOS_PER_LETTER = 0.15
+TYPOS_IF_SHARED = {"country": 0.25, "phone": 1.5}
+
+# A phone number of a few digits, or of one digit over and over, is a placeholder.
+_REAL_PHONE = r"^(?!(\d)\1*$)\d{6,}$"
 
 
 def group_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,40 +46,45 @@ def group_values(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> D
 def match_names(customers: DataFrame) -> DataFrame:
     """Each customer with the firm that its company name points to.
 
-    Names match if they differ only in case, accents, punctuation, legal form, a care-of line,
-    spacing or word order, or by one typo in one word. Codes must be equal. Matches chain. The
-    account with the least id gives the firm its ``firm_id`` and ``firm_name``, and ``relation``
-    tells how each name relates to that one: only_account, same_name, reworded or misspelt.
+    Names that differ only in case, accents, punctuation, legal form, a care-of line, spacing or
+    word order are one spelling. A spelling joins a firm if it is close enough to that firm's
+    leading spelling itself, so typos never chain. Close means at most one typo in each word, codes
+    with digits equal, and few typos for the length of the name; a common country or phone allows
+    more. The leading spelling is that with the most accounts, and its least account gives the firm
+    its ``firm_id`` and ``firm_name``. ``relation`` is only_account, same_name, reworded or misspelt.
 
-    Names are never compared in pairs. Each gets keys that it shares exactly with its matches.
+    No two names are compared unless one leads a key that the other shares.
     """
-    folder = new_folder(customers.sparkSession, "name-matching")
-    name = F.array_join(name_words(F.col("company_name")), " ").alias("name")
-    accounts = written_out(customers.select("customer_id", "company_name", name), f"{folder}/names")
-    named = accounts.where(F.col("name") != "")
-    keys = written_out(_wording_keys(named).unionByName(_typo_keys(named)), f"{folder}/keys")
-    labels = _chained_by_keys(keys)
-
-    first = F.min(F.struct("customer_id", "company_name", "name"))
+    accounts = _with_spellings(customers)
+    name = F.struct(-F.size(F.split("name", " ")), "customer_id", "name")
+    spellings = working_table(
+        accounts.groupBy("spelling").agg(
+            F.min("customer_id").alias("firm_id"),
+            F.min_by("company_name", "customer_id").alias("firm_name"),
+            F.count("*").alias("n_accounts"),
+            F.min(name)["name"].alias("name"),
+            *[F.min(trait).alias(trait) for trait in TYPOS_IF_SHARED],
+        ),
+        "spellings",
+    )
+    followers = _followers(_close_leaders(spellings.where(F.col("name") != "")))
+    led = spellings.join(followers, "spelling", "left")
     firms = (
-        accounts.join(labels, "customer_id")
-        .groupBy("component")
-        .agg(first.alias("first"), F.count("*").alias("n_accounts"))
+        led.groupBy(F.coalesce("leader", "spelling").alias("spelling"))
+        .agg(F.sum("n_accounts").alias("n_accounts"))
+        .join(spellings.select("spelling", "firm_id", "firm_name"), "spelling")
+        .withColumnRenamed("spelling", "leader")
     )
+    members = join_lookup(accounts, followers, ["spelling"], "left")
+    members = members.withColumn("leader", F.coalesce("leader", "spelling"))
     relation = (
-        F.when(F.col("first").isNull(), "only_account")
-        .when(F.col("company_name") == F.col("first.company_name"), "same_name")
-        .when(F.arrays_overlap(_wordings("name"), _wordings("first.name")), "reworded")
+        F.when(F.col("n_accounts") == 1, "only_account")
+        .when(F.col("company_name") == F.col("firm_name"), "same_name")
+        .when(F.col("spelling") == F.col("leader"), "reworded")
         .otherwise("misspelt")
     )
-    members = _with_component(accounts, labels)
-    return join_lookup(members, firms, ["component"], "left", origin=labels).select(
-        "customer_id",
-        "company_name",
-        F.coalesce("first.customer_id", "customer_id").alias("firm_id"),
-        F.coalesce("first.company_name", "company_name").alias("firm_name"),
-        F.coalesce("n_accounts", F.lit(1)).alias("n_accounts"),
-        relation.alias("relation"),
+    return join_lookup(members, firms, ["leader"]).select(
+        "customer_id", "company_name", "firm_id", "firm_name", "n_accounts", relation.alias("relation")
     )
 
 
@@ -91,41 +99,109 @@ def _with_component(accounts: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "customer_id"))
 
 
-def _wordings(name: str) -> Column:
-    """The forms of a name without word order and without spacing."""
-    words = F.split(name, " ")
-    return F.array(F.array_join(F.sort_array(words), " "), F.array_join(words, ""))
+def _with_spellings(customers: DataFrame) -> DataFrame:
+    """Accounts with their plain ``name`` and an id for its ``spelling`` in any order and spacing."""
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    accounts = working_table(
+        customers.select(
+            "customer_id",
+            "company_name",
+            "country",
+            F.when(digits.rlike(_REAL_PHONE), digits).alias("phone"),
+            F.array_join(name_words(F.col("company_name")), " ").alias("name"),
+        ),
+        "names",
+    )
+    words = F.split("name", " ")
+    wordings = F.array(F.array_join(F.sort_array(words), " "), F.array_join(words, ""))
+    keys = accounts.where(F.col("name") != "").select(
+        "customer_id", F.lit(0).alias("kind"), F.explode(F.array_distinct(wordings)).alias("key")
+    )
+    labelled = _with_component(accounts, _chained_by_keys(keys))
+    return working_table(labelled.withColumnRenamed("component", "spelling"), "accounts")
 
 
-def _wording_keys(accounts: DataFrame) -> DataFrame:
-    wording = F.explode(F.array_distinct(_wordings("name")))
-    return accounts.select("customer_id", F.lit("wording").alias("kind"), wording.alias("key"))
+def _close_leaders(spellings: DataFrame) -> DataFrame:
+    """Pairs of a ``spelling`` and a weightier one that is close enough to be its ``leader``.
+
+    Each key has a leader overall, one in each country and one for each phone number.
+    """
+    rank = F.struct(-F.col("n_accounts"), -F.length("name"), F.xxhash64("name"), "spelling")
+    scopes = F.array(F.lit(""), *[F.concat(F.lit(trait), trait) for trait in TYPOS_IF_SHARED])
+    keyed = working_table(
+        _shared_keys(spellings)
+        .join(spellings, "spelling")
+        .select("key", rank.alias("node"), F.explode(F.array_compact(scopes)).alias("scope")),
+        "name-keys",
+    )
+    pairs = links_by_shared_key(keyed, "node", ["key", "scope"]).select(
+        "a.spelling", F.col("b.spelling").alias("leader"), F.col("b").alias("rank")
+    )
+    described = spellings.select("spelling", F.struct("name", *TYPOS_IF_SHARED).alias("own"))
+    own, lead = F.col("own"), F.col("lead")
+    n_letters = F.greatest(*[F.length(F.replace(side["name"], F.lit(" "))) for side in (own, lead)])
+    allowed = n_letters * TYPOS_PER_LETTER + sum(
+        F.when(own[trait] == lead[trait], more).otherwise(0)
+        for trait, more in TYPOS_IF_SHARED.items()
+    )
+    cost = typo_cost(F.split(own["name"], " "), F.split(lead["name"], " "))
+    proposed = pairs.distinct().join(described, "spelling")
+    compared = join_summary(proposed, described.toDF("leader", "lead"), ["leader"])
+    return working_table(compared.where(cost <= allowed).select(*pairs.columns), "leaders")
 
 
-def _typo_keys(accounts: DataFrame) -> DataFrame:
-    """Keys shared by names that agree in all words but one, where those are one typo apart.
+def _followers(pairs: DataFrame) -> DataFrame:
+    """Give spellings one ``leader`` each, such that no leader follows another.
 
-    The other words of a name are its context, and stand in the key as the sum of their hashes.
+    A spelling with no possible leader leads. Whoever could only follow followers is looked at again
+    without them, which is needed a few times at most, since ties in weight are broken at random.
     """
+    settled = pairs.drop("rank").limit(0)
+    while not pairs.isEmpty():
+        undecided = pairs.select(F.col("spelling").alias("leader")).distinct()
+        joined = working_table(
+            join_lookup(pairs, undecided, ["leader"], "left_anti")
+            .groupBy("spelling")
+            .agg(F.min_by("leader", "rank").alias("leader")),
+            "followers",
+        )
+        settled = settled.unionByName(joined)
+        left = join_lookup(pairs, joined.drop("leader").toDF("leader"), ["leader"], "left_anti")
+        pairs = working_table(left.join(joined, "spelling", "left_anti"), "leaders")
+    return settled
 
-    def hash_of(word: Column) -> Column:
-        return F.xxhash64(word).cast("decimal(38,0)")
-
-    words, word = F.split("name", " "), F.col("word")
-    whole = F.aggregate(words, hash_of(F.lit("")), lambda total, word: total + hash_of(word))
-    candidates = (
-        accounts.where(F.length(F.replace("name", F.lit(" "))) >= MIN_NAME_LETTERS)
-        .groupBy("name")
-        .agg(F.min("customer_id").alias("customer_id"))
-        .withColumn("whole", whole)
-        .select("customer_id", "whole", F.explode(F.array_distinct(words)).alias("word"))
-        .where(F.length(word).between(MIN_WORD_LETTERS, MAX_WORD_LETTERS) & ~word.rlike(r"\p{N}"))
-        .select("customer_id", "word", (F.col("whole") - hash_of(word)).alias("context"))
+
+def _shared_keys(spellings: DataFrame) -> DataFrame:
+    """Rows of ``(spelling, key)``, for keys of names with a word one typo apart in one context.
+
+    A word's context is the other words of its name: once as written, and once each in its usual
+    form, which is the commonest word within a typo of it. The second lets several words be misspelt.
+    """
+    uses = spellings.select("spelling", F.explode(F.split("name", " ")).alias("word"))
+    uses = working_table(uses.distinct().withColumn("word_id", F.xxhash64("word")), "name-words")
+    vocabulary = uses.groupBy("word", "word_id").count()
+    keys = working_table(typo_keys(vocabulary.where(~F.col("word").rlike(r"\p{N}"))), "typo-keys")
+    commonest = F.max(F.struct("count", "word_id")).alias("commonest")
+    shared = (
+        keys.join(vocabulary, "word_id")
+        .groupBy("key")
+        .agg(commonest, F.count("*").alias("n_words"))
+        .where(F.col("n_words") > 1)
+    )
+    variable_words = (
+        keys.join(shared, "key")
+        .groupBy("word_id")
+        .agg(F.max("commonest")["word_id"].alias("usual_id"), F.collect_set("key").alias("keys"))
     )
-    # Most words stand in a context that no other name has, and need no patterns.
-    shared = candidates.groupBy("context").count().where(F.col("count") > 1)
-    return join_summary(candidates, shared, ["context"]).select(
-        "customer_id",
-        F.col("context").cast("string").alias("kind"),
-        F.explode(typo_patterns(word)).alias("key"),
+    in_name = Window.partitionBy("spelling")
+    forms = F.col("word_id"), F.coalesce("usual_id", "word_id")
+    contexts = F.array(*[F.bit_xor(form).over(in_name).bitwiseXOR(form) for form in forms])
+    held = (
+        join_lookup(uses, variable_words, ["word_id"], "left")
+        .withColumn("contexts", F.array_distinct(contexts))
+        .select("spelling", "keys", F.explode("contexts").alias("context"))
+        .select("spelling", "context", F.explode("keys").alias("key"))
+        .select("spelling", F.xxhash64("context", "key").alias("key"))
     )
+    held = working_table(held, "context-keys")
+    return held.join(held.groupBy("key").count().where(F.col("count") > 1), "key", "left_semi")

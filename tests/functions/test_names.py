@@ -1,8 +1,6 @@
-import itertools
-
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import name_words, typo_patterns
+from tallyhouse.functions.names import name_words
 
 
 def test_words_ignore_case_accents_punctuation_and_legal_forms(frame):
@@ -11,19 +9,3 @@ def test_words_ignore_case_accents_punctuation_and_legal_forms(frame):
     names = frame("name string", [(name,) for name in spellings])
     for (words,) in names.select(name_words(F.col("name"))).collect():
         assert words == ["grosse", "pena"]
-
-
-def test_words_share_a_pattern_exactly_if_they_are_one_typo_apart(frame):
-    words = ["".join(word) for n in (2, 3, 4) for word in itertools.product("abc", repeat=n)]
-    listed = frame("word string", [(word,) for word in words])
-    patterns = dict(listed.select("word", typo_patterns(F.col("word"))).collect())
-
-    def typos_of(word):
-        for at in range(len(word) + 1):
-            head, tail = word[:at], word[at:]
-            yield head + tail[1:]
-            yield head + tail[:2][::-1] + tail[2:]
-            yield from (head + letter + rest for letter in "abc" for rest in (tail, tail[1:]))
-
-    for one, other in itertools.combinations(words, 2):
-        assert bool(set(patterns[one]) & set(patterns[other])) == (other in typos_of(one))

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ ACCOUNTS = [
     ("F2", "", "F2", "only_account"),
     ("G1", "x" * 200_000, "G1", "same_name"),
     ("G2", "X" * 200_000, "G1", "reworded"),
+    ("H1", "Tiemens AG", "H1", "same_name"),
+    ("H2", "Tiemns AG", "H1", "misspelt"),
+    ("I1", "Zorbex Tea Traders", "I1", "same_name"),
+    ("I2", "Zorbex Tea Traders", "I1", "same_name"),
+    ("I3", "Zorbex Tae Traders", "I1", "misspelt"),
+    ("J1", "abcde" * 15, "J1", "same_name"),
+    ("J2", "abcde" * 7 + "abde" + "abcde" * 7, "J1", "misspelt"),
+    ("K1", "Wexbrige Imprts", "K2", "misspelt"),
+    ("K2", "Wexbridge Imports", "K2", "same_name"),
 ]
 
 
@@ -34,10 +44,52 @@ def test_spellings_of_one_name_match_and_other_names_stay_apart(table):
     assert sorted(matched) == ACCOUNTS
 
 
+def test_typos_do_not_chain_and_a_common_phone_allows_more(table):
+    chain = ["Miller Foods", "Filler Foods", "Fuller Foods", "Fuller Goods", "Fuller Woods"]
+    accounts = [(f"Q{n}", f"Quillon {name}", None, "GB") for n, name in enumerate(chain)]
+    accounts += [("B", "Bora", "555-0101-22", "DE"), ("D", "Dora", "(555) 010122", "FR")]
+    accounts += [("L", "Lino", "000000000", "DE"), ("M", "Mino", "000000000", "DE")]
+    matched = match_names(table("customers", "customer_id company_name phone country", accounts))
+    firm_of = dict(rows_of(matched, "customer_id", "firm_id"))
+    assert firm_of["Q0"] not in (firm_of["Q3"], firm_of["Q4"])
+    assert firm_of["B"] == firm_of["D"] and firm_of["L"] != firm_of["M"]
+
+
+def test_precision_and_recall_among_planted_near_misses(table):
+    dice = random.Random(2)
+
+    def word() -> str:
+        return "".join(dice.choice("bdfgklmnprst") + dice.choice("aeiou") for _ in range(3))
+
+    def slipped(text: str) -> str:
+        at = dice.randrange(len(text) - 1)
+        return text[:at] + dice.choice([text[at + 1], text[at + 1] + text[at]]) + text[at + 2 :]
+
+    accounts = []
+    for firm in range(300):
+        first, second, trade = word(), word(), dice.choice(["imports", "trading", "stores"])
+        accounts += [
+            (f"{firm}/0", f"{first} {second} {trade}"),
+            (f"{firm}/1", f"{first} {second} {trade} Ltd"),
+            (f"{firm}/2", f"{first} {second[:3]}y{second[4:]} {trade}"),
+            (f"{firm}/3", f"{slipped(first)} {second} {slipped(trade)}"),
+            (f"{firm} two letters off/0", f"wy{first[2:]} {second} {trade}"),
+            (f"{firm} beside a typo/0", f"{first} {second[:3]}yx{second[5:]} {trade}"),
+            (f"{firm} other trade/0", f"{first} {second} catering"),
+        ]
+    matched = rows_of(match_names(table("customers", "customer_id company_name", accounts)))
+    pairs = [(a[0].split("/")[0] == b[0].split("/")[0], a[2] == b[2]) for a, b in combinations(matched, 2)]
+    n_right = pairs.count((True, True))
+    assert n_right / (n_right + pairs.count((False, True))) >= 0.99
+    assert n_right / (n_right + pairs.count((True, False))) >= 0.99
+
+
 def test_planted_typos_are_found_without_lumping_firms_together(spark, table, medium_dir):
     customers = read_table(spark, medium_dir, "customers")
     dice = random.Random(1)
-    originals = customers.where(F.col("company_name").rlike("^[A-Za-z]{6,} [A-Za-z]{4}")).collect()
+    # A typo in a name that is misspelt already would be a chain, which must not match.
+    sound = match_names(customers).where("relation != 'misspelt'")
+    originals = sorted(sound.where(F.col("company_name").rlike("^[A-Za-z]{6,} [A-Za-z]{4}")).collect())
     copies = []
     for customer in originals:
         name, at = customer.company_name, dice.randrange(5)
