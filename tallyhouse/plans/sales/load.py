@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
@@ -38,28 +38,25 @@ def load_sales_tables(
 
 def control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact figures per column, to compare with those of the system that made the extracts."""
-    figures = [_figures_of(name, rows) for name, rows in tables.items()]
+    figures = [_figures_of(name, rows, field) for name, rows in tables.items() for field in rows.schema]
     return reduce(DataFrame.unionByName, figures)
 
 
-def _figures_of(table_name: str, rows: DataFrame) -> DataFrame:
-    columns = F.array(*[_column_figures(field) for field in rows.schema])
-    return rows.agg(columns.alias("columns")).select(
-        F.lit(table_name).alias("table_name"), F.inline("columns")
-    )
-
-
-def _column_figures(field: StructField) -> Column:
-    value = F.col(field.name)
+def _figures_of(table_name: str, rows: DataFrame, field: StructField) -> DataFrame:
+    """Read just this column, and take all its figures from the counts of its different values."""
+    value, n = F.col("value"), F.col("count")
     is_text = isinstance(field.dataType, StringType)
     is_number = isinstance(field.dataType, (DecimalType, IntegralType))
-    n_chars = F.zeroifnull(F.sum(F.length(value))) if is_text else F.lit(None)
-    total = F.sum(value) if is_number and not field.name.endswith("_id") else F.lit(None)
-    return F.struct(
+    n_chars = F.zeroifnull(F.sum(F.length(value) * n)) if is_text else F.lit(None)
+    is_summed = is_number and not field.name.endswith("_id")
+    total = F.sum(value * n.cast("decimal(18,0)")) if is_summed else F.lit(None)
+    counts = rows.groupBy(F.col(field.name).alias("value")).count()
+    return counts.agg(
+        F.lit(table_name).alias("table_name"),
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("n_rows"),
-        (F.count("*") - F.count(value)).alias("n_nulls"),
-        F.count_distinct(value).alias("n_distinct"),
+        F.zeroifnull(F.sum(n)).alias("n_rows"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), n))).alias("n_nulls"),
+        F.count(value).alias("n_distinct"),
         n_chars.cast("bigint").alias("n_chars"),
         total.cast("decimal(38,4)").alias("total"),
     )

@@ -1,7 +1,7 @@
 """CSV extracts that carry a table without loss.
 
-The dialect is that of RFC 4180 with LF line ends, in UTF-8 and with a header. An empty field is
-null and ``""`` is the empty string. Times are ISO 8601 wall-clock values.
+The dialect is that of RFC 4180 with LF or CRLF line ends, in UTF-8 and with a header. An empty
+field is null and ``""`` is the empty string. Times are ISO 8601 wall-clock values.
 """
 
 import uuid
@@ -16,8 +16,6 @@ _DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish before a quote.
     "charToEscapeQuoteEscaping": '"',
-    # Naming the line end keeps the reader from rewriting carriage returns inside quoted text.
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,21 +23,31 @@ _WALL_CLOCK = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?\z"
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """Export ``rows`` to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    """Export ``rows`` to a new folder of CSV files with LF line ends."""
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.csv(path, lineSep="\n")
 
 
 def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an extract as ``schema``. A header or value that does not fit fails the reading job."""
+    """Read an extract as ``schema``. A header or value that does not fit fails the reading job.
+
+    The header tells the line end. A large file is split between tasks, unless a parallel look at
+    its lines finds a line break within quotes: such a file can only be read from its start.
+    """
     fields = StructType.fromDDL(schema).fields
+    lines = spark.read.text(path, lineSep="\n")
+    is_crlf = any(header.value.endswith("\r") for header in lines.take(1))
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     text = spark.read.options(
         **_DIALECT,
+        # Naming the line end keeps the reader from rewriting carriage returns inside quoted text.
+        lineSep="\r\n" if is_crlf else "\n",
+        multiLine=has_text and not unclosed.isEmpty(),
         mode="FAILFAST",
         enforceSchema=False,
         # Spark reads "" as null too, unless the null marker is some text that no field holds.
         nullValue=uuid.uuid4().hex,
-        # Only text can hold line breaks. Without it, a large file can be split between tasks.
-        multiLine=any(isinstance(field.dataType, StringType) for field in fields),
     ).csv(path, schema=StructType([StructField(field.name, StringType()) for field in fields]))
     return text.select(*[_typed(field).alias(field.name) for field in fields])
 
