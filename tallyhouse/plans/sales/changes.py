@@ -4,14 +4,13 @@ A change carries the whole header after the change. Per order the greatest ``cha
 op ``D`` removes the order and any other op inserts or replaces it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import join_lookup
-from tallyhouse.plans.sales.customers import customer_totals, lifetime_values
-from tallyhouse.plans.sales.lines import selection_with_totals
+from tallyhouse.plans.sales.lines import orders_with_totals, selection_with_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import checkpointed
@@ -53,8 +52,14 @@ def current_orders(table: StoredTable) -> DataFrame:
 
 
 def customer_value_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored lifetime values of customers with order lines."""
-    schema = "customer_id string, lifetime_order_value decimal(18,2), most_recent_order_date date"
+    """The stored lifetime values of customers with order lines.
+
+    ``extracted`` holds the exact figures of their orders before any change, to apply changes to.
+    """
+    schema = (
+        "customer_id string, lifetime_order_value decimal(18,2), most_recent_order_date date, "
+        "extracted struct<n_orders: bigint, n_priced: bigint, revenue: decimal(38,6), latest: date>"
+    )
     return StoredTable(spark, path, schema, keys=("customer_id",))
 
 
@@ -62,7 +67,14 @@ def store_customer_values(
     table: StoredTable, customers: DataFrame, orders: DataFrame, lines: DataFrame
 ) -> None:
     """Compute and store all lifetime values."""
-    table.replace(lifetime_values(customers, orders, lines))
+    table.replace(
+        orders_with_totals(orders, lines)
+        .groupBy("customer_id")
+        .agg(_figures_of(F.lit(True)).alias("extracted"))
+        .join(customers, "customer_id", "left_semi")
+        .withColumn("lifetime_order_value", to_cents(F.col("extracted.revenue")))
+        .withColumn("most_recent_order_date", F.col("extracted.latest"))
+    )
 
 
 def refresh_customer_values(
@@ -74,31 +86,65 @@ def refresh_customer_values(
 ) -> DataFrame:
     """Update the stored values and return the customers whose value or latest order day moved.
 
-    ``changes`` is the whole log since ``orders`` was extracted. Only customers who have ever owned
-    a changed order are recomputed, and only those whose stored row differs are written.
+    ``changes`` is the whole log since ``orders`` was extracted. Only the lines of changed orders
+    are summed. Their old state is taken off the figures of the extract and the state after their
+    greatest ``change_id`` is added, so no change can count twice. A customer's other orders are
+    read only if their latest order is gone, and only rows that differ are written.
     """
-    first_owners = orders.join(changes.select("order_id").distinct(), "order_id", "left_semi")
-    owners = first_owners.select("customer_id").union(changes.select("customer_id")).distinct()
-    affected = checkpointed(owners.join(customers, "customer_id", "left_semi"))
+    headers = orders.select("order_id", "customer_id", "order_date")
+    changed = checkpointed(deciding_changes(changes).select(*headers.columns, "deleted"))
+    states = checkpointed(
+        headers.join(changed, "order_id", "left_semi")
+        .withColumn("is_new", F.lit(False))
+        .unionByName(changed.where(~F.col("deleted")).drop("deleted").withColumn("is_new", F.lit(True)))
+    )
+    owners = states.select("customer_id").union(changes.select("customer_id")).distinct()
+    deltas = (
+        selection_with_totals(states, lines)
+        .groupBy("customer_id")
+        .agg(_figures_of(~F.col("is_new")).alias("gone"), _figures_of(F.col("is_new")).alias("added"))
+    )
+    affected = checkpointed(
+        owners.join(customers, "customer_id", "left_semi")
+        .join(deltas, "customer_id", "left")
+        .join(table.read().withColumn("is_stored", F.lit(True)), "customer_id", "left")
+    )
 
-    current = orders_after(orders.select("order_id", "customer_id", "order_date"), changes)
-    theirs = join_lookup(current, affected, ["customer_id"], "left_semi", origin=orders)
-    recomputed = customer_totals(selection_with_totals(checkpointed(theirs), lines)).select(
-        "customer_id",
-        F.struct(
-            to_cents(F.col("revenue")).alias("lifetime_order_value"), "most_recent_order_date"
-        ).alias("new"),
+    def unchanged(figure: str) -> Column:
+        return F.zeroifnull(F.col(f"extracted.{figure}") - F.zeroifnull(f"gone.{figure}"))
+
+    def now(figure: str) -> Column:
+        return unchanged(figure) + F.zeroifnull(f"added.{figure}")
+
+    is_latest_gone = F.col("gone.latest").eqNullSafe(F.col("extracted.latest"))
+    is_succeeded = (F.col("added.latest") >= F.col("extracted.latest")).eqNullSafe(True)
+    undated = affected.where(is_latest_gone & ~is_succeeded & (unchanged("n_orders") > 0))
+    theirs = join_lookup(headers, undated.select("customer_id"), ["customer_id"], "left_semi")
+    earlier = (
+        selection_with_totals(checkpointed(theirs.join(changed, "order_id", "left_anti")), lines)
+        .groupBy("customer_id")
+        .agg(F.max("order_date").cast("date").alias("earlier"))
     )
-    stored = table.rows_for(affected).select(
-        "customer_id", F.struct("lifetime_order_value", "most_recent_order_date").alias("old")
+    latest = F.greatest(F.when(~is_latest_gone, F.col("extracted.latest")), "earlier", "added.latest")
+    stored = F.struct("lifetime_order_value", "most_recent_order_date")
+    refreshed = F.struct(
+        F.when(now("n_priced") > 0, to_cents(now("revenue"))).alias("lifetime_order_value"),
+        latest.alias("most_recent_order_date"),
     )
     old, new = F.col("old"), F.col("new")
     differing = checkpointed(
-        stored.join(recomputed, "customer_id", "full").where(~old.eqNullSafe(new))
+        affected.join(earlier, "customer_id", "left")
+        .select(
+            "customer_id",
+            "extracted",
+            F.when(F.col("is_stored"), stored).alias("old"),
+            F.when(now("n_orders") > 0, refreshed).alias("new"),
+        )
+        .where(~old.eqNullSafe(new))
     )
     if not differing.isEmpty():
         table.merge(
-            differing.where(new.isNotNull()).select("customer_id", "new.*"),
+            differing.where(new.isNotNull()).select("customer_id", "new.*", "extracted"),
             withdraw=differing.where(new.isNull()),
         )
 
@@ -109,3 +155,14 @@ def refresh_customer_values(
         old["most_recent_order_date"].alias("old_recent_date"),
         new["most_recent_order_date"].alias("new_recent_date"),
     ).dropna("all", subset=["old_value", "new_value", "old_recent_date", "new_recent_date"])
+
+
+def _figures_of(is_counted: Column) -> Column:
+    """An aggregate of the exact figures of some of a customer's orders with lines."""
+    revenue = F.when(is_counted, F.col("revenue"))
+    return F.struct(
+        F.count_if(is_counted).alias("n_orders"),
+        F.count(revenue).alias("n_priced"),
+        F.sum(revenue).alias("revenue"),
+        F.max(F.when(is_counted, F.col("order_date"))).cast("date").alias("latest"),
+    )
