@@ -52,3 +52,29 @@ def with_global_rank(
         so_far = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place"))
         added += [(F.col("_sum_before") + so_far).alias("running_sum"), F.col("grand_total")]
     return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)
+
+
+def with_lazy_rank(rows: DataFrame, lead: Column, unique_id: str) -> DataFrame:
+    """Add a ``rank`` from 1 by ``lead``, which has few different values, and then by a unique id.
+
+    Unlike :func:`with_global_rank` this stores nothing, so it can stand in a view. Rows are
+    numbered within blocks of consecutive ids. Blocks are placed within ever coarser ones, so no
+    window holds more than a few million rows however the ids are spread.
+    """
+    levels = {"_lead": lead} | {f"_block_{n}": F.shiftright(unique_id, n) for n in (44, 22)}
+    blocked = rows.withColumns(levels)
+
+    def placed(sizes: DataFrame, names: list[str]) -> DataFrame:
+        *outer, inner = names
+        so_far = F.sum("_n").over(Window.partitionBy(*outer).orderBy(inner))
+        within = sizes.select(*names, (so_far - F.col("_n")).alias("_before"))
+        if not outer:
+            return within
+        coarser = placed(sizes.groupBy(*outer).agg(F.sum("_n").alias("_n")), outer)
+        shifted = within.join(coarser.withColumnRenamed("_before", "_shift"), outer)
+        return shifted.select(*names, (F.col("_before") + F.col("_shift")).alias("_before"))
+
+    starts = placed(blocked.groupBy(*levels).agg(F.count("*").alias("_n")), list(levels))
+    place = F.row_number().over(Window.partitionBy(*levels).orderBy(unique_id))
+    ranked = blocked.withColumn("_place", place).join(starts, list(levels))
+    return ranked.select(*rows.columns, (F.col("_before") + F.col("_place")).alias("rank"))

@@ -11,13 +11,17 @@ from tallyhouse import defaults
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, TOP_CUSTOMERS
 from tallyhouse.plans.sales import (
     audit,
+    baskets,
+    bridge,
     changes,
     customers,
+    facts,
     firms,
     report,
     revenue,
     shipping,
     sketches,
+    versions,
 )
 from tallyhouse.sources.tables import SALES_TABLES, read_table, read_tables
 from tallyhouse.sources.workspace import new_folder
@@ -66,6 +70,16 @@ def sales_report(
     return report.call_sales_report(spark, threshold_days).stacked()
 
 
+def sales_report_sql_call(spark: SparkSession, data_dir: str, threshold_days: int = 10) -> DataFrame:
+    """Install the whole sales report as one SQL routine, and call it with a threshold.
+
+    Analysts then get all three results from ``SELECT * FROM sales_report(threshold => 10)``.
+    """
+    report.install_sales_report(*read_tables(spark, data_dir, *SALES_TABLES))
+    report.install_stacked_report(spark)
+    return spark.sql("SELECT * FROM sales_report(threshold => :days)", {"days": threshold_days})
+
+
 def sales_report_threshold_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the delay routine from SQL with default, named, negative and null thresholds.
 
@@ -105,6 +119,24 @@ def category_revenue_monthly_change(spark: SparkSession, data_dir: str) -> DataF
     return revenue.category_revenue_monthly_change(*tables)
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's monthly change into volume, price, discount and range.
+
+    A fall from selling less calls for other measures than one from deeper discounts.
+    """
+    return bridge.revenue_bridge(*read_tables(spark, data_dir, *ORDER_CATEGORY_TABLES))
+
+
+def products_bought_together(
+    spark: SparkSession, data_dir: str, min_support: int = baskets.MIN_SUPPORT
+) -> DataFrame:
+    """Find the pairs of products that are ordered together again and again.
+
+    A lift well above 1 suggests what to bundle, recommend or stock side by side.
+    """
+    return baskets.product_pairs(read_table(spark, data_dir, "order_details"), min_support)
+
+
 def revenue_by_category_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break revenue down by category and destination, with all subtotals.
 
@@ -248,6 +280,16 @@ def daily_order_backlog(
     return shipping.daily_backlog(orders, first, last, threshold_days)
 
 
+def shipping_time_survival(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.YEAR_END
+) -> DataFrame:
+    """Estimate, per route, the chance that an order is still unshipped after each number of days.
+
+    Orders that are still waiting count too; leaving them out would flatter slow carriers.
+    """
+    return shipping.shipping_survival(read_table(spark, data_dir, "order_headers"), as_of)
+
+
 def approx_days_to_ship_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give usual and worst shipping times per carrier and destination.
 
@@ -307,12 +349,37 @@ def order_changes_merge(
     return changes.current_orders(table)
 
 
+def order_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Work the change log into the stored order history and return every version of every order.
+
+    Past sales and delay reports can then be reproduced after corrections and deletions.
+    """
+    table = versions.history_table(spark, output_dir or new_folder(spark, "order-history"))
+    if not table.exists():
+        versions.start_history(table, read_table(spark, data_dir, "order_headers"))
+    versions.extend_history(table, read_table(spark, data_dir, "order_changes"))
+    return versions.order_versions(table)
+
+
+def sales_fact_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the wide, monthly sales table from the current orders and return its rows.
+
+    Revenue reports on it need no joins and read only their months. Orphaned lines are set aside.
+    """
+    lines, headers, *lookups = read_tables(spark, data_dir, *SALES_TABLES)
+    orders = changes.orders_after(headers, read_table(spark, data_dir, "order_changes"))
+    folder = output_dir or new_folder(spark, "sales-facts")
+    return facts.build_sales_facts(lines, orders, *lookups, folder).read()
+
+
 def customer_value_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the change log to the stored lifetime values and return those that moved.
 
-    Only the customers that the changes touch are recomputed and written.
+    Only the changed orders are summed, and only the customers whose figures move are written.
     """
     table = changes.customer_value_table(spark, output_dir or new_folder(spark, "customer-values"))
     tables = read_tables(spark, data_dir, *CUSTOMER_TABLES)

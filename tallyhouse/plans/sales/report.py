@@ -2,6 +2,7 @@
 
 Once installed in a session::
 
+    SELECT * FROM sales_report(threshold => 10) ORDER BY result_set, rank
     SELECT * FROM revenue_by_category() ORDER BY rank
     SELECT * FROM top_customers() ORDER BY rank
     SELECT * FROM delayed_orders(threshold => 10) ORDER BY days_to_ship DESC, order_id
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DELAY_THRESHOLD_DAYS, TOP_CUSTOMERS
-from tallyhouse.operators.ranking import with_global_rank
+from tallyhouse.operators.ranking import with_global_rank, with_lazy_rank
 from tallyhouse.plans.sales.customers import top_customers
 from tallyhouse.plans.sales.revenue import revenue_by_category
 from tallyhouse.plans.sales.shipping import shipments, worst_delay_first
@@ -29,28 +30,8 @@ class SalesReport(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """All three in one table, where ``result_set`` and ``rank`` carry the order."""
-        sets = [
-            self.revenue_by_category.withColumnRenamed("total_revenue", "revenue"),
-            self.top_customers.withColumnsRenamed(
-                {"lifetime_order_value": "revenue", "most_recent_order_date": "order_date"}
-            ),
-            with_global_rank(self.delayed_orders, worst_delay_first()),
-        ]
-        numbered = [rows.withColumn("result_set", F.lit(n)) for n, rows in enumerate(sets, start=1)]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered).select(
-            "result_set",
-            "rank",
-            "category_name",
-            "customer_id",
-            "company_name",
-            "contact_name",
-            "revenue",
-            "order_id",
-            "order_date",
-            "shipped_date",
-            "days_to_ship",
-            "shipment_status",
-        )
+        ranked = with_global_rank(self.delayed_orders, worst_delay_first())
+        return _stacked(self.revenue_by_category, self.top_customers, ranked)
 
 
 def install_delayed_orders(orders: DataFrame, customers: DataFrame) -> None:
@@ -74,12 +55,27 @@ def install_sales_report(
     categories: DataFrame,
     top_n: int = TOP_CUSTOMERS,
 ) -> None:
-    """Install or replace the report's three routines over the given tables."""
+    """Install or replace a routine for each of the report's three results."""
     _install_fixed("revenue_by_category", revenue_by_category(lines, products, categories))
     _install_fixed("top_customers", top_customers(customers, orders, lines, top_n))
     install_delayed_orders(orders, customers)
 
 
+def install_stacked_report(spark: SparkSession) -> None:
+    """Install or replace ``sales_report(threshold)``: all three installed results in one call."""
+    by_category, top, shipped = (spark.table(f"{name}_source") for name in SalesReport._fields)
+    # The worst delays come first, so the threshold only decides where the one ranking ends.
+    ranked = with_lazy_rank(shipped, -F.col("days_to_ship"), "order_id")
+    stacked = _stacked(by_category, top, ranked.withColumn("shipment_status", F.lit("DELAYED")))
+    stacked.createOrReplaceTempView("sales_report_source")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION
+            sales_report(threshold INT DEFAULT {DELAY_THRESHOLD_DAYS})
+        RETURNS TABLE
+        RETURN SELECT * FROM sales_report_source WHERE result_set < 3 OR days_to_ship > threshold
+    """)
+
+
 def call_sales_report(
     spark: SparkSession, delay_threshold_days: int | None = DELAY_THRESHOLD_DAYS
 ) -> SalesReport:
@@ -92,6 +88,31 @@ def call_sales_report(
     )
 
 
+def _stacked(by_category: DataFrame, top: DataFrame, ranked_delays: DataFrame) -> DataFrame:
+    sets = [
+        by_category.withColumnRenamed("total_revenue", "revenue"),
+        top.withColumnsRenamed(
+            {"lifetime_order_value": "revenue", "most_recent_order_date": "order_date"}
+        ),
+        ranked_delays,
+    ]
+    numbered = [rows.withColumn("result_set", F.lit(n)) for n, rows in enumerate(sets, start=1)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered).select(
+        "result_set",
+        "rank",
+        "category_name",
+        "customer_id",
+        "company_name",
+        "contact_name",
+        "revenue",
+        "order_id",
+        "order_date",
+        "shipped_date",
+        "days_to_ship",
+        "shipment_status",
+    )
+
+
 def _install_fixed(name: str, result: DataFrame) -> None:
     result.createOrReplaceTempView(f"{name}_source")
     result.sparkSession.sql(f"""

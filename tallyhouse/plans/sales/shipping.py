@@ -230,6 +230,26 @@ def daily_backlog(
     )
 
 
+def shipping_survival(orders: DataFrame, as_of: date) -> DataFrame:
+    """Per carrier, destination and number of days: the Kaplan-Meier share still unshipped.
+
+    An order that is waiting at the end of ``as_of`` is at risk up to its age and then drops out.
+    The windows run over a histogram, with one row per number of days.
+    """
+    is_shipped = (day_of("shipped_date") <= as_of).eqNullSafe(True)
+    days = F.datediff(F.least(day_of("shipped_date"), F.lit(as_of)), day_of("order_date"))
+    route = Window.partitionBy("carrier", "ship_country")
+    at_risk = F.sum(F.col("n_shipped") + F.col("n_waiting")).over(route.orderBy(F.desc("days")))
+    unshipped = (F.col("n_at_risk") - F.col("n_shipped")) / F.col("n_at_risk")
+    return (
+        orders.where(days >= 0)
+        .groupBy("carrier", "ship_country", days.alias("days"))
+        .agg(F.count_if(is_shipped).alias("n_shipped"), F.count_if(~is_shipped).alias("n_waiting"))
+        .select("carrier", "ship_country", "days", at_risk.alias("n_at_risk"), "n_shipped", "n_waiting")
+        .withColumn("share_unshipped", F.product(unshipped).over(route.orderBy("days")))
+    )
+
+
 def _with_company_name(
     orders: DataFrame, customers: DataFrame, origin: DataFrame | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.quantiles import exact_median, histogram_percentiles
-from tallyhouse.operators.ranking import top_ranked, with_global_rank
+from tallyhouse.operators.ranking import top_ranked, with_global_rank, with_lazy_rank
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -68,3 +68,10 @@ def test_frequent_values_keep_their_bounds_in_any_order(frame, frequent_first):
     for value, count, total in found:
         assert total == len(values)
         assert abs(count - Counter(values)[value]) <= 0.005 * total
+
+
+def test_the_lazy_rank_is_right_for_dense_sparse_and_negative_ids(spark):
+    spread = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).otherwise(F.col("id") * 100_000)
+    rows = spark.range(2_000).select((F.col("id") % 3).alias("lead"), spread.alias("id"))
+    ranked = sorted(with_lazy_rank(rows, F.col("lead"), "id").collect())
+    assert [row.rank for row in ranked] == list(range(1, 2_001))

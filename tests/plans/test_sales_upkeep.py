@@ -1,12 +1,12 @@
 import pytest
 
 from tallyhouse.checking import statement
-from tallyhouse.plans.sales import changes
+from tallyhouse.plans.sales import changes, facts, versions
 from tallyhouse.plans.sales.customers import lifetime_values
 from tallyhouse.plans.sales.load import control_figures, load_sales_tables
 from tallyhouse.sources.extracts import write_extract
 from tallyhouse.sources.tables import SALES_TABLES, read_table, read_tables
-from tests.support import assert_matches_sql, assert_same_rows, power_cut
+from tests.support import assert_matches_sql, assert_same_rows, assert_worked_rows, power_cut
 
 
 def export(spark, data_dir, folder):
@@ -41,7 +41,8 @@ def test_refreshed_values_equal_a_recomputation_and_then_stay(spark, awkward_dir
         changes.refresh_customer_values(stored, customers, orders, lines, log_so_far)
 
     recomputed = lifetime_values(customers, changes.orders_after(orders, log), lines)
-    assert_same_rows(stored.read().collect(), recomputed.select(stored.read().columns).collect())
+    values = stored.read().drop("extracted")
+    assert_same_rows(values.collect(), recomputed.select(values.columns).collect())
     files = sorted(tmp_path.rglob("*"))
     assert changes.refresh_customer_values(stored, customers, orders, lines, log).isEmpty()
     assert sorted(tmp_path.rglob("*")) == files
@@ -60,7 +61,75 @@ def test_a_customer_whose_only_order_moves_away_leaves_the_table(spark, table, t
     moved = changes.refresh_customer_values(stored, *book, log)
 
     assert_same_rows(moved.collect(), [("A", 5, None, None, None), ("B", None, 5, None, None)])
-    assert_same_rows(stored.read().collect(), [("B", 5, None)])
+    assert_same_rows(stored.read().drop("extracted").collect(), [("B", 5, None)])
+
+
+def test_values_follow_orders_that_leave_and_return(spark, table, tmp_path):
+    orders = [(1, "A", "2024-01-01"), (2, "A", "2024-02-01"), (3, "A", "2024-03-01")]
+    book = (
+        table("customers", "customer_id", [("A",)]),
+        table("order_headers", "order_id customer_id order_date", orders),
+        table("order_details", "order_id unit_price quantity discount", [(1, None, 1, 0), (3, 5, 1, 0)]),
+    )
+    log = [(1, "D", 3, None, None), (2, "D", 1, None, None), (3, "I", 3, "A", "2023-12-24")]
+    expected = [[("A", None, "2024-01-01")], [], [("A", 5, "2023-12-24")]]
+    stored = changes.customer_value_table(spark, str(tmp_path))
+    changes.store_customer_values(stored, *book)
+    for n, rows in enumerate(expected, start=1):
+        so_far = table("order_changes", "change_id op order_id customer_id order_date", log[:n])
+        changes.refresh_customer_values(stored, *book, so_far)
+        assert_worked_rows(stored.read(), "customer_id lifetime_order_value most_recent_order_date", rows)
+
+
+def test_the_history_is_the_same_for_any_batches_in_any_order(spark, awkward_dir, tmp_path):
+    orders, log = read_tables(spark, awkward_dir, "order_headers", "order_changes")
+    stored = versions.history_table(spark, str(tmp_path))
+    versions.start_history(stored, orders)
+    for batch in ("change_id % 2 = 0", "change_id >= 50", "change_id < 70"):
+        versions.extend_history(stored, log.where(batch))
+    history = versions.order_versions(stored)
+    assert_matches_sql(history, statement("order_version_history"), awkward_dir)
+
+
+def test_a_late_change_gives_effect_to_one_that_had_none(spark, table, tmp_path):
+    stored = versions.history_table(spark, str(tmp_path))
+    versions.start_history(stored, table("order_headers", "order_id carrier", [(1, "Fast")]))
+    first, second, third, fourth = (f"2024-07-0{day} 00:00:00" for day in range(1, 5))
+
+    def history_after(*log):
+        versions.extend_history(stored, table("order_changes", "change_id op changed_at order_id carrier", log))
+        return versions.order_versions(stored), "version carrier change_id valid_from valid_to"
+
+    punctual = [(2, "U", second, 1, "Fast"), (3, "D", third, 1, None), (4, "I", fourth, 1, "Fast")]
+    assert_worked_rows(*history_after(*punctual), [(1, "Fast", None, None, third), (2, "Fast", 4, fourth, None)])
+    assert_worked_rows(
+        *history_after((1, "U", first, 1, None)),
+        [
+            (1, "Fast", None, None, first),
+            (2, None, 1, first, second),
+            (3, "Fast", 2, second, third),
+            (4, "Fast", 4, fourth, None),
+        ],
+    )
+
+
+def test_facts_are_replaced_only_by_a_whole_build_that_adds_up(spark, table, tmp_path):
+    lines = table("order_details", "order_id product_id", [(1, 7), (1, 7), (2, 7), (3, 7)])
+    lookups = [table(name, None, []) for name in ("customers", "products", "categories")]
+
+    def build(*orders):
+        headers = table("order_headers", "order_id order_date", orders)
+        return facts.build_sales_facts(lines, headers, *lookups, str(tmp_path))
+
+    stored = build((1, "2024-02-29"), (2, None))
+    with pytest.raises(facts.LinesUnaccountedError):
+        build((1, None), (1, None))
+    with power_cut(), pytest.raises(OSError):
+        build((3, None))
+    assert_worked_rows(stored.read(), "order_id month n_lines", [(1, "2024-02-01", 2), (2, None, 1)])
+    assert_worked_rows(facts.set_aside_table(spark, str(tmp_path)).read(), "order_id", [(3,)])
+    assert list(tmp_path.glob("sales/*/month=2024-02-01"))
+    assert_worked_rows(build((3, None)).read(), "order_id", [(3,)])
 
 
 def test_a_load_is_lossless_and_replaces_all_tables_or_none(
