@@ -7,7 +7,6 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +16,16 @@ from tallyhouse.functions.dates import is_before_day
 from tallyhouse.plans.daily.jobs import InsufficientDataError, run_daily_report
 from tallyhouse.plans.daily.render import console_lines, console_pages
 from tallyhouse.plans.layout import arrange_tables
+from tallyhouse.plans.models.classifier import load_classifier
 from tallyhouse.plans.models.delay_risk import score_orders
 from tallyhouse.plans.sales.load import control_figures, load_sales_tables
 from tallyhouse.plans.sales.report import call_sales_report, install_sales_report
 from tallyhouse.session import build_session
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SALES_TABLES, SCHEMAS, read_table, read_tables
 
 log = logging.getLogger("tallyhouse")
 
-PREVIEW_ROWS = 30
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a day's report is incomplete, otherwise 0."""
@@ -34,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(
         format="%(asctime)s | %(levelname)-8s | %(message)s", datefmt="%Y-%m-%d %H:%M:%S"
     )
+    log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
     except InsufficientDataError as error:
@@ -46,7 +46,7 @@ def _sales_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver revenue by category, the top customers and the delayed orders."""
     install_sales_report(*read_tables(spark, args.data, *SALES_TABLES))
     for name, rows in call_sales_report(spark, args.threshold_days)._asdict().items():
-        _deliver(rows, args.save and f"{args.save}/{name}")
+        _deliver(rows, args, f"/{name}")
 
 
 def _currency_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,11 +58,12 @@ def _currency_report(spark: SparkSession, args: argparse.Namespace) -> None:
         for run in sorted(console_pages(console_lines(chosen)).collect()):
             print(f"Feed {run.feed_id}\n{run.page}\n")
     outcome.raise_if_incomplete()
+    log.info("%s", outcome.describe())
 
 
 def _load_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV extracts in the data folder and deliver their control figures."""
-    _deliver(control_figures(load_sales_tables(spark, args.data, args.output_dir)), args.save)
+    _deliver(control_figures(load_sales_tables(spark, args.data, args.output_dir)), args)
 
 
 def _arrange(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,11 +71,18 @@ def _arrange(spark: SparkSession, args: argparse.Namespace) -> None:
     arrange_tables(spark, args.data, args.output_dir, args.buckets, args.tables)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the stored table in the given folder in one piece, and list the folders left over."""
+    table = StoredTable.at(spark, args.data)
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
 def _score_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score new orders with a stored delay model."""
     orders, lines = read_tables(spark, args.data, "order_headers", "order_details")
     new_orders = orders.where(~is_before_day("order_date", args.since))
-    _deliver(score_orders(PipelineModel.load(args.model), new_orders, lines), args.save)
+    _deliver(score_orders(load_classifier(spark, args.model), new_orders, lines), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,14 +91,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         option.name: _config_from(args) if option.name == "config" else getattr(args, option.name)
         for option in _options_of(entry_point)
     }
-    _deliver(entry_point(spark, args.data, **options), args.save)
+    _deliver(entry_point(spark, args.data, **options), args)
 
 
-def _deliver(rows: DataFrame, path: str | None) -> None:
-    if path:
-        rows.write.parquet(path)
+def _deliver(rows: DataFrame, args: argparse.Namespace, subfolder: str = "") -> None:
+    if args.save:
+        rows.write.parquet(args.save + subfolder)
     else:
-        rows.show(PREVIEW_ROWS, truncate=80)
+        rows.show(args.preview, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = _add_command(commands, "currency-report", _currency_report)
     daily.add_argument("--run-date", type=date.fromisoformat, required=True)
-    daily.add_argument("--output-dir", required=True, help="where reports and run log are kept")
+    daily.add_argument("--output-dir", required=True, help="where reports, pages and log are kept")
     daily.add_argument("--print-feed", type=int, action="append", help="also print its table")
     _add_config_options(daily)
 
@@ -116,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     arrange.add_argument("--buckets", type=int, required=True, help="one per task of a report")
     arrange.add_argument("--tables", nargs="+", choices=SCHEMAS, default=list(SCHEMAS))
 
+    _add_command(commands, "compact", _compact)
+
     score = _add_command(commands, "score-orders", _score_orders)
     score.add_argument("--model", required=True, help="the output folder of delay_risk_model")
     score.add_argument("--since", type=date.fromisoformat, required=True)
@@ -159,7 +169,9 @@ def _add_entry_point_option(command: argparse.ArgumentParser, option: inspect.Pa
 
 
 def _add_save_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--save", help="write the whole result to this new folder, as Parquet")
+    delivery = command.add_mutually_exclusive_group(required=True)
+    delivery.add_argument("--save", help="write the whole result to this new folder, as Parquet")
+    delivery.add_argument("--preview", type=int, metavar="ROWS", help="only print the first rows")
 
 
 def _add_config_options(command: argparse.ArgumentParser) -> None:

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.catalog import ENTRY_POINTS
 from tallyhouse.cli import main
 from tallyhouse.plans.sales.queries import delayed_orders
+from tallyhouse.sources.stored import StoredTable
 from tests.awkward_tables import write_tables
 
 
@@ -30,6 +31,23 @@ def test_the_sales_report_saves_its_three_results(spark, small_dir, tmp_path):
     assert n_delayed == delayed_orders(spark, small_dir, 10).count()
 
 
+def test_rows_are_cut_only_when_a_preview_is_asked_for(spark, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["sales-report", "--data", small_dir])
+    assert "--save --preview is required" in capsys.readouterr().err
+    main(["query", "delayed_orders", "--data", small_dir, "--preview", "2"])
+    assert capsys.readouterr().out.count("DELAYED") == 2
+
+
+def test_compacting_is_a_job_of_its_own(spark, frame, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), "key int, note string", ("key",), ("note",))
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")]):
+        table.merge(frame(table.schema, rows))
+    assert main(["compact", "--data", table.path]) == 0
+    assert len(capsys.readouterr().out.split()) == 2
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
+
+
 def test_the_exit_code_tells_a_scheduler_whether_the_day_is_complete(spark, tmp_path, capsys):
     # Made-up responses: a whole run, and one that stopped after its first side.
     sides = [("2024-01-08", "today"), ("2024-01-08", "yesterday"), ("2024-01-09", "today")]
