@@ -1,14 +1,16 @@
 """Properties of the physical plans that matter only once the tables are large."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import ENTRY_POINTS
 from tallyhouse.checking import statement
+from tallyhouse.operators import pruning
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan, plans_run_by, settings
 
 
 @pytest.fixture(autouse=True)
@@ -40,16 +42,24 @@ def skewed_dir(spark, medium_dir, tmp_path_factory):
         "revenue_by_category_and_country",
         "revenue_reconciliation",
         "orders_in_billing_currency",
+        "delayed_orders_rate_impact",
+        "category_revenue_bridge",
+        "sales_fact_build",
     ],
 )
 def test_hot_keys_are_salted_and_the_result_stays_whole(spark, skewed_dir, name):
     result = ENTRY_POINTS[name](spark, skewed_dir)
-    plan = final_plan(result)
+    plan = plans_run_by(spark, lambda: ENTRY_POINTS[name](spark, skewed_dir))
     assert "_salt" in plan
     assert "freight" not in plan
     assert_matches_sql(result, statement(name), skewed_dir)
 
 
+def test_an_order_with_a_third_of_all_lines_counts_in_full(spark, skewed_dir):
+    pairs = ENTRY_POINTS["products_bought_together"](spark, skewed_dir)
+    assert_matches_sql(pairs, statement("products_bought_together"), skewed_dir)
+
+
 @pytest.mark.parametrize("name", ["revenue_by_category", "top_customers", "order_totals"])
 def test_lines_are_summed_before_they_are_shuffled(spark, small_dir, name):
     steps = final_plan(ENTRY_POINTS[name](spark, small_dir)).splitlines()
@@ -80,3 +90,42 @@ def test_work_is_cut_before_the_shuffle(spark, small_dir, name, pattern):
 def test_documents_are_decoded_in_one_step_only(spark, small_dir, name):
     steps = final_plan(ENTRY_POINTS[name](spark, small_dir)).splitlines()
     assert sum("from_json" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize(
+    "name, table, n_scans",
+    [
+        ("orders_in_billing_currency", "customers", 1),
+        ("delayed_orders_rate_impact", "customers", 1),
+        ("open_order_currency_exposure", "customers", 1),
+        ("rate_anomaly_detection", "rate_history", 1),
+        ("revenue_by_category_and_country", "order_details", 2),
+    ],
+)
+def test_large_tables_are_not_scanned_again_and_again(spark, small_dir, name, table, n_scans):
+    plans = plans_run_by(spark, lambda: ENTRY_POINTS[name](spark, small_dir))
+    assert plans.count(f"/{table}.parquet") == n_scans
+
+
+def test_only_floating_orders_with_full_keys_reach_the_rate_join(spark, small_dir):
+    steps = final_plan(ENTRY_POINTS["orders_in_billing_currency"](spark, small_dir)).splitlines()
+    (join,) = [n for n, step in enumerate(steps) if re.search(r"Join \[feed_id", step)]
+    depth = re.search(r"[*A-Z]", steps[join]).start()
+    below = takewhile(lambda step: re.search(r"[*A-Z]", step).start() > depth, steps[join + 1 :])
+    scans = [step for step in below if "billed-orders" in step]
+    assert scans
+    for condition in ("IsNotNull(feed_id)", "IsNotNull(day)", "Not(In(currency"):
+        assert all(condition in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["rate_fetch_outcomes", "rate_fetch_log"])
+def test_no_body_is_part_of_a_shuffle_key(spark, small_dir, name):
+    plans = plans_run_by(spark, lambda: ENTRY_POINTS[name](spark, small_dir))
+    assert "Exchange" in plans and not re.search("Exchange .*body", plans)
+
+
+def test_a_selection_beyond_the_size_of_its_filter_is_still_filtered(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(pruning, "_MAX_FILTER_WORDS", 8)
+    overdue = ENTRY_POINTS["overdue_open_orders"](spark, medium_dir)
+    assert re.search(r"(?s)partial_sum.*BroadcastHashJoin .*_word.*order_details", final_plan(overdue))
+    assert_matches_sql(overdue, statement("overdue_open_orders"), medium_dir)
