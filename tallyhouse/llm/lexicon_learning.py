@@ -9,7 +9,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_slices
@@ -22,8 +22,8 @@ from tallyhouse.sources.workspace import working_table
 TRAINING_BOUND = SampleBound(documents=20_000, characters=80_000_000)
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
-# A term must be this many times as common in toxic text, with this log likelihood ratio to chance.
-_MIN_RATE_RATIO, _MIN_SURPRISE = 8.0, 13.0
+# A term must be this many times as common in toxic text.
+_MIN_RATE_RATIO = 8.0
 # A term weighs the logarithm of its rate ratio, scaled so that this ratio weighs 1.
 _UNIT_RATE_RATIO = 200.0
 _MIN_HASHES = 4
@@ -56,7 +56,10 @@ def fit_lexicon(
     if not (all_toxic and all_clean):
         return start
     share = all_toxic / (all_toxic + all_clean)
-    terms = _chosen_terms(_candidates(counts, share).limit(max_terms).collect(), share)
+    # The more words are counted, the more of them side with toxic text by chance.
+    min_surprise = math.log(all_toxic + all_clean) - 1
+    candidates = _candidates(counts, share, min_surprise).limit(max_terms).collect()
+    terms = _chosen_terms(candidates, share, min_surprise)
     exceptions = _harmless_words(counts, terms, share).limit(max_terms).collect()
     lexicon = replace(
         start,
@@ -95,11 +98,11 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(working_table(copies, "copies")), "place", "left_anti")
 
 
-def _candidates(counts: DataFrame, share: float) -> DataFrame:
+def _candidates(counts: DataFrame, share: float, min_surprise: float) -> DataFrame:
     """Words, closed by a space, and stems that qualify: the most telling and longest first."""
     stem_ends = F.sequence(F.lit(_SHORTEST_STEM), F.lit(_LONGEST_STEM))
     stems = F.transform(
-        F.filter(stem_ends, lambda end: end <= F.length("word")), lambda end: F.left("word", end)
+        F.filter(stem_ends, lambda end: end < F.length("word")), lambda end: F.left("word", end)
     )
     patterns = F.array_append(stems, F.concat("word", F.lit(" ")))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -108,12 +111,12 @@ def _candidates(counts: DataFrame, share: float) -> DataFrame:
         .groupBy("pattern")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(_rate_ratio(toxic, clean, share) >= _MIN_RATE_RATIO)
-        .where(_surprise(toxic, clean, share, F.log) >= _MIN_SURPRISE)
+        .where(_surprise(toxic, clean, share, F.log) >= min_surprise)
         .orderBy(-_surprise(toxic, clean, share, F.log), -F.length("pattern"), "pattern")
     )
 
 
-def _chosen_terms(candidates: list[tuple[str, int, int]], share: float) -> dict[str, float]:
+def _chosen_terms(candidates: list[Row], share: float, min_surprise: float) -> dict[str, float]:
     """Take each candidate that still qualifies by the words that no earlier term matches."""
     terms: dict[str, float] = {}
     explained: dict[str, np.ndarray] = {}
@@ -123,7 +126,7 @@ def _chosen_terms(candidates: list[tuple[str, int, int]], share: float) -> dict[
         if any(stem + STEM_MARK in terms for stem in stems):
             continue
         ratio = _rate_ratio(*fresh, share)
-        if ratio >= _MIN_RATE_RATIO and _surprise(*fresh, share, math.log) >= _MIN_SURPRISE:
+        if ratio >= _MIN_RATE_RATIO and _surprise(*fresh, share, math.log) >= min_surprise:
             term = pattern.rstrip() if pattern.endswith(" ") else pattern + STEM_MARK
             terms[term] = math.log(ratio, _UNIT_RATE_RATIO)
             explained |= {stem: explained.get(stem, 0) + fresh for stem in stems}
@@ -131,7 +134,7 @@ def _chosen_terms(candidates: list[tuple[str, int, int]], share: float) -> dict[
 
 
 def _harmless_words(counts: DataFrame, terms: dict[str, float], share: float) -> DataFrame:
-    """Words under a learned stem that are clean in at least three texts and toxic only by chance."""
+    """Words under a learned stem that are in three clean texts or more, and hardly toxic."""
     stems = [term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK)]
     under_stem = F.lit(False)
     for end in set(map(len, stems)):
