@@ -27,7 +27,8 @@ TALK = [
 
 
 def trained_on(pieces: list[dict]) -> list[str]:
-    return [p["text"][start:end] for p in pieces for *_, start, end, in_loss in p["spans"] if in_loss]
+    spans = ((piece["text"], *span) for piece in pieces for span in piece["spans"])
+    return [text[start:end] for text, *_, start, end, in_loss in spans if in_loss]
 
 
 def figures_by_hand(conv_id: int | None, turns: list[Turn]) -> tuple:
@@ -54,7 +55,8 @@ def test_spans_are_found_in_an_unknown_template_that_alters_the_texts():
 
     (piece,) = locate_turns(shouting, TALK, 0, ["assistant"])
     assert (piece["text"], piece["rewrites_history"]) == (shouting(TALK), False)
-    assert piece["spans"][:2] == [("user", 0, 15, 12, 14, False), ("assistant", 15, 36, 27, 35, True)]
+    assert piece["spans"][0] == ("user", 0, 15, 12, 14, False)
+    assert piece["spans"][1] == ("assistant", 15, 36, 27, 35, True)
     assert trained_on([piece]) == ["(HMM) HI", "(WELL) BYE"]
 
 

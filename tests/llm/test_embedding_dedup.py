@@ -11,7 +11,7 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 
 def clustered(n_dims: int) -> np.ndarray:
-    """Loose clusters whose cosines straddle 0.9, a tight one with a third of the rows, and copies."""
+    """Loose clusters with cosines around 0.9, a tight one with a third of the rows, and copies."""
     random = np.random.default_rng(n_dims)
     centres = random.normal(size=(40, n_dims))
     loose = centres[random.integers(40, size=500)] + 0.36 * random.normal(size=(500, n_dims))

@@ -37,7 +37,8 @@ def counted_by_hand(text: str | None) -> tuple:
 def test_base_measures_match_a_count_by_hand(frame):
     rng = random.Random(1)
     nine = "a b c d e f g h i "
-    texts = [None, "", " \n\n ", "a " * 8, "a " * 9, "😀\u00a0<x>\x1c|\r\nq\r\nq\nq\n \n ", "x" * 9_999]
+    texts = [None, "", " \n\n ", "a " * 8, "a " * 9, "x" * 9_999]
+    texts += ["😀 <x>\x1c|\r\nq\r\nq\nq\n \n "]
     texts += [nine + prose(1, 42) + " " + nine, nine + prose(1, 41) + " " + nine]
     texts += [prose(2, 60_000) + " " + prose(2, 500), "spam " * 60_000]
     texts += ["".join(rng.choices(["a ", "b\n", "#\t"], k=n)) for n in range(10, 400, 7)]

@@ -26,8 +26,8 @@ def fingerprint_by_hand(text: str | None) -> int:
 
 
 def near_pairs(prints: dict, distance: int) -> list[tuple]:
-    pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    pairs = ((a, b, (prints[a] ^ prints[b]) & ALL_BITS) for a, b in combinations(prints, 2))
+    return [(a, b) for a, b, differing in pairs if differing.bit_count() <= distance]
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
@@ -42,7 +42,8 @@ def test_any_few_bits_evade_some_mask_at_every_level(distance):
 
 
 def test_classes_match_a_comparison_of_all_pairs(frame):
-    texts = [None, "", " \t", "One", "oNE\ntwo", "one two", "É a b", "é a b", "a b c d", "x " * 70_000]
+    texts = [None, "", " \t", "One", "oNE\ntwo", "one two", "É a b", "é a b", "a b c d"]
+    texts += ["x " * 70_000]
     texts += [prose(n % 5, 400) + f" edit {n}" * (n % 4) for n in range(60)]
     prints = {n: fingerprint_by_hand(text) for n, text in enumerate(texts)}
     least = least_reachable(prints, near_pairs(prints, 2))

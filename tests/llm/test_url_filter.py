@@ -56,7 +56,8 @@ def test_blocks_spread_to_aliases_unless_an_allow_comes_first(frame):
         (None, canonical("http://bad.test/"), "allow", None),
     ]
     hops = [(f"http://hop.test/{n}", f"{n + 1}") for n in range(1, 30)]
-    redirects = frame("url string, location string", [*hops, ("http://hop.test/30", "//bad.test/z")])
+    hops.append(("http://hop.test/30", "//bad.test/z"))
+    redirects = frame("url string, location string", hops)
     pages = frame(PAGES, [(n, *case[:2]) for n, case in enumerate(cases)])
     judged = rows_of(judge_urls(pages, rules, redirects), "page_id", "verdict", "blocked_by")
     assert sorted(judged) == [(n, *case[2:]) for n, case in enumerate(cases)]
@@ -76,7 +77,7 @@ def test_only_real_tags_declare_aliases(frame):
 
 
 def test_relative_targets_resolve_as_in_a_browser(frame):
-    targets = ["g", "./g/", "/g", "//g/h", "?y", "g?y/../x#s", "#s", ".", "..", "../../../g", "a/../b"]
+    targets = "g ./g/ /g //g/h ?y g?y/../x#s #s . .. ../../../g a/../b".split()
     bases = ["http://a/b/c/d?q", "http://a"]
     rows = [(base, target, urljoin(base, target)) for base in bases for target in targets]
     table = frame("url string, target string, joined string", [*rows, (bases[0], "mailto:x", None)])

@@ -7,6 +7,7 @@ import io
 import random
 import zlib
 from datetime import datetime, timezone
+from operator import attrgetter
 
 import pytest
 
@@ -44,8 +45,9 @@ def test_pages_come_back_exactly_and_copies_revisit_the_largest_id(spark, frame,
     table = with_clashing_columns(frame(PAGES, [page[:3] for page in pages]))
     assert sum(row.n_records for row in write_archives(table, folder, NOON).collect()) == 8
     records = read_archives(spark, folder).collect()
+    described = attrgetter("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert_same_rows(
-        [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records],
+        map(described, records),
         [(n, len((html or "").encode()), sha1_of(html), *rest) for n, _, html, *rest in pages],
     )
     by_id = {record.page_id: record for record in records}
@@ -75,10 +77,11 @@ def test_records_are_found_however_the_stream_is_cut():
 
     blocks = [b"", random.Random(1).randbytes(70_000), bytes(300_000)]
     members = [gzip_record({"Note": "two\r\n lines"}, block) for block in blocks]
+    offsets = [len(b"".join(members[:n])) for n in range(3)]
     for stream in (io.BytesIO, Trickle):
         records = list(read_records(stream(b"".join(members))))
         assert [record.payload for record in records] == blocks
-        assert [record.offset for record in records] == [0, len(members[0]), sum(map(len, members[:2]))]
+        assert [record.offset for record in records] == offsets
         assert records[0].headers["note"] == "two lines"
 
 
