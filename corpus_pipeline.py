@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result under a new ``output_dir``."""
+    """Apply all stages to the folder's documents, storing each result in a new ``output_dir``."""
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
