@@ -54,7 +54,8 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) ->
     hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words
     places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    single_bits = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), single_bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
     return rows.join(F.broadcast(words), is_set, "left_semi")

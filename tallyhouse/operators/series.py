@@ -51,7 +51,7 @@ def join_as_of(
     """Left join each row to the series row in force on its ``day``.
 
     Each different key and day is looked up once, and hot ones are salted on the way back. Rows that
-    lack a key or the day are not shuffled at all. ``rows`` is read several times, so store it first.
+    lack a key or the day are not shuffled. ``rows`` is read several times, so store it first.
     """
     lookup = [*keys, day]
     is_keyed = reduce(and_, [F.col(name).isNotNull() for name in lookup])

@@ -144,7 +144,8 @@ def new_log_folder(run_log: str) -> str:
 
 def write_run_log(records: DataFrame, folder: str) -> DataFrame:
     """Store a job's records, the aborted runs as a table of their own, and read them back."""
-    records.withColumn("logged_at", F.current_timestamp()).write.parquet(folder, partitionBy="status")
+    stamped = records.withColumn("logged_at", F.current_timestamp())
+    stamped.write.partitionBy("status").parquet(folder)
     return records.sparkSession.read.schema(records.schema).parquet(folder).select(*records.columns)
 
 

@@ -52,7 +52,8 @@ def fetch_events(responses: DataFrame, config: RateReportConfig = STANDARD_REPOR
     body = F.when(is_successful(), F.col("body"))
     return (
         with_documents(responses.where(side.isin(*SIDES)), document=body)
-        .select("*", F.col("fetched_at").alias("logged_at"), F.posexplode(events).alias("step", "e"))
+        .withColumnRenamed("fetched_at", "logged_at")
+        .select("*", F.posexplode(events).alias("step", "e"))
         .where(F.col("e.message").isNotNull())
         .select("response_id", "e.event", *RUN, "side", "logged_at", "e.level", "e.message", "step")
         .distinct()

@@ -17,7 +17,9 @@ MIN_SUPPORT = 5
 _PAIR = ["product_a", "product_b"]
 
 
-def product_pairs(lines: DataFrame, min_support: int = MIN_SUPPORT, huge_above: int = 64) -> DataFrame:
+def product_pairs(
+    lines: DataFrame, min_support: int = MIN_SUPPORT, huge_above: int = 64
+) -> DataFrame:
     """Pairs in at least ``min_support`` orders, with their counts and their ``lift`` over chance.
 
     ``huge_above`` tells from how many products an order is huge. It never changes the result.
@@ -56,7 +58,8 @@ def product_pairs(lines: DataFrame, min_support: int = MIN_SUPPORT, huge_above:
         candidates = join_summary(candidates, described, [f"product_{side}"])
     candidates = working_table(candidates, "candidate-pairs")
 
-    found = candidates.select(*_PAIR, F.explode(F.array_union("held_a", "held_b")).alias("order_id"))
+    held = F.array_union("held_a", "held_b")
+    found = candidates.select(*_PAIR, F.explode(held).alias("order_id"))
     for product in _PAIR:
         members = huge.dropna().select("order_id", F.col("product_id").alias(product))
         found = join_summary(found, members, ["order_id", product])

@@ -93,16 +93,14 @@ def refresh_customer_values(
     """
     headers = orders.select("order_id", "customer_id", "order_date")
     changed = checkpointed(deciding_changes(changes).select(*headers.columns, "deleted"))
-    states = checkpointed(
-        headers.join(changed, "order_id", "left_semi")
-        .withColumn("is_new", F.lit(False))
-        .unionByName(changed.where(~F.col("deleted")).drop("deleted").withColumn("is_new", F.lit(True)))
-    )
+    before = headers.join(changed, "order_id", "left_semi").withColumn("is_new", F.lit(False))
+    after = changed.where(~F.col("deleted")).drop("deleted").withColumn("is_new", F.lit(True))
+    states, is_new = checkpointed(before.unionByName(after)), F.col("is_new")
     owners = states.select("customer_id").union(changes.select("customer_id")).distinct()
     deltas = (
         selection_with_totals(states, lines)
         .groupBy("customer_id")
-        .agg(_figures_of(~F.col("is_new")).alias("gone"), _figures_of(F.col("is_new")).alias("added"))
+        .agg(_figures_of(~is_new).alias("gone"), _figures_of(is_new).alias("added"))
     )
     affected = checkpointed(
         owners.join(customers, "customer_id", "left_semi")
@@ -125,7 +123,8 @@ def refresh_customer_values(
         .groupBy("customer_id")
         .agg(F.max("order_date").cast("date").alias("earlier"))
     )
-    latest = F.greatest(F.when(~is_latest_gone, F.col("extracted.latest")), "earlier", "added.latest")
+    still_latest = F.when(~is_latest_gone, F.col("extracted.latest"))
+    latest = F.greatest(still_latest, "earlier", "added.latest")
     stored = F.struct("lifetime_order_value", "most_recent_order_date")
     refreshed = F.struct(
         F.when(now("n_priced") > 0, to_cents(now("revenue"))).alias("lifetime_order_value"),

@@ -58,7 +58,8 @@ def build_sales_facts(
     rows = join_lookup(sold, placed, ["order_id"], origin=hot).hint("rebalance", "month")
     orphans = join_lookup(lines, current, ["order_id"], "left_anti", hot)
 
-    facts, set_aside = (table(lines.sparkSession, folder) for table in (fact_table, set_aside_table))
+    spark = lines.sparkSession
+    facts, set_aside = fact_table(spark, folder), set_aside_table(spark, folder)
     new_facts, new_set_aside = facts.stage(rows), set_aside.stage(orphans)
     n_stored = facts.staged_rows(new_facts).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
     n_set_aside, n_lines = set_aside.staged_rows(new_set_aside).count(), lines.count()

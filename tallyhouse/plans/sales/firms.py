@@ -51,7 +51,8 @@ def match_names(customers: DataFrame) -> DataFrame:
     leading spelling itself, so typos never chain. Close means at most one typo in each word, codes
     with digits equal, and few typos for the length of the name; a common country or phone allows
     more. The leading spelling is that with the most accounts, and its least account gives the firm
-    its ``firm_id`` and ``firm_name``. ``relation`` is only_account, same_name, reworded or misspelt.
+    its ``firm_id`` and ``firm_name``. ``relation`` tells how each name relates to that one:
+    only_account, same_name, reworded or misspelt.
 
     No two names are compared unless one leads a key that the other shares.
     """
@@ -84,7 +85,12 @@ def match_names(customers: DataFrame) -> DataFrame:
         .otherwise("misspelt")
     )
     return join_lookup(members, firms, ["leader"]).select(
-        "customer_id", "company_name", "firm_id", "firm_name", "n_accounts", relation.alias("relation")
+        "customer_id",
+        "company_name",
+        "firm_id",
+        "firm_name",
+        "n_accounts",
+        relation.alias("relation"),
     )
 
 
@@ -100,7 +106,7 @@ def _with_component(accounts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_spellings(customers: DataFrame) -> DataFrame:
-    """Accounts with their plain ``name`` and an id for its ``spelling`` in any order and spacing."""
+    """Accounts with their plain ``name``, and one ``spelling`` id for any order and spacing."""
     digits = F.regexp_replace("phone", "[^0-9]", "")
     accounts = working_table(
         customers.select(
@@ -175,7 +181,7 @@ def _shared_keys(spellings: DataFrame) -> DataFrame:
     """Rows of ``(spelling, key)``, for keys of names with a word one typo apart in one context.
 
     A word's context is the other words of its name: once as written, and once each in its usual
-    form, which is the commonest word within a typo of it. The second lets several words be misspelt.
+    form, the commonest word within a typo of it. The second lets several words be misspelt.
     """
     uses = spellings.select("spelling", F.explode(F.split("name", " ")).alias("word"))
     uses = working_table(uses.distinct().withColumn("word_id", F.xxhash64("word")), "name-words")

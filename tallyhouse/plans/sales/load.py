@@ -38,7 +38,9 @@ def load_sales_tables(
 
 def control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact figures per column, to compare with those of the system that made the extracts."""
-    figures = [_figures_of(name, rows, field) for name, rows in tables.items() for field in rows.schema]
+    figures = [
+        _figures_of(name, rows, field) for name, rows in tables.items() for field in rows.schema
+    ]
     return reduce(DataFrame.unionByName, figures)
 
 

@@ -70,7 +70,9 @@ def sales_report(
     return report.call_sales_report(spark, threshold_days).stacked()
 
 
-def sales_report_sql_call(spark: SparkSession, data_dir: str, threshold_days: int = 10) -> DataFrame:
+def sales_report_sql_call(
+    spark: SparkSession, data_dir: str, threshold_days: int = 10
+) -> DataFrame:
     """Install the whole sales report as one SQL routine, and call it with a threshold.
 
     Analysts then get all three results from ``SELECT * FROM sales_report(threshold => 10)``.
@@ -363,7 +365,9 @@ def order_version_history(
     return versions.order_versions(table)
 
 
-def sales_fact_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_fact_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the wide, monthly sales table from the current orders and return its rows.
 
     Revenue reports on it need no joins and read only their months. Orphaned lines are set aside.

@@ -245,7 +245,8 @@ def shipping_survival(orders: DataFrame, as_of: date) -> DataFrame:
         orders.where(days >= 0)
         .groupBy("carrier", "ship_country", days.alias("days"))
         .agg(F.count_if(is_shipped).alias("n_shipped"), F.count_if(~is_shipped).alias("n_waiting"))
-        .select("carrier", "ship_country", "days", at_risk.alias("n_at_risk"), "n_shipped", "n_waiting")
+        .withColumn("n_at_risk", at_risk)
+        .select("carrier", "ship_country", "days", "n_at_risk", "n_shipped", "n_waiting")
         .withColumn("share_unshipped", F.product(unshipped).over(route.orderBy("days")))
     )
 

@@ -37,15 +37,17 @@ def extend_history(table: StoredTable, changes: DataFrame) -> None:
     Steps are numbered in ranges and meet their neighbours by number, not in a window, so an order
     with countless changes spreads over many tasks.
     """
-    arrived = changes.withColumns({"valid_from": F.col("changed_at"), "deleted": F.col("op") == "D"})
+    arrived = changes.withColumnRenamed("changed_at", "valid_from")
+    arrived = arrived.withColumn("deleted", F.col("op") == "D")
     stored = table.rows_for(changes.select("order_id").distinct())
     steps = _numbered(stored.select(*_STEP).union(arrived.select(*_STEP)).distinct())
 
-    state = F.when(~F.col("deleted"), F.struct(*_HEADER))
-    compared = _with_neighbour(steps, -1, state.alias("before"))
-    compared = working_table(compared.withColumn("idle", state.eqNullSafe(F.col("before"))), "steps")
     is_present = ~F.col("deleted")
-    effective = _numbered(compared.where("NOT idle").select(*_STEP), n_before=is_present.cast("int"))
+    state = F.when(is_present, F.struct(*_HEADER))
+    preceded = _with_neighbour(steps, -1, state.alias("before"))
+    is_idle = state.eqNullSafe(F.col("before"))
+    compared = working_table(preceded.select(*_STEP, is_idle.alias("idle")), "steps")
+    effective = _numbered(compared.where("NOT idle"), n_before=is_present.cast("int"))
     versions = _with_neighbour(effective, 1, F.col("valid_from").alias("valid_to")).withColumn(
         "version", F.when(is_present, F.col("n_before") + 1)
     )

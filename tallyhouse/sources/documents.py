@@ -152,8 +152,8 @@ def _last_value_per_key(parsed: Column) -> Column:
     def numbered(entry: Column, place: Column) -> Column:
         return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
 
-    def last_ones(by_key: Column) -> Column:
-        return F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+    def last_ones(ranked: Column) -> Column:
+        return F.filter(ranked, lambda one, i: ~one["key"].eqNullSafe(F.get(ranked, i + 1)["key"]))
 
     keys = F.map_keys(parsed)
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)

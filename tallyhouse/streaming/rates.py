@@ -96,7 +96,8 @@ def update_significant_moves(
         arrived = checkpointed(current_rates(batch))
         rates.merge_unless_older(arrived, "quote_id")
         last = last_rates.read()
-        known = arrived.withColumn("is_new", F.lit(True)).unionByName(last, allowMissingColumns=True)
+        new = arrived.withColumn("is_new", F.lit(True))
+        known = new.unionByName(last, allowMissingColumns=True)
         around = _rates_around_late_quotes(rates, arrived, last) if last_rates.exists() else last
         in_force = (
             known.unionByName(around, allowMissingColumns=True)

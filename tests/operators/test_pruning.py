@@ -18,7 +18,7 @@ def test_a_few_spans_hold_all_of_many_scattered_values(spark):
     assert len(spans) == 16 and ids.where(in_spans("id", spans)).count() == 3_000
 
 
-def test_the_filter_keeps_all_wanted_rows_and_few_others_or_more_when_it_is_full(spark, monkeypatch):
+def test_the_filter_keeps_all_wanted_rows_and_few_others_until_it_is_full(spark, monkeypatch):
     rows, wanted = spark.range(100_000), spark.range(0, 100_000, 20)
     roomy = maybe_among(rows, wanted, "id", 5_000)
     monkeypatch.setattr(pruning, "_MAX_FILTER_WORDS", 300)

@@ -25,7 +25,7 @@ def test_words_share_a_key_exactly_if_they_are_one_typo_apart(frame):
 
 def test_each_differing_word_must_be_one_typo_away(frame):
     never = float("inf")
-    costs = {"tea miller": 0, "miler tae": 2, "filler tea": 1.5, "fuller tea": never, "miller": never}
+    costs = {"tea miller": 0, "miler tae": 2, "filler tea": 1.5, "fuller tea": never, "tea": never}
     names = frame("name string", [(name,) for name in costs])
     cost = typo_cost(F.split("name", " "), F.lit(["miller", "tea"]))
     assert dict(rows_of(names.select("name", cost))) == costs

@@ -94,7 +94,13 @@ WORKED = {
     ),
     "rate_response_quarantine": (
         "response_id reason",
-        [(4, "bad_value"), (7, "no_rates"), (9, "bad_rates"), (10, "bad_date"), (11, "not_json_object")],
+        [
+            (4, "bad_value"),
+            (7, "no_rates"),
+            (9, "bad_rates"),
+            (10, "bad_date"),
+            (11, "not_json_object"),
+        ],
     ),
 }
 

@@ -78,7 +78,8 @@ def test_precision_and_recall_among_planted_near_misses(table):
             (f"{firm} other trade/0", f"{first} {second} catering"),
         ]
     matched = rows_of(match_names(table("customers", "customer_id company_name", accounts)))
-    pairs = [(a[0].split("/")[0] == b[0].split("/")[0], a[2] == b[2]) for a, b in combinations(matched, 2)]
+    firms = [(customer_id.split("/")[0], firm_id) for customer_id, _, firm_id, *_ in matched]
+    pairs = [(a[0] == b[0], a[1] == b[1]) for a, b in combinations(firms, 2)]
     n_right = pairs.count((True, True))
     assert n_right / (n_right + pairs.count((False, True))) >= 0.99
     assert n_right / (n_right + pairs.count((True, False))) >= 0.99
@@ -89,7 +90,8 @@ def test_planted_typos_are_found_without_lumping_firms_together(spark, table, me
     dice = random.Random(1)
     # A typo in a name that is misspelt already would be a chain, which must not match.
     sound = match_names(customers).where("relation != 'misspelt'")
-    originals = sorted(sound.where(F.col("company_name").rlike("^[A-Za-z]{6,} [A-Za-z]{4}")).collect())
+    is_plain = F.col("company_name").rlike("^[A-Za-z]{6,} [A-Za-z]{4}")
+    originals = sorted(sound.where(is_plain).collect())
     copies = []
     for customer in originals:
         name, at = customer.company_name, dice.randrange(5)

@@ -62,7 +62,13 @@ def market(data_folder):
         products=("product_id category_id", [(1, 1)]),
         customers=(
             "customer_id billing_currency feed_id",
-            [("E", "EUR", 1), ("U", "USD", None), ("D", "AED", 1), ("N", None, 1), ("X", "EUR", None)],
+            [
+                ("E", "EUR", 1),
+                ("U", "USD", None),
+                ("D", "AED", 1),
+                ("N", None, 1),
+                ("X", "EUR", None),
+            ],
         ),
         order_headers=(
             "order_id customer_id order_date shipped_date",
@@ -129,7 +135,10 @@ WORKED = {
     "rate_monthly_summary": (
         "feed_id = 1 AND currency = 'EUR'",
         "month n_days open_rate close_rate low_rate high_rate mean_rate n_significant",
-        [("2024-05-01", 1, 100, 100, 100, 100, 100, 0), ("2024-06-01", 4, 100.5, 99, 99, 110, 103, 3)],
+        [
+            ("2024-05-01", 1, 100, 100, 100, 100, 100, 0),
+            ("2024-06-01", 4, 100.5, 99, 99, 110, 103, 3),
+        ],
     ),
     "significant_move_streaks": (
         "true",
@@ -185,14 +194,15 @@ def test_reports_on_the_quotes(spark, market, name):
     assert_worked_rows(ENTRY_POINTS[name](spark, market).where(shown), *expected)
 
 
-def test_merged_rates_survive_a_stop_a_repeat_and_a_late_older_response(spark, table, frame, tmp_path):
+def test_merged_rates_survive_a_stop_a_repeat_and_a_late_response(spark, table, frame, tmp_path):
     stored = archive.current_rate_table(spark, str(tmp_path))
     quotes = [(n, 1, code, "2024-06-28", 1) for n, code in enumerate(["EUR", "GBP", "INR"])]
     archive.store_rates(stored, table("rate_history", QUOTE, quotes))
 
     def merged(response_id: int, **rates: float):
         rows = [(1, code, "2024-06-28", rate, response_id) for code, rate in rates.items()]
-        return archive.merge_rates(stored, frame(stored.schema, rows)), "currency rate old_rate action"
+        result = archive.merge_rates(stored, frame(stored.schema, rows))
+        return result, "currency rate old_rate action"
 
     with power_cut(), pytest.raises(OSError):
         merged(2, EUR=3, BRL=5)
@@ -205,10 +215,11 @@ def test_merged_rates_survive_a_stop_a_repeat_and_a_late_older_response(spark, t
         assert_worked_rows(*merged(2, EUR=3, GBP=1, BRL=5), expected)
     kept = [("EUR", 3, 3, "kept"), ("GBP", 1, 1, "kept"), ("BRL", 5, 5, "kept")]
     assert_worked_rows(*merged(1, EUR=2, GBP=2, INR=2), [*kept, ("INR", 2, 1, "updated")])
-    assert_worked_rows(stored.read(), "currency rate", [("EUR", 3), ("GBP", 1), ("BRL", 5), ("INR", 2)])
+    final = [("EUR", 3), ("GBP", 1), ("BRL", 5), ("INR", 2)]
+    assert_worked_rows(stored.read(), "currency rate", final)
 
 
-def test_value_at_risk_sees_offsetting_currencies_and_ignores_faults_and_the_future(spark, data_folder):
+def test_risk_sees_offsetting_currencies_and_ignores_faults_and_the_future(spark, data_folder):
     # A dollar's worth of EUR loses 20% and then 50%. GBP gains 25% and 100% on the same days.
     paths = {"EUR": [1, 1, 1.25, 1.25, 2.5, 4], "GBP": [2.5, 2.5, 2, 2, 1, 1]}
     faults = {(3, "EUR", 1): 2, (2, "EUR", 3): 10}
@@ -218,14 +229,17 @@ def test_value_at_risk_sees_offsetting_currencies_and_ignores_faults_and_the_fut
         for code, path in paths.items()
         for n, rate in enumerate(path)
     ]
+    terms = [("A", "EUR", 1), ("B", "EUR", 2), ("C", "GBP", 2)]
+    orders = [(n, customer_id, "2024-06-30") for n, customer_id in enumerate("ABC")]
     data_dir = data_folder(
         rate_history=(QUOTE, quotes),
-        customers=("customer_id billing_currency feed_id", [("A", "EUR", 1), ("B", "EUR", 2), ("C", "GBP", 2)]),
-        order_headers=("order_id customer_id order_date", [(n, code, "2024-06-30") for n, code in enumerate("ABC")]),
+        customers=("customer_id billing_currency feed_id", terms),
+        order_headers=("order_id customer_id order_date", orders),
         order_details=(LINE, [(n, 1, 100, 1, 0) for n in range(3)]),
     )
     assert_worked_rows(
         ENTRY_POINTS["open_order_value_at_risk"](spark, data_dir, horizon_days=1, confidence=0.75),
-        "feed_id n_orders exposure_usd n_scenarios value_at_risk expected_shortfall worst_loss worst_day",
+        "feed_id n_orders exposure_usd n_scenarios "
+        "value_at_risk expected_shortfall worst_loss worst_day",
         [(1, 1, 100, 4, 20, 35, 50, "2024-06-30"), (2, 2, 200, 4, 0, 0, 0, "2024-06-29")],
     )

@@ -80,7 +80,11 @@ WORKED = {
     ),
     "top_products_per_category": (
         "category_name rank product_id revenue share",
-        [("Tea", 1, 11, 40, 40 / 64.01), ("Tea", 2, 10, 24.01, 24.01 / 64.01), (None, 1, 12, -6, 1)],
+        [
+            ("Tea", 1, 11, 40, 40 / 64.01),
+            ("Tea", 2, 10, 24.01, 24.01 / 64.01),
+            (None, 1, 12, -6, 1),
+        ],
     ),
     "category_revenue_monthly_change": (
         "category_name month revenue previous_revenue pct_change",
@@ -196,7 +200,9 @@ def test_reports_on_the_order_book(spark, book, name):
     assert_worked_rows(getattr(queries, name)(spark, book), *WORKED[name])
 
 
-@pytest.mark.parametrize("argument, delayed", [("", [5, 8, 1]), ("-2", [5, 8, 1, 2, 3]), ("NULL", [])])
+@pytest.mark.parametrize(
+    "argument, delayed", [("", [5, 8, 1]), ("-2", [5, 8, 1, 2, 3]), ("NULL", [])]
+)
 def test_the_threshold_of_the_sql_call_affects_only_the_delays(spark, book, argument, delayed):
     queries.sales_report_sql_call(spark, book)
     report = spark.sql(f"SELECT * FROM sales_report({argument}) ORDER BY result_set, rank")
@@ -226,7 +232,11 @@ def test_the_bridge_splits_a_change_into_its_four_effects(spark, data_folder):
     assert_worked_rows(
         queries.category_revenue_bridge(spark, data_dir),
         "month previous_revenue revenue volume_effect price_effect discount_effect range_effect",
-        [(JAN, 0, 17, 0, 0, 0, 17), (FEB, 17, 914, 999.99, 202.01, -303, -2), (APR, 0, -4, 0, 0, 0, -4)],
+        [
+            (JAN, 0, 17, 0, 0, 0, 17),
+            (FEB, 17, 914, 999.99, 202.01, -303, -2),
+            (APR, 0, -4, 0, 0, 0, -4),
+        ],
     )
 
 
@@ -249,8 +259,10 @@ def test_pairs_are_exact_however_many_orders_count_as_huge(table, min_support, h
     lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
     n = Counter(product for _, product in lines)
     both = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    frequent = [(*pair, k) for pair, k in both.items() if k >= min_support]
+    details = table("order_details", "order_id product_id", lines * 2)
     assert_worked_rows(
-        product_pairs(table("order_details", "order_id product_id", lines * 2), min_support, huge_above),
+        product_pairs(details, min_support, huge_above),
         "product_a product_b n_both n_a n_b lift",
-        [(a, b, k, n[a], n[b], k * 35 / (n[a] * n[b])) for (a, b), k in both.items() if k >= min_support],
+        [(a, b, k, n[a], n[b], k * 35 / (n[a] * n[b])) for a, b, k in frequent],
     )

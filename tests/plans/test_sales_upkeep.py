@@ -66,10 +66,11 @@ def test_a_customer_whose_only_order_moves_away_leaves_the_table(spark, table, t
 
 def test_values_follow_orders_that_leave_and_return(spark, table, tmp_path):
     orders = [(1, "A", "2024-01-01"), (2, "A", "2024-02-01"), (3, "A", "2024-03-01")]
+    lines = [(1, None, 1, 0), (3, 5, 1, 0)]
     book = (
         table("customers", "customer_id", [("A",)]),
         table("order_headers", "order_id customer_id order_date", orders),
-        table("order_details", "order_id unit_price quantity discount", [(1, None, 1, 0), (3, 5, 1, 0)]),
+        table("order_details", "order_id unit_price quantity discount", lines),
     )
     log = [(1, "D", 3, None, None), (2, "D", 1, None, None), (3, "I", 3, "A", "2023-12-24")]
     expected = [[("A", None, "2024-01-01")], [], [("A", 5, "2023-12-24")]]
@@ -78,7 +79,8 @@ def test_values_follow_orders_that_leave_and_return(spark, table, tmp_path):
     for n, rows in enumerate(expected, start=1):
         so_far = table("order_changes", "change_id op order_id customer_id order_date", log[:n])
         changes.refresh_customer_values(stored, *book, so_far)
-        assert_worked_rows(stored.read(), "customer_id lifetime_order_value most_recent_order_date", rows)
+        shown = "customer_id lifetime_order_value most_recent_order_date"
+        assert_worked_rows(stored.read(), shown, rows)
 
 
 def test_the_history_is_the_same_for_any_batches_in_any_order(spark, awkward_dir, tmp_path):
@@ -97,11 +99,14 @@ def test_a_late_change_gives_effect_to_one_that_had_none(spark, table, tmp_path)
     first, second, third, fourth = (f"2024-07-0{day} 00:00:00" for day in range(1, 5))
 
     def history_after(*log):
-        versions.extend_history(stored, table("order_changes", "change_id op changed_at order_id carrier", log))
+        batch = table("order_changes", "change_id op changed_at order_id carrier", log)
+        versions.extend_history(stored, batch)
         return versions.order_versions(stored), "version carrier change_id valid_from valid_to"
 
     punctual = [(2, "U", second, 1, "Fast"), (3, "D", third, 1, None), (4, "I", fourth, 1, "Fast")]
-    assert_worked_rows(*history_after(*punctual), [(1, "Fast", None, None, third), (2, "Fast", 4, fourth, None)])
+    assert_worked_rows(
+        *history_after(*punctual), [(1, "Fast", None, None, third), (2, "Fast", 4, fourth, None)]
+    )
     assert_worked_rows(
         *history_after((1, "U", first, 1, None)),
         [
@@ -126,7 +131,8 @@ def test_facts_are_replaced_only_by_a_whole_build_that_adds_up(spark, table, tmp
         build((1, None), (1, None))
     with power_cut(), pytest.raises(OSError):
         build((3, None))
-    assert_worked_rows(stored.read(), "order_id month n_lines", [(1, "2024-02-01", 2), (2, None, 1)])
+    first_build = [(1, "2024-02-01", 2), (2, None, 1)]
+    assert_worked_rows(stored.read(), "order_id month n_lines", first_build)
     assert_worked_rows(facts.set_aside_table(spark, str(tmp_path)).read(), "order_id", [(3,)])
     assert list(tmp_path.glob("sales/*/month=2024-02-01"))
     assert_worked_rows(build((3, None)).read(), "order_id", [(3,)])

@@ -29,7 +29,8 @@ def test_awkward_values_survive_the_way_out_and_back(spark, frame, tmp_path, lin
     if line_end == "\n":
         write_extract(original, str(tmp_path / "extract"))
     else:
-        lines = [",".join(map(csv_field, row)) + line_end for row in [original.columns, *original.collect()]]
+        records = [original.columns, *original.collect()]
+        lines = [",".join(map(csv_field, record)) + line_end for record in records]
         (tmp_path / "extract").write_bytes("".join(lines).encode())
 
     loaded = read_extract(spark, str(tmp_path / "extract"), SCHEMA)

@@ -124,8 +124,9 @@ def test_no_body_is_part_of_a_shuffle_key(spark, small_dir, name):
     assert "Exchange" in plans and not re.search("Exchange .*body", plans)
 
 
-def test_a_selection_beyond_the_size_of_its_filter_is_still_filtered(spark, medium_dir, monkeypatch):
+def test_a_selection_too_large_for_its_filter_is_still_filtered(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(pruning, "_MAX_FILTER_WORDS", 8)
     overdue = ENTRY_POINTS["overdue_open_orders"](spark, medium_dir)
-    assert re.search(r"(?s)partial_sum.*BroadcastHashJoin .*_word.*order_details", final_plan(overdue))
+    plan = final_plan(overdue)
+    assert re.search(r"(?s)partial_sum.*BroadcastHashJoin .*_word.*order_details", plan)
     assert_matches_sql(overdue, statement("overdue_open_orders"), medium_dir)

@@ -7,7 +7,9 @@ import pytest
 from tallyhouse.catalog import ENTRY_POINTS
 from tests.support import assert_same_rows
 
-STORING = [name for name, job in ENTRY_POINTS.items() if "output_dir" in inspect.signature(job).parameters]
+STORING = [
+    name for name, job in ENTRY_POINTS.items() if "output_dir" in inspect.signature(job).parameters
+]
 
 
 @pytest.mark.parametrize("name", STORING)
