@@ -70,7 +70,7 @@ def write_archives(
     """Write one record per row into a new ``folder``; give each ``archive`` and its ``n_records``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the
-    response and the others revisit it. Copies are found from digests; no html moves for that.
+    response and the others revisit it. Copies are found from their digests alone.
 
     Null html is an empty payload, and a long one is written whole. A null url is written as
     ``about:blank``; spaces and control characters in urls are percent-encoded. A null id is left
