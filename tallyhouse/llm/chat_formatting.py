@@ -78,8 +78,9 @@ def format_conversations(
 
     A null role or text is empty. Turns are ordered by number, nulls last, and ties by role and
     text; repeated rows are all turns. Rows with a null id form one conversation. Long texts stay
-    whole, further columns are ignored, and no rows give no rows. A template that drops or repeats
-    a turn's text, or that needs distant turns to render a long conversation, fails the job.
+    whole, further columns are ignored, and no rows give no rows. A text that the template holds
+    back, as some do with a system prompt, gets an empty span. If there is something to learn in it,
+    the job fails, as it does if the template needs distant turns to render a long conversation.
     """
     id_type = to_arrow_type(conversations.schema[settings.id_col].dataType)
     schema = pa.schema({settings.id_col: id_type, **_PIECE})
@@ -94,12 +95,14 @@ def locate_turns(
     before = template(turns[:n_context]) if n_context else ""
     pieces, origin = [], len(before)
     for place in range(n_context, len(turns)):
-        role = turns[place].role
+        role, text = turns[place]
         now = template(turns[: place + 1])
         probed = template([*turns[:place], Turn(role, _PROBE)])
         head, found, tail = probed.rpartition(_PROBE)
         if not (found and now.startswith(head) and now.endswith(tail, len(head))):
-            raise ValueError(f"The template does not show the text of a {role!r} turn in one place")
+            if text.strip() and role in loss_roles:
+                raise ValueError(f"The template does not show the text of a turn by {role!r} once")
+            head, tail = now, ""
 
         is_rewritten = not now.startswith(before)
         start = _common_length(before, head) if is_rewritten else len(before)

@@ -73,9 +73,13 @@ def test_rewritten_history_is_flagged_and_every_reply_is_still_learned_once():
     assert trained_on(pieces) == ["(hmm) hi", "(well) bye"]
 
 
-def test_a_template_that_drops_a_text_is_refused():
+def test_a_template_may_hold_a_prompt_back_but_not_drop_a_reply():
+    def in_pairs(turns):
+        return "".join(f"Q {q.text} A {a.text}\n" for q, a in zip(turns[::2], turns[1::2]))
+
+    assert trained_on(locate_turns(in_pairs, TALK, 0, ["assistant"])) == ["(hmm) hi", "(well) bye"]
     with pytest.raises(ValueError, match="does not show the text"):
-        locate_turns(lambda turns: "." * len(turns), TALK, 0, [])
+        locate_turns(lambda turns: "." * len(turns), TALK, 0, ["assistant"])
 
 
 def test_odd_and_long_conversations_read_back_whole(frame):
