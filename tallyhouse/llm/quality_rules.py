@@ -59,7 +59,7 @@ PROSE_RULES = (
     Rule("letterless_words", "n_letterless_words", "n_words", (0, 0.1), (0, 0.25)),
     Rule("sentence_ends", "n_sentence_ends", "n_words", (0.02, 0.3), (0.005, 0.6)),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", (0, 0.1), (0, 0.4)),
-    Rule("repeated_windows", "n_repeat_words", "n_words", (0, 0.05), (0, 0.25)),
+    Rule("repeated_windows", "n_repeat_words", "n_words", (0, 0.05), (0, MAX_REPEAT_PCT / 100)),
     Rule("echoed_words", "n_echo_words", "n_words", (0, 0.05), (0, 0.2)),
     Rule("vocabulary", "ln(n_distinct_words)", "ln(n_words)", (0.85, 1), (0.7, math.inf)),
 )
