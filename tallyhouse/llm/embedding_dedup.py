@@ -22,13 +22,14 @@ from pyspark.sql.types import FloatType
 
 from tallyhouse.llm.classes import unite, with_component_ids
 from tallyhouse.llm.columns import named
-from tallyhouse.llm.subspace_cells import Cut, Subspaces, grow_tree, visits, within_unit_range
+from tallyhouse.llm.subspace_cells import Cut, Subspaces, are_within, cosines, grow_tree, visits
 from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.sources.workspace import working_table
 
-# The cells are laid out from a sample of this many numbers. It affects the balance only.
-_SAMPLED_NUMBERS = 2_000_000
-_GUESTS_AT_ONCE, _VERIFIED_NUMBERS_AT_ONCE = 128, 1 << 18
+# The cells are laid out from a sample of this many vectors per cell, up to this many numbers in
+# all. It affects the balance only.
+_SAMPLED_PER_CELL, _MAX_SAMPLED_NUMBERS = 128, 2_000_000
+_POINTS_AT_ONCE = 128
 
 _FOUND = "a bigint, b bigint, n_links bigint"
 
@@ -104,8 +105,9 @@ def _pigeonhole_join(
     """Rows that join node ``a`` to the class of ``b`` and credit it with ``n_links`` more links."""
     nodes = nodes.where(F.size("vector") == n_dims).withColumn("salt", F.xxhash64("vector"))
     subspaces = Subspaces.of(n_dims, settings.block_dims, settings.min_cosine, settings.seed)
-    n_sampled = max(1, _SAMPLED_NUMBERS // n_dims)
-    sampled = nodes.select("vector").sample(min(1.0, n_sampled / n_nodes), settings.seed).toArrow()
+    affordable = _MAX_SAMPLED_NUMBERS / (n_dims * n_nodes)
+    share = min(1.0, _SAMPLED_PER_CELL / settings.cell_size, affordable)
+    sampled = nodes.select("vector").sample(share, settings.seed).toArrow()
     sample = subspaces.coordinates(_matrix(sampled["vector"].combine_chunks(), n_dims))
     trees = [grow_tree(sample[:, block], n_nodes, settings.cell_size) for block in subspaces.blocks]
     point = np.dtype(
@@ -166,77 +168,91 @@ def _cell_links(
 
 
 class _Cell:
-    """The points at home in one cell of one block, with the links found for them so far."""
+    """The points at home in one cell of one block, with the links found for them so far.
+
+    Pairs exist only as small matrices of truth values, so a dense cluster is never listed.
+    """
 
     def __init__(
         self, points: np.ndarray, subspaces: Subspaces, block: int, min_cosine: float
     ) -> None:
-        self._subspaces, self._block, self._min_cosine = subspaces, block, min_cosine
-        self._axes = subspaces.blocks[block]
+        budgets = list(zip(subspaces.blocks, subspaces.squared_radii))
+        self._earlier_blocks, (self._axes, self._squared_radius) = budgets[:block], budgets[block]
+        self._whole_budget, self._min_cosine = sum(subspaces.squared_radii), min_cosine
         self._points = self._along_first_axis(points)
-        self._part = self._points["coordinates"][:, self._axes].astype(np.float32)
-        self._with_half_squares = np.column_stack([self._part, -(self._part**2).sum(axis=1) / 2])
+        self._coordinates = self._points["coordinates"].astype(np.float32)
+        self._part = np.asfortranarray(self._coordinates[:, self._axes])
         self._roots = np.arange(len(points))
         self._n_links = np.zeros(len(points), np.int64)
 
     def receive(self, guests: np.ndarray) -> pa.RecordBatch:
         """Link guests to the cell's points, and give one row for each guest that has a link."""
         guests = self._along_first_axis(guests)
-        n_links, partners = np.zeros((2, len(guests)), np.int64)
-        for guest, own in self._links(guests, among_own=False):
-            np.add.at(n_links, guest, self._points["copies"][own])
-            np.add.at(self._n_links, own, guests["copies"][guest])
-            partners[guest] = own
-            unite(self._roots, own, partners[guest])
+        n_links, partners = self._meet(guests, among_own=False)
         return self._rows(guests, partners, n_links)
 
     def close(self) -> pa.RecordBatch:
         """Link the cell's points to each other, and give one row for each that has any link."""
-        for earlier, later in self._links(self._points, among_own=True):
-            np.add.at(self._n_links, earlier, self._points["copies"][later])
-            np.add.at(self._n_links, later, self._points["copies"][earlier])
-            unite(self._roots, earlier, later)
-        return self._rows(self._points, self._roots, self._n_links)
-
-    def _links(self, others: np.ndarray, among_own: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        step = max(1, _VERIFIED_NUMBERS_AT_ONCE // len(self._subspaces.rotation))
-        for pairs in self._in_range(others, among_own):
-            for start in range(0, pairs.shape[1], step):
-                yield self._verified(others, *pairs[:, start : start + step])
-
-    def _in_range(self, others: np.ndarray, among_own: bool) -> Iterator[np.ndarray]:
-        """Sweep along one axis for the pairs (other, own) that are within the block's radius."""
-        squared_radius = self._subspaces.squared_radii[self._block]
-        reach = squared_radius**0.5 + 1
-        for start in range(0, len(others), _GUESTS_AT_ONCE):
-            strip = others["coordinates"][start : start + _GUESTS_AT_ONCE, self._axes]
-            strip = np.column_stack([strip, np.ones(len(strip))]).astype(np.float32)
-            low, high = self._part[:, 0].searchsorted([strip[0, 0] - reach, strip[-1, 0] + reach])
-            low = start if among_own else low
-            least = ((strip[:, :-1] ** 2).sum(axis=1, keepdims=True) - squared_radius) / 2
-            near = np.flatnonzero(strip @ self._with_half_squares[low:high].T >= least)
-            pairs = np.stack(np.divmod(near, max(1, high - low))) + [[start], [low]]
-            yield pairs[:, pairs[0] < pairs[1]] if among_own else pairs
-
-    def _verified(self, others: np.ndarray, other: np.ndarray, own: np.ndarray) -> tuple:
-        """Of candidate pairs, those that no earlier block has found and whose cosine suffices."""
-        for axes, limit in zip(self._subspaces.blocks[: self._block], self._subspaces.squared_radii):
-            gaps = others["coordinates"][other, axes] - self._points["coordinates"][own, axes]
-            is_new = np.einsum("ij,ij->i", gaps, gaps, dtype=np.int32) > limit
-            other, own = other[is_new], own[is_new]
-        a, b = map(within_unit_range, (others["vector"][other], self._points["vector"][own]))
-        ab, aa, bb = (np.einsum("ij,ij->i", *factors) for factors in ((a, b), (a, a), (b, b)))
-        is_link = ab / np.sqrt(aa * bb) >= self._min_cosine
-        return other[is_link], own[is_link]
+        n_links, partners = self._meet(self._points, among_own=True)
+        unite(self._roots, np.flatnonzero(n_links), partners[n_links > 0])
+        return self._rows(self._points, self._roots, self._n_links + n_links)
+
+    def _meet(self, others: np.ndarray, among_own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Credit the cell's points with their links. Give the others' counts and a partner each."""
+        n_links, partners = np.zeros((2, len(others)), np.int64)
+        for start in range(0, len(others), _POINTS_AT_ONCE):
+            strip = slice(start, start + _POINTS_AT_ONCE)
+            linked, own = self._links(others[strip], start if among_own else None)
+            if len(own):
+                n_links[strip] = np.einsum("ij,j->i", linked, self._points["copies"][own])
+                self._n_links[own] += np.einsum("ij,i->j", linked, others["copies"][strip])
+                partners[strip] = own[linked.argmax(axis=1)]
+                self._unite_through(linked, partners[strip], own)
+        return n_links, partners
+
+    def _links(self, strip: np.ndarray, own_start: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The links of a strip that this block is the first to find, and their columns' places."""
+        coordinates = strip["coordinates"].astype(np.float32)
+        part, reach = coordinates[:, self._axes], self._squared_radius**0.5 + 1
+        low, high = self._part[:, 0].searchsorted([part[0, 0] - reach, part[-1, 0] + reach])
+        low = low if own_start is None else own_start
+        near = are_within(part, self._part[low:high], self._squared_radius)
+        if own_start is not None:
+            near[:, : len(strip)] = np.triu(near[:, : len(strip)], 1)
+
+        near, own = _narrowed(near, np.arange(low, high))
+        in_budget = are_within(coordinates, self._coordinates[own], self._whole_budget)
+        near, own = _narrowed(near & in_budget, own)
+        for axes, limit in self._earlier_blocks:
+            if len(own):
+                is_found = are_within(coordinates[:, axes], self._coordinates[own, axes], limit)
+                near, own = _narrowed(near & ~is_found, own)
+        if len(own):
+            near &= cosines(strip["vector"], self._points["vector"][own]) >= self._min_cosine
+        return _narrowed(near, own)
+
+    def _unite_through(self, linked: np.ndarray, partners: np.ndarray, own: np.ndarray) -> None:
+        """Put all the cell's points that one other point links to in the class of its partner."""
+        roots = self._roots
+        while (apart := linked & (roots[partners, None] != roots[own])).any():
+            columns = apart.any(axis=0)
+            unite(roots, own[columns], partners[apart[:, columns].argmax(axis=0)])
 
     def _along_first_axis(self, points: np.ndarray) -> np.ndarray:
         return points[points["coordinates"][:, self._axes.start].argsort()]
 
-    def _rows(self, points: np.ndarray, partners: np.ndarray, n_links: np.ndarray):
+    def _rows(
+        self, points: np.ndarray, partners: np.ndarray, n_links: np.ndarray
+    ) -> pa.RecordBatch:
         linked = n_links > 0
         ends = points["node"][linked], self._points["node"][partners[linked]]
         return pa.record_batch([*ends, n_links[linked]], ["a", "b", "n_links"])
 
 
+def _narrowed(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    used = np.flatnonzero(pairs.any(axis=0))
+    return pairs.take(used, axis=1), places[used]
+
+
 def _matrix(vectors: pa.ListArray, n_dims: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, n_dims)

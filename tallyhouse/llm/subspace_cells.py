@@ -60,6 +60,19 @@ def within_unit_range(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
+def are_within(a: np.ndarray, b: np.ndarray, squared_radius: int) -> np.ndarray:
+    """For each row of ``a`` and each of ``b``, coordinates as floats, whether they are in range."""
+    a_squared, b_squared = (np.einsum("ij,ij->i", rows, rows) for rows in (a, b))
+    products = np.column_stack([a, np.ones_like(a_squared)]) @ np.vstack([b.T, b_squared / -2])
+    return products >= (a_squared[:, None] - squared_radius) / 2
+
+
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of ``a`` with each of ``b``, in double precision."""
+    a, b = within_unit_range(a), within_unit_range(b)
+    return a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
+
+
 def grow_tree(sample: np.ndarray, n_points: int, cell_size: int) -> Cut | range:
     """Halve the space at medians of ``sample`` until cells hold about ``cell_size`` points or less.
 
