@@ -54,27 +54,34 @@ def with_global_rank(
     return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)
 
 
-def with_lazy_rank(rows: DataFrame, lead: Column, unique_id: str) -> DataFrame:
-    """Add a ``rank`` from 1 by ``lead``, which has few different values, and then by a unique id.
+def with_lazy_rank(rows: DataFrame, highest_first: str, unique_id: str) -> DataFrame:
+    """Add a ``rank`` from 1 by a never-null column with few values, and then by a unique id.
 
     Unlike :func:`with_global_rank` this stores nothing, so it can stand in a view. Rows are
-    numbered within blocks of consecutive ids. Blocks are placed within ever coarser ones, so no
-    window holds more than a few million rows however the ids are spread.
+    numbered within blocks of consecutive ids, and a second, narrow pass counts the blocks. No
+    window holds more than a few million rows, however the ids are spread.
     """
-    levels = {"_lead": lead} | {f"_block_{n}": F.shiftright(unique_id, n) for n in (44, 22)}
-    blocked = rows.withColumns(levels)
-
-    def placed(sizes: DataFrame, names: list[str]) -> DataFrame:
-        *outer, inner = names
-        so_far = F.sum("_n").over(Window.partitionBy(*outer).orderBy(inner))
-        within = sizes.select(*names, (so_far - F.col("_n")).alias("_before"))
-        if not outer:
-            return within
-        coarser = placed(sizes.groupBy(*outer).agg(F.sum("_n").alias("_n")), outer)
-        shifted = within.join(coarser.withColumnRenamed("_before", "_shift"), outer)
-        return shifted.select(*names, (F.col("_before") + F.col("_shift")).alias("_before"))
-
-    starts = placed(blocked.groupBy(*levels).agg(F.count("*").alias("_n")), list(levels))
+    blocks = {f"_block_{bits}": -F.shiftright(unique_id, bits) for bits in (44, 22)}
+    levels, blocked = [highest_first, *blocks], rows.withColumns(blocks)
+    sizes = blocked.groupBy(*levels).agg(F.count("*").alias("_n"))
+    starts = _with_rows_before(sizes, levels, len(levels), "_n").select(*levels, "_n_before")
     place = F.row_number().over(Window.partitionBy(*levels).orderBy(unique_id))
-    ranked = blocked.withColumn("_place", place).join(starts, list(levels))
-    return ranked.select(*rows.columns, (F.col("_before") + F.col("_place")).alias("rank"))
+    ranked = blocked.withColumn("_place", place).join(starts, levels)
+    return ranked.select(*rows.columns, (F.col("_n_before") + F.col("_place")).alias("rank"))
+
+
+def _with_rows_before(blocks: DataFrame, levels: list[str], depth: int, size: str) -> DataFrame:
+    """Sum ``size`` over all higher blocks, level by level and without reading ``blocks`` twice.
+
+    The first block of each group takes the group's total to the next level and brings back what
+    lies before the group. The others have no size there and wait in windows of their own.
+    """
+    *outer, inner = levels[:depth]
+    n, before, total = F.col(size), f"{size}_before", f"{size}_total"
+    peers = Window.partitionBy(*outer, F.when(n.isNull(), F.struct(*levels)))
+    placed = blocks.withColumn(before, F.sum(n).over(peers.orderBy(F.desc(inner))) - n)
+    if not outer:
+        return placed
+    placed = placed.withColumn(total, F.when(F.col(before) == 0, F.sum(n).over(peers)))
+    placed = _with_rows_before(placed, levels, depth - 1, total)
+    return placed.withColumn(before, F.col(before) + F.max(f"{total}_before").over(peers))

@@ -65,7 +65,7 @@ def install_stacked_report(spark: SparkSession) -> None:
     """Install or replace ``sales_report(threshold)``: all three installed results in one call."""
     by_category, top, shipped = (spark.table(f"{name}_source") for name in SalesReport._fields)
     # The worst delays come first, so the threshold only decides where the one ranking ends.
-    ranked = with_lazy_rank(shipped, -F.col("days_to_ship"), "order_id")
+    ranked = with_lazy_rank(shipped, "days_to_ship", "order_id")
     stacked = _stacked(by_category, top, ranked.withColumn("shipment_status", F.lit("DELAYED")))
     stacked.createOrReplaceTempView("sales_report_source")
     spark.sql(f"""

@@ -73,5 +73,5 @@ def test_frequent_values_keep_their_bounds_in_any_order(frame, frequent_first):
 def test_the_lazy_rank_is_right_for_dense_sparse_and_negative_ids(spark):
     spread = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).otherwise(F.col("id") * 100_000)
     rows = spark.range(2_000).select((F.col("id") % 3).alias("lead"), spread.alias("id"))
-    ranked = sorted(with_lazy_rank(rows, F.col("lead"), "id").collect())
+    ranked = with_lazy_rank(rows, "lead", "id").orderBy(F.desc("lead"), "id").collect()
     assert [row.rank for row in ranked] == list(range(1, 2_001))
