@@ -130,7 +130,7 @@ def run_daily_report(
 
     outputs = [
         lambda: render.write_csv_reports(report, reports_dir),
-        lambda: render.write_console_pages(render.console_lines(report), pages_dir),
+        lambda: render.write_console_pages(report, pages_dir),
         log_and_tally,
     ]
     *_, tally = side_by_side(responses.sparkSession, lambda write: write(), outputs)

@@ -78,9 +78,9 @@ def currency_report_console(
     This is the form for people, with stars on the significant moves. A rerun replaces its dates.
     """
     rows = report.report_rows(_runs(spark, data_dir, config, run_date), config)
-    lines = render.console_lines(working_table(rows, "currency-report-rows"))
-    render.write_console_pages(lines, output_dir or new_folder(spark, "currency-report-pages"))
-    return lines
+    rows = working_table(rows, "currency-report-rows")
+    render.write_console_pages(rows, output_dir or new_folder(spark, "currency-report-pages"))
+    return render.console_lines(rows)
 
 
 def currency_report_backfill(

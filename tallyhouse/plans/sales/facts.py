@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_to_ship, month_of
-from tallyhouse.operators.lookup import HotKeys, join_lookup
-from tallyhouse.plans.sales.lines import line_totals
+from tallyhouse.operators.lookup import HotKeys, join_lookup, join_summary
+from tallyhouse.plans.sales.lines import likely_lines_of, line_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import working_table
@@ -52,11 +52,16 @@ def build_sales_facts(
     )
     hot = HotKeys(lines, ["product_id"], ["order_id"])
     catalogue = join_lookup(products, categories, ["category_id"], "left")
-    sold = line_totals(lines, "order_id", "product_id")
-    sold = join_lookup(sold, catalogue, ["product_id"], "left", hot)
-    placed = join_lookup(current, customers, ["customer_id"], "left")
-    rows = join_lookup(sold, placed, ["order_id"], origin=hot).hint("rebalance", "month")
-    orphans = join_lookup(lines, current, ["order_id"], "left_anti", hot)
+    catalogued = join_lookup(lines, catalogue, ["product_id"], "left", hot)
+    described = join_lookup(current, customers, ["customer_id"], "left")
+    # An order seldom repeats a product, so the lines are summed where their join has left them.
+    placed = join_lookup(catalogued, described, ["order_id"], origin=hot)
+    keys = [*current.columns, "company_name", "country", "product_id", "category_name"]
+    rows = line_totals(placed, *keys).hint("rebalance", "month")
+
+    unknown = lines.select("order_id").distinct().join(current, "order_id", "left_anti")
+    unknown = working_table(unknown, "unknown-orders")
+    orphans = join_summary(likely_lines_of(unknown, lines), unknown, ["order_id"])
 
     spark = lines.sparkSession
     facts, set_aside = fact_table(spark, folder), set_aside_table(spark, folder)

@@ -29,13 +29,18 @@ def orders_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner")
 
 
 def selection_with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """The same for a selection of orders, without summing more lines than need be.
+    """The same for a selection of orders, without summing more lines than need be."""
+    return orders_with_totals(orders, likely_lines_of(orders, lines), how)
+
+
+def likely_lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """All lines of a selection of orders, and few others, found without a shuffle of the lines.
 
     Ids roughly follow time, so the lines of a period lie in few files and the others are skipped.
-    Within those files, a Bloom filter drops the lines of other orders before they are shuffled.
+    Within those files, a Bloom filter drops the lines of other orders.
     """
     nearby = lines.where(in_spans("order_id", spans_of(orders, "order_id")))
-    return orders_with_totals(orders, maybe_among(nearby, orders, "order_id", orders.count()), how)
+    return maybe_among(nearby, orders, "order_id", orders.count())
 
 
 def products_with_totals(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
