@@ -10,6 +10,7 @@ import re
 import struct
 from functools import lru_cache
 from itertools import pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -21,8 +22,10 @@ from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOW
 # Together the caches of a task stay below about 100 MB.
 _CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 200_000, 150_000, 64
 
-# A word with the spaces before it. Most vocabularies have no piece that spans two such words.
-_WORD = re.compile(r" *[^ \n]+|\n| +")
+# Texts are cut before spaces, around line feeds and between a plain word and its comma or full
+# stop, provided that no piece spans such a cut. The words then repeat, and are encoded once.
+_WORD = re.compile(r" *(?:[^ \n.,]+(?<=[a-z])(?=[ .,])|[^ \n]+)|\n| +")
+_CUT = re.compile(r"[^ ] |.\n|\n.|[a-z][.,]", re.DOTALL)
 
 # No UTF-8 text has this byte, so it can stand for a control token while the bytes are decoded.
 _CONTROL_BYTE = b"\xff"
@@ -41,7 +44,7 @@ class PieceEncoder:
         self._byte_ids = {_byte_of(name): struct.pack("=i", i) for name, i in by_kind[BYTE].items()}
         self._shorter = {piece: self._longest_proper_prefix(piece) for piece in self._scores}
         self._prefix = " " if model.dummy_prefix else ""
-        self._splits_words = all(map(_WORD.fullmatch, self._scores))
+        self._splits_words = not any(map(_CUT.search, self._scores))
 
         # Run backwards, the automaton reports the pieces that begin at each position.
         self._automaton = ahocorasick.Automaton()
@@ -97,12 +100,16 @@ class PieceEncoder:
 
     def _remerges_alike(self, left: str, right: str) -> bool:
         """Whether merging, best score first and leftmost on ties, gives these tokens back."""
-        scores, parts = self._scores, list(left + right)
-        while merges := [
-            (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        score, parts = self._scores.get, list(left + right)
+        merges = [score(a + b, -inf) for a, b in pairwise(parts)]
+        while merges and (best := max(merges)) > -inf:
+            at = merges.index(best)
+            merged = parts[at] = parts[at] + parts.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = score(parts[at - 1] + merged, -inf)
+            if at < len(merges):
+                merges[at] = score(merged + parts[at + 1], -inf)
         return parts == ([left, right] if left else [right])
 
     def _longest_proper_prefix(self, piece: str) -> str:
