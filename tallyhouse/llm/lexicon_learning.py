@@ -9,7 +9,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_slices
@@ -87,15 +87,18 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     )
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
-    # The sample's bound also bounds these windows and the broadcast.
-    copies = (
+    originals = (
         texts.select("place", F.split("text", " ").alias("words"))
         .select("place", pairs.alias("pairs"))
-        .select("place", F.explode(F.array(*map(min_hash, range(_MIN_HASHES)))).alias("hash"))
-        .withColumn("first", F.min("place").over(Window.partitionBy("hash")))
-        .where(F.col("place") > F.col("first"))
+        .select("place", F.posexplode(F.array(*map(min_hash, range(_MIN_HASHES)))))
+        .groupBy("pos", "col")
+        .agg(F.min("place").alias("place"))
+        .groupBy("place")
+        .count()
+        .where(F.col("count") == _MIN_HASHES)
     )
-    return texts.join(F.broadcast(working_table(copies, "copies")), "place", "left_anti")
+    # The sample's bound also bounds this broadcast.
+    return texts.join(F.broadcast(working_table(originals, "originals")), "place", "left_semi")
 
 
 def _candidates(counts: DataFrame, share: float, min_surprise: float) -> DataFrame:
