@@ -3,8 +3,9 @@
 A rule fits its host and all subdomains where the path starts with the rule's, and the longest
 rule wins. Addresses that redirects and canonical links join, in either direction and over any
 number of steps, are one class. An address that no rule fits is blocked if its class holds a
-blocked address. An explicit allow comes first: it is never overruled, and it clears the unruled
-addresses of its class.
+blocked address. An explicit allow comes first: a block neither reaches an allowed address nor
+passes through it. So by pointing at an allowed site, a blocked one can neither harm that site's
+aliases nor clear its own.
 """
 
 from collections.abc import Sequence
@@ -72,14 +73,17 @@ def judge_urls(
         steps = steps.union(redirects.select("url", "location"))
     ends = working_table(steps.withColumn("location", resolved(url, F.col("location"))), "aliases")
     links = ends.select(address_of(url).alias("a"), address_of(F.col("location")).alias("b"))
+    book = _RuleBook(rules, listed.select(url).union(links.select(F.explode(F.array("a", "b")))))
+    for end in ("a", "b"):
+        judged_end = book.applied_to(links.withColumn("url", F.col(end)))
+        links = judged_end.where(~F.col("allows").eqNullSafe(True)).select("a", "b")
     classes = connected_components(links).withColumnRenamed("node", "url")
 
-    book = _RuleBook(rules, listed.select(url).union(classes.select(url)))
     blocked_classes = working_table(
         book.applied_to(classes)
+        .where(~F.col("allows"))
         .groupBy("component")
-        .agg(F.min("rule").alias("blocked_by"), F.bool_or("allows").alias("allows"))
-        .where(~F.col("allows")),
+        .agg(F.min("rule").alias("blocked_by")),
         "blocked-classes",
     )
     blocked = join_lookup(classes, blocked_classes, ["component"])

@@ -52,7 +52,8 @@ def test_blocks_spread_to_aliases_unless_an_allow_comes_first(frame):
         ("http://c.test/new?page=2", "", "allow", None),
         ("http://good.test/", canonical("http://bad.test/mirror"), "allow", None),
         ("http://bad.test/mirror", canonical("http://d.test/"), "block", None),
-        ("http://d.test/", canonical("/"), "allow", None),
+        ("http://d.test/", canonical("//good.test"), "block", "bad.test"),
+        ("http://e.test/", canonical("//good.test"), "allow", None),
         (None, canonical("http://bad.test/"), "allow", None),
     ]
     hops = [(f"http://hop.test/{n}", f"{n + 1}") for n in range(1, 30)]
