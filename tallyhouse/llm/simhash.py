@@ -72,14 +72,12 @@ def drop_near_duplicates(
     Different texts under one id are told apart. Of rows equal in id and text, any one stays.
     """
     doc_id = named(settings.id_col)
-    identity = F.struct(
-        doc_id.isNull().alias("unnamed"),
-        doc_id.alias("id"),
-        F.xxhash64(text_of(settings.text_col)).alias("text"),
-    )
-    staying = _classes(docs, identity, settings).select(F.col("component_id").alias("identity"))
-    rows = packed(docs, identity=identity).dropDuplicates(["identity"])
-    return unpacked(rows.join(staying.distinct(), "identity", "left_semi"))
+    # Flat keys let the join use the partitioning in which repeated rows were removed.
+    keys = {"id_hash": F.xxhash64(doc_id), "text_hash": F.xxhash64(text_of(settings.text_col))}
+    rank = F.struct(doc_id.isNull(), doc_id.alias("id"), *[c.alias(n) for n, c in keys.items()])
+    staying = _classes(docs, rank, settings).select("component_id.*").select(*keys).distinct()
+    rows = packed(docs, **keys).dropDuplicates(list(keys))
+    return unpacked(rows.join(staying, list(keys), "left_semi"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
