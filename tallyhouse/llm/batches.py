@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Converter = Callable[[pa.Array], pa.Array]
 
@@ -15,7 +16,12 @@ def map_slices(values: Column, prepare: Callable[[], Converter], result_type: st
     """Convert ``values`` slice by slice, with a converter that each task prepares once.
 
     Working memory follows the size of a slice, or of the longest value, rather than of a batch.
+    Spark keeps several copies of each batch outside its heap, so unless the session has chosen a
+    size for them, it is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
