@@ -1,11 +1,14 @@
 """Counts that tell prose from junk. Each is taken within the row, in at most n log n steps."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, evaluated_once, words_of
 
-WINDOW_WORDS = 8
+_WINDOW_DOUBLINGS = 3
+WINDOW_WORDS = 2**_WINDOW_DOUBLINGS
 
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
@@ -54,21 +57,31 @@ def _repeat_words(words: Column) -> Column:
     """Hashes clear most texts. In the others, sorting brings equal windows next to each other."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
-
     def located(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     repeated = evaluated_once(F.sort_array(F.transform(starts, located)), _starts_of_repeats)
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(evaluated_once(hashes, _surplus) == 0, 0)
+        .when(evaluated_once(_window_hashes(words), _surplus) == 0, 0)
         .otherwise(evaluated_once(repeated, _words_covered))
     )
 
 
+def _window_hashes(words: Column) -> Column:
+    """One hash per window, from those of single words, then of two, then of four."""
+
+    def doubled(width: int, hashes: Column) -> Column:
+        later = F.slice(hashes, width + 1, F.size(hashes))
+        return F.transform(later, lambda last, at: F.shiftleft(hashes[at], width).bitwiseXOR(last))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(_WINDOW_DOUBLINGS):
+        hashes = evaluated_once(hashes, partial(doubled, 2**step))
+    return hashes
+
+
 def _starts_of_repeats(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
