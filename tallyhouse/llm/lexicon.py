@@ -26,7 +26,7 @@ class Lexicon:
 
     terms: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
-    threshold: float = 0.1
+    threshold: float = 0.2
     steepness: float = 4.0
 
 
@@ -64,8 +64,9 @@ class LexiconMatcher:
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight of the text's matches over the square root of its length in words.
+        """The weight of the text's matches over the cube root of its length in words.
 
+        So stray matches in a long text count for little, yet an abusive passage is not drowned.
         A match within a longer one does not count, so an exception hides the terms that it holds.
         Repeats of one wording count by their logarithm.
         """
@@ -83,7 +84,7 @@ class LexiconMatcher:
                 if is_term:
                     hits[folded[start:covered], weight] += 1
         evidence = sum(weight * (1 + math.log10(n)) for (_, weight), n in hits.items())
-        return evidence / math.sqrt(len(words) + _LENGTH_OFFSET)
+        return evidence / (len(words) + _LENGTH_OFFSET) ** (1 / 3)
 
 
 def _pattern(entry: str) -> str:

@@ -47,7 +47,7 @@ def test_disguises_are_folded_but_numbers_and_accents_stay(text, words):
 )
 def test_terms_count_by_weight_outside_exceptions(text, weight):
     length = len(folded_words(text)) + 100
-    assert LexiconMatcher(LEXICON).density(text) == pytest.approx(weight / length**0.5)
+    assert LexiconMatcher(LEXICON).density(text) == pytest.approx(weight / length ** (1 / 3))
 
 
 def test_odd_rows_are_scored_on_their_whole_text_and_by_its_length(frame):
@@ -63,6 +63,11 @@ def test_odd_rows_are_scored_on_their_whole_text_and_by_its_length(frame):
     ]
 
 
+def test_an_abusive_passage_at_the_end_of_a_long_text_is_caught(frame):
+    text = f"{prose(1, 15_000)} Shut up, you idiot, you m0r0n, you dumbass. Go to hell."
+    assert drop_toxic(frame(TEXTS, [(1, text)]), STARTER_LEXICON).count() == 0
+
+
 def test_stems_and_exceptions_are_learned_and_copies_teach_nothing(frame):
     rng = random.Random(1)
 
