@@ -4,11 +4,15 @@ Toxic and low-quality documents go, one of each group of near duplicates stays,
 mixed to their weights, and the mix is tokenized. Each stage's result is written as Parquet and read
 again by the next, so a lost executor never costs an earlier stage.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and treats nulls,
-empty and long texts, ties, repeated rows and empty tables as its operator documents. All but the
-last give back the columns that they were given, whatever further ones there are.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. It reads whole
+texts, however long, and gives no rows for no rows. All but the last give back the columns that they
+were given, with their nulls, whatever the names of further ones.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +25,40 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.tokenization import encode_and_decode
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import new_folder, written_out
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents and drop all that it finds toxic."""
+    """Learn a lexicon from the labelled documents and drop all that it finds toxic.
+
+    Null and empty texts stay. Repeated rows share one fate, and a score of just 0.5 goes.
+    """
     return drop_toxic(docs, fit_lexicon(docs, queries.labels_to_learn_from(spark, sf_dir)))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or that the weighed rules reject."""
+    """Drop documents that are too short or repetitive, or that the weighed rules reject.
+
+    Null and empty texts go. Repeated rows share one fate, and a probability of just 0.5 stays.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked fingerprints."""
+    """Keep the document with the least id of each group of linked fingerprints.
+
+    Null and empty texts form one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once per epoch that takes it, and end each source on its last word."""
+    """Give each document once per epoch that takes it, and end each source on its last word.
+
+    Null and empty texts go, and null is a source like any other. Repeated rows all count, and share
+    the words that are left if a source ends on them. ``n_chars`` follows a text that is cut.
+    """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     mixed = mix_documents(rows, cyclic_weights(docs, queries.SOURCE_WEIGHT_CYCLE))
     is_whole = F.octet_length("text") == F.octet_length("row.text")
@@ -49,7 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, with digests of the ids and of their decoded text."""
+    """The token ids of every row of the mix, with digests of the ids and of their decoded text.
+
+    Null and empty texts have no ids. Repeated rows each get their row. Further columns are ignored.
+    """
     encoded = encode_and_decode(docs, queries.tokenizer())
     return encoded.select("doc_id", *queries.token_figures(), "source", "token_ids")
 
@@ -70,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = written_out(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenized training mix.")
+    parser.add_argument("data", help="the folder of the tables documents and labels")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output_dir)
