@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallyhouse.llm.tables import SCHEMAS
 from tallyhouse.sources.tables import table_path
@@ -37,6 +40,29 @@ def test_each_stage_removes_its_own_kind_and_passes_all_columns_on(spark, frame,
     assert all(row.n_chars == len(row.text) for row in results[3])
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("toxicity", [1, 2, 3, 3, None]),
+        ("quality_rules", [3, 3, None]),
+        ("simhash_near_dedup", [1, 3, None]),
+        ("source_mixing", [3, 3, None]),
+        ("sentencepiece", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_repeats_and_columns_named_like_results(
+    spark, frame, tmp_path, name, expected
+):
+    frame(SCHEMAS["labels"], [(3, None, None)]).write.parquet(table_path(str(tmp_path), "labels"))
+    texts = [(1, None), (2, ""), (3, CLEAN[3]), (3, CLEAN[3]), (None, CLEAN[90])]
+    results = "score kept votes epoch n_words token_ids decoded component_id text_hash".split()
+    docs = frame(SCHEMAS["documents"], [(*row, None, None, None) for row in texts])
+    docs = docs.withColumns(dict.fromkeys(results, F.create_map(F.lit(1), F.lit(2))))
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(expected)
+    assert name == "sentencepiece" or all(row in docs.collect() for row in rows)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, frame, tmp_path):
     for name in ("documents", "labels"):
         frame(SCHEMAS[name], []).write.parquet(table_path(str(tmp_path), name))
