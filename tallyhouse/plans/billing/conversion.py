@@ -20,10 +20,10 @@ from tallyhouse.operators.series import carry_forward, join_as_of, values_as_of
 from tallyhouse.plans.rates.archive import SERIES, current_rates, positive_quotes
 from tallyhouse.plans.rates.market import count_market_days, market_rates
 from tallyhouse.plans.sales.lines import (
+    likely_lines_of,
     line_totals,
     lines_in_context,
     orders_with_totals,
-    selection_with_totals,
 )
 from tallyhouse.sources.workspace import working_table
 
@@ -36,7 +36,25 @@ def orders_in_billing_currency(
     config: RateReportConfig = STANDARD_REPORT,
 ) -> DataFrame:
     """Each order's value in its customer's currency, at their feed's rate of the order day."""
-    return _billed(orders_with_totals(orders, lines), orders, customers, history, config)
+    dated = orders.select("order_id", "customer_id", day_of("order_date").alias("day"))
+    billed = working_table(_with_billing_terms(dated, customers), "billed-orders")
+    rates, floats = _floating_rates(history, config), _follows_a_feed(config)
+    rated = join_as_of(billed.where(floats), rates, SERIES, "day", "rate_date").unionByName(
+        billed.where(~floats), allowMissingColumns=True
+    )
+    return (
+        orders_with_totals(rated, lines)
+        .select(
+            "order_id",
+            "customer_id",
+            "feed_id",
+            F.col("currency").alias("billing_currency"),
+            to_cents(F.col("revenue")).alias("value_usd"),
+            "rate_date",
+            F.coalesce(peg_of(F.col("currency"), config), "rate").alias("rate"),
+        )
+        .withColumn("value_billed", F.col("value_usd") * F.col("rate"))
+    )
 
 
 def open_order_exposure(
@@ -51,9 +69,12 @@ def open_order_exposure(
 
     Orders without a value, or without a rate on their order day, were not billed and are left out.
     """
-    known, open_orders = history.where(F.col("rate_date") <= as_of), orders.where(is_open_on(as_of))
+    known = history.where(F.col("rate_date") <= as_of)
+    waiting = orders.where(is_open_on(as_of)).select("order_id", "customer_id", "order_date")
+    waiting = working_table(waiting, "open-orders")
+    their_lines = likely_lines_of(waiting, lines)
     billed = (
-        _billed(selection_with_totals(open_orders, lines), open_orders, customers, known, config)
+        orders_in_billing_currency(waiting, their_lines, customers, known, config)
         .dropna(subset=["rate_date", "value_usd"])
         .groupBy("feed_id", "billing_currency")
         .agg(
@@ -135,46 +156,9 @@ def category_revenue_in_currencies(
     )
 
 
-def _billed(
-    valued: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    history: DataFrame,
-    config: RateReportConfig,
-) -> DataFrame:
-    """Convert ``valued``, which are ``orders`` with their line totals."""
-    billed = working_table(
-        _with_billing_terms(valued, customers, origin=orders).select(
-            "order_id",
-            "customer_id",
-            *SERIES,
-            day_of("order_date").alias("day"),
-            to_cents(F.col("revenue")).alias("value_usd"),
-        ),
-        "billed-orders",
-    )
-    rates, floats = _floating_rates(history, config), _follows_a_feed(config)
-    return (
-        join_as_of(billed.where(floats), rates, SERIES, "day", "rate_date")
-        .unionByName(billed.where(~floats), allowMissingColumns=True)
-        .select(
-            "order_id",
-            "customer_id",
-            "feed_id",
-            F.col("currency").alias("billing_currency"),
-            "value_usd",
-            "rate_date",
-            F.coalesce(peg_of(F.col("currency"), config), "rate").alias("rate"),
-        )
-        .withColumn("value_billed", F.col("value_usd") * F.col("rate"))
-    )
-
-
-def _with_billing_terms(
-    orders: DataFrame, customers: DataFrame, origin: DataFrame | None = None
-) -> DataFrame:
+def _with_billing_terms(orders: DataFrame, customers: DataFrame) -> DataFrame:
     terms = customers.select("customer_id", "feed_id", F.col("billing_currency").alias("currency"))
-    return join_lookup(orders, terms, ["customer_id"], origin=origin)
+    return join_lookup(orders, terms, ["customer_id"])
 
 
 def _follows_a_feed(config: RateReportConfig) -> Column:

@@ -16,6 +16,7 @@ from tallyhouse.plans.sales.lines import (
     orders_with_totals,
     selection_with_totals,
 )
+from tallyhouse.sources.workspace import working_table
 
 
 def shipments(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def overdue_open_orders(
     """Orders that were past the threshold and still unshipped at the end of ``as_of``."""
     days_open = F.datediff(F.lit(as_of), day_of("order_date"))
     overdue = orders.where(is_open_on(as_of) & (days_open > threshold_days))
+    overdue = working_table(overdue.select("order_id", "customer_id", "order_date"), "overdue")
     valued = selection_with_totals(overdue, lines, "left")
     return _with_company_name(valued, customers, origin=overdue).select(
         "order_id",

@@ -38,7 +38,8 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n")
     is_crlf = any(header.value.endswith("\r") for header in lines.take(1))
     has_text = any(isinstance(field.dataType, StringType) for field in fields)
-    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    quoted = lines.where(F.col("value").contains('"'))
+    unclosed = quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     text = spark.read.options(
         **_DIALECT,
         # Naming the line end keeps the reader from rewriting carriage returns inside quoted text.
