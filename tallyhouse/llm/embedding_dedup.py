@@ -6,7 +6,7 @@ in the first block that finds it, and is verified there on the full vectors in d
 Tasks pass on counts and one link per vector, never the pairs.
 
 Cells prune by distance, so the join pays off where vectors cluster or the threshold is high. On
-directions that are spread evenly its work still grows with the square of their number.
+directions that are spread evenly its work still grows almost with the square of their number.
 """
 
 from collections.abc import Iterator
@@ -22,14 +22,23 @@ from pyspark.sql.types import FloatType
 
 from tallyhouse.llm.classes import unite, with_component_ids
 from tallyhouse.llm.columns import named
-from tallyhouse.llm.subspace_cells import Cut, Subspaces, are_within, cosines, grow_tree, visits
+from tallyhouse.llm.subspace_cells import (
+    Cut,
+    Subspaces,
+    are_within,
+    compact_groups,
+    cosines,
+    grow_tree,
+    near_box_of,
+    visits,
+)
 from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.sources.workspace import working_table
 
 # The cells are laid out from a sample of this many vectors per cell, up to this many numbers in
 # all. It affects the balance only.
 _SAMPLED_PER_CELL, _MAX_SAMPLED_NUMBERS = 128, 2_000_000
-_POINTS_AT_ONCE = 128
+_GROUP_SIZE, _GUESTS_AT_ONCE = 128, 8192
 
 _FOUND = "a bigint, b bigint, n_links bigint"
 
@@ -162,15 +171,28 @@ def _cell_links(
             if not are_guests:
                 cell = _Cell(np.concatenate(list(groups)), subspaces, block, min_cosine)
             elif cell:
-                yield from map(cell.receive, groups)
+                yield from map(cell.receive, _gathered(groups))
         if cell:
             yield cell.close()
 
 
+def _gathered(parcels: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting, n_waiting = [], 0
+    for parcel in parcels:
+        waiting.append(parcel)
+        n_waiting += len(parcel)
+        if n_waiting >= _GUESTS_AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 class _Cell:
     """The points at home in one cell of one block, with the links found for them so far.
 
-    Pairs exist only as small matrices of truth values, so a dense cluster is never listed.
+    They stand in small, compact groups, and a group meets only the points near its box. Pairs exist
+    only as matrices of truth values, so a dense cluster is never listed.
     """
 
     def __init__(
@@ -179,15 +201,14 @@ class _Cell:
         budgets = list(zip(subspaces.blocks, subspaces.squared_radii))
         self._earlier_blocks, (self._axes, self._squared_radius) = budgets[:block], budgets[block]
         self._whole_budget, self._min_cosine = sum(subspaces.squared_radii), min_cosine
-        self._points = self._along_first_axis(points)
-        self._coordinates = self._points["coordinates"].astype(np.float32)
-        self._part = np.asfortranarray(self._coordinates[:, self._axes])
+        groups = list(compact_groups(points["coordinates"][:, self._axes], _GROUP_SIZE))
+        self._points = points.take(np.concatenate(groups))
+        self._groups = np.split(np.arange(len(points)), np.cumsum([*map(len, groups)])[:-1])
         self._roots = np.arange(len(points))
         self._n_links = np.zeros(len(points), np.int64)
 
     def receive(self, guests: np.ndarray) -> pa.RecordBatch:
         """Link guests to the cell's points, and give one row for each guest that has a link."""
-        guests = self._along_first_axis(guests)
         n_links, partners = self._meet(guests, among_own=False)
         return self._rows(guests, partners, n_links)
 
@@ -200,36 +221,38 @@ class _Cell:
     def _meet(self, others: np.ndarray, among_own: bool) -> tuple[np.ndarray, np.ndarray]:
         """Credit the cell's points with their links. Give the others' counts and a partner each."""
         n_links, partners = np.zeros((2, len(others)), np.int64)
-        for start in range(0, len(others), _POINTS_AT_ONCE):
-            strip = slice(start, start + _POINTS_AT_ONCE)
-            linked, own = self._links(others[strip], start if among_own else None)
-            if len(own):
-                n_links[strip] = np.einsum("ij,j->i", linked, self._points["copies"][own])
-                self._n_links[own] += np.einsum("ij,i->j", linked, others["copies"][strip])
-                partners[strip] = own[linked.argmax(axis=1)]
-                self._unite_through(linked, partners[strip], own)
+        parts = np.asfortranarray(others["coordinates"][:, self._axes], np.float32)
+        for own in self._groups:
+            group, skipped = self._points.take(own), own[0] if among_own else 0
+            part = group["coordinates"][:, self._axes].astype(np.float32)
+            met = skipped + near_box_of(part, parts[skipped:], self._squared_radius)
+            near = are_within(part, parts.T.take(met, axis=1).T, self._squared_radius)
+            if among_own:
+                near[:, : len(own)] = np.triu(near[:, : len(own)], 1)
+            linked, met = self._verified(group, others, *_narrowed(near, met))
+            if len(met):
+                partners[met] = np.where(n_links[met], partners[met], own[linked.argmax(axis=0)])
+                n_links[met] += np.einsum("ij,i->j", linked, group["copies"])
+                self._n_links[own] += np.einsum("ij,j->i", linked, others["copies"][met])
+                self._unite_through(linked.T, partners[met], own)
         return n_links, partners
 
-    def _links(self, strip: np.ndarray, own_start: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The links of a strip that this block is the first to find, and their columns' places."""
-        coordinates = strip["coordinates"].astype(np.float32)
-        part, reach = coordinates[:, self._axes], self._squared_radius**0.5 + 1
-        low, high = self._part[:, 0].searchsorted([part[0, 0] - reach, part[-1, 0] + reach])
-        low = low if own_start is None else own_start
-        near = are_within(part, self._part[low:high], self._squared_radius)
-        if own_start is not None:
-            near[:, : len(strip)] = np.triu(near[:, : len(strip)], 1)
-
-        near, own = _narrowed(near, np.arange(low, high))
-        in_budget = are_within(coordinates, self._coordinates[own], self._whole_budget)
-        near, own = _narrowed(near & in_budget, own)
-        for axes, limit in self._earlier_blocks:
-            if len(own):
-                is_found = are_within(coordinates[:, axes], self._coordinates[own, axes], limit)
-                near, own = _narrowed(near & ~is_found, own)
-        if len(own):
-            near &= cosines(strip["vector"], self._points["vector"][own]) >= self._min_cosine
-        return _narrowed(near, own)
+    def _verified(
+        self, group: np.ndarray, others: np.ndarray, near: np.ndarray, met: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of candidate pairs, those that no earlier block has found and whose cosine suffices."""
+
+        def within(axes: slice, squared_radius: int) -> np.ndarray:
+            sides = group["coordinates"][:, axes], others["coordinates"][met, axes]
+            return are_within(*(side.astype(np.float32) for side in sides), squared_radius)
+
+        near, met = _narrowed(near & within(slice(None), self._whole_budget), met)
+        for earlier in self._earlier_blocks:
+            if len(met):
+                near, met = _narrowed(near & ~within(*earlier), met)
+        if len(met):
+            near &= cosines(group["vector"], others["vector"][met]) >= self._min_cosine
+        return _narrowed(near, met)
 
     def _unite_through(self, linked: np.ndarray, partners: np.ndarray, own: np.ndarray) -> None:
         """Put all the cell's points that one other point links to in the class of its partner."""
@@ -238,9 +261,6 @@ class _Cell:
             columns = apart.any(axis=0)
             unite(roots, own[columns], partners[apart[:, columns].argmax(axis=0)])
 
-    def _along_first_axis(self, points: np.ndarray) -> np.ndarray:
-        return points[points["coordinates"][:, self._axes.start].argsort()]
-
     def _rows(
         self, points: np.ndarray, partners: np.ndarray, n_links: np.ndarray
     ) -> pa.RecordBatch:

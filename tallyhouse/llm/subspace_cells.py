@@ -93,6 +93,24 @@ def grow_tree(sample: np.ndarray, n_points: int, cell_size: int) -> Cut | range:
     return grown(sample)
 
 
+def compact_groups(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The places of all points, in groups of at most ``size`` that lie close together."""
+    pending = [np.arange(len(points))]
+    while pending:
+        places = pending.pop()
+        if len(places) <= size:
+            yield places
+        else:
+            along_widest = points[places, points[places].var(axis=0).argmax()]
+            pending += np.array_split(places[along_widest.argsort()], 2)
+
+
+def near_box_of(group: np.ndarray, points: np.ndarray, squared_radius: int) -> np.ndarray:
+    """The places of the points that are within the radius of the box around a group."""
+    gaps = points - np.minimum(np.maximum(points, group.min(axis=0)), group.max(axis=0))
+    return np.flatnonzero(np.einsum("ij,ij->i", gaps, gaps) <= squared_radius)
+
+
 def visits(
     tree: Cut | range, points: np.ndarray, salts: np.ndarray, squared_radius: int
 ) -> Iterator[tuple[int, bool, np.ndarray]]:
