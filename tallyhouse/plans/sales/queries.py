@@ -66,7 +66,7 @@ def sales_report(
 
     For consumers that take a single table; ``result_set`` and ``rank`` keep the order.
     """
-    report.install_sales_report(*read_tables(spark, data_dir, *SALES_TABLES))
+    report.install_results(*read_tables(spark, data_dir, *SALES_TABLES))
     return report.call_sales_report(spark, threshold_days).stacked()
 
 
@@ -78,7 +78,6 @@ def sales_report_sql_call(
     Analysts then get all three results from ``SELECT * FROM sales_report(threshold => 10)``.
     """
     report.install_sales_report(*read_tables(spark, data_dir, *SALES_TABLES))
-    report.install_stacked_report(spark)
     return spark.sql("SELECT * FROM sales_report(threshold => :days)", {"days": threshold_days})
 
 

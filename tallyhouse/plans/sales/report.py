@@ -47,7 +47,13 @@ def install_delayed_orders(orders: DataFrame, customers: DataFrame) -> None:
     """)
 
 
-def install_sales_report(
+def install_sales_report(*tables: DataFrame, top_n: int = TOP_CUSTOMERS) -> None:
+    """Install or replace all four routines, over the tables that :func:`install_results` takes."""
+    install_results(*tables, top_n)
+    _install_stacked(tables[0].sparkSession)
+
+
+def install_results(
     lines: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
@@ -61,7 +67,19 @@ def install_sales_report(
     install_delayed_orders(orders, customers)
 
 
-def install_stacked_report(spark: SparkSession) -> None:
+def call_sales_report(
+    spark: SparkSession, delay_threshold_days: int | None = DELAY_THRESHOLD_DAYS
+) -> SalesReport:
+    """Call the installed routines. The threshold affects only the delayed orders."""
+    delayed = spark.sql("SELECT * FROM delayed_orders(:days)", {"days": delay_threshold_days})
+    return SalesReport(
+        spark.sql("SELECT * FROM revenue_by_category() ORDER BY rank"),
+        spark.sql("SELECT * FROM top_customers() ORDER BY rank"),
+        delayed.drop("threshold").orderBy(*worst_delay_first()),
+    )
+
+
+def _install_stacked(spark: SparkSession) -> None:
     """Install or replace ``sales_report(threshold)``: all three installed results in one call."""
     by_category, top, shipped = (spark.table(f"{name}_source") for name in SalesReport._fields)
     # The worst delays come first, so the threshold only decides where the one ranking ends.
@@ -76,18 +94,6 @@ def install_stacked_report(spark: SparkSession) -> None:
     """)
 
 
-def call_sales_report(
-    spark: SparkSession, delay_threshold_days: int | None = DELAY_THRESHOLD_DAYS
-) -> SalesReport:
-    """Call the installed routines. The threshold affects only the delayed orders."""
-    delayed = spark.sql("SELECT * FROM delayed_orders(:days)", {"days": delay_threshold_days})
-    return SalesReport(
-        spark.sql("SELECT * FROM revenue_by_category() ORDER BY rank"),
-        spark.sql("SELECT * FROM top_customers() ORDER BY rank"),
-        delayed.drop("threshold").orderBy(*worst_delay_first()),
-    )
-
-
 def _stacked(by_category: DataFrame, top: DataFrame, ranked_delays: DataFrame) -> DataFrame:
     sets = [
         by_category.withColumnRenamed("total_revenue", "revenue"),
