@@ -7,7 +7,7 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyhouse.llm.chat_template import parse_instruct, unescape
 
@@ -27,16 +27,29 @@ def conversation_digests(formatted: DataFrame, id_col: str = "conv_id") -> DataF
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be taken in
-    parallel, so the segments of a conversation stream through one task, a segment at a time.
+    parallel, so the rows of a cut conversation stream through one task. Whole conversations are
+    digested where they lie, and only their figures are shuffled.
     """
-    schema = pa.schema({id_col: to_arrow_type(formatted.schema[id_col].dataType), **_FIGURES})
+    given = to_arrow_schema(formatted.schema)
+    condensed = given.append(pa.field("figures", pa.struct(_FIGURES)))
+    schema = pa.schema({id_col: given.field(id_col).type, **_FIGURES})
     return (
-        formatted.repartition(id_col)
+        formatted.mapInArrow(partial(_condensed, schema=condensed), from_arrow_schema(condensed))
+        .repartition(id_col)
         .sortWithinPartitions(id_col, "first_turn")
         .mapInArrow(partial(_digest_batches, schema=schema), from_arrow_schema(schema))
     )
 
 
+def _condensed(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch.to_pylist()
+        for piece in pieces:
+            if piece["is_whole"]:
+                piece.update(figures=_figures([piece]), text="", spans=[])
+        yield pa.RecordBatch.from_pylist(pieces, schema)
+
+
 def _digest_batches(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -52,6 +65,8 @@ def _figures(pieces: Iterable[dict]) -> dict:
     all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
     figures = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for piece in pieces:
+        if piece.get("figures"):
+            return piece["figures"]
         text = piece["text"]
         turns = parse_instruct(text)
         masked = (span for span in piece["spans"] if span["in_loss"])

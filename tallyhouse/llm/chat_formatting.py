@@ -44,6 +44,7 @@ _PIECE = {
     "text": pa.string(),
     "spans": pa.list_(_SPAN),
     "rewrites_history": pa.bool_(),
+    "is_whole": pa.bool_(),
 }
 
 
@@ -68,10 +69,10 @@ def format_conversations(
     template: Template = render_instruct,
     settings: ChatSettings = ChatSettings(),
 ) -> DataFrame:
-    """Rows of the id, ``first_turn``, the formatted ``text``, ``spans`` and ``rewrites_history``.
+    """Rows of the id, ``first_turn``, ``text``, ``spans``, ``rewrites_history`` and ``is_whole``.
 
     Every turn has one span, in one row: where the turn and its text start and end, in code points,
-    and whether that text is ``in_loss``. A conversation is usually one row. One of over
+    and whether that text is ``in_loss``. A conversation is usually one whole row. One of over
     ``segment_turns`` turns is cut into segments, so that no task holds it whole; their texts join
     up in the order of ``first_turn``. Where the template rewrites history, a new row with that flag
     starts from the rewritten text, so each turn is learned in the form in which it is produced.
@@ -116,7 +117,7 @@ def locate_turns(
 
 
 def _segments(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
-    """Rows of ``(id, segment, turns)``, where the turns of later segments begin with context."""
+    """One row per segment of a conversation. The ``turns`` of later ones begin with context."""
     number, size = named(settings.turn_col), settings.segment_turns
     turns = conversations.select(
         F.struct(named(settings.id_col).alias("id")).alias("conversation"),
@@ -131,7 +132,7 @@ def _segments(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
         turns.groupBy("conversation").count().where(F.col("count") > size), "long-conversations"
     )
     members = join_lookup(turns, long, ["conversation"], "left_anti").select(
-        "conversation", "turn", F.lit(0).cast("bigint").alias("segment")
+        "*", F.lit(False).alias("is_cut"), F.lit(0).cast("bigint").alias("segment")
     )
     if not long.isEmpty():
         placed = with_sums_before(
@@ -144,12 +145,12 @@ def _segments(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
         own, last = F.floor(place / size), F.floor((F.col("count") - 1) / size)
         reach = F.least(last, F.floor((place + _CONTEXT_TURNS) / size))
         segment = F.explode(F.sequence(own, F.when(place < _CONTEXT_TURNS, last).otherwise(reach)))
-        members = members.union(placed.select("conversation", "turn", segment))
+        members = members.union(placed.select("conversation", "turn", F.lit(True), segment))
     return (
         members.repartition("conversation", "segment")
-        .groupBy("conversation", "segment")
+        .groupBy("conversation", "segment", "is_cut")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conversation.id", "segment", "turns")
+        .select("conversation.id", "segment", "is_cut", "turns")
     )
 
 
@@ -162,7 +163,9 @@ def _rendered_batches(
         n_context = 2 * _CONTEXT_TURNS if segment["segment"] else 0
         if n_context:
             _require_short_memory(template, turns)
-        for piece in locate_turns(template, turns, n_context, settings.loss_roles):
+        pieces = locate_turns(template, turns, n_context, settings.loss_roles)
+        for piece in pieces:
+            piece["is_whole"] = len(pieces) == 1 and not segment["is_cut"]
             piece["first_turn"] += segment["segment"] * settings.segment_turns - n_context
             rows.append({settings.id_col: segment["id"], **piece})
             size += len(piece["text"]) + 100 * len(piece["spans"])
