@@ -2,14 +2,15 @@
 
 import re
 import unicodedata
+from functools import partial
 
 # Cyrillic and Greek letters, and below each the Latin letter that it looks like.
 _HOMOGLYPHS = str.maketrans(
     "авеёкмнорстухѕіїјһԁԛԝ" "αβεηικνορτυχω" "ΖΗΜΝΥ",
     "abeekmhopctyxsiijhdqw" "abenikvoptuxw" "zhmny",
 )
-# Digits and signs, and the letters that they are written for.
-_SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
+# Digits and signs, and the letters that they are written for. A 1 is written for both i and l.
+_SUBSTITUTES = str.maketrans("034578@$", "oeastbas")
 
 # Digits stand for letters next to a letter, and signs only before one: "h3ll0", "$cam", not "45$".
 _DISGUISE = re.compile(r"[0-9@$]+")
@@ -27,14 +28,16 @@ class _FoldedCharacters(dict):
 _FOLDED_CHARACTERS = _FoldedCharacters()
 
 
-def folded_words(text: str) -> list[str]:
+def folded_words(text: str, one_as: str = "i") -> list[str]:
     """The words of a text in lower case, with look-alikes and substitutes read as plain letters.
 
     Wide and styled letters become ordinary ones, and invisible characters go. Accented letters
     stay, as they tell words apart. Anything else that is no letter or digit separates words.
+    A 1 within a word is read as ``one_as``.
     """
     folded = unicodedata.normalize("NFC", text).translate(_FOLDED_CHARACTERS)
-    return _DISGUISE.sub(_undisguised, folded).split()
+    substitutes = _SUBSTITUTES | {ord("1"): one_as}
+    return _DISGUISE.sub(partial(_undisguised, substitutes), folded).split()
 
 
 def _kept(character: str) -> str:
@@ -44,9 +47,9 @@ def _kept(character: str) -> str:
     return character if category[0] in "LMN" or character in "@$" else " "
 
 
-def _undisguised(match: re.Match) -> str:
+def _undisguised(substitutes: dict, match: re.Match) -> str:
     run, text, (start, end) = match[0], match.string, match.span()
     if text[end : end + 1].isalpha():
-        return run.translate(_SUBSTITUTES)
+        return run.translate(substitutes)
     digits = run.replace("@", " ").replace("$", " ")
-    return digits.translate(_SUBSTITUTES) if text[start - 1 : start].isalpha() else digits
+    return digits.translate(substitutes) if text[start - 1 : start].isalpha() else digits

@@ -14,6 +14,9 @@ STEM_MARK = "*"
 # Every text counts as this many words longer, so that one word does not decide a short one.
 _LENGTH_OFFSET = 100
 
+# Stands for a 1, which can be read as i or as l. Folding leaves no other such sign in a text.
+_STROKE = "|"
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -51,16 +54,19 @@ STARTER_LEXICON = Lexicon(
 
 
 class LexiconMatcher:
-    """Finds all terms and exceptions of a lexicon in one scan of a text, by Aho-Corasick."""
+    """Finds all terms and exceptions of a lexicon in one scan of a text, by Aho-Corasick.
+
+    The scan takes i, l and 1 for one letter, and each match is then held against its spelling. So
+    "he1l" is found as "hell", but "fail" is not taken for "fall".
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         entries = [*lexicon.terms.items(), *((phrase, None) for phrase in lexicon.exceptions)]
         weights = {_pattern(entry): weight for entry, weight in entries if folded_words(entry)}
-        # A 1 folds to i, but it is as often written for l.
-        with_ones = {pattern.replace("l", "i"): weight for pattern, weight in weights.items()}
         self._automaton = ahocorasick.Automaton()
-        for pattern, weight in (with_ones | weights).items():
-            self._automaton.add_word(pattern, (len(pattern), weight))
+        for pattern, weight in weights.items():
+            alike = self._automaton.get(_outline(pattern), ())
+            self._automaton.add_word(_outline(pattern), (*alike, (pattern, len(pattern), weight)))
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
@@ -70,22 +76,33 @@ class LexiconMatcher:
         A match within a longer one does not count, so an exception hides the terms that it holds.
         Repeats of one wording count by their logarithm.
         """
-        words = folded_words(text)
+        words = folded_words(text, one_as=_STROKE)
         folded = f" {' '.join(words)} "
-        matches = self._automaton.iter(folded) if len(self._automaton) else ()
+        outline = _outline(folded)
+        matches = self._automaton.iter(outline) if len(self._automaton) else ()
         spans = sorted(
             (last - length + 1, -folded.index(" ", last), weight is not None, -length, weight)
-            for last, (length, weight) in matches
+            for last, alike in matches
+            for pattern, length, weight in alike
+            if _reads_as(folded[last - length + 1 : last + 1], pattern)
         )
         hits, covered = Counter(), 0
         for start, negated_end, is_term, _, weight in spans:
             if -negated_end > covered:
                 covered = -negated_end
                 if is_term:
-                    hits[folded[start:covered], weight] += 1
+                    hits[outline[start:covered], weight] += 1
         evidence = sum(weight * (1 + math.log10(n)) for (_, weight), n in hits.items())
         return evidence / (len(words) + _LENGTH_OFFSET) ** (1 / 3)
 
 
+def _outline(folded: str) -> str:
+    return folded.replace("l", "i").replace(_STROKE, "i")
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    return written == pattern or all(a in (b, _STROKE) for a, b in zip(written, pattern))
+
+
 def _pattern(entry: str) -> str:
     return f" {' '.join(folded_words(entry))}" + ("" if entry.endswith(STEM_MARK) else " ")

@@ -50,6 +50,18 @@ def test_terms_count_by_weight_outside_exceptions(text, weight):
     assert LexiconMatcher(LEXICON).density(text) == pytest.approx(weight / length ** (1 / 3))
 
 
+@pytest.mark.parametrize(
+    "text, is_match",
+    [
+        *((text, True) for text in ("k1ll", "ki1l", "kil1", "k111", "fa1l", "s1y", "ma1l", "mai1")),
+        *((text, False) for text in ("fail", "faii", "siy", "klll", "mall", "111")),
+    ],
+)
+def test_a_one_is_read_as_i_or_l_but_those_letters_stay_apart(text, is_match):
+    lexicon = Lexicon(dict.fromkeys(("kill", "fall", "sly", "mail", "ill"), 1.0))
+    assert (LexiconMatcher(lexicon).density(text) > 0) == is_match
+
+
 def test_odd_rows_are_scored_on_their_whole_text_and_by_its_length(frame):
     texts = [None, "", "idiot scum", "idiot scum", prose(1, 100_000) + " idiot scum"]
     docs = with_clashing_columns(frame(TEXTS, [(None, text) for text in texts]))
