@@ -4,10 +4,13 @@ Merging makes a sequence of tokens if and only if every two neighbours, merged a
 characters, come out as those same two. So the encoder need not merge a text: it takes the longest
 piece that suits the token before, and steps back where none does. Only one valid sequence reaches
 any position, so a position that failed once is never tried again and the time is linear.
+
+No merge joins two characters that stand side by side in no piece. Texts are first cut at all such
+places. The resulting words repeat, in scripts without spaces too, and each is encoded once.
 """
 
-import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -22,11 +25,7 @@ from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOW
 # Together the caches of a task stay below about 100 MB.
 _CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 200_000, 150_000, 64
 
-# Texts are cut before spaces, around line feeds and between a plain word and its comma or full
-# stop, provided that no piece spans such a cut. The words then repeat, and are encoded once.
-_WORD = re.compile(r" *(?:[^ \n.,]+(?<=[a-z])(?=[ .,])|[^ \n]+)|\n| +")
-_CUT = re.compile(r"[^ ] |.\n|\n.|[a-z][.,]", re.DOTALL)
-
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # No UTF-8 text has this byte, so it can stand for a control token while the bytes are decoded.
 _CONTROL_BYTE = b"\xff"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "�") | {0xDCFF: ""}
@@ -44,11 +43,12 @@ class PieceEncoder:
         self._byte_ids = {_byte_of(name): struct.pack("=i", i) for name, i in by_kind[BYTE].items()}
         self._shorter = {piece: self._longest_proper_prefix(piece) for piece in self._scores}
         self._prefix = " " if model.dummy_prefix else ""
-        self._splits_words = not any(map(_CUT.search, self._scores))
+        self._can_cut = _cuts_between_bytes(self._scores)
 
-        # Run backwards, the automaton reports the pieces that begin at each position.
+        # Run backwards, the automaton reports the pieces that begin at each position. Single
+        # characters need no search, but an automaton cannot be empty.
         self._automaton = ahocorasick.Automaton()
-        for piece in self._scores:
+        for piece in [piece for piece in self._scores if len(piece) > 1] or [" "]:
             self._automaton.add_word(piece[::-1], piece)
         self._automaton.make_automaton()
         self._compatible = lru_cache(_CACHED_PAIRS)(self._remerges_alike)
@@ -56,10 +56,14 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
-        packed = [self._text_ids(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        words, first_words = self._words(texts)
+        known = self._known_words.get
+        encoded = [known(word) or self._word_ids(word) for word in words.dictionary.to_pylist()]
+        by_word = pa.ListArray.from_arrays(
+            pa.array(np.cumsum([0, *map(len, encoded)]) // 4, pa.int32()),
+            np.frombuffer(b"".join(encoded), np.int32),
+        ).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
     def tokens(self, word: str) -> list[str]:
         """The pieces, and characters without a piece, that merging makes of a non-empty string."""
@@ -81,13 +85,19 @@ class PieceEncoder:
                 candidate = tokens.pop()
                 start -= len(candidate)
 
-    def _text_ids(self, text: str) -> bytes:
-        if not text:
-            return b""
-        text = self._prefix + text.replace(SPACE_MARK, " ")
-        words = _WORD.findall(text) if self._splits_words else [text]
-        known = self._known_words.get
-        return b"".join([known(word) or self._word_ids(word) for word in words])
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in a row, and where in it each text begins and the last ends."""
+        raw = [
+            (text and self._prefix + text.replace(SPACE_MARK, " ")).encode()
+            for text in texts.to_pylist()
+        ]
+        data, text_starts = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._can_cut[data[:-1], data[1:]]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
     def _word_ids(self, word: str) -> bytes:
         ids = b"".join([self._ids.get(t) or self._spelled_in_bytes(t) for t in self.tokens(word)])
@@ -150,6 +160,15 @@ class PieceDecoder:
         return (self._model.unknown_surface if kind == UNKNOWN else piece).encode()
 
 
+def _cuts_between_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For any two bytes, whether the second begins a character and no piece has them in a row."""
+    can_cut = np.ones((256, 256), bool)
+    can_cut[:, _CONTINUATION_BYTES] = False
+    for before, after in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        can_cut[before, after] = False
+    return can_cut
+
+
 def _byte_of(piece: str) -> int:
     """The value of a byte piece, which is written like ``<0x0A>``."""
     return int(piece[1:-1], 16)

@@ -58,6 +58,22 @@ def test_backtracking_equals_merging_for_vocabularies_with_ties_and_unreachable_
             assert encoder.tokens(text) == merged_by_hand(text, scores)
 
 
+def test_cutting_into_words_changes_nothing_where_pieces_span_spaces_and_stops():
+    rng = random.Random(4)
+    alphabet = "a é.日\n"
+    strings = ["".join(letters) for n in (2, 3) for letters in product(alphabet, repeat=n)]
+    for n_merges in range(60):
+        scores = {piece: -rng.randrange(4) for piece in [*alphabet, *rng.sample(strings, n_merges)]}
+        model = PieceModel(tuple(scores), tuple(scores.values()), (NORMAL,) * len(scores), False)
+        texts = ["".join(rng.choices(alphabet, k=n)) for n in (0, 1, 40, 0, 0, 200, 0)]
+        for text, ids in zip(texts, PieceEncoder(model).encode(pa.array(texts)).to_pylist()):
+            assert [model.pieces[token_id] for token_id in ids] == merged_by_hand(text, scores)
+
+
+def test_a_batch_of_only_empty_texts_has_no_ids(model):
+    assert PieceEncoder(model).encode(pa.array(["", ""])).to_pylist() == [[], []]
+
+
 def test_any_ids_decode_as_the_library_does(model, library):
     rng = random.Random(3)
     pools = [range(3), range(3, 259), range(259, 400), range(32_000), [28705, 35, 229, 153, 132]]
