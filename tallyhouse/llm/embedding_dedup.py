@@ -39,6 +39,8 @@ from tallyhouse.sources.workspace import working_table
 # all. It affects the balance only.
 _SAMPLED_PER_CELL, _MAX_SAMPLED_NUMBERS = 128, 2_000_000
 _GROUP_SIZE, _GUESTS_AT_ONCE = 128, 8192
+# The larger the cells, the fewer a vector visits. Long vectors get smaller ones, of about 50 MB.
+_MAX_CELL_NUMBERS = 8_000_000
 
 _FOUND = "a bigint, b bigint, n_links bigint"
 
@@ -49,7 +51,7 @@ class PigeonholeSettings:
 
     min_cosine: float = 0.9
     block_dims: int = 8
-    cell_size: int = 8192
+    cell_size: int = 32_768
     seed: int = 0
     id_col: str = "vec_id"
     vector_col: str = "embedding"
@@ -115,10 +117,11 @@ def _pigeonhole_join(
     nodes = nodes.where(F.size("vector") == n_dims).withColumn("salt", F.xxhash64("vector"))
     subspaces = Subspaces.of(n_dims, settings.block_dims, settings.min_cosine, settings.seed)
     affordable = _MAX_SAMPLED_NUMBERS / (n_dims * n_nodes)
-    share = min(1.0, _SAMPLED_PER_CELL / settings.cell_size, affordable)
+    cell_size = min(settings.cell_size, _MAX_CELL_NUMBERS // n_dims + 1)
+    share = min(1.0, _SAMPLED_PER_CELL / cell_size, affordable)
     sampled = nodes.select("vector").sample(share, settings.seed).toArrow()
     sample = subspaces.coordinates(_matrix(sampled["vector"].combine_chunks(), n_dims))
-    trees = [grow_tree(sample[:, block], n_nodes, settings.cell_size) for block in subspaces.blocks]
+    trees = [grow_tree(sample[:, block], n_nodes, cell_size) for block in subspaces.blocks]
     point = np.dtype(
         [
             ("node", np.int64),
