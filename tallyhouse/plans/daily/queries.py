@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse import defaults
 from tallyhouse.config import STANDARD_REPORT, RateReportConfig
-from tallyhouse.plans.daily import follow_up, jobs, logs, render, report, runs, validation
+from tallyhouse.plans.daily import (
+    follow_up,
+    jobs,
+    logs,
+    render,
+    report,
+    runs,
+    stand_ins,
+    validation,
+)
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import checkpointed, new_folder, working_table
 
@@ -229,6 +238,19 @@ def rate_restatements(
     return follow_up.restatements(_runs(spark, data_dir, config), config)
 
 
+def stand_in_rates(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = None,
+    config: RateReportConfig = STANDARD_REPORT,
+) -> DataFrame:
+    """Give the other feeds' median rates for each currency that a run could not report.
+
+    A team whose feed failed still learns that morning whether the market moved.
+    """
+    return stand_ins.stand_in_rates(_runs(spark, data_dir, config, run_date), config)
+
+
 def rate_documents_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the rate documents into one row per currency entry.
 

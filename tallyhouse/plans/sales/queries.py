@@ -17,6 +17,7 @@ from tallyhouse.plans.sales import (
     customers,
     facts,
     firms,
+    prices,
     report,
     revenue,
     shipping,
@@ -328,6 +329,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.revenue_reconciliation(*read_tables(spark, data_dir, *SALES_TABLES))
 
 
+def line_price_outliers(
+    spark: SparkSession, data_dir: str, factor: int = prices.SUSPECT_FACTOR
+) -> DataFrame:
+    """List the order lines priced far from their product's median, with the revenue at stake.
+
+    One mistyped price can lift a customer into the top ten or reorder the categories.
+    """
+    return prices.price_outliers(read_table(spark, data_dir, "order_details"), factor)
+
+
 def sales_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the sales tables that break each integrity rule.
 

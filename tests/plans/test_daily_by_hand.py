@@ -123,3 +123,15 @@ def test_the_log_of_an_aborted_run_tells_what_came_and_why_it_failed(spark, land
         "08 | ERROR    | Aborting: insufficient data to build report.",
         "08 | INFO     | Errors this run      : Yesterday fetch error",
     ]
+
+
+def test_the_median_of_the_reporting_feeds_stands_in_for_each_gap(spark, landed):
+    found = queries.stand_in_rates(spark, landed)
+    figures = "feed_id reason n_feeds today yesterday pct_change significant".split()
+    assert sorted(rows_of(found.where("currency = 'EUR'"), *figures)) == [
+        (feed_id, "aborted", 2, 100, 100, 0, "No") for feed_id in (3, 4, 5)
+    ]
+    assert rows_of(found.where(f"run_date = '{SAT}'"), "currency", *figures) == [
+        ("GBP", 1, "missing_rate", 0, None, None, None, None)
+    ]
+    assert found.count() == 3 * 5 + 1
