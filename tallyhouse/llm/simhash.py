@@ -70,14 +70,20 @@ def drop_near_duplicates(
     """One row of each class, unchanged: that with the least id, null ids last.
 
     Different texts under one id are told apart. Of rows equal in id and text, any one stays.
+    Texts are shuffled only if there are such rows, or if those that go are too many to broadcast.
     """
     doc_id = named(settings.id_col)
-    # Flat keys let the join use the partitioning in which repeated rows were removed.
+    # Flat keys let repeated rows be removed in the partitioning that a join has left.
     keys = {"id_hash": F.xxhash64(doc_id), "text_hash": F.xxhash64(text_of(settings.text_col))}
     rank = F.struct(doc_id.isNull(), doc_id.alias("id"), *[c.alias(n) for n, c in keys.items()])
-    staying = _classes(docs, rank, settings).select("component_id.*").select(*keys).distinct()
-    rows = packed(docs, **keys).dropDuplicates(list(keys))
-    return unpacked(rows.join(staying, list(keys), "left_semi"))
+    stays = (F.col("id") == F.col("component_id")).alias("stays")
+    fates = _classes(docs, rank, settings).select("id.*", stays)
+    surplus = working_table(
+        fates.groupBy(*keys, "stays").count().where("NOT stays OR count > 1"), "surplus"
+    )
+    going, repeated = surplus.where("NOT stays"), surplus.where("stays")
+    rows = join_lookup(packed(docs, **keys), going, list(keys), "left_anti", origin=fates)
+    return unpacked(rows if repeated.isEmpty() else rows.dropDuplicates(list(keys)))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -13,7 +13,7 @@ from tallyhouse.llm.simhash import (
 )
 from tests.llm.graphs import least_reachable
 from tests.llm.samples import TEXTS, keeps_clashing_columns, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 ALL_BITS = 2**64 - 1
 
@@ -74,3 +74,20 @@ def test_one_row_of_each_class_stays(frame):
 
 def test_no_documents_give_no_rows(frame):
     assert simhash_classes(frame(TEXTS, [])).count() == 0
+
+
+def test_texts_stay_in_their_tasks_while_few_rows_go(frame):
+    docs = frame(TEXTS, [(n, prose(n % 20, 60)) for n in range(30)])
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert "hashpartitioning" not in final_plan(kept)
+
+
+@pytest.mark.parametrize("repeated_id", [1, 7, None])
+def test_countless_repeats_of_a_row_go_without_any_broadcast(spark, frame, repeated_id):
+    text, other = prose(1, 30), prose(2, 30)
+    docs = frame(TEXTS, [(1, text), (2, text), (None, other)] + [(repeated_id, text)] * 5_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs.repartition(4))
+        assert_same_rows(rows_of(kept), [(1, text), (None, other)])
+        assert "_salt" in final_plan(kept)
