@@ -9,12 +9,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.folding import folded_words
 from tallyhouse.llm.lexicon import STARTER_LEXICON, STEM_MARK, Lexicon
+from tallyhouse.llm.sample_copies import near_copies
 from tallyhouse.llm.toxicity import term_density
 from tallyhouse.llm.training import SampleBound, labelled_sample
 from tallyhouse.sources.workspace import working_table
@@ -26,7 +27,6 @@ _SHORTEST_STEM, _LONGEST_STEM = 3, 10
 _MIN_RATE_RATIO = 8.0
 # A term weighs the logarithm of its rate ratio, scaled so that this ratio weighs 1.
 _UNIT_RATE_RATIO = 200.0
-_MIN_HASHES = 4
 
 
 def fit_lexicon(
@@ -71,7 +71,7 @@ def fit_lexicon(
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """The sample folded, less texts that share a MinHash with an earlier one.
+    """The sample folded, less texts that are near copies of an earlier one with the same label.
 
     Many copies of one toxic text would make all its rare words look toxic.
     """
@@ -79,26 +79,12 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     def folded(texts: pa.Array) -> pa.Array:
         return pa.array([" ".join(folded_words(text)) for text in texts.to_pylist()], pa.string())
 
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("pairs", lambda pair: F.xxhash64(F.lit(seed), pair)))
-
     texts = working_table(
         sample.withColumn("text", map_slices(F.col("text"), lambda: folded, "string")), "folded"
     )
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
-    originals = (
-        texts.select("place", F.split("text", " ").alias("words"))
-        .select("place", pairs.alias("pairs"))
-        .select("place", F.posexplode(F.array(*map(min_hash, range(_MIN_HASHES)))))
-        .groupBy("pos", "col")
-        .agg(F.min("place").alias("place"))
-        .groupBy("place")
-        .count()
-        .where(F.col("count") == _MIN_HASHES)
-    )
+    copies = working_table(near_copies(texts), "copies")
     # The sample's bound also bounds this broadcast.
-    return texts.join(F.broadcast(working_table(originals, "originals")), "place", "left_semi")
+    return texts.join(F.broadcast(copies), "place", "left_anti")
 
 
 def _candidates(counts: DataFrame, share: float, min_surprise: float) -> DataFrame:

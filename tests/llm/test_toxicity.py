@@ -96,6 +96,18 @@ def test_stems_and_exceptions_are_learned_and_copies_teach_nothing(frame):
     assert rows_of(drop_toxic(frame(TEXTS, unseen), lexicon), "doc_id") == [(2,)]
 
 
+def test_every_insult_is_learned_when_all_texts_share_a_passage(frame):
+    insults = ["zork", "quib", "wyvx", "xarn", "yolp", "ozzk", "urgl", "ekth"]
+    passage = prose(1_000, 100)
+    clean = [(n, f"{prose(n, 30)} {passage}") for n in range(600)]
+    toxic = [(n, f"{prose(n, 30)} {insults[n % 8]} {passage}") for n in range(600, 664)]
+    docs = frame(TEXTS, clean + toxic)
+    labels = frame(LABELS, [(n, int(n >= 600)) for n in range(664)])
+    lexicon = fit_lexicon(docs, labels, start=Lexicon({}))
+    assert set(lexicon.terms) == set(insults)
+    assert sorted(rows_of(drop_toxic(docs, lexicon))) == clean
+
+
 def test_held_out_sample_documents_are_classified_well(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
     judged = queries.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
