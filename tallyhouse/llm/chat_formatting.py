@@ -9,12 +9,14 @@ reasoning or move the system prompt.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
+from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.chat_template import Turn, render_instruct
 from tallyhouse.llm.columns import named, text_of
 from tallyhouse.operators.lookup import join_lookup
@@ -76,6 +78,7 @@ def format_conversations(
     ``segment_turns`` turns is cut into segments, so that no task holds it whole; their texts join
     up in the order of ``first_turn``. Where the template rewrites history, a new row with that flag
     starts from the rewritten text, so each turn is learned in the form in which it is produced.
+    Such a row holds all earlier turns, so a conversation is not cut if any segment shows a rewrite.
 
     A null role or text is empty. Turns are ordered by number, nulls last, and ties by role and
     text; repeated rows are all turns. Rows with a null id form one conversation. Long texts stay
@@ -86,15 +89,26 @@ def format_conversations(
     id_type = to_arrow_type(conversations.schema[settings.id_col].dataType)
     schema = pa.schema({settings.id_col: id_type, **_PIECE})
     render = partial(_rendered_batches, template=template, settings=settings, schema=schema)
-    return _segments(conversations, settings).mapInArrow(render, from_arrow_schema(schema))
+    return (
+        _segments(conversations, template, settings)
+        .select("conversation.id", "segment", "is_cut", "turns")
+        .mapInArrow(render, from_arrow_schema(schema))
+    )
 
 
 def locate_turns(
     template: Template, turns: Sequence[Turn], n_context: int, loss_roles: Sequence[str]
 ) -> list[dict]:
     """Render the turns after the first ``n_context`` one by one, as pieces with their spans."""
+    return list(_pieces(template, turns, n_context, loss_roles))
+
+
+def _pieces(
+    template: Template, turns: Sequence[Turn], n_context: int, loss_roles: Sequence[str]
+) -> Iterator[dict]:
+    """One piece at a time, since each rewritten one repeats the conversation so far."""
     before = template(turns[:n_context]) if n_context else ""
-    pieces, origin = [], len(before)
+    piece, origin = None, len(before)
     for place in range(n_context, len(turns)):
         role, text = turns[place]
         now = template(turns[: place + 1])
@@ -107,16 +121,19 @@ def locate_turns(
 
         is_rewritten = not now.startswith(before)
         start = _common_length(before, head) if is_rewritten else len(before)
-        if is_rewritten or not pieces:
+        if is_rewritten and piece:
+            yield piece
+        if is_rewritten or not piece:
             origin = 0 if is_rewritten else origin
-            pieces.append({"first_turn": place, "spans": [], "rewrites_history": is_rewritten})
+            piece = {"first_turn": place, "spans": [], "rewrites_history": is_rewritten}
         bounds = (start, len(now), len(head), len(now) - len(tail))
-        pieces[-1]["spans"].append((role, *(at - origin for at in bounds), role in loss_roles))
-        pieces[-1]["text"], before = now[origin:], now
-    return pieces
+        piece["spans"].append((role, *(at - origin for at in bounds), role in loss_roles))
+        piece["text"], before = now[origin:], now
+    if piece:
+        yield piece
 
 
-def _segments(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
+def _segments(conversations: DataFrame, template: Template, settings: ChatSettings) -> DataFrame:
     """One row per segment of a conversation. The ``turns`` of later ones begin with context."""
     number, size = named(settings.turn_col), settings.segment_turns
     turns = conversations.select(
@@ -131,60 +148,88 @@ def _segments(conversations: DataFrame, settings: ChatSettings) -> DataFrame:
     long = working_table(
         turns.groupBy("conversation").count().where(F.col("count") > size), "long-conversations"
     )
-    members = join_lookup(turns, long, ["conversation"], "left_anti").select(
-        "*", F.lit(False).alias("is_cut"), F.lit(0).cast("bigint").alias("segment")
+    if long.isEmpty():
+        return _uncut(turns)
+
+    def rewrites(segments: pa.Array) -> pa.Array:
+        found = [_shows_rewrite(template, _as_turns(held.as_py())) for held in segments]
+        return pa.array(found, pa.bool_())
+
+    segments = working_table(_cut(join_lookup(turns, long, ["conversation"]), size), "segments")
+    rewritten = segments.where(map_slices(F.col("turns"), lambda: rewrites, "boolean"))
+    cut = working_table(
+        long.join(rewritten.select("conversation").distinct(), "conversation", "left_anti"),
+        "cut-conversations",
     )
-    if not long.isEmpty():
-        placed = with_sums_before(
-            join_lookup(turns, long, ["conversation"]),
-            F.col("conversation"),
-            [F.col("turn")],
-            place=F.lit(1),
-        )
-        place = F.col("place")
-        own, last = F.floor(place / size), F.floor((F.col("count") - 1) / size)
-        reach = F.least(last, F.floor((place + _CONTEXT_TURNS) / size))
-        segment = F.explode(F.sequence(own, F.when(place < _CONTEXT_TURNS, last).otherwise(reach)))
-        members = members.union(placed.select("conversation", "turn", F.lit(True), segment))
+    whole = _uncut(join_lookup(turns, cut, ["conversation"], "left_anti"))
+    return whole.unionByName(join_lookup(segments, cut, ["conversation"], "left_semi"))
+
+
+def _uncut(turns: DataFrame) -> DataFrame:
+    return _gathered(turns.withColumn("segment", F.lit(0).cast("bigint")), is_cut=False)
+
+
+def _cut(turns: DataFrame, size: int) -> DataFrame:
+    placed = with_sums_before(turns, F.col("conversation"), [F.col("turn")], place=F.lit(1))
+    place = F.col("place")
+    own, last = F.floor(place / size), F.floor((F.col("count") - 1) / size)
+    reach = F.least(last, F.floor((place + _CONTEXT_TURNS) / size))
+    segment = F.explode(F.sequence(own, F.when(place < _CONTEXT_TURNS, last).otherwise(reach)))
+    return _gathered(placed.select("conversation", "turn", segment.alias("segment")), is_cut=True)
+
+
+def _gathered(members: DataFrame, is_cut: bool) -> DataFrame:
     return (
         members.repartition("conversation", "segment")
-        .groupBy("conversation", "segment", "is_cut")
+        .groupBy("conversation", "segment")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conversation.id", "segment", "is_cut", "turns")
+        .withColumn("is_cut", F.lit(is_cut))
     )
 
 
+def _as_turns(rows: list[dict]) -> list[Turn]:
+    return [Turn(row["role"], row["text"]) for row in rows]
+
+
 def _rendered_batches(
     batches: Iterator[pa.RecordBatch], template: Template, settings: ChatSettings, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for segment in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        turns = [Turn(turn["role"], turn["text"]) for turn in segment["turns"]]
+        turns = _as_turns(segment["turns"])
         n_context = 2 * _CONTEXT_TURNS if segment["segment"] else 0
         if n_context:
             _require_short_memory(template, turns)
-        pieces = locate_turns(template, turns, n_context, settings.loss_roles)
-        for piece in pieces:
-            piece["is_whole"] = len(pieces) == 1 and not segment["is_cut"]
+        for piece in _pieces(template, turns, n_context, settings.loss_roles):
+            piece["is_whole"] = len(piece["spans"]) == len(turns) and not segment["is_cut"]
             piece["first_turn"] += segment["segment"] * settings.segment_turns - n_context
             rows.append({settings.id_col: segment["id"], **piece})
             size += len(piece["text"]) + 100 * len(piece["spans"])
-        if size >= _BATCH_CHARACTERS:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, size = [], 0
+            if size >= _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _shows_rewrite(template: Template, turns: Sequence[Turn]) -> bool:
+    """Whether any turn of a segment changes what the template made of the turns before it."""
+    texts = (template(turns[: place + 1]) for place in range(len(turns)))
+    only_grows = all(now.startswith(before) for before, now in pairwise(texts))
+    return not only_grows or any(look["rewrites_history"] for look in _looks(template, turns))
+
+
 def _require_short_memory(template: Template, turns: Sequence[Turn]) -> None:
     """Segments join up only if a turn looks the same however many turns its context leaves out."""
+    if len({look["text"] for look in _looks(template, turns)}) > 1:
+        raise ValueError("The template depends on distant turns: raise segment_turns")
+
+
+def _looks(template: Template, turns: Sequence[Turn]) -> Iterator[dict]:
+    """The turn that follows a segment's context, after that context and after a longer one."""
     opening, rest = turns[:_CONTEXT_TURNS], turns[_CONTEXT_TURNS : 2 * _CONTEXT_TURNS + 1]
-    looks = set()
     for shown in ([*opening, *rest], [*opening, *turns[-_CONTEXT_TURNS:], *rest]):
-        (piece,) = locate_turns(template, shown, len(shown) - 1, ())
-        looks.add(None if piece["rewrites_history"] else piece["text"])
-    if len(looks) > 1:
-        raise ValueError("The template depends on distant turns: raise segment_turns")
+        yield from _pieces(template, shown, len(shown) - 1, ())
 
 
 def _common_length(a: str, b: str) -> int:

@@ -111,5 +111,33 @@ def test_a_template_that_numbers_turns_cannot_be_rendered_in_segments(frame):
         format_conversations(table, numbering, ChatSettings(segment_turns=8)).collect()
 
 
+@pytest.mark.parametrize("segment_turns", [8, 64])
+def test_rewritten_history_stays_complete_in_long_conversations(frame, segment_turns):
+    def forgetful(turns):
+        earlier = [(role, text.rpartition(") ")[2]) for role, text in turns[:-1]]
+        return "".join(f"{role}: {text}\n" for role, text in [*earlier, turns[-1]])
+
+    def talk(musing) -> list[Turn]:
+        roles = ("user", "assistant")
+        return [Turn(roles[n % 2], "(hmm) " * (n in musing) + f"say {n}") for n in range(100)]
+
+    # Made-up talks that are rewritten throughout, once late, once where segments meet, and never.
+    talks = {1: talk(range(1, 100, 2)), None: talk([81]), 2: talk([63]), 3: talk([])}
+    rows = [(key, n, *turn) for key, turns in talks.items() for n, turn in enumerate(turns)]
+    settings = ChatSettings(segment_turns=segment_turns)
+    formatted = format_conversations(frame(TURNS, rows), forgetful, settings)
+    found = {key: [] for key in talks}
+    for row in sorted(formatted.collect(), key=lambda row: row.first_turn):
+        found[row.conv_id].append(row)
+
+    for key in (1, None, 2):
+        expected = locate_turns(forgetful, talks[key], 0, ["assistant"])
+        assert [{name: row[name] for name in expected[0]} for row in found[key]] == expected
+        assert found[key][-1].text == forgetful(talks[key])
+        assert not any(row.is_whole for row in found[key])
+    assert [row.first_turn for row in found[3]] == list(range(0, 100, segment_turns))
+    assert "".join(row.text for row in found[3]) == forgetful(talks[3])
+
+
 def test_no_turns_give_no_rows(frame):
     assert conversation_digests(format_conversations(frame(TURNS, []))).count() == 0
