@@ -49,10 +49,10 @@ def match_names(customers: DataFrame) -> DataFrame:
     Names that differ only in case, accents, punctuation, legal form, a care-of line, spacing or
     word order are one spelling. A spelling joins a firm if it is close enough to that firm's
     leading spelling itself, so typos never chain. Close means at most one typo in each word, codes
-    with digits equal, and few typos for the length of the name; a common country or phone allows
-    more. The leading spelling is that with the most accounts, and its least account gives the firm
-    its ``firm_id`` and ``firm_name``. ``relation`` tells how each name relates to that one:
-    only_account, same_name, reworded or misspelt.
+    with digits equal, and few typos for the length of the name; a country or phone that any
+    accounts of the two spellings share allows more. The leading spelling is that with the most
+    accounts, and its least account gives the firm its ``firm_id`` and ``firm_name``. ``relation``
+    tells how each name relates to that one: only_account, same_name, reworded or misspelt.
 
     No two names are compared unless one leads a key that the other shares.
     """
@@ -64,11 +64,10 @@ def match_names(customers: DataFrame) -> DataFrame:
             F.min_by("company_name", "customer_id").alias("firm_name"),
             F.count("*").alias("n_accounts"),
             F.min(name)["name"].alias("name"),
-            *[F.min(trait).alias(trait) for trait in TYPOS_IF_SHARED],
         ),
         "spellings",
     )
-    followers = _followers(_close_leaders(spellings.where(F.col("name") != "")))
+    followers = _followers(_close_leaders(spellings.where(F.col("name") != ""), _traits(accounts)))
     led = spellings.join(followers, "spelling", "left")
     firms = (
         led.groupBy(F.coalesce("leader", "spelling").alias("spelling"))
@@ -127,35 +126,57 @@ def _with_spellings(customers: DataFrame) -> DataFrame:
     return working_table(labelled.withColumnRenamed("component", "spelling"), "accounts")
 
 
-def _close_leaders(spellings: DataFrame) -> DataFrame:
+def _traits(accounts: DataFrame) -> DataFrame:
+    """Rows of ``(spelling, trait, value)``, one for each country and phone of its accounts."""
+    held = accounts.unpivot("spelling", list(TYPOS_IF_SHARED), "trait", "value")
+    return working_table(held.where(F.col("value").isNotNull()).distinct(), "traits")
+
+
+def _close_leaders(spellings: DataFrame, traits: DataFrame) -> DataFrame:
     """Pairs of a ``spelling`` and a weightier one that is close enough to be its ``leader``.
 
     Each key has a leader overall, one in each country and one for each phone number.
     """
     rank = F.struct(-F.col("n_accounts"), -F.length("name"), F.xxhash64("name"), "spelling")
-    scopes = F.array(F.lit(""), *[F.concat(F.lit(trait), trait) for trait in TYPOS_IF_SHARED])
+    scopes = spellings.select("spelling", F.lit("").alias("scope")).union(
+        traits.select("spelling", F.concat("trait", "value"))
+    )
     keyed = working_table(
         _shared_keys(spellings)
         .join(spellings, "spelling")
-        .select("key", rank.alias("node"), F.explode(F.array_compact(scopes)).alias("scope")),
+        .join(scopes, "spelling")
+        .select("key", rank.alias("node"), "scope"),
         "name-keys",
     )
-    pairs = links_by_shared_key(keyed, "node", ["key", "scope"]).select(
+    links = links_by_shared_key(keyed, "node", ["key", "scope"]).select(
         "a.spelling", F.col("b.spelling").alias("leader"), F.col("b").alias("rank")
     )
-    described = spellings.select("spelling", F.struct("name", *TYPOS_IF_SHARED).alias("own"))
+    pairs = working_table(links.distinct(), "name-pairs")
+    described = spellings.select("spelling", F.col("name").alias("own"))
     own, lead = F.col("own"), F.col("lead")
-    n_letters = F.greatest(*[F.length(F.replace(side["name"], F.lit(" "))) for side in (own, lead)])
+    n_letters = F.greatest(*[F.length(F.replace(side, F.lit(" "))) for side in (own, lead)])
     allowed = n_letters * TYPOS_PER_LETTER + sum(
-        F.when(own[trait] == lead[trait], more).otherwise(0)
+        F.when(F.array_contains("shared", trait), more).otherwise(0)
         for trait, more in TYPOS_IF_SHARED.items()
     )
-    cost = typo_cost(F.split(own["name"], " "), F.split(lead["name"], " "))
-    proposed = pairs.distinct().join(described, "spelling")
+    cost = typo_cost(F.split(own, " "), F.split(lead, " "))
+    proposed = _with_shared_traits(pairs, traits).join(described, "spelling")
     compared = join_summary(proposed, described.toDF("leader", "lead"), ["leader"])
     return working_table(compared.where(cost <= allowed).select(*pairs.columns), "leaders")
 
 
+def _with_shared_traits(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """Add ``shared``: the traits in which both spellings have a value in common, or null."""
+    of_leaders = traits.withColumnRenamed("spelling", "leader")
+    shared = (
+        pairs.join(traits, "spelling")
+        .join(of_leaders, of_leaders.columns, "left_semi")
+        .groupBy("spelling", "leader")
+        .agg(F.collect_set("trait").alias("shared"))
+    )
+    return pairs.join(shared, ["spelling", "leader"], "left")
+
+
 def _followers(pairs: DataFrame) -> DataFrame:
     """Give spellings one ``leader`` each, such that no leader follows another.
 

@@ -55,6 +55,28 @@ def test_typos_do_not_chain_and_a_common_phone_allows_more(table):
     assert firm_of["B"] == firm_of["D"] and firm_of["L"] != firm_of["M"]
 
 
+def test_a_phone_or_country_of_any_account_of_a_spelling_allows_more(table):
+    # Made-up accounts: id, company name, phone, country, and the firm that each belongs to.
+    accounts = [
+        ("A1", "Bora", "555010122", "DE", "A1"),
+        ("A2", "Bora", "111222333", "DE", "A1"),
+        ("A3", "Bora", None, None, "A1"),
+        ("A4", "Dora", "555010122", "FR", "A1"),
+        ("A5", "Dora", "222333444", "FR", "A1"),
+        # A weightier name one typo from both, which shares nothing with them.
+        *((f"B{n}", "Cora", f"77701012{n}", "IT", "B1") for n in range(1, 5)),
+        ("C1", "Quillonex", None, "AT", "C1"),
+        ("C2", "Quillonex", None, "GB", "C1"),
+        ("C3", "Quillomex", None, "GB", "C1"),
+        # Many common countries allow no more than one does.
+        *((f"D{land}", "Lino", None, land, "DAT") for land in ("AT", "BE", "CH", "DK")),
+        *((f"E{land}", "Mino", None, land, "EAT") for land in ("AT", "BE", "CH", "DK")),
+    ]
+    columns = "customer_id company_name phone country"
+    matched = match_names(table("customers", columns, [row[:4] for row in accounts]))
+    assert dict(rows_of(matched, "customer_id", "firm_id")) == {row[0]: row[4] for row in accounts}
+
+
 def test_precision_and_recall_among_planted_near_misses(table):
     dice = random.Random(2)
 
