@@ -1,15 +1,20 @@
 """Products that are ordered together, counted exactly.
 
+Most pairs occur once, so pairs are not shuffled to be counted. Each belongs to its lesser product,
+which is sent the list of its partners in every order. The lists are unfolded and counted in the
+task that they reach, and only pairs that can reach the support leave it.
+
 An order of n products holds n * n / 2 pairs, so a few huge orders would outweigh all others. But a
-pair that s orders share must occur outside the s - 1 largest orders of each of its products. So
-each product holds back that many of its huge orders. Pairs are drawn from the rest, and those that
-can still reach the support are looked up in the orders held back.
+pair that s orders share must occur outside any s - 1 of them. So a product may hold back up to that
+many of its huge orders. Its pairs are drawn from the rest, and those that can still reach the
+support are looked up in the orders held back.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import HotKeys, join_lookup, join_summary
+from tallyhouse.operators import sizing
+from tallyhouse.operators.lookup import join_summary
 from tallyhouse.sources.workspace import working_table
 
 MIN_SUPPORT = 5
@@ -22,68 +27,153 @@ def product_pairs(
 ) -> DataFrame:
     """Pairs in at least ``min_support`` orders, with their counts and their ``lift`` over chance.
 
-    ``huge_above`` tells from how many products an order is huge. It never changes the result.
+    ``huge_above`` tells from how many lines an order is huge. It never changes the result.
+    """
+    items = lines.select("order_id", "product_id")
+    orders = working_table(items.groupBy("order_id").count(), "order-sizes")
+    n_orders, n_lines = orders.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    baskets, members = _split_by_size(items, orders.where(F.col("count") > huge_above), n_lines)
+    frequent = working_table(_frequent_products(baskets, members, min_support), "frequent-products")
+    lists = _partners_in_baskets(baskets).unionByName(
+        _partners_in_huge_orders(members, frequent, huge_above)
+    )
+    candidates = working_table(_candidate_pairs(lists, frequent, min_support), "candidate-pairs")
+
+    held = frequent.select(F.col("product_id").alias("product_a"), F.explode("held").alias("order"))
+    sought = join_summary(candidates.where(F.col("n_held") > 0), held, ["product_a"])
+    present = members.select("order_id", "product_id").toDF("order", "product_b")
+    found = join_summary(sought, present, ["order", "product_b"])
+    pairs = (
+        candidates.select(*_PAIR, "count")
+        .unionByName(found.select(*_PAIR, F.lit(1).alias("count")))
+        .groupBy(*_PAIR)
+        .agg(F.sum("count").alias("n_both"))
+        .where(F.col("n_both") >= min_support)
+    )
+    for side in "ab":
+        counts = frequent.select("product_id", "n").toDF(f"product_{side}", f"n_{side}")
+        pairs = join_summary(pairs, counts, [f"product_{side}"])
+    lift = F.col("n_both").cast("double") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+def _split_by_size(items: DataFrame, huge: DataFrame, n_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Ordinary orders as sorted ``products``, and huge ones as a row per product with their size.
+
+    Lines without an order id go with the huge orders, but have no ``size`` and form no pairs.
     """
-    items = working_table(lines.select("order_id", "product_id").distinct(), "basket-items")
-    sizes = working_table(items.groupBy("order_id").agg(F.count("*").alias("size")), "baskets")
-    hot = HotKeys(items, ["order_id"], ["product_id"])
-    huge = join_lookup(items, sizes.where(F.col("size") > huge_above), ["order_id"], "left", hot)
+    marked = join_summary(items, huge, ["order_id"], "left", huge.count())
+    is_ordinary = F.col("count").isNull() & F.col("order_id").isNotNull()
+    baskets = (
+        marked.where(is_ordinary)
+        .repartition(sizing.tasks_for(items.sparkSession, n_lines), "order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
+    members = marked.where(~is_ordinary).select(*items.columns).dropna(subset="product_id")
+    members = working_table(members.distinct(), "huge-order-items")
+    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+    return working_table(baskets, "baskets"), join_summary(members, sizes, ["order_id"], "left")
+
+
+def _frequent_products(baskets: DataFrame, members: DataFrame, min_support: int) -> DataFrame:
+    """Per product in enough orders: their number ``n``, those ``held``, the others' ``n_items``."""
+    totals = (
+        baskets.select(F.size("products").alias("size"), "products")
+        .select(F.explode("products").alias("product_id"), "size")
+        .unionByName(members.select("product_id", "size"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("n"), F.zeroifnull(F.sum("size")).alias("n_items"))
+        .where(F.col("n") >= min_support)
+    )
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-    held_back = (
-        huge.dropna()
+    largest = (
+        members.dropna()
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_support)
+        .withColumn("spared", F.sum("size").over(largest_first))
         .groupBy("product_id")
-        .agg(F.collect_list("order_id").alias("held"))
-    )
-    frequent = working_table(
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_support)
-        .join(held_back, "product_id", "left")
-        .withColumn("held", F.coalesce("held", F.array())),
-        "frequent-products",
+        .agg(F.sort_array(F.collect_list(F.struct("place", "order_id", "spared"))).alias("largest"))
     )
-    drawn = working_table(
-        join_lookup(huge, frequent, ["product_id"], origin=hot)
-        .where(~F.array_contains("held", F.col("order_id")))
-        .select("order_id", "size", "product_id", F.size("held").alias("n_held")),
-        "drawn-items",
+    # With k orders held back, a candidate uses up s - k of the items drawn. Take the k that allows
+    # the fewest candidates, or none where holding back would allow more of them than drawing all.
+    choices = F.transform(
+        "largest",
+        lambda order: F.struct(
+            ((F.col("n_items") - order.spared) / (min_support - order.place)).alias("most"),
+            order.place.alias("place"),
+            order.spared.alias("spared"),
+        ),
     )
-    # The orders that a pair's count lacks are all held back by the same one of its two products.
-    most_possible = F.col("n_drawn") + F.greatest("n_held_a", "n_held_b")
-    candidates = _pairs_within_orders(drawn, huge_above).where(most_possible >= min_support)
-    for side in "ab":
-        described = frequent.toDF(f"product_{side}", f"n_{side}", f"held_{side}")
-        candidates = join_summary(candidates, described, [f"product_{side}"])
-    candidates = working_table(candidates, "candidate-pairs")
-
-    held = F.array_union("held_a", "held_b")
-    found = candidates.select(*_PAIR, F.explode(held).alias("order_id"))
-    for product in _PAIR:
-        members = huge.dropna().select("order_id", F.col("product_id").alias(product))
-        found = join_summary(found, members, ["order_id", product])
-    n_both = F.col("n_drawn") + F.zeroifnull("count")
-    lift = n_both.cast("double") * sizes.count() / (F.col("n_a").cast("double") * F.col("n_b"))
+    best = F.array_min(F.filter(choices, lambda one: one.most * min_support < F.col("n_items")))
+    held = F.slice("largest.order_id", 1, F.col("best.place"))
     return (
-        candidates.join(found.groupBy(*_PAIR).count(), _PAIR, "left")
-        .where(n_both >= min_support)
-        .select(*_PAIR, n_both.alias("n_both"), "n_a", "n_b", lift.alias("lift"))
+        totals.join(largest, "product_id", "left")
+        .withColumn("best", best)
+        .select(
+            "product_id",
+            "n",
+            F.coalesce(held, F.array()).alias("held"),
+            (F.col("n_items") - F.zeroifnull("best.spared")).alias("n_items"),
+        )
     )
 
 
-def _pairs_within_orders(items: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs. A huge order is cut into blocks, so that many tasks share its pairs."""
-    n_blocks = F.ceil(F.coalesce("size", F.lit(1)) / block_size)
+def _partners_in_baskets(baskets: DataFrame) -> DataFrame:
+    """Per basket and product in it, the greater products."""
+    n_later = F.size("products") - F.col("at") - 1
+    return (
+        baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+        .where(n_later > 0)
+        .select("product_a", F.slice("products", F.col("at") + 2, n_later).alias("partners"))
+    )
 
-    def side(name: str, block: Column) -> DataFrame:
-        own = items.select("order_id", block.alias("block"), "product_id", "n_held")
-        return own.toDF("order_id", "block", f"product_{name}", f"n_held_{name}")
 
+def _partners_in_huge_orders(members: DataFrame, frequent: DataFrame, block_size: int) -> DataFrame:
+    """The same for the huge orders not held back, cut into blocks so that many tasks share one."""
+    n_blocks = F.ceil(F.col("size") / block_size)
+    kept = join_summary(members.dropna(), frequent.select("product_id", "held"), ["product_id"])
+    blocks = (
+        kept.withColumn("block", F.pmod(F.xxhash64("product_id"), n_blocks))
+        .groupBy("order_id", "block")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    )
+    drawing = kept.where(~F.array_contains("held", F.col("order_id"))).select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
+    )
+    partners = F.filter("products", lambda product: product > F.col("product_a"))
+    # A merge join leaves the lists cut from one block side by side, where they compress best.
     return (
-        side("a", F.pmod(F.xxhash64("product_id"), n_blocks))
-        .join(side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1))), ["order_id", "block"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(*_PAIR, "n_held_a", "n_held_b")
-        .agg(F.count("*").alias("n_drawn"))
+        drawing.join(blocks.hint("merge"), ["order_id", "block"])
+        .where(F.col("product_a") < F.element_at("products", -1))
+        .select("product_a", partners.alias("partners"))
+    )
+
+
+def _candidate_pairs(lists: DataFrame, frequent: DataFrame, min_support: int) -> DataFrame:
+    """The pairs whose ``count`` in the lists and ``n_held`` orders together reach the support."""
+    owners = frequent.select(
+        F.col("product_id").alias("product_a"), F.size("held").alias("n_held"), "n_items"
     )
+    n_pairs = owners.agg(F.zeroifnull(F.sum("n_items"))).first()[0] // 2
+    n_tasks = sizing.tasks_for(lists.sparkSession, n_pairs)
+    # These would fill a task alone, so their pairs are summed where they arise and then shuffled.
+    # There are at most two of them per task.
+    best_sellers = F.broadcast(owners.where(F.col("n_items") > sizing.ROWS_PER_TASK))
+    gathered = (
+        lists.join(best_sellers, "product_a", "left_anti")
+        .repartition(n_tasks, "product_a")
+        .join(owners.repartition(n_tasks, "product_a").hint("shuffle_hash"), "product_a")
+    )
+
+    def counted(owned: DataFrame) -> DataFrame:
+        return (
+            owned.select("product_a", "n_held", F.explode("partners").alias("product_b"))
+            .groupBy(*_PAIR, "n_held")
+            .count()
+            .where(F.col("count") + F.col("n_held") >= min_support)
+        )
+
+    return counted(gathered).unionByName(counted(lists.join(best_sellers, "product_a")))
