@@ -27,7 +27,7 @@ class HotKeys:
     """The hot values of several keys of one table, found in one pass when first needed."""
 
     def __init__(self, rows: DataFrame, *keys: Sequence[str], n_tasks: int | None = None) -> None:
-        self.rows, self._keys = rows, keys
+        self.rows, self._keys = rows, [list(key) for key in keys]
         self._n_tasks = n_tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     @cached_property
@@ -35,7 +35,7 @@ class HotKeys:
         """By hash, the values that would fill a task alone, and the salts that each needs."""
         n_keys, n_tasks = len(self._keys), self._n_tasks
         share = max(1 / n_tasks, _MIN_HOT_SHARE) / n_keys
-        hashes = self.rows.select(F.array(*map(_hash_of, self._keys)).alias("hashes"))
+        hashes = self.rows.select(F.array(*map(self.hash_of, self._keys)).alias("hashes"))
         sampled = hashes.sample(_SAMPLED_SHARE, seed=1).select(F.explode("hashes").alias("key"))
         return {
             key: math.ceil(2 * n_tasks * n_keys * count / total)
@@ -43,6 +43,16 @@ class HotKeys:
             if count >= _MIN_SAMPLED_ROWS
         }
 
+    def salts_of(self, key: Sequence[str]) -> dict[int, int]:
+        """The same for one key, so that a join is not salted for the hot values of another."""
+        n_keys, place = len(self._keys), self._keys.index(list(key))
+        return {hashed: n for hashed, n in self.salts.items() if hashed % n_keys == place}
+
+    def hash_of(self, key: Sequence[str]) -> Column:
+        """The hash of a key's value. Divided by the number of keys, it leaves the key's place."""
+        n_keys, place = len(self._keys), self._keys.index(list(key))
+        return F.shiftrightunsigned(F.xxhash64(*key), n_keys) * n_keys + place
+
 
 def join_lookup(
     rows: DataFrame,
@@ -64,11 +74,11 @@ def join_lookup(
     """
     if not isinstance(origin, HotKeys):
         origin = HotKeys(rows if origin is None else origin, keys)
-    hot = {} if _is_small(table) or _is_small(origin.rows) else origin.salts
+    hot = {} if _is_small(table) or _is_small(origin.rows) else origin.salts_of(keys)
     if not hot:
         return rows.join(table, list(keys), how)
 
-    key = _hash_of(keys)
+    key = origin.hash_of(keys)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     n_salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
@@ -95,10 +105,6 @@ def join_summary(
     return rows.join(other, list(keys), how)
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(",".join(keys)), *keys)
-
-
 def _is_small(rows: DataFrame) -> bool:
     """Whether the size that Spark estimates from the files is within the broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

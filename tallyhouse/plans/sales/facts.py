@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_to_ship, month_of
 from tallyhouse.operators.lookup import HotKeys, join_lookup, join_summary
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.sales.lines import likely_lines_of, line_totals
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS
@@ -16,6 +17,12 @@ _FACT_SCHEMA = (
     "n_lines bigint, revenue decimal(38,6)"
 )
 
+# Only two ids per product are looked up, so this many make a table of some 130 megabytes.
+_MAX_BROADCAST_PRODUCTS = 2_000_000
+# Each task writes a file per month. A longer history is gathered by month first, which costs a
+# shuffle of the wide rows but keeps the files from becoming tiny.
+_MAX_FILES_PER_TASK = 40
+
 
 class LinesUnaccountedError(RuntimeError):
     """A build lost or doubled order lines, and was not published."""
@@ -50,14 +57,15 @@ def build_sales_facts(
         ),
         "current-orders",
     )
-    hot = HotKeys(lines, ["product_id"], ["order_id"])
-    catalogue = join_lookup(products, categories, ["category_id"], "left")
-    catalogued = join_lookup(lines, catalogue, ["product_id"], "left", hot)
+    n_lines = lines.count()
     described = join_lookup(current, customers, ["customer_id"], "left")
-    # An order seldom repeats a product, so the lines are summed where their join has left them.
-    placed = join_lookup(catalogued, described, ["order_id"], origin=hot)
-    keys = [*current.columns, "company_name", "country", "product_id", "category_name"]
-    rows = line_totals(placed, *keys).hint("rebalance", "month")
+    described = described.select(*current.columns, "company_name", "country")
+    sales = _sales_of(described, lines, products, n_lines)
+    names = categories.select("category_id", "category_name")
+    rows = join_summary(sales, names, ["category_id"], "left", names.count())
+    if current.select("month").distinct().count() > _MAX_FILES_PER_TASK:
+        rows = rows.hint("rebalance", "month")
+    rows = rows.sortWithinPartitions("month", "order_id")
 
     unknown = lines.select("order_id").distinct().join(current, "order_id", "left_anti")
     unknown = working_table(unknown, "unknown-orders")
@@ -67,7 +75,7 @@ def build_sales_facts(
     facts, set_aside = fact_table(spark, folder), set_aside_table(spark, folder)
     new_facts, new_set_aside = facts.stage(rows), set_aside.stage(orphans)
     n_stored = facts.staged_rows(new_facts).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
-    n_set_aside, n_lines = set_aside.staged_rows(new_set_aside).count(), lines.count()
+    n_set_aside = set_aside.staged_rows(new_set_aside).count()
     if n_stored + n_set_aside != n_lines:
         raise LinesUnaccountedError(
             f"{n_stored} stored and {n_set_aside} set-aside lines do not add up to {n_lines}"
@@ -75,3 +83,31 @@ def build_sales_facts(
     set_aside.publish(new_set_aside)
     facts.publish(new_facts)
     return facts
+
+
+def _sales_of(orders: DataFrame, lines: DataFrame, products: DataFrame, n_lines: int) -> DataFrame:
+    """Line totals per order and product, with the order's columns and the ``category_id``.
+
+    The lines are shuffled by order while they are still narrow, and are summed and widened in the
+    task that they reach. Only an order that would fill a task alone is spread over several.
+    """
+    n_tasks = tasks_for(lines.sparkSession, n_lines)
+    hot = HotKeys(lines, ["order_id"], n_tasks=n_tasks)
+    best_sellers = HotKeys(lines, ["product_id"])
+    catalogue = products.select("product_id", "category_id")
+    fits_broadcast = catalogue.count() <= _MAX_BROADCAST_PRODUCTS
+    keys = ["order_id", "product_id", "category_id"]
+
+    def catalogued(part: DataFrame) -> DataFrame:
+        if fits_broadcast:
+            return part.join(F.broadcast(catalogue), "product_id", "left")
+        return join_lookup(part, catalogue, ["product_id"], "left", best_sellers)
+
+    is_huge = hot.hash_of(["order_id"]).isin(list(hot.salts))
+    by_order = catalogued(lines.where(~is_huge)).repartition(n_tasks, "order_id")
+    alongside = orders.repartition(n_tasks, "order_id").hint("shuffle_hash")
+    sales = line_totals(by_order, *keys).join(alongside, "order_id")
+    if not hot.salts:
+        return sales
+    huge = line_totals(catalogued(lines.where(is_huge)), *keys)
+    return sales.unionByName(join_lookup(huge, orders.where(is_huge), ["order_id"], origin=hot))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import MAX_BROADCAST_ROWS, join_lookup, join_summary
+from tallyhouse.operators.lookup import MAX_BROADCAST_ROWS, HotKeys, join_lookup, join_summary
 from tests.support import assert_same_rows, final_plan, settings
 
 N_ROWS = 60_000
@@ -49,6 +49,15 @@ def test_even_keys_are_not_salted(spark, labels):
         assert "_salt" not in final_plan(join_lookup(even, labels, ["key"]))
 
 
+def test_a_join_is_not_salted_for_the_hot_values_of_another_key(spark, rows, labels):
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    with settings(spark, LARGE_TABLES):
+        hot = HotKeys(numbered, ["serial"], ["key"])
+        by_serial = join_lookup(numbered, labels.toDF("serial", "label"), ["serial"], origin=hot)
+        assert "_salt" not in final_plan(by_serial)
+        assert "_salt" in final_plan(join_lookup(numbered, labels, ["key"], origin=hot))
+
+
 def test_no_rows_need_no_salt(spark, rows, labels):
     with settings(spark, LARGE_TABLES):
         assert join_lookup(rows.where("key < 0"), labels, ["key"]).isEmpty()
